@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from tagtide.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_ID = uuid.uuid4().hex
+# The names of the scratch folders in use; the last one takes new results.
+_scratch_names = [uuid.uuid4().hex]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +34,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/tagtide-output-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new path for data that only this run needs."""
-    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized inside the block in a new folder, and remove that at its end.
 
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this run's intermediate results. DataFrames built on them stop working."""
-    Location(spark, _scratch_root(spark)).remove()
+    Stored tables stay, but a result that is not stored must be used up inside the block.
+    """
+    _scratch_names.append(uuid.uuid4().hex)
+    folder = Location(spark, _scratch_root(spark))
+    try:
+        yield
+    finally:
+        _scratch_names.pop()
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,11 +58,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     execution can split a hot key, which it cannot do in a join straight after an aggregation.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Spark's own row format and without a measured size.
+
+    That format is faster for dense vectors, and it keeps variants exactly as they are.
+    """
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -64,4 +83,4 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/tagtide-scratch-{_RUN_ID}"
+    return f"{shared_folder(spark)}/tagtide-scratch-{_scratch_names[-1]}"

@@ -1,27 +1,27 @@
-"""Sort keys for picking one winning row inside an aggregate.
+"""Picking one winning row per group inside an aggregate.
 
-``min_by`` combines on the map side, so a hot group never meets in one task as it would under a
-window. It knows only ascending order with nulls first; these keys express the other orders.
+An aggregate combines on the map side, so a hot group never meets in one task as it would under a
+window. It knows only ascending order with nulls first; the keys here express the other orders.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def least_first(value: Column) -> Column:
-    """Ascending, nulls last."""
-    return F.struct(value.isNull(), value)
-
+def greatest_first(number: Column) -> list[Column]:
+    """Keys for descending order, nulls last. Unlike negation, the complement cannot overflow."""
+    return [number.isNull(), F.bitwise_not(number)]
 
-def greatest_first(number: Column) -> Column:
-    """Descending, nulls last. Unlike negation, the complement cannot overflow."""
-    return least_first(F.bitwise_not(number))
 
+def latest_first(day: Column) -> list[Column]:
+    return [F.coalesce(-F.unix_date(day), F.lit(2**31 - 1))]
 
-def latest_first(day: Column) -> Column:
-    return greatest_first(F.unix_date(day))
 
+def winner(keys: Sequence[Column], columns: Sequence[str]) -> Column:
+    """An aggregate: a struct with the ``columns`` of the row that is least by ``keys``.
 
-def winner(columns: list[str], *keys: Column) -> Column:
-    """An aggregate: a struct of ``columns`` from the row that comes first by ``keys``."""
-    return F.min_by(F.struct(*columns), F.struct(*keys))
+    Remaining ties fall to the columns themselves, in their order.
+    """
+    return F.min(F.struct(*keys, *columns))

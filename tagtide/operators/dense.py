@@ -6,7 +6,8 @@ in that order, so a result has the same bits whichever task finishes first.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import quotient
 
@@ -57,6 +58,17 @@ def add_parts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows, total
 
 
+def dealt_out(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
+    """Group by corpus and ``number``, the first two keys, and deal the groups to tasks in turn.
+
+    The groups are few and large, so hashing would give some tasks thrice the work of others.
+    """
+    task = F.pmod(F.hash("corpus") + number, tasks).cast("int")
+    # Naming the corpus anew lets a cogroup tell two sides apart that share their lineage.
+    keyed = rows.withColumns({"corpus": F.col("corpus"), "number": number, "task": task})
+    return keyed.repartitionById(tasks, "task").groupBy("corpus", "number", "task")
+
+
 def narrow_parts(partials: DataFrame, parts: int) -> DataFrame:
     """Add partial sums in a tree until at most ``FAN_IN`` of the ``parts`` are left per row."""
 

@@ -7,7 +7,7 @@ from tagtide.feeds import TOP_TAG_ITEM
 from tagtide.functions.numbers import percent, quotient
 from tagtide.functions.requests import top_tags_request
 from tagtide.operators.crawls import flatten_items, good_fetches
-from tagtide.operators.ranking import number_rows, top_per_group
+from tagtide.operators.ranking import number_rows, number_within, top_per_group
 
 TOP_TAGS = 3
 
@@ -67,7 +67,7 @@ def tag_profiles(answers: DataFrame, top_tags: DataFrame) -> DataFrame:
         .groupBy("queried_tag", F.col("tag_name").alias("top_tag"))
         .agg(F.count("*").alias("users"))
     )
-    ranked = number_rows(counts, [F.desc("users"), "top_tag"], "place", within=["queried_tag"])
+    ranked = number_within(counts, ["queried_tag"], [F.desc("users"), "top_tag"], "place")
     sizes = answerers.groupBy("queried_tag").agg(F.count("*").alias("answerers"))
     return ranked.join(sizes, "queried_tag").select(
         "queried_tag",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.execution import materialize
 from tagtide.functions.dates import epoch_to_date
-from tagtide.functions.ordering import greatest_first, latest_first, least_first, winner
+from tagtide.functions.ordering import greatest_first, latest_first, winner
 from tagtide.operators.snapshots import SNAPSHOT, watchlist_join
 
 
@@ -23,17 +23,19 @@ def answers_as_posts(answers: DataFrame) -> DataFrame:
 
 def collapse_repeats(questions: DataFrame) -> DataFrame:
     """One row per question, tag and day, the most advanced one, with the ``copies`` it replaces."""
-    best = winner(
-        ["title", "view_count", "creation_date", "last_edit_date", "last_activity_date"],
-        greatest_first(F.col("view_count")),
-        latest_first(F.col("last_activity_date")),
-        latest_first(F.col("last_edit_date")),
-        latest_first(F.col("creation_date")),
-        least_first(F.col("title")),
-    )
+    dates = ["last_activity_date", "last_edit_date", "creation_date"]
+    values = ["title", "view_count", *reversed(dates)]
+    order = [
+        *greatest_first(F.col("view_count")),
+        *(key for name in dates for key in latest_first(F.col(name))),
+        F.col("title").isNull(),
+    ]
     key = ["snapshot_date", "queried_tag", "question_id"]
-    collapsed = questions.groupBy(*key).agg(best.alias("best"), F.count("*").alias("copies"))
-    return collapsed.select(*key, "best.*", "copies")
+    return (
+        questions.groupBy(*key)
+        .agg(winner(order, values).alias("best"), F.count("*").alias("copies"))
+        .select(*key, *(f"best.{name}" for name in values), "copies")
+    )
 
 
 def audit_snapshots(
@@ -135,20 +137,30 @@ def merge_current(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _latest_state(sightings: DataFrame) -> DataFrame:
-    best = winner(
-        ["title", "view_count"], greatest_first(F.col("view_count")), least_first(F.col("title"))
-    )
-    daily = sightings.groupBy("question_id", "last_seen").agg(
-        best.alias("best"),
-        F.sort_array(F.collect_set("queried_tag")).alias("tags"),
+    """Days collapse first, per tag, so the list gathered for a question has one entry per tag."""
+    order = [
+        *latest_first(F.col("last_seen")),
+        *greatest_first(F.col("view_count")),
+        F.col("title").isNull(),
+    ]
+    per_tag = sightings.groupBy("question_id", "queried_tag").agg(
+        winner(order, ["title", "view_count", "last_seen"]).alias("best"),
         F.min("first_seen").alias("first_seen"),
     )
-    latest = daily.groupBy("question_id").agg(
-        F.max_by(F.struct("best.*", "tags"), "last_seen").alias("state"),
+    per_question = per_tag.groupBy("question_id").agg(
+        F.min("best").alias("best"),
         F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+        F.collect_list(F.struct("queried_tag", "best.last_seen")).alias("tags"),
+    )
+    current_tags = F.filter("tags", lambda tag: tag["last_seen"] == F.col("best.last_seen"))
+    return per_question.select(
+        "question_id",
+        "best.title",
+        "best.view_count",
+        F.sort_array(current_tags["queried_tag"]).alias("tags"),
+        "first_seen",
+        "best.last_seen",
     )
-    return latest.select("question_id", "state.*", "first_seen", "last_seen")
 
 
 def _change(kind: str, earlier: Column, later: Column, old: Column, new: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import checkpoint
 from tagtide.operators.snapshots import union_batches
 
 
@@ -14,8 +14,9 @@ def infer_fields(items: DataFrame, group: Sequence[str]) -> DataFrame:
 
     ``items`` holds each item as a variant in ``item``. One pass counts the items of each shape and
     keeps a specimen. Only the specimens are then taken apart, one level of nesting at a time.
+    They must not pass through Parquet, which may store a whole number as a decimal.
     """
-    shapes = materialize(
+    shapes = checkpoint(
         items.groupBy(*group, F.schema_of_variant("item").alias("shape")).agg(
             F.count("*").alias("items"), F.any_value("item").alias("specimen")
         )
@@ -45,7 +46,7 @@ def _leaf_fields(shapes: DataFrame) -> DataFrame:
     members = shapes.sparkSession.tvf.variant_explode(F.col("specimen").outer())
     objects, levels = shapes.withColumn("field_path", F.lit(None).cast("string")), []
     while not levels or not objects.isEmpty():
-        level = materialize(
+        level = checkpoint(
             objects.lateralJoin(members).select(
                 *carried,
                 F.concat_ws(".", "field_path", "key").alias("field_path"),

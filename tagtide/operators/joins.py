@@ -1,4 +1,7 @@
-"""A many-to-many join whose work is spread evenly, however hot a key is."""
+"""Many-to-many joins with evenly spread work.
+
+Adaptive execution balances a join by the size of its input, but here the output is the burden.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +12,21 @@ from tagtide.execution import materialize
 TILE = 1024
 
 
+def bounded_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join that keeps every core busy, for keys that are known to have few rows each.
+
+    A stated number of partitions is not coalesced for having little input.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join on ``key``, the only column that the sides share.
+    """An inner join on ``key``, the only column that the sides share, for keys of any size.
 
-    Adaptive execution splits a key by the size of its input, but here the output is the burden.
-    So each large key is laid out as a grid: a left row goes to one line of tiles and a right row
-    to one column, and every pair meets in exactly one tile.
+    Each large key is laid out as a grid: a left row goes to one line of tiles and a right row to
+    one column, so every pair meets in exactly one tile.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     grids = materialize(
@@ -25,9 +37,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         )
         .where(F.greatest("lines", "columns") > 1)
     )
-    # A stated number of partitions is not coalesced for having little input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [key, "lines", "columns"]
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -36,8 +45,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(partitions, *tile)
         )
 
-    columns = placed(right, "columns", "lines").hint("merge")
-    return placed(left, "lines", "columns").join(columns, tile).drop("lines", "columns")
+    lines, columns = placed(left, "lines", "columns"), placed(right, "columns", "lines")
+    return bounded_join(lines, columns, key, "lines", "columns").drop("lines", "columns")

@@ -6,12 +6,14 @@ that fits the slots, its eigenvectors are the exact axes. For a larger one they
 needs only a few passes. The basis stays a DataFrame throughout, so no vocabulary is too large.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize
@@ -174,8 +176,8 @@ def _sign(term_index: Column, seed: int) -> Column:
 
 def _folded_start(matrix: TermMatrix, dims: int, seed: int) -> DataFrame:
     def gram(key: tuple, documents: pa.Table) -> pa.Table:
-        corpus, part, slots = key
-        return to_table(corpus, Block.of(documents)[1].gram(slots.as_py()), part=part)
+        _, block = Block.of(documents)
+        return to_table(key[0], block.gram(documents["slots"][0].as_py()), part=key[1])
 
     def solve(key: tuple, table: pa.Table) -> pa.Table:
         corpus, exact = key[0], key[1].as_py()
@@ -193,7 +195,7 @@ def _folded_start(matrix: TermMatrix, dims: int, seed: int) -> DataFrame:
         F.transform("terms", lambda term: term % FOLD).alias("terms"),
         F.zip_with("terms", "weights", lambda term, w: w * _sign(term, seed)).alias("weights"),
     )
-    partials = folded.groupBy("corpus", "block", "slots").applyInArrow(gram, PARTIAL_DDL)
+    partials = matrix.by_block(folded).applyInArrow(gram, PARTIAL_DDL)
     exact = matrix.shapes.select("corpus", (F.col("n_features") <= FOLD).alias("exact"))
     return (
         dense.narrow_parts(partials, matrix.max_blocks)
@@ -221,19 +223,25 @@ def _iterate(matrix: TermMatrix, basis: DataFrame, dims: int) -> list[DataFrame]
         image = product.block.transposed(len(product.terms)).times(product.values)
         return to_table(product.corpus, image, product.terms, part=product.part)
 
-    matrix = matrix.for_repeated_use(matrix.shapes.where(F.col("n_features") > FOLD))
-    advance = _advance_whole if matrix.max_features <= dense.ROWS_PER_SHARD else _advance_sharded
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return dense.dealt_out(rows, quotient("row", dense.ROWS_PER_SHARD), matrix.tasks)
+
+    matrix = matrix.limited_to(matrix.shapes.where(F.col("n_features") > FOLD))
+    shards = ceil(matrix.max_features / dense.ROWS_PER_SHARD)
+    advance = _advance_whole if shards == 1 else partial(_advance_sharded, shards=shards)
     states = []
     while not states or not basis.isEmpty():
         images = matrix.times(basis, back_to_terms, PARTIAL_DDL)
         decide = partial(_rayleigh_ritz, dims=dims, last=len(states) + 1 >= MAX_PASSES)
-        state = advance(basis, dense.narrow_parts(images, matrix.max_blocks), decide)
+        state = advance(basis, dense.narrow_parts(images, matrix.max_blocks), by_shard, decide)
         states.append(materialize(state))
         basis = states[-1].where(~F.col("final"))
     return states
 
 
-def _advance_whole(basis: DataFrame, images: DataFrame, decide) -> DataFrame:
+def _advance_whole(
+    basis: DataFrame, images: DataFrame, by_shard: Callable, decide: Callable
+) -> DataFrame:
     """The next state, when each vocabulary is one shard and so needs no exchange between shards."""
 
     def advance(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
@@ -241,10 +249,12 @@ def _advance_whole(basis: DataFrame, images: DataFrame, decide) -> DataFrame:
         mix, strengths = decide(pair.T @ pair)
         return _state(key[0], terms, pair @ mix, strengths)
 
-    return _by_shard(basis).cogroup(_by_shard(images)).applyInArrow(advance, _STATE_DDL)
+    return by_shard(basis).cogroup(by_shard(images)).applyInArrow(advance, _STATE_DDL)
 
 
-def _advance_sharded(basis: DataFrame, images: DataFrame, decide) -> DataFrame:
+def _advance_sharded(
+    basis: DataFrame, images: DataFrame, by_shard: Callable, decide: Callable, shards: int
+) -> DataFrame:
     """The next state. Shards of terms meet only in the small matrix of their cross products."""
 
     def paired(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
@@ -266,21 +276,16 @@ def _advance_sharded(basis: DataFrame, images: DataFrame, decide) -> DataFrame:
         mix = np.frombuffer(decision["mix"]).reshape(pair.shape[1], -1)
         return _state(key[0], terms, pair @ mix, decision["strengths"])
 
-    pairs = materialize(_by_shard(basis).cogroup(_by_shard(images)).applyInArrow(paired, DENSE_DDL))
+    pairs = materialize(by_shard(basis).cogroup(by_shard(images)).applyInArrow(paired, DENSE_DDL))
     first_rows = pairs.where(F.col("row") % dense.ROWS_PER_SHARD == 0).select("corpus", "row")
-    products = _by_shard(pairs).applyInArrow(crossed, PARTIAL_DDL)
+    products = by_shard(pairs).applyInArrow(crossed, PARTIAL_DDL)
     decisions = materialize(
-        dense.narrow_parts(products, first_rows.count())
+        dense.narrow_parts(products, shards)
         .groupBy("corpus")
         .applyInArrow(decided, "corpus string, mix binary, strengths array<double>")
     )
-    for_each_shard = _by_shard(first_rows.join(decisions, "corpus"))
-    return _by_shard(pairs).cogroup(for_each_shard).applyInArrow(mixed, _STATE_DDL)
-
-
-def _by_shard(rows: DataFrame):
-    fresh = rows.toDF(*rows.columns).withColumn("shard", quotient("row", dense.ROWS_PER_SHARD))
-    return fresh.groupBy("corpus", "shard")
+    for_each_shard = by_shard(first_rows.join(decisions, "corpus"))
+    return by_shard(pairs).cogroup(for_each_shard).applyInArrow(mixed, _STATE_DDL)
 
 
 def _side_by_side(basis_rows: pa.Table, image_parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -23,38 +23,48 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order, without gaps.
 
-    The rows are sorted across the cluster and only one count per partition is collected. With
-    ``within``, non-null columns, each group is numbered on its own and gains a ``group_size``.
+    The rows are sorted across the cluster, and only one count per partition is collected.
     """
-    ordered = frame.orderBy(*within, *order)
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    counts = (sizes.get(n, 0) for n in range(max(sizes, default=0)))
+    placed = _placed(frame, order, name)
+    sizes = dict(placed.groupBy("stretch").count().collect())
+    counts = (sizes.get(stretch, 0) for stretch in range(max(sizes, default=0)))
     offsets = F.lit(list(accumulate(counts, initial=0))).cast("array<long>")
-    numbered = placed.withColumn(name, offsets[partition] + F.col(name) % (1 << _ROW_BITS))
-    if not within:
-        return numbered
-    groups = numbered.groupBy(*within).agg(
-        F.min(name).alias("group_start"), F.count("*").alias("group_size")
-    )
-    return (
-        numbered.join(materialize(groups), list(within))
-        .withColumn(name, F.col(name) - F.col("group_start"))
-        .drop("group_start")
+    return placed.withColumn(name, offsets[F.col("stretch")] + F.col(name)).drop("stretch")
+
+
+def number_within(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 0 in the given order, and add the ``group_size``.
+
+    The rows are sorted across the cluster, so a large group spans many partitions. The only window
+    runs over one count per group and partition. The group columns must not be null.
+    """
+    placed = _placed(frame, [*group, *order], name)
+    whole_group = Window.partitionBy(*group)
+    rows_before = F.sum("rows").over(whole_group.orderBy("stretch")) - F.col("rows")
+    stretches = (
+        placed.groupBy(*group, "stretch")
+        .agg(F.count("*").alias("rows"), F.min(name).alias("start"))
+        .select(
+            *group,
+            "stretch",
+            (rows_before - F.col("start")).alias("shift"),
+            F.sum("rows").over(whole_group).alias("group_size"),
+        )
     )
+    numbered = placed.join(stretches, [*group, "stretch"])
+    return numbered.withColumn(name, F.col(name) + F.col("shift")).drop("stretch", "shift")
 
 
 def exact_percentiles(
     frame: DataFrame, group: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
     """Per group, its ``group_size`` and one nearest-rank percentile of ``value`` per name."""
-    numbered = number_rows(frame.select(*group, value), [value], "place", within=group)
+    numbered = number_within(frame.select(*group, value), group, [value], "place")
 
     def nearest_rank(percentile: int) -> Column:
         reached = (F.col("place") + 1) * 100 >= F.col("group_size") * percentile
@@ -63,3 +73,10 @@ def exact_percentiles(
     return numbered.groupBy(*group, "group_size").agg(
         *(nearest_rank(percentile).alias(name) for name, percentile in percentiles.items())
     )
+
+
+def _placed(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort, and fix for each row the ``stretch`` of the order it fell in and its place there."""
+    ordered = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    stretch = F.shiftright(name, _ROW_BITS).cast("int")
+    return ordered.withColumns({"stretch": stretch, name: F.col(name) % (1 << _ROW_BITS)})

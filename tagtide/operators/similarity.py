@@ -20,12 +20,12 @@ from tagtide.execution import materialize
 from tagtide.functions.numbers import NOISE, without_noise
 from tagtide.functions.vectors import squared_norm, total
 from tagtide.operators.components import connected_components
-from tagtide.operators.joins import tiled_join
+from tagtide.operators.joins import bounded_join, tiled_join
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.snapshots import union_batches
 
 # A bucket with more vectors than this is split.
-CROWD = 64
+CROWD = 256
 
 
 @dataclass(frozen=True)
@@ -125,38 +125,37 @@ def close_pairs(groups: DataFrame, max_distance: float, leaders: int | None = No
     if not 0 <= max_distance < 1:
         raise ValueError(f"max_distance must be at least 0 and below 1, not {max_distance}.")
     threshold = 1 - max_distance - NOISE / 2
-    entries = _filed(groups, threshold**2, leaders)
-    entry = F.struct("id", "scope", "seeks", "held", "rest", "rest_mask", "terms", "weights")
-    met = tiled_join(
-        entries.where("seeks").select("bucket", entry.alias("x")),
-        entries.select("bucket", entry.alias("y")),
-        "bucket",
-    )
-    x, y = F.col("x"), F.col("y")
-    may_share_more = x["rest_mask"].bitwiseAND(y["rest_mask"]) != 0
-    at_most = F.sqrt(x["held"] * y["held"]) + F.when(
-        may_share_more, F.sqrt(x["rest"] * y["rest"])
-    ).otherwise(0.0)
-    met_once = ~y["seeks"] | (x["id"] < y["id"])
+    small, large = _filed(groups, threshold**2, leaders)
+    met = [bounded_join(_side(small, "x"), _side(small, "y"), "bucket").where("x_id < y_id")]
+    if large is not None:
+        tiles = tiled_join(_side(large.where("seeks"), "x"), _side(large, "y", "seeks"), "bucket")
+        met.append(tiles.where("x_id < y_id OR NOT y_seeks").drop("y_seeks"))
+
+    on_bucket_terms = F.sqrt(F.col("x_held") * F.col("y_held"))
+    at_most = on_bucket_terms + F.sqrt(F.col("x_rest") * F.col("y_rest"))
+    shares_more = F.arrays_overlap("x_ahead", "y_ahead")
     return (
-        met.where(met_once & (at_most >= threshold) & (x["scope"] == y["scope"]))
+        union_batches(*met)
+        .where((on_bucket_terms >= threshold) | ((at_most >= threshold) & shares_more))
         # A generator keeps the optimizer from moving the costly test ahead of the cheap ones.
-        .select(
-            F.least(x["id"], y["id"]).alias("a"),
-            F.greatest(x["id"], y["id"]).alias("b"),
-            F.explode(F.array(_cosine(x, y))).alias("cosine"),
-        )
+        .withColumn("cosine", F.explode(F.array(_cosine())))
         .where(F.col("cosine") >= threshold)
-        .groupBy("a", "b")
+        .groupBy(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b"))
         .agg(without_noise(1 - F.max("cosine")).alias("distance"))
     )
 
 
-def _filed(groups: DataFrame, floor: float, leaders: int | None) -> DataFrame:
-    """A row per vector and ``bucket``. Those that are marked ``seeks`` meet all in their bucket.
+def _filed(
+    groups: DataFrame, floor: float, leaders: int | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """An entry per vector and ``bucket``: those of small buckets, and those of any others.
 
-    ``held`` is a vector's squared weight on the bucket's terms and ``rest`` that behind them.
+    An entry has ``passed`` the last of its bucket's terms, on which it has the squared weight
+    ``held``. ``tails`` is the squared weight from each place on. In a bucket that is not small,
+    only an entry that ``seeks`` meets all others.
     """
+    places = F.sequence(F.lit(1), F.size("weights") + 1)
+    tails = F.transform(places, lambda at: squared_norm(F.slice("weights", at, F.size("weights"))))
     entries = groups.select(
         "id",
         "scope",
@@ -166,58 +165,56 @@ def _filed(groups: DataFrame, floor: float, leaders: int | None) -> DataFrame:
         F.xxhash64("scope").alias("direction"),
         F.lit(0).alias("passed"),
         F.lit(0.0).alias("held"),
-    )
-    ahead = F.size("terms") - F.col("passed")
+    ).withColumn("tails", tails)
     # Splitting can file a vector once per subset of its terms ahead. A long vector, for which that
-    # is more work than meeting the whole crowd, stays and seeks its partners here.
-    moves_on = F.coalesce(F.pow(2, ahead) <= F.col("crowd"), F.lit(False))
-    filed, moved = [], []
+    # is more work than meeting the whole crowd, stays behind and seeks its partners there.
+    subsets, crowd = F.pow(2, F.size("terms") - F.col("passed")), F.col("crowd")
+    small, large, moved = [], [], []
     while True:
         entries = materialize(_by_next_term(entries, floor))
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
-        crowded = materialize(sizes.where(F.col("crowd") > CROWD))
+        crowded = materialize(
+            entries.groupBy("bucket")
+            .agg(F.count("*").alias("crowd"), F.max(subsets).alias("most_subsets"))
+            .where(crowd > CROWD)
+        )
         if crowded.isEmpty():
-            filed.append(entries.withColumn("seeks", F.lit(True)))
+            small.append(entries)
             break
-        marked = entries.join(crowded, "bucket", "left").withColumn("seeks", ~moves_on)
-        filed.append(marked.drop("crowd"))
-        entries = filed[-1].where(~F.col("seeks")).drop("seeks")
+        small.append(entries.join(crowded, "bucket", "left_anti"))
+        in_crowds = entries.join(crowded, "bucket").withColumn("seeks", subsets > crowd)
+        large.append(in_crowds.where(F.col("most_subsets") > crowd))
+        entries = in_crowds.where(~F.col("seeks")).select(*entries.columns)
         moved.append(entries)
-    if moved:
-        filed.append(_closing(union_batches(*moved), floor, leaders))
-    return union_batches(*filed)
+    if not moved:
+        return union_batches(*small), None
+    closing = _closing(union_batches(*moved), floor, leaders)
+    return union_batches(*small), union_batches(*large, closing)
 
 
 def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
     """File each entry under every term ahead that can be the next one shared with a partner."""
-
-    def behind(array: str) -> Column:
-        return F.slice(array, F.col("place") + 2, F.size(array))
-
-    def with_bit(mask: Column, term: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (term % 64).cast("int"))
-        return mask.bitwiseOR(bit)
-
-    place, square = F.col("place"), F.col("weight") ** 2
-    steps = (
-        entries.select("*", F.posexplode("weights").alias("place", "weight"))
-        .where(place >= F.col("passed"))
-        .withColumns({"held": F.col("held") + square, "rest": squared_norm(behind("weights"))})
-        .where(F.col("held") + F.col("rest") >= floor)
+    passed, held = F.col("passed"), F.col("held")
+    ahead = F.slice("tails", passed + 1, F.size("terms") - passed)
+    place = passed + F.col("step")
+    square = F.col("weights")[place] ** 2
+    return (
+        entries.select("*", F.posexplode(ahead).alias("step", "tail"))
+        .where(held + F.col("tail") >= floor)
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", F.col("terms")[place]),
+                "direction": F.xxhash64("direction", F.rint(square / (held + square) / NOISE)),
+                "passed": place + 1,
+                "held": held + square,
+            }
+        )
+        .drop("step", "tail")
     )
-    return steps.withColumns(
-        {
-            "bucket": F.xxhash64("bucket", F.col("terms")[place]),
-            "direction": F.xxhash64("direction", F.rint(square / F.col("held") / NOISE)),
-            "passed": place + 1,
-            "rest_mask": F.aggregate(behind("terms"), F.lit(0).cast("long"), with_bit),
-        }
-    ).drop("place", "weight")
 
 
 def _closing(entries: DataFrame, floor: float, leaders: int | None) -> DataFrame:
     closing = entries.where(F.col("held") >= floor).withColumns(
-        {"bucket": F.xxhash64("bucket", F.lit("closing")), "rest": F.lit(0.0)}
+        {"bucket": F.xxhash64("bucket", F.lit("closing")), "passed": F.size("terms")}
     )
     if leaders is None:
         return closing.withColumn("seeks", F.lit(True))
@@ -227,9 +224,24 @@ def _closing(entries: DataFrame, floor: float, leaders: int | None) -> DataFrame
     return closing.join(marks, ["bucket", "id"], "left").fillna(False, "seeks")
 
 
-def _cosine(x: Column, y: Column) -> Column:
+def _side(entries: DataFrame, prefix: str, *more: str) -> DataFrame:
+    passed = F.col("passed")
+    derived = {
+        "rest": F.col("tails")[passed],
+        "ahead": F.slice("terms", passed + 1, F.size("terms")),
+    }
+    names = ["id", "scope", "terms", "weights", "held", *derived, *more]
+    return entries.withColumns(derived).select(
+        "bucket", *(F.col(name).alias(f"{prefix}_{name}") for name in names)
+    )
+
+
+def _cosine() -> Column:
+    """Computed from the whole vectors, so that buckets whose hashes collide do no harm."""
+
     def product(term: Column, weight: Column) -> Column:
-        place = F.array_position(y["terms"], term).cast("int") - 1
-        return weight * F.coalesce(F.get(y["weights"], place), F.lit(0.0))
+        place = F.array_position("y_terms", term).cast("int") - 1
+        return weight * F.coalesce(F.get("y_weights", place), F.lit(0.0))
 
-    return total(F.zip_with(x["terms"], x["weights"], product))
+    cosine = total(F.zip_with("x_terms", "x_weights", product))
+    return F.when(F.col("x_scope") == F.col("y_scope"), cosine)

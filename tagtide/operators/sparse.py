@@ -9,11 +9,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize
-from tagtide.operators.dense import in_row_order
+from tagtide.operators.dense import dealt_out, in_row_order
 
 # The load of a block is its cells, plus a few per document for the dense row that each becomes.
 # Every further block is sent the common terms again, so blocks start small, to use the cores, and
@@ -21,6 +21,7 @@ from tagtide.operators.dense import in_row_order
 LOAD_PER_DOCUMENT = 4
 SMALL_BLOCK_LOAD = 30_000
 MAX_BLOCK_LOAD = 500_000
+MAX_TASK_LOAD = 16 * MAX_BLOCK_LOAD
 
 _CELLS_PER_STEP = 1024
 
@@ -96,36 +97,45 @@ class TermMatrix:
     shapes: DataFrame
     max_blocks: int
     max_features: int
+    tasks: int
 
     @classmethod
     def of(cls, vectors: DataFrame, vocabulary: DataFrame) -> "TermMatrix":
         """Blocks depend on the data alone, so results do not depend on the size of the cluster."""
-        load = F.sum(F.size("terms") + LOAD_PER_DOCUMENT)
-        blocks = F.ceil(F.greatest(F.sqrt(load / SMALL_BLOCK_LOAD), load / MAX_BLOCK_LOAD))
+        load = F.col("load")
+        small_blocks = F.pow(2, F.rint(F.log2(load / SMALL_BLOCK_LOAD) / 2))
         features = vocabulary.groupBy("corpus").agg(F.count("*").alias("n_features"))
         shapes = materialize(
-            vectors.groupBy("corpus")
-            .agg(F.count("*").alias("n_samples"), blocks.alias("blocks"))
+            vectors.withColumn("load", F.size("terms") + LOAD_PER_DOCUMENT)
+            .groupBy("corpus")
+            .agg(F.count("*").alias("n_samples"), F.sum(load).alias("load"))
+            .withColumn("blocks", F.ceil(F.greatest(small_blocks, load / MAX_BLOCK_LOAD)))
             .join(features, "corpus", "left")
             .fillna(0, "n_features")
         )
+        max_blocks, max_features, all_blocks, all_load = (
+            shapes.agg(F.max("blocks"), F.max("n_features"), F.sum("blocks"), F.sum(load))
+            .fillna(1)
+            .first()
+        )
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(all_blocks, cores), all_load // MAX_TASK_LOAD)
+
         block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
         rows = vectors.join(shapes.where(F.col("n_features") > 0), "corpus").select(
             "corpus", block, "n_features", "doc_id", "terms", "weights"
         )
         # Every block is sent term 0, so even one of empty documents learns the product's width.
         used = F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("row")
-        routes = rows.select("corpus", "block", used).distinct()
-        most = shapes.agg(F.max("blocks"), F.max("n_features")).first()
-        return cls(rows, routes, shapes.drop("blocks"), most[0] or 0, most[1] or 0)
-
-    def for_repeated_use(self, corpora: DataFrame) -> "TermMatrix":
-        """The part that belongs to some corpora, with its routes worked out once."""
-        return replace(
-            self,
-            rows=self.rows.join(corpora, "corpus", "left_semi"),
-            routes=materialize(self.routes.join(corpora, "corpus", "left_semi")),
-        )
+        routes = materialize(rows.select("corpus", "block", used).distinct())
+        return cls(rows, routes, shapes.drop("load", "blocks"), max_blocks, max_features, tasks)
+
+    def limited_to(self, corpora: DataFrame) -> "TermMatrix":
+        rows, routes = (part.join(corpora, "corpus", "semi") for part in (self.rows, self.routes))
+        return replace(self, rows=rows, routes=routes)
+
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        return dealt_out(rows, F.col("block"), self.tasks)
 
     def times(self, dense: DataFrame, finish: Callable[[Product], pa.Table], ddl: str) -> DataFrame:
         """Multiply each block by ``dense`` and emit what ``finish`` makes of the product."""
@@ -137,11 +147,7 @@ class TermMatrix:
             terms, factor = in_row_order(term_rows)
             columns = np.searchsorted(terms, block.columns)
             block = Block(block.height, block.rows, columns, block.values)
-            return finish(Product(*key, doc_ids, terms, block, block.times(factor)))
+            return finish(Product(key[0], key[1], doc_ids, terms, block, block.times(factor)))
 
-        # Fresh column names keep the two sides apart although they share their lineage.
-        routed = self.routes.join(dense, ["corpus", "row"]).select(
-            F.col("corpus").alias("to_corpus"), F.col("block").alias("to_block"), "row", "vector"
-        )
-        blocks = self.rows.groupBy("corpus", "block")
-        return blocks.cogroup(routed.groupBy("to_corpus", "to_block")).applyInArrow(multiply, ddl)
+        routed = self.by_block(self.routes.join(dense, ["corpus", "row"]))
+        return self.by_block(self.rows).cogroup(routed).applyInArrow(multiply, ddl)

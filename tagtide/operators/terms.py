@@ -16,7 +16,7 @@ from tagtide.execution import materialize
 from tagtide.functions.arrays import count_terms
 from tagtide.functions.text import Analyzer, analyze
 from tagtide.functions.vectors import l2_normalize
-from tagtide.operators.ranking import number_rows, top_per_group
+from tagtide.operators.ranking import number_within, top_per_group
 from tagtide.operators.snapshots import SNAPSHOT
 
 # The name of the corpus when there is only one.
@@ -83,7 +83,7 @@ def corpus_sizes(documents: DataFrame) -> DataFrame:
 
 def index_terms(vocabulary: DataFrame) -> DataFrame:
     """Give each corpus's terms a ``term_index`` from 0, the most frequent first."""
-    numbered = number_rows(vocabulary, [F.desc("df"), "term"], "term_index", within=["corpus"])
+    numbered = number_within(vocabulary, ["corpus"], [F.desc("df"), "term"], "term_index")
     return numbered.drop("group_size")
 
 
@@ -154,7 +154,7 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
     A title is stored again day after day. It is analysed once, along with the days it holds for.
     """
     versions = titles.groupBy("queried_tag", "question_id", "title").agg(
-        F.collect_list("snapshot_date").alias("days")
+        F.sort_array(F.collect_list("snapshot_date")).alias("days")
     )
     bags = materialize(term_bags(versions.withColumn("text", F.col("title")), rules))
     each_day = F.explode("days").alias("snapshot_date")
@@ -167,19 +167,26 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
             F.min_by("title", "question_id").alias("first_title"),
         )
     )
-    mentions = rules.without_stop_words(_unpacked(bags)).select(
-        "queried_tag", "question_id", "term", each_day
-    )
+    mentions = rules.without_stop_words(_unpacked(bags))
     vocabulary = materialize(
-        mentions.groupBy(*SNAPSHOT, "term")
+        mentions.groupBy("queried_tag", "term", "days")
         .agg(F.count("*").alias("df"))
+        .select("*", each_day)
+        .groupBy(*SNAPSHOT, "term")
+        .agg(F.sum("df").alias("df"))
         .join(sizes, SNAPSHOT)
         .where(rules.admits(F.col("df"), F.col("n_samples")))
-        .select(*SNAPSHOT, "term")
+        .groupBy("queried_tag", "term")
+        .agg(F.collect_list("snapshot_date").alias("admitted_on"))
+    )
+    features = (
+        vocabulary.withColumn("snapshot_date", F.explode("admitted_on"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.count("*").alias("n_features"))
     )
-    features = vocabulary.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_features"))
     covered = (
-        mentions.join(vocabulary, [*SNAPSHOT, "term"], "left_semi")
+        mentions.join(vocabulary, ["queried_tag", "term"])
+        .withColumn("snapshot_date", F.explode(F.array_intersect("days", "admitted_on")))
         .groupBy(*SNAPSHOT)
         .agg(F.count_distinct("question_id").alias("covered"))
     )
@@ -199,4 +206,5 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
 
 
 def _unpacked(bags: DataFrame) -> DataFrame:
-    return bags.select("*", F.inline("bag")).drop("bag")
+    # From a plain inline Spark infers a filter on the bag, and analyses each text again for it.
+    return bags.select("*", F.inline_outer("bag")).where(F.col("term").isNotNull()).drop("bag")

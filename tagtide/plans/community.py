@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.defaults import MAIN_TAG, STAFF_MARKERS
 from tagtide.execution import output_folder
@@ -48,9 +49,9 @@ def community_share(
     name_counts = community.answers_by_name(with_tags(snapshot_at(answers, day), [tag]))
     share = community.shares(name_counts, read_staff(spark, data_dir, roster, markers))
     table = Table(spark, output_folder(spark, output_dir), COMMUNITY_SHARE)
-    table.replace_scope(share, spark.createDataFrame([(day, tag)], "date date, tag string"))
-    stored = table.read([day])
-    return stored.where(stored.tag == tag).select("date", "tag", *HEADLINE_FIGURES)
+    scope = spark.range(1).select(F.lit(day).cast("date").alias("date"), F.lit(tag).alias("tag"))
+    table.replace_scope(share, scope)
+    return table.read([day]).where(F.col("tag") == tag).select("date", "tag", *HEADLINE_FIGURES)
 
 
 def community_share_backfill(

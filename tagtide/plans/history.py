@@ -47,7 +47,9 @@ def union_post_snapshots(
         history.answers_as_posts(read_table(spark, data_dir, ANSWERS)),
     )
     posts = union_batches(*(conform_schema(source, POSTS.schema) for source in sources))
-    return store(posts, output_folder(spark, output_dir), POSTS)
+    table = Table(spark, output_folder(spark, output_dir), POSTS)
+    table.overwrite(posts, rebalance=False)
+    return table.read()
 
 
 def upsert_current_questions(

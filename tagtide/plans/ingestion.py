@@ -107,7 +107,7 @@ def load_history(
     table = Table(spark, folder, feed.history)
     _, loaded = run_together(
         spark,
-        lambda: table.insert_missing(read_table(spark, data_dir, feed.history), SNAPSHOT),
+        lambda: table.copy_missing(read_table(spark, data_dir, feed.history), SNAPSHOT),
         lambda: materialize(accepted_rows(spark, data_dir, folder, feed)),
     )
     table.replace_scope(loaded, loaded.select(*SNAPSHOT).distinct())

@@ -1,9 +1,9 @@
 """Jobs that clean, count and weigh the words of questions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.defaults import SYNONYMS
@@ -35,12 +35,13 @@ def analyze_text(
     *,
     synonyms: Mapping[str, str] = SYNONYMS,
     tokenizer: text.Analyzer = text.tokenize,
+    stop_words: Sequence[str] = (),
 ) -> DataFrame:
     """Split titles and bodies into filtered, standardised tokens, keeping order and repeats."""
 
-    def tokens(column: str):
+    def tokens(column: str) -> Column:
         analysed = text.analyze(F.col(column), synonyms=synonyms, tokenizer=tokenizer)
-        return analysed.alias(f"{column}_tokens")
+        return text.remove_stop_words(analysed, stop_words).alias(f"{column}_tokens")
 
     texts = read_spread(spark, data_dir, QUESTION_TEXTS)
     return texts.select("question_id", tokens("title"), tokens("body"))

@@ -51,10 +51,13 @@ class Table:
         """Add rows without a shuffle, so that what one task made is committed together."""
         self._writer(self._conformed(rows)).mode("append").parquet(str(self._location))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be computed from the table itself."""
-        writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(str(self._location))
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole table. They must not be computed from the table itself.
+
+        Rows that come straight from a table with the same partitions need no ``rebalance``.
+        """
+        writer = self._writer(self._clustered(rows) if rebalance else self._conformed(rows))
+        writer.option("partitionOverwriteMode", "static").parquet(str(self._location), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the content of the given partitions, emptying those that get none."""
@@ -96,13 +99,15 @@ class Table:
         new = conform_schema(rows, self._schema)
         self.merge(scope, lambda stored, keys: replace_rows(stored, new, keys))
 
-    def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add those of ``rows`` whose ``on`` columns no stored row has."""
+    def copy_missing(self, source: DataFrame, on: Sequence[str]) -> None:
+        """Add the rows of a like table whose ``on`` columns no stored row has."""
         self._finish_stopped_update()
-        if self._partition_names(self._location):
-            known = materialize(self.read().select(*on).distinct())
-            rows = rows.join(known, list(on), "left_anti")
-        self.merge(conform_schema(rows, self._schema), lambda stored, new: stored.unionByName(new))
+        if not self._partition_names(self._location):
+            self._overwrite_dynamically(self._conformed(source))
+            return
+        known = materialize(self.read().select(*on).distinct())
+        missing = conform_schema(source.join(known, list(on), "left_anti"), self._schema)
+        self.merge(missing, lambda stored, new: stored.unionByName(new))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which ``rows`` fall: calendar days, or a fixed number of shards."""
