@@ -64,8 +64,8 @@ def dealt_out(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
     The groups are few and large, so hashing would give some tasks thrice the work of others.
     """
     task = F.pmod(F.hash("corpus") + number, tasks).cast("int")
-    # Naming the corpus anew lets a cogroup tell two sides apart that share their lineage.
-    keyed = rows.withColumns({"corpus": F.col("corpus"), "number": number, "task": task})
+    # Naming the columns anew lets a cogroup tell two sides apart that share their lineage.
+    keyed = rows.toDF(*rows.columns).withColumns({"number": number, "task": task})
     return keyed.repartitionById(tasks, "task").groupBy("corpus", "number", "task")
 
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives that result, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagtide.cli import find_jobs
@@ -18,7 +20,7 @@ from tagtide.plans import (
 )
 from tagtide.streaming import answerers_sql, metrics_sql
 from tagtide.streaming import ingestion_sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 
 JOBS = find_jobs()
 
@@ -52,16 +54,33 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, sample_dir, empty_dir):
+    """The input folder and the outcome of each selected case. Small jobs run faster together."""
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+
+    def run(name: str, tables: str) -> tuple:
+        return folders[tables], JOBS[name](spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_result_matches_its_sql(results, name, tables):
+    folder, result = results[name, tables].result()
+    assert len(result) > 0
+    assert_same_table(result, run_sql(STATEMENTS[name], folder))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    _, result = results[name, tables].result()
+    assert len(result) == 0
