@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function that makes a DataFrame from just a session and an input folder."""
+    """Every public function that makes a DataFrame from a session, an input folder and options."""
     modules = [
         import_module(found.name)
         for package in (plans, streaming)
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=argparse.SUPPRESS,
+                required=parameter.default is parameter.empty,
                 help=_default_of(parameter),
                 **_option_for(parameter.annotation),
             )
@@ -78,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
+    positional = (p for p in signature.parameters.values() if p.kind is not p.KEYWORD_ONLY)
+    required = [p.name for p in positional if p.default is p.empty]
     return (
         not function.__name__.startswith("_")
         and required == ["spark", "data_dir"]

@@ -124,7 +124,7 @@ def page_items(responses: DataFrame) -> DataFrame:
 
 
 def flatten_items(responses: DataFrame) -> DataFrame:
-    """One row per item, with its ``item_no`` from 1. ``owner.user_id`` becomes ``owner_user_id``."""
+    """A row per item, with its ``item_no`` from 1. ``owner.user_id`` becomes ``owner_user_id``."""
     others = [name for name in responses.columns if name != "items"]
     items = responses.select(*others, F.posexplode("items").alias("place", "item"))
     leaves = _leaves(F.col("item"), items.schema["item"].dataType, prefix="")

@@ -110,7 +110,7 @@ def tfidf(bags: DataFrame, vocabulary: DataFrame, key: str = "term") -> DataFram
 
 
 def weigh_documents(documents: DataFrame, rules: TermRules) -> tuple[DataFrame, DataFrame]:
-    """Fit an indexed vocabulary; return it and the documents' ``tfidf`` vectors over its indexes."""
+    """Fit an indexed vocabulary; return it and the ``tfidf`` vectors over its indexes."""
     bags = materialize(term_bags(documents, rules))
     vocabulary = materialize(index_terms(build_vocabulary(bags, rules)))
     return vocabulary, materialize(tfidf(bags, vocabulary, "term_index"))
@@ -125,7 +125,7 @@ def term_weights(documents: DataFrame, rules: TermRules) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Each group's ``k`` most frequent words in ``term_counts``, and how many documents use them."""
+    """Each group's ``k`` most frequent words in ``term_counts``, with their document counts."""
     totals = counts.groupBy(*group, F.col("term").alias("word")).agg(
         F.sum("tf").alias("occurrences"), F.count("*").alias("documents")
     )

@@ -15,14 +15,19 @@ from tagtide.operators.snapshots import SNAPSHOT, align_snapshots
 WEEK = 7
 
 
+def totals_by_tag(questions: DataFrame) -> DataFrame:
+    """Rows, as ``questions``, and total ``views`` per tag and day. Repeats count each time."""
+    return questions.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("questions"), sum_or_zero("view_count").alias("views")
+    )
+
+
 def views_by_tag(questions: DataFrame) -> DataFrame:
-    """Total ``views`` per tag and day. Repeated rows count each time."""
-    return questions.groupBy(*SNAPSHOT).agg(sum_or_zero("view_count").alias("views"))
+    return totals_by_tag(questions).drop("questions")
 
 
 def questions_by_tag(questions: DataFrame) -> DataFrame:
-    """Rows per tag and day, as ``questions``."""
-    return questions.groupBy(*SNAPSHOT).agg(F.count("*").alias("questions"))
+    return totals_by_tag(questions).drop("views")
 
 
 def view_deltas(totals: DataFrame) -> DataFrame:

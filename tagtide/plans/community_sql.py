@@ -66,7 +66,8 @@ WITH asked AS (
     FROM questions SEMI JOIN answers USING (queried_tag, snapshot_date)
 ), tallies AS (
     SELECT queried_tag, snapshot_date, question_id, count(post_id) AS posts,
-           count(*) FILTER (side = 'community') AS community, count(*) FILTER (side = 'staff') AS staff
+           count(*) FILTER (side = 'community') AS community,
+           count(*) FILTER (side = 'staff') AS staff
     FROM asked LEFT JOIN ({with_side()}) USING (queried_tag, snapshot_date, question_id)
     GROUP BY ALL
 )

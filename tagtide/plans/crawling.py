@@ -16,7 +16,7 @@ from tagtide.operators.snapshots import union_batches, watchlist_join
 from tagtide.schemas import WATCHLIST
 from tagtide.sources.crawler import PAGES_PER_LEG, crawl, landing_table
 from tagtide.sources.inputs import read_spread, read_table
-from tagtide.sources.service import Fetcher, LiveService, RecordedService
+from tagtide.sources.service import CONNECTIONS, Fetcher, LiveService, RecordedService
 
 
 def crawl_watchlist(
@@ -26,7 +26,7 @@ def crawl_watchlist(
     *,
     fetch: Fetcher | None = None,
     day: date | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     pages_per_leg: int = PAGES_PER_LEG,
     retry_failed: bool = False,
 ) -> DataFrame:

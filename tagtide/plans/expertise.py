@@ -12,7 +12,7 @@ from tagtide.operators.snapshots import latest_day, snapshot_at, with_tags
 from tagtide.schemas import ANSWERS, TOP_TAG_RESPONSES, USER_TAG_SCORES, TableSpec
 from tagtide.sources.crawler import look_up_users
 from tagtide.sources.inputs import read_table
-from tagtide.sources.service import Fetcher
+from tagtide.sources.service import CONNECTIONS, Fetcher
 from tagtide.sources.tables import Table, store
 
 USER_TAGS = TableSpec("user_tags", "user_id bigint, rank int, tag_name string, answer_score bigint")
@@ -26,7 +26,7 @@ def answerer_expertise(
     day: date | None = None,
     tags: Sequence[str] | None = EXPERTISE_TAGS,
     fetch: Fetcher | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Rank the tags in which one day's answerers of the given ``tags`` are strongest.
 
@@ -38,11 +38,10 @@ def answerer_expertise(
     if fetch is None:
         responses = read_table(spark, data_dir, TOP_TAG_RESPONSES)
     else:
-        given = Table(spark, data_dir, TOP_TAG_RESPONSES).read()
         landing = Table(spark, output_folder(spark, output_dir), TOP_TAG_RESPONSES)
-        missing = expertise.without_lookup(users, given.unionByName(landing.read()))
+        missing = expertise.without_lookup(users, _all_responses(data_dir, landing))
         look_up_users(missing, fetch, landing, connections)
-        responses = given.unionByName(landing.read())
+        responses = _all_responses(data_dir, landing)
     return expertise.rank_tags(expertise.tag_histogram(users, _top_tags(responses)))
 
 
@@ -59,6 +58,27 @@ def user_lookup_plan(spark: SparkSession, data_dir: str, *, quota: int = DAILY_Q
     return expertise.schedule_lookups(missing, quota)
 
 
+def look_up_answerers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fetch: Fetcher,
+    quota: int = DAILY_QUOTA,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Carry out the first day of ``user_lookup_plan``, land the responses, and return that plan.
+
+    Run once a day on the same output folder, it works through all answerers within the quota.
+    """
+    landing = Table(spark, output_folder(spark, output_dir), TOP_TAG_RESPONSES)
+    users = expertise.distinct_answerers(read_table(spark, data_dir, ANSWERS))
+    missing = expertise.without_lookup(users, _all_responses(data_dir, landing))
+    due = expertise.schedule_lookups(missing, quota).where("day_no = 0")
+    look_up_users(due, fetch, landing, connections)
+    return due
+
+
 def top_tags_per_user(
     spark: SparkSession, data_dir: str, *, top: int = expertise.TOP_TAGS
 ) -> DataFrame:
@@ -77,5 +97,9 @@ def _answers_of(spark: SparkSession, data_dir: str, day: date | None) -> DataFra
     return snapshot_at(answers, day or latest_day(answers))
 
 
+def _all_responses(data_dir: str, landing: Table) -> DataFrame:
+    return Table(landing.spark, data_dir, TOP_TAG_RESPONSES).read().unionByName(landing.read())
+
+
 def _top_tags(responses: DataFrame) -> DataFrame:
     return expertise.looked_up_tags(expertise.latest_lookups(expertise.good_lookups(responses)))

@@ -53,8 +53,9 @@ FROM (SELECT * FROM answers UNION ALL BY NAME {INGEST_ANSWERS}) GROUP BY ALL
 """
 
 REPLACE_QUESTION_SNAPSHOTS = f"""
-WITH loaded AS (SELECT DISTINCT queried_tag, snapshot_date, 1 AS is_loaded FROM ({INGEST_QUESTIONS})),
-known AS (SELECT DISTINCT queried_tag, snapshot_date, 1 AS is_known FROM questions)
+WITH loaded AS (
+    SELECT DISTINCT queried_tag, snapshot_date, 1 AS is_loaded FROM ({INGEST_QUESTIONS})
+), known AS (SELECT DISTINCT queried_tag, snapshot_date, 1 AS is_known FROM questions)
 SELECT queried_tag, snapshot_date,
        CASE WHEN is_loaded IS NULL THEN 'kept' WHEN is_known IS NULL THEN 'added'
             ELSE 'replaced' END AS action,

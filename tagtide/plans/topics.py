@@ -134,9 +134,29 @@ def elbow_curve(
 ) -> DataFrame:
     """Give one tag's clustering error for each number of clusters, to pick the number from."""
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    ks = range(1, max_clusters + 1)
-    candidates = topics.Candidates.fit(documents, read_rules(spark, data_dir), ks, dims, seed)
-    return candidates.models.select("k", without_noise(F.col("sse")).alias("sse"))
+    return _error_curve(documents, read_rules(spark, data_dir), max_clusters, dims, seed)
+
+
+def refined_elbow_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_clusters: int = MAX_CLUSTERS,
+    drop: int = CATCH_ALL,
+    model_dir: str | None = None,
+    tag: str = TOPIC_TAG,
+    day: date | None = None,
+    text_column: str = "title",
+    clusters: int = CLUSTERS,
+    dims: int = DIMS,
+    seed: int = 0,
+) -> DataFrame:
+    """Give the error curve of the questions that ``refine_clusters`` keeps, on their own axes."""
+    documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
+    rules = read_rules(spark, data_dir)
+    _, first = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
+    remaining = topics.without_cluster(topics.label_documents(documents, first), drop)
+    return _error_curve(remaining.drop("cluster"), rules, max_clusters, dims, seed)
 
 
 def choose_cluster_count(
@@ -314,9 +334,15 @@ def _fitted_or_loaded(
     return model, materialize(topics.assign_topics(documents, rules, model))
 
 
+def _error_curve(
+    documents: DataFrame, rules: TermRules, max_clusters: int, dims: int, seed: int
+) -> DataFrame:
+    candidates = topics.Candidates.fit(documents, rules, range(1, max_clusters + 1), dims, seed)
+    return candidates.models.select("k", without_noise(F.col("sse")).alias("sse"))
+
+
 def _keep(fit: TopicFit, folder: str) -> None:
     """Store the model of a single corpus, and store and log its summary."""
-    spark = fit.members.sparkSession
     status = (
         F.when(F.col("n_samples") == 0, "empty corpus")
         .when(F.col("n_features") == 0, "empty vocabulary")
@@ -329,7 +355,9 @@ def _keep(fit: TopicFit, folder: str) -> None:
         .withColumn("status", status)
     )
     stored, _ = run_together(
-        spark, partial(store, summary, folder, TOPIC_SUMMARY), partial(save_model, fit.model, folder)
+        fit.members.sparkSession,
+        partial(store, summary, folder, TOPIC_SUMMARY),
+        partial(save_model, fit.model, folder),
     )
     report = stored.first()
     level = logging.INFO if report.status == "fitted" else logging.WARNING

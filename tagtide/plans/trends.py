@@ -71,6 +71,11 @@ def question_delta_backfill(
     return store(on_run_days, output_folder(spark, output_dir), QUESTION_DELTA)
 
 
+def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each watched tag's stored questions and views per day: the levels behind the deltas."""
+    return trends.totals_by_tag(_watched(spark, data_dir)).withColumnRenamed("queried_tag", "tag")
+
+
 def tag_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank watched tags by signed weekly growth in views, undistorted by doubled snapshots."""
     return trends.growth_ranking(_watched(spark, data_dir))

@@ -11,6 +11,10 @@ def tag_totals(questions: str = "questions") -> str:
         FROM {questions} WHERE queried_tag IN ({WATCHED_TAGS}) GROUP BY ALL"""
 
 
+TAG_TOTALS = f"""
+SELECT tag, day AS snapshot_date, row_count AS questions, views FROM ({tag_totals()})
+"""
+
 VIEW_DELTA_BACKFILL = f"""
 WITH totals AS ({tag_totals()})
 SELECT a.tag, a.day AS date, a.views, b.views AS next_views, abs(b.views - a.views) AS delta

@@ -8,6 +8,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tagtide.sources.tables import Table
 MORE, LAST, FAILED = "more", "last", "failed"
 
 PAGES_PER_LEG = 250
+LOOKUPS_PER_LEG = 2500
 
 
 def landing_table(spark: SparkSession, folder: str, feed: Feed) -> Table:
@@ -63,14 +65,18 @@ def crawl(
     return landed.groupBy(*CRAWL, "page_no").agg(latest).select(*CRAWL, "page_no", "latest.*")
 
 
-def look_up_users(users: DataFrame, fetch: Fetcher, landing: Table, connections: int = 8) -> None:
+def look_up_users(users: DataFrame, fetch: Fetcher, landing: Table, connections: int) -> None:
     """Request the top tags of each ``user_id`` once, and land the responses."""
 
     def look_up(user: dict) -> list[dict]:
         return [{**user, "payload": fetch(user["request"]), "fetched_at": datetime.now(UTC)}]
 
-    requests = users.select("user_id", top_tags_request(F.col("user_id")).alias("request"))
-    _land(requests.repartition(connections, "user_id"), look_up, landing)
+    request = top_tags_request(F.col("user_id")).alias("request")
+    requests = materialize(users.select("user_id", request))
+    legs = ceil(requests.count() / LOOKUPS_PER_LEG)
+    for number in range(legs):
+        leg = requests.where(F.pmod(F.xxhash64("user_id"), legs) == number)
+        _land(leg.repartition(connections, "user_id"), look_up, landing)
 
 
 def _cursors(crawls: DataFrame, landed: DataFrame, open_outcomes: list[str]) -> DataFrame:

@@ -18,6 +18,9 @@ from tagtide.functions.payloads import parse_response
 # Takes a request path and returns the response body, or None if there is none. It runs in tasks.
 Fetcher = Callable[[str], str | None]
 
+# The tasks that send requests at the same time.
+CONNECTIONS = 8
+
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -25,6 +28,8 @@ _GZIP_MAGIC = b"\x1f\x8b"
 class HttpFetcher:
     """Sends requests to the web service, pausing before each to respect its rate limit.
 
+    The pause holds per connection, so raise it with their number to keep the overall rate.
+
     ``parameters`` and ``credentials`` are added to every request. Credentials are blanked out of
     response bodies and errors are not kept, since either may quote the URL.
     """
@@ -67,7 +72,7 @@ class LiveService:
     """A caller's fetcher, used by at most ``connections`` tasks at a time."""
 
     fetch: Fetcher
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
         return cursors.repartition(self.connections, *CRAWL)

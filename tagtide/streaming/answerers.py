@@ -10,7 +10,7 @@ from tagtide.operators import expertise
 from tagtide.operators.snapshots import latest_day, snapshot_at
 from tagtide.schemas import ANSWERS, TOP_TAG_RESPONSES, TableSpec
 from tagtide.sources.inputs import read_table
-from tagtide.streaming.runner import StreamJob, on_each_batch
+from tagtide.streaming.runner import StreamJob
 
 ANSWERER_REGISTER = TableSpec(
     "answerer_register",

@@ -116,7 +116,8 @@ def stream_request_usage(
         )
 
     def with_running_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        hours = replace_rows(stored.select(changed.columns), changed, changed.select("date", "hour"))
+        counts = stored.select(changed.columns)
+        hours = replace_rows(counts, changed, changed.select("date", "hour"))
         so_far = F.sum("requests").over(Window.partitionBy("date").orderBy("hour"))
         return hours.withColumns({"day_requests": so_far, "over_quota": so_far > quota})
 

@@ -23,7 +23,7 @@ def large_dir(tmp_path_factory) -> str:
     ]
     return write_tables(
         tmp_path_factory.mktemp("large"),
-        answers=[row | {"owner_display_name": f"user {rng.randrange(40_000)}"} for row in snapshots],
+        answers=[row | {"owner_display_name": f"u{rng.randrange(40_000)}"} for row in snapshots],
         questions=[row | {"view_count": HUGE_ID + 2 * rng.randrange(10**6)} for row in snapshots],
         question_texts=texts(bodies),
     )

@@ -37,7 +37,8 @@ def test_a_broken_crawl_stays_in_quarantine_until_it_is_completed(spark, tmp_pat
         (3, "gap", 2, 2, questions(4)),
     )
     failed = [(4, "page 2 has no good fetch"), (5, "page 2 has no good fetch")]
-    assert ingest("first", landed) == ([("whole", 1)] * 2, [*failed, (6, "page 1 was never fetched")])
+    unfinished = [(6, "page 1 was never fetched")]
+    assert ingest("first", landed) == ([("whole", 1)] * 2, failed + unfinished)
     landed += fetches((3, "gap", 2, 1, questions(3, more=True)), first_id=7)
     assert ingest("second", landed) == ([("gap", 3), ("gap", 4), *[("whole", 1)] * 2], failed)
 
@@ -63,7 +64,8 @@ def test_a_daily_run_that_was_stopped_ends_with_the_same_tables(
 
     assert_matches_sql(daily.daily_run(spark, odd_dir, out), DAILY_RUN, odd_dir)
     for spec, ingested in ((QUESTIONS, INGEST_QUESTIONS), (ANSWERS, INGEST_ANSWERS)):
-        assert_matches_sql(read_table(spark, out, spec), merged_history(spec.name, ingested), odd_dir)
+        merged = merged_history(spec.name, ingested)
+        assert_matches_sql(read_table(spark, out, spec), merged, odd_dir)
     quarantines = map(ingestion.quarantine_of, (QUESTION_FEED, EXCERPT_FEED))
     for spec in (VIEW_DELTA, QUESTION_DELTA, COMMUNITY_SHARE, *quarantines):
         assert not read_table(spark, out, spec).isEmpty()

@@ -23,6 +23,7 @@ from tagtide.streaming import ingestion_sql as streaming_sql
 from tests.compare import assert_same_table, run_sql
 
 JOBS = find_jobs()
+NEED_A_FETCHER = {"look_up_answerers"}
 
 # A batch job's statement is the constant of the same name.
 STATEMENTS = {
@@ -80,7 +81,7 @@ def test_result_matches_its_sql(results, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_FETCHER])
 def test_empty_tables_give_an_empty_result(results, name, tables):
     _, result = results[name, tables].result()
     assert len(result) == 0
