@@ -1,31 +1,20 @@
-"""Exact cosine search among sparse unit vectors, without comparing all pairs.
+"""Close pairs, duplicate groups and nearest neighbours among sparse unit vectors, all exact.
 
-Vectors come as ``scope``, ``doc_id``, ``terms`` and ``weights``, with term indexes that rise with
-rarity. Only vectors of one scope are compared. Copies are collapsed before anything else.
-
-Read two close vectors from their rarest term on. Their first shared term must leave enough weight
-behind it in both to reach the threshold (Bayardo, Ma and Srikant, 2007), so each vector is filed in
-a bucket for each of its few terms that do. Vectors in a small bucket are compared. A crowded bucket
-is split by the same argument, by the next shared term, and so on until all buckets are small. What
-is left of it are the pairs that share no further term, in a closing bucket of just those vectors
-that have enough weight on its terms alone.
+Vectors come as ``scope``, ``doc_id``, ``terms`` and ``weights``. Only vectors of one scope are
+compared. Copies are collapsed before the search and expanded after it, so however many there are,
+they cost no more than the rows they add to the result.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize
-from tagtide.functions.numbers import NOISE, without_noise
-from tagtide.functions.vectors import squared_norm, total
 from tagtide.operators.components import connected_components
-from tagtide.operators.joins import bounded_join, tiled_join
+from tagtide.operators.joins import tiled_join
+from tagtide.operators.pair_search import close_pairs
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.snapshots import union_batches
-
-# A bucket with more vectors than this is split.
-CROWD = 256
 
 
 @dataclass(frozen=True)
@@ -112,136 +101,3 @@ def nearest_documents(vectors: DataFrame, max_distance: float, k: int) -> DataFr
         .select("doc_id", F.posexplode(F.slice(others, 1, k)).alias("place", "offer"))
         .select("doc_id", "offer.related_id", (F.col("place") + 1).alias("rank"), "offer.distance")
     )
-
-
-def close_pairs(groups: DataFrame, max_distance: float, leaders: int | None = None) -> DataFrame:
-    """The ids ``a < b`` of distinct vectors within ``max_distance``, and their ``distance``.
-
-    In a closing bucket, among vectors that point the same way on its terms, the heavier one is
-    closer to every other vector. With ``leaders``, only that many of the heaviest are paired with
-    the rest. That loses none of anyone's ``leaders - 1`` nearest neighbours, and even a single
-    leader keeps every chain connected.
-    """
-    if not 0 <= max_distance < 1:
-        raise ValueError(f"max_distance must be at least 0 and below 1, not {max_distance}.")
-    threshold = 1 - max_distance - NOISE / 2
-    small, large = _filed(groups, threshold**2, leaders)
-    met = [bounded_join(_side(small, "x"), _side(small, "y"), "bucket").where("x_id < y_id")]
-    if large is not None:
-        tiles = tiled_join(_side(large.where("seeks"), "x"), _side(large, "y", "seeks"), "bucket")
-        met.append(tiles.where("x_id < y_id OR NOT y_seeks").drop("y_seeks"))
-
-    on_bucket_terms = F.sqrt(F.col("x_held") * F.col("y_held"))
-    at_most = on_bucket_terms + F.sqrt(F.col("x_rest") * F.col("y_rest"))
-    shares_more = F.arrays_overlap("x_ahead", "y_ahead")
-    return (
-        union_batches(*met)
-        .where((on_bucket_terms >= threshold) | ((at_most >= threshold) & shares_more))
-        # A generator keeps the optimizer from moving the costly test ahead of the cheap ones.
-        .withColumn("cosine", F.explode(F.array(_cosine())))
-        .where(F.col("cosine") >= threshold)
-        .groupBy(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b"))
-        .agg(without_noise(1 - F.max("cosine")).alias("distance"))
-    )
-
-
-def _filed(
-    groups: DataFrame, floor: float, leaders: int | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """An entry per vector and ``bucket``: those of small buckets, and those of any others.
-
-    An entry has ``passed`` the last of its bucket's terms, on which it has the squared weight
-    ``held``. ``tails`` is the squared weight from each place on. In a bucket that is not small,
-    only an entry that ``seeks`` meets all others.
-    """
-    places = F.sequence(F.lit(1), F.size("weights") + 1)
-    tails = F.transform(places, lambda at: squared_norm(F.slice("weights", at, F.size("weights"))))
-    entries = groups.select(
-        "id",
-        "scope",
-        F.reverse("terms").alias("terms"),
-        F.reverse("weights").alias("weights"),
-        F.xxhash64("scope").alias("bucket"),
-        F.xxhash64("scope").alias("direction"),
-        F.lit(0).alias("passed"),
-        F.lit(0.0).alias("held"),
-    ).withColumn("tails", tails)
-    # Splitting can file a vector once per subset of its terms ahead. A long vector, for which that
-    # is more work than meeting the whole crowd, stays behind and seeks its partners there.
-    subsets, crowd = F.pow(2, F.size("terms") - F.col("passed")), F.col("crowd")
-    small, large, moved = [], [], []
-    while True:
-        entries = materialize(_by_next_term(entries, floor))
-        crowded = materialize(
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("crowd"), F.max(subsets).alias("most_subsets"))
-            .where(crowd > CROWD)
-        )
-        if crowded.isEmpty():
-            small.append(entries)
-            break
-        small.append(entries.join(crowded, "bucket", "left_anti"))
-        in_crowds = entries.join(crowded, "bucket").withColumn("seeks", subsets > crowd)
-        large.append(in_crowds.where(F.col("most_subsets") > crowd))
-        entries = in_crowds.where(~F.col("seeks")).select(*entries.columns)
-        moved.append(entries)
-    if not moved:
-        return union_batches(*small), None
-    closing = _closing(union_batches(*moved), floor, leaders)
-    return union_batches(*small), union_batches(*large, closing)
-
-
-def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
-    """File each entry under every term ahead that can be the next one shared with a partner."""
-    passed, held = F.col("passed"), F.col("held")
-    ahead = F.slice("tails", passed + 1, F.size("terms") - passed)
-    place = passed + F.col("step")
-    square = F.col("weights")[place] ** 2
-    return (
-        entries.select("*", F.posexplode(ahead).alias("step", "tail"))
-        .where(held + F.col("tail") >= floor)
-        .withColumns(
-            {
-                "bucket": F.xxhash64("bucket", F.col("terms")[place]),
-                "direction": F.xxhash64("direction", F.rint(square / (held + square) / NOISE)),
-                "passed": place + 1,
-                "held": held + square,
-            }
-        )
-        .drop("step", "tail")
-    )
-
-
-def _closing(entries: DataFrame, floor: float, leaders: int | None) -> DataFrame:
-    closing = entries.where(F.col("held") >= floor).withColumns(
-        {"bucket": F.xxhash64("bucket", F.lit("closing")), "passed": F.size("terms")}
-    )
-    if leaders is None:
-        return closing.withColumn("seeks", F.lit(True))
-    heaviest = [F.round("held", 12).desc(), "id"]
-    chosen = top_per_group(closing, ["bucket", "direction"], heaviest, leaders)
-    marks = materialize(chosen.select("bucket", "id", F.lit(True).alias("seeks")))
-    return closing.join(marks, ["bucket", "id"], "left").fillna(False, "seeks")
-
-
-def _side(entries: DataFrame, prefix: str, *more: str) -> DataFrame:
-    passed = F.col("passed")
-    derived = {
-        "rest": F.col("tails")[passed],
-        "ahead": F.slice("terms", passed + 1, F.size("terms")),
-    }
-    names = ["id", "scope", "terms", "weights", "held", *derived, *more]
-    return entries.withColumns(derived).select(
-        "bucket", *(F.col(name).alias(f"{prefix}_{name}") for name in names)
-    )
-
-
-def _cosine() -> Column:
-    """Computed from the whole vectors, so that buckets whose hashes collide do no harm."""
-
-    def product(term: Column, weight: Column) -> Column:
-        place = F.array_position("y_terms", term).cast("int") - 1
-        return weight * F.coalesce(F.get("y_weights", place), F.lit(0.0))
-
-    cosine = total(F.zip_with("x_terms", "x_weights", product))
-    return F.when(F.col("x_scope") == F.col("y_scope"), cosine)

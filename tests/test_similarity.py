@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tagtide.operators import joins, similarity
+from tagtide.operators import joins, pair_search
 from tagtide.operators.components import connected_components
 from tagtide.plans import similarity as jobs
 from tagtide.plans import similarity_sql
@@ -15,12 +15,13 @@ from tests.tables import texts, write_tables
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory) -> str:
-    """Short titles from few words, long near copies, repeated words, and many exact copies."""
+    """Short and long titles from few words, repeated words, and many near and exact copies."""
     rng = random.Random(3)
     words = [f"word{n}" for n in range(30)]
     short = [" ".join(rng.choices(words[:12], k=rng.randint(1, 5))) for _ in range(260)]
     long = [" ".join(rng.sample(words[8:], 19)) for _ in range(40)]
-    titles = [*short, *long, *["word28 word29"] * 60, *[None, "unheard"] * 4]
+    near_copies = [f"word20 word21 word22 word23 word24 {title}" for title in short[:70]]
+    titles = [*short, *long, *near_copies, *["word28 word29"] * 60, *[None, "unheard"] * 4]
     rng.shuffle(titles)
     documents = [row | {"tag": rng.choice("aaab")} for row in texts(titles)]
     return write_tables(tmp_path_factory.mktemp("crowded"), question_texts=documents)
@@ -36,7 +37,7 @@ def crowded_dir(tmp_path_factory) -> str:
     ids=["pairs", "groups", "nearest"],
 )
 def test_splitting_and_tiling_lose_nothing(spark, crowded_dir, monkeypatch, job, statement):
-    monkeypatch.setattr(similarity, "CROWD", 4)
+    monkeypatch.setattr(pair_search, "CROWD", 4)
     monkeypatch.setattr(joins, "TILE", 8)
     assert_matches_sql(job(spark, crowded_dir), statement, crowded_dir)
 
