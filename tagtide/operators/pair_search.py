@@ -45,13 +45,9 @@ def close_pairs(vectors: DataFrame, max_distance: float, leaders: int | None = N
     if large is not None:
         tiles = tiled_join(_side(large.where("seeks"), "x"), _side(large, "y", "seeks"), "bucket")
         met.append(tiles.where("x_id < y_id OR NOT y_seeks").drop("y_seeks"))
-
-    on_bucket_terms = F.sqrt(F.col("x_held") * F.col("y_held"))
-    at_most = on_bucket_terms + F.sqrt(F.col("x_rest") * F.col("y_rest"))
-    shares_more = F.arrays_overlap("x_ahead", "y_ahead")
     return (
         union_batches(*met)
-        .where((on_bucket_terms >= threshold) | ((at_most >= threshold) & shares_more))
+        .where(_may_reach(threshold))
         # A generator keeps the optimizer from moving the costly test ahead of the cheap ones.
         .withColumn("cosine", F.explode(F.array(_cosine())))
         .where(F.col("cosine") >= threshold)
@@ -175,6 +171,7 @@ def _side(entries: DataFrame, prefix: str, *more: str) -> DataFrame:
     derived = {
         "rest": F.col("tails")[passed],
         "ahead": F.slice("terms", passed + 1, F.size("terms")),
+        "peak": F.array_max(F.slice("weights", passed + 1, F.size("terms"))),
     }
     names = ["id", "scope", "terms", "weights", "held", *derived, *more]
     return entries.withColumns(derived).select(
@@ -182,6 +179,17 @@ def _side(entries: DataFrame, prefix: str, *more: str) -> DataFrame:
     )
 
 
+def _may_reach(threshold: float) -> Column:
+    """Whether the terms ahead can make up what the bucket's terms lack. Cheap tests come first."""
+    lacking = threshold - F.sqrt(F.col("x_held") * F.col("y_held"))
+    shared_ahead = F.size(F.array_intersect("x_ahead", "y_ahead"))
+    return (lacking <= 0) | (
+        (F.sqrt(F.col("x_rest") * F.col("y_rest")) >= lacking)
+        & F.arrays_overlap("x_ahead", "y_ahead")
+        & (shared_ahead * F.col("x_peak") * F.col("y_peak") >= lacking)
+    )
+
+
 def _cosine() -> Column:
     """Computed from the whole vectors, so that buckets whose hashes collide do no harm."""
 
