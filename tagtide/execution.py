@@ -5,14 +5,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+BROADCAST_FILE_BYTES = 8 << 20
+
 # The names of the scratch folders in use; the last one takes new results.
 _scratch_names = [uuid.uuid4().hex]
 
@@ -31,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/tagtide-output-{uuid.uuid4().hex}"
+    return str(chosen or f"{shared_folder(spark)}/tagtide-output-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -52,10 +56,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a reader of the result.
 
-    This cuts the lineage in a way that survives the loss of any executor. It also gives the
-    planner the measured size of the result, so a later join broadcasts it only if it really is
-    below ``spark.sql.autoBroadcastJoinThreshold``. Beyond that it is shuffled, and adaptive
-    execution can split a hot key, which it cannot do in a join straight after an aggregation.
+    This cuts the lineage in a way that survives the loss of any executor, and gives the result a
+    measured size. It also lets adaptive execution split a hot key in a later join, which it cannot
+    do straight after an aggregation.
     """
     spark = frame.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
@@ -63,6 +66,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is read, without growing, from small files.
+
+    Otherwise the join is left to Spark, which shuffles it and splits its hot keys.
+    """
+    size = 0
+    for file in stored.inputFiles():
+        size += Location(stored.sparkSession, unquote(file)).size()
+        if size > BROADCAST_FILE_BYTES:
+            return stored
+    return F.broadcast(stored) if size else stored
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """As ``materialize``, but in Spark's own row format and without a measured size.
 

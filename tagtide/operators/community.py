@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.defaults import STAFF_MARKERS
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import percent, sum_or_zero
 from tagtide.operators.ranking import exact_percentiles, top_per_group
 from tagtide.operators.snapshots import SNAPSHOT, align_snapshots, union_batches
@@ -35,7 +35,7 @@ class Staff:
         name = F.col(NAME)
         is_staff = reduce(or_, map(name.contains, self.markers), F.col("listed_name").isNotNull())
         side = F.when(is_staff, STAFF).when(name.isNotNull(), COMMUNITY)
-        matched = answers.join(listed, name == F.col("listed_name"), "left")
+        matched = answers.join(broadcast_if_small(listed), name == F.col("listed_name"), "left")
         return matched.withColumn("side", side).drop("listed_name")
 
     def exclude(self, answers: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def name_conflicts(answers: DataFrame) -> DataFrame:
 
     def shared(key: str, name: str) -> DataFrame:
         """Counted apart and joined back, since a window would put a popular name in one task."""
-        return materialize(pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1))
+        partners = pairs.groupBy(key).agg(F.count("*").alias(name))
+        return broadcast_if_small(materialize(partners.where(F.col(name) > 1)))
 
     counts = ["users_with_name", "names_of_user"]
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, Feed
 from tagtide.functions.dates import epoch_to_date
 from tagtide.functions.numbers import sum_or_zero
@@ -22,9 +22,10 @@ QUESTION_DATES = ("creation_date", "last_edit_date", "last_activity_date")
 
 
 def with_response(fetches: DataFrame, item_type: str) -> DataFrame:
-    """Add the ``items`` and ``has_more`` of each payload; ``items`` is null unless it is good."""
+    """Add each payload's ``items``, ``has_more`` and ``item_count``; all null unless it is good."""
     # A generator keeps the optimizer from copying the parse into every filter that follows.
-    return fetches.select("*", F.inline(F.array(parse_response(F.col("payload"), item_type))))
+    parsed = fetches.select("*", F.inline(F.array(parse_response(F.col("payload"), item_type))))
+    return parsed.withColumn("item_count", F.array_size("items"))
 
 
 def good_fetches(fetches: DataFrame, item_type: str) -> DataFrame:
@@ -36,9 +37,7 @@ def page_summaries(responses: DataFrame) -> DataFrame:
 
     ``responses`` comes from ``with_response``. The items stay behind, so little is shuffled.
     """
-    facts = responses.select(
-        *CRAWL, "page_no", "fetch_id", F.array_size("items").alias("item_count"), "has_more"
-    ).distinct()
+    facts = responses.select(*CRAWL, "page_no", "fetch_id", "item_count", "has_more").distinct()
     good = F.col("item_count").isNotNull()
     recency = F.when(good, F.col("fetch_id"))
     return facts.groupBy(*CRAWL, "page_no").agg(
@@ -79,7 +78,7 @@ def audit_crawls(pages: DataFrame) -> DataFrame:
     pages = materialize(pages)
     walked = F.when(F.col("page_no").between(1, F.col("end_page")), F.col("item_count"))
     return (
-        pages.join(materialize(walk_crawls(pages)), CRAWL)
+        pages.join(broadcast_if_small(materialize(walk_crawls(pages))), CRAWL)
         .groupBy(*CRAWL, "status")
         .agg(
             F.count(walked).alias("pages_read"),
@@ -103,7 +102,7 @@ def walked_fetches(fetches: DataFrame, walks: DataFrame) -> DataFrame:
     """The fetches of the pages that the walks of complete crawls read."""
     complete = walks.where(F.col("status") == COMPLETE).drop("status")
     on_the_walk = F.col("page_no").between(1, F.col("end_page"))
-    return fetches.join(complete, CRAWL).where(on_the_walk).drop("end_page")
+    return fetches.join(broadcast_if_small(complete), CRAWL).where(on_the_walk).drop("end_page")
 
 
 def broken_fetches(fetches: DataFrame, walks: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def broken_fetches(fetches: DataFrame, walks: DataFrame) -> DataFrame:
     reasons = walks.where(F.col("status") != COMPLETE).select(
         *CRAWL, F.format_string("page %s %s", "end_page", problem).alias("reason")
     )
-    return fetches.join(reasons, CRAWL).distinct()
+    return fetches.join(broadcast_if_small(reasons), CRAWL).distinct()
 
 
 def page_items(responses: DataFrame) -> DataFrame:

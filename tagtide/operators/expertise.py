@@ -1,6 +1,6 @@
 """What else answerers know. Here an answerer is a user id, since that is what gets looked up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.feeds import TOP_TAG_ITEM
@@ -45,11 +45,11 @@ def best_scored_tags(scores: DataFrame, k: int = TOP_TAGS) -> DataFrame:
     return ranked.select("user_id", "rank", "tag_name", "answer_score")
 
 
-def tag_histogram(users: DataFrame, top_tags: DataFrame) -> DataFrame:
-    """Per ``tag``, the ``count`` of the given users who have it among their top tags."""
+def tag_histogram(users: DataFrame, top_tags: DataFrame, *per: Column) -> DataFrame:
+    """Per ``tag`` and any further keys, the ``count`` of the users who have it as a top tag."""
     return (
         top_tags.join(users, "user_id", "left_semi")
-        .groupBy(F.col("tag_name").alias("tag"))
+        .groupBy(*per, F.col("tag_name").alias("tag"))
         .agg(F.count_distinct("user_id").alias("count"))
     )
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.dates import epoch_to_date
 from tagtide.functions.ordering import greatest_first, latest_first, winner
 from tagtide.operators.snapshots import SNAPSHOT, watchlist_join
@@ -88,7 +88,7 @@ def change_log(questions: DataFrame) -> DataFrame:
     day, before, after = F.col("snapshot_date"), F.col("prev_date"), F.col("next_date")
     sightings = (
         daily_titles(questions)
-        .join(calendar, SNAPSHOT)
+        .join(broadcast_if_small(calendar), SNAPSHOT)
         .withColumn("was_there", F.lag(day).over(of_question).eqNullSafe(before))
         .withColumn("stays", F.lead(day).over(of_question).eqNullSafe(after))
         .withColumn("last_title", F.lag("title").over(of_question))

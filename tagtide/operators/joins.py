@@ -6,7 +6,7 @@ Adaptive execution balances a join by the size of its input, but here the output
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 
 # The rows of one key that a tile takes from each side, on average.
 TILE = 1024
@@ -40,7 +40,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(grids, key, "left")
+            side.join(broadcast_if_small(grids), key, "left")
             .fillna(1, ["lines", "columns"])
             .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))

@@ -6,6 +6,7 @@ that fits the slots, its eigenvectors are the exact axes. For a larger one they
 needs only a few passes. The basis stays a DataFrame throughout, so no vocabulary is too large.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import NOISE, quotient
 from tagtide.functions.vectors import dot
 from tagtide.operators import dense
@@ -25,6 +26,8 @@ from tagtide.operators.snapshots import union_batches
 from tagtide.operators.sparse import Block, Product, TermMatrix
 from tagtide.operators.terms import TermRules, weigh_documents
 
+logger = logging.getLogger(__name__)
+
 DIMS = 200
 FOLD = 1024
 # Axes carried beyond those asked for, which speeds up the convergence of the last ones.
@@ -60,6 +63,13 @@ def fit_space(
         raise ValueError(f"dims must be at least 1, not {dims}.")
     vocabulary, vectors = weigh_documents(documents, rules)
     matrix = TermMatrix.of(vectors, vocabulary)
+    if not matrix.max_features:
+        logger.warning(
+            "Empty vocabulary, so nothing is fitted: there are no documents, or no term is in at "
+            "least %d and at most %g of them.",
+            rules.min_df,
+            rules.max_df,
+        )
     states = [materialize(_folded_start(matrix, dims, seed))]
     if matrix.max_features > FOLD:
         states += _iterate(matrix, _unfolded(states[0], vocabulary, seed), dims)
@@ -67,7 +77,7 @@ def fit_space(
     fitted = (
         union_batches(*states)
         .where("final")
-        .join(matrix.shapes, "corpus")
+        .join(broadcast_if_small(matrix.shapes), "corpus")
         .select("corpus", "row", kept.alias("vector"))
     )
     is_spectrum = F.col("row") == _SPECTRUM_ROW
@@ -157,7 +167,8 @@ def principal_plane(space: LatentSpace) -> DataFrame:
     matrix, axes = space.matrix, space.axes.where(F.size("vector") >= 2)
     partials = dense.narrow_parts(matrix.times(axes, moments, PARTIAL_DDL), matrix.max_blocks)
     plane_ddl = "corpus string, across array<double>, up array<double>, centre array<double>"
-    planes = materialize(partials.groupBy("corpus").applyInArrow(directions, plane_ddl))
+    planes = partials.groupBy("corpus").applyInArrow(directions, plane_ddl)
+    planes = broadcast_if_small(materialize(planes))
     along = F.array(*(dot(F.col("vector"), F.col(name)) for name in ("across", "up")))
     plane_axes = axes.join(planes, "corpus").select("corpus", "row", along.alias("vector"))
     x, y = (F.col("vector")[place] - F.col("centre")[place] for place in (0, 1))
@@ -199,7 +210,7 @@ def _folded_start(matrix: TermMatrix, dims: int, seed: int) -> DataFrame:
     exact = matrix.shapes.select("corpus", (F.col("n_features") <= FOLD).alias("exact"))
     return (
         dense.narrow_parts(partials, matrix.max_blocks)
-        .join(exact, "corpus")
+        .join(broadcast_if_small(exact), "corpus")
         .groupBy("corpus", "exact")
         .applyInArrow(solve, _STATE_DDL)
     )

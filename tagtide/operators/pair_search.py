@@ -18,7 +18,7 @@ from each place on.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import NOISE, without_noise
 from tagtide.functions.vectors import squared_norm, total
 from tagtide.operators.joins import bounded_join, tiled_join
@@ -67,7 +67,7 @@ def _filed(
         if crowds.isEmpty():
             small.append(entries)
             break
-        small.append(entries.join(crowds, "bucket", "left_anti"))
+        small.append(entries.join(broadcast_if_small(crowds), "bucket", "left_anti"))
         staying, entries = _parted(entries, crowds)
         large.append(staying)
         moved.append(entries)
@@ -126,7 +126,7 @@ def _parted(entries: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame
     is_outsider = ~F.col("skipped").eqNullSafe(F.col("mostly_skipped"))
     seeks = F.when(settled, is_outsider).otherwise(_subsets_ahead() > crowd)
     is_sought = F.when(settled, F.col("outsiders") > 0).otherwise(F.col("most_subsets") > crowd)
-    crowded = entries.join(crowds, "bucket")
+    crowded = entries.join(broadcast_if_small(crowds), "bucket")
     return (
         crowded.where(is_sought).select(*entries.columns, seeks.alias("seeks")),
         crowded.where(~settled & ~seeks).select(*entries.columns),

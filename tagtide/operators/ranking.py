@@ -63,8 +63,12 @@ def number_within(
 def exact_percentiles(
     frame: DataFrame, group: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, its ``group_size`` and one nearest-rank percentile of ``value`` per name."""
-    numbered = number_within(frame.select(*group, value), group, [value], "place")
+    """Per group, its ``group_size`` and one nearest-rank percentile of ``value`` per name.
+
+    Any other columns break ties, which lets a very common value span several partitions.
+    """
+    others = [name for name in frame.columns if name not in (*group, value)]
+    numbered = number_within(frame, group, [value, *others], "place")
 
     def nearest_rank(percentile: int) -> Column:
         reached = (F.col("place") + 1) * 100 >= F.col("group_size") * percentile

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.operators.components import connected_components
 from tagtide.operators.joins import tiled_join
 from tagtide.operators.pair_search import close_pairs
@@ -32,7 +32,7 @@ class Copies:
             filled.groupBy(*content).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
         )
         # Most vectors are alone in their group and need no partner in this join.
-        repeated = groups.where(F.col("copies") > 1)
+        repeated = broadcast_if_small(groups.where(F.col("copies") > 1))
         members = filled.join(repeated, content, "left").select(
             "scope", "doc_id", F.coalesce("id", "doc_id").alias("id")
         )
@@ -68,10 +68,11 @@ def chained_groups(vectors: DataFrame, max_distance: float) -> DataFrame:
         )
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = broadcast_if_small(materialize(sizes.where(F.col("group_size") > 1)))
     empty = vectors.where(F.size("terms") == 0).withColumn("group_id", F.col("doc_id"))
     return (
         grouped.unionByName(empty.select(*grouped.columns))
-        .join(materialize(sizes.where(F.col("group_size") > 1)), "group_id", "left")
+        .join(sizes, "group_id", "left")
         .select(*grouped.columns, F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.execution import broadcast_if_small
+
 # The columns that identify a snapshot.
 SNAPSHOT = ["queried_tag", "snapshot_date"]
 
@@ -39,7 +41,7 @@ def with_tags(history: DataFrame, tags: Collection[str] | None) -> DataFrame:
 def watchlist_join(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows of watched tags, once each however often a tag is listed."""
     watched = watchlist.select(F.col("tag").alias("queried_tag"))
-    return history.join(watched, "queried_tag", "left_semi")
+    return history.join(broadcast_if_small(watched), "queried_tag", "left_semi")
 
 
 def align_snapshots(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.operators.dense import dealt_out, in_row_order
 
 # The load of a block is its cells, plus a few per document for the dense row that each becomes.
@@ -115,14 +115,14 @@ class TermMatrix:
         )
         max_blocks, max_features, all_blocks, all_load = (
             shapes.agg(F.max("blocks"), F.max("n_features"), F.sum("blocks"), F.sum(load))
-            .fillna(1)
+            .fillna(0)
             .first()
         )
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(all_blocks, cores), all_load // MAX_TASK_LOAD)
+        tasks = max(1, min(all_blocks, cores), all_load // MAX_TASK_LOAD)
 
         block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
-        rows = vectors.join(shapes.where(F.col("n_features") > 0), "corpus").select(
+        rows = vectors.join(broadcast_if_small(shapes.where("n_features > 0")), "corpus").select(
             "corpus", block, "n_features", "doc_id", "terms", "weights"
         )
         # Every block is sent term 0, so even one of empty documents learns the product's width.
@@ -131,6 +131,7 @@ class TermMatrix:
         return cls(rows, routes, shapes.drop("load", "blocks"), max_blocks, max_features, tasks)
 
     def limited_to(self, corpora: DataFrame) -> "TermMatrix":
+        corpora = broadcast_if_small(corpora)
         rows, routes = (part.join(corpora, "corpus", "semi") for part in (self.rows, self.routes))
         return replace(self, rows=rows, routes=routes)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.defaults import EXTRA_STOP_WORDS
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.arrays import count_terms
 from tagtide.functions.text import Analyzer, analyze
 from tagtide.functions.vectors import l2_normalize
@@ -98,7 +98,7 @@ def tfidf(bags: DataFrame, vocabulary: DataFrame, key: str = "term") -> DataFram
     cell = F.struct(F.col(key).alias("term"), (F.col("tf") * F.col("idf")).alias("weight"))
     return (
         bags.select(*carried, F.inline_outer("bag"))
-        .join(vocabulary, ["corpus", "term"], "left")
+        .join(broadcast_if_small(vocabulary), ["corpus", "term"], "left")
         .groupBy(*carried)
         .agg(F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("cells"))
         .select(
@@ -174,7 +174,7 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
         .select("*", each_day)
         .groupBy(*SNAPSHOT, "term")
         .agg(F.sum("df").alias("df"))
-        .join(sizes, SNAPSHOT)
+        .join(broadcast_if_small(sizes), SNAPSHOT)
         .where(rules.admits(F.col("df"), F.col("n_samples")))
         .groupBy("queried_tag", "term")
         .agg(F.collect_list("snapshot_date").alias("admitted_on"))
@@ -185,7 +185,7 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
         .agg(F.count("*").alias("n_features"))
     )
     covered = (
-        mentions.join(vocabulary, ["queried_tag", "term"])
+        mentions.join(broadcast_if_small(vocabulary), ["queried_tag", "term"])
         .withColumn("snapshot_date", F.explode(F.array_intersect("days", "admitted_on")))
         .groupBy(*SNAPSHOT)
         .agg(F.count_distinct("question_id").alias("covered"))

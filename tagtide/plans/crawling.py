@@ -41,7 +41,7 @@ def crawl_watchlist(
     watchlist = read_table(spark, data_dir, WATCHLIST)
 
     def run(feed: Feed) -> DataFrame:
-        recorded = partial(read_table, spark, data_dir, feed.pages)
+        recorded = partial(read_spread, spark, data_dir, feed.pages)
         return crawl(
             _daily_crawls(watchlist, day) if day else watchlist_join(recorded(), watchlist),
             feed,

@@ -23,7 +23,7 @@ CURRENT_QUESTIONS = TableSpec(
     "current_questions",
     "question_id bigint, title string, view_count bigint, tags array<string>, first_seen date, "
     "last_seen date",
-    shard_by="question_id",
+    shard_by=("question_id",),
 )
 REPAIRED_QUESTIONS = TableSpec(
     "repaired_questions",

@@ -12,7 +12,7 @@ from tagtide.functions.numbers import sum_or_zero
 from tagtide.operators import crawls
 from tagtide.operators.snapshots import SNAPSHOT
 from tagtide.schemas import ANSWERS, QUESTIONS, TableSpec
-from tagtide.sources.catalog import append_snapshot, scan_table
+from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
 from tagtide.sources.inputs import read_spread, read_table
 from tagtide.sources.tables import Table
 
@@ -54,14 +54,14 @@ def append_answer_snapshots(
     table = table or f"answer_history_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
     def start_table() -> None:
-        if not spark.catalog.tableExists(table):
-            history = read_table(spark, data_dir, ANSWERS)
-            append_snapshot(history, table, ANSWERS, f"{folder}/{table.lower()}")
+        create_if_absent(spark, table, ANSWERS, f"{folder}/{table.lower()}")
+        if spark.table(table).isEmpty():
+            append_snapshot(read_table(spark, data_dir, ANSWERS), table)
 
     _, rows = run_together(
         spark, start_table, lambda: accepted_rows(spark, data_dir, folder, EXCERPT_FEED)
     )
-    append_snapshot(rows, table, ANSWERS)
+    append_snapshot(rows, table)
     return (
         scan_table(spark, table, ANSWERS)
         .groupBy(*SNAPSHOT)
@@ -105,10 +105,13 @@ def load_history(
     ingested tag and day replaces its stored rows, which rewrites only the days concerned.
     """
     table = Table(spark, folder, feed.history)
+
+    def take_over() -> None:
+        if feed.history.path(data_dir) != feed.history.path(folder):
+            table.copy_missing(read_table(spark, data_dir, feed.history), SNAPSHOT)
+
     _, loaded = run_together(
-        spark,
-        lambda: table.copy_missing(read_table(spark, data_dir, feed.history), SNAPSHOT),
-        lambda: materialize(accepted_rows(spark, data_dir, folder, feed)),
+        spark, take_over, lambda: materialize(accepted_rows(spark, data_dir, folder, feed))
     )
     table.replace_scope(loaded, loaded.select(*SNAPSHOT).distinct())
     return table.read(), loaded

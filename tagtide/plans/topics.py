@@ -359,9 +359,7 @@ def _keep(fit: TopicFit, folder: str) -> None:
         partial(store, summary, folder, TOPIC_SUMMARY),
         partial(save_model, fit.model, folder),
     )
-    report = stored.first()
-    level = logging.INFO if report.status == "fitted" else logging.WARNING
-    logger.log(level, "Topic model in %s: %s", folder, report.asDict())
+    logger.info("Topic model in %s: %s", folder, stored.first().asDict())
 
 
 def _store_descriptions(fit: TopicFit, documents: DataFrame, folder: str) -> None:

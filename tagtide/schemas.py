@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 class TableSpec:
     """The name, columns and layout of a Parquet table.
 
-    ``partition_by`` names a column with few values, usually a day. ``shard_by`` instead names a
-    key whose hash picks the partition, for tables that are updated row by row.
+    ``partition_by`` names a column with few values, usually a day. ``shard_by`` names a key whose
+    hash splits the table, or each day, so that an update by that key rewrites little.
     """
 
     name: str
     ddl: str
     partition_by: str | None = None
-    shard_by: str | None = None
+    shard_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:

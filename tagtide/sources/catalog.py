@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.schemas import TableSpec, conform_schema
+from tagtide.sources.files import Location
 
 
 def scan_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
@@ -10,19 +11,26 @@ def scan_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
     return conform_schema(spark.table(name), spec.schema)
 
 
-def append_snapshot(rows: DataFrame, name: str, spec: TableSpec, path: str | None = None) -> None:
-    """Append ``rows`` to a catalog table, leaving its stored rows untouched.
+def create_if_absent(spark: SparkSession, name: str, spec: TableSpec, path: str) -> None:
+    """Make a day-partitioned table known under ``name``, with any files that ``path`` holds.
 
-    An absent table is created from ``spec``, at ``path`` or else in the catalog's warehouse.
-    Spark rejects a batch with missing or extra columns, so each is conformed to the table first.
+    A session without a metastore forgets its tables, and finds their rows again this way.
     """
-    spark = rows.sparkSession
     if spark.catalog.tableExists(name):
-        conform_schema(rows, spark.table(name).schema).write.insertInto(name)
         return
-    writer = conform_schema(rows, spec.schema).write.format("parquet")
-    if spec.partition_by:
-        writer = writer.partitionBy(spec.partition_by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    folder = Location(spark, path)
+    folder.make_folder()
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({spec.ddl}) USING parquet "
+        f"PARTITIONED BY ({spec.partition_by}) LOCATION :folder",
+        args={"name": name, "folder": folder.qualified()},
+    )
+    spark.catalog.recoverPartitions(name)
+
+
+def append_snapshot(rows: DataFrame, name: str) -> None:
+    """Append ``rows`` to a catalog table, leaving its stored rows untouched.
+
+    Spark inserts by position, so the batch is first conformed to the table's columns by name.
+    """
+    conform_schema(rows, rows.sparkSession.table(name).schema).write.insertInto(name)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, Feed
 from tagtide.functions.requests import page_request, top_tags_request
+from tagtide.operators.crawls import COMPLETE, UNFINISHED, walk_crawls
 from tagtide.sources.service import Fetcher, Service
 from tagtide.sources.tables import Table
 
@@ -51,18 +52,18 @@ def crawl(
     crawls = materialize(crawls.select(*CRAWL).distinct())
     days = landing.partitions_of(crawls)
     connect = service.connector()
-    open_outcomes = [MORE, FAILED] if retry_failed else [MORE]
-    while not (cursors := _cursors(crawls, landing.read(days), open_outcomes)).isEmpty():
-        leg = cursors.select(
-            "*",
-            (F.col("first_page") + (pages_per_leg - 1)).alias("last_page"),
-            page_request(feed.endpoint, F.col("queried_tag"), F.lit("{}")).alias("request"),
-        )
+
+    def landed_pages() -> DataFrame:
+        latest = F.max_by(F.struct("outcome", "item_count"), "fetch_id").alias("latest")
+        fetches = landing.read(days).join(broadcast_if_small(crawls), CRAWL, "left_semi")
+        return fetches.groupBy(*CRAWL, "page_no").agg(latest).select(*CRAWL, "page_no", "latest.*")
+
+    while not (cursors := _cursors(crawls, landed_pages(), retry_failed)).isEmpty():
+        request = page_request(feed.endpoint, F.col("queried_tag"), F.lit("{}"))
+        leg = cursors.withColumns({"pages": F.lit(pages_per_leg), "request": request})
         _land(service.distribute(leg, feed), lambda row: _turn_pages(row, connect(row)), landing)
-        open_outcomes = [MORE]
-    latest = F.max_by(F.struct("outcome", "item_count"), "fetch_id").alias("latest")
-    landed = landing.read(days).join(crawls, CRAWL, "left_semi")
-    return landed.groupBy(*CRAWL, "page_no").agg(latest).select(*CRAWL, "page_no", "latest.*")
+        retry_failed = False
+    return landed_pages()
 
 
 def look_up_users(users: DataFrame, fetch: Fetcher, landing: Table, connections: int) -> None:
@@ -79,17 +80,14 @@ def look_up_users(users: DataFrame, fetch: Fetcher, landing: Table, connections:
         _land(leg.repartition(connections, "user_id"), look_up, landing)
 
 
-def _cursors(crawls: DataFrame, landed: DataFrame, open_outcomes: list[str]) -> DataFrame:
+def _cursors(crawls: DataFrame, pages: DataFrame, retry_failed: bool) -> DataFrame:
     """The crawls that have a page left to request, with that ``first_page``."""
-    progress = landed.groupBy(*CRAWL).agg(
-        F.max("page_no").alias("page_no"), F.max_by("outcome", "fetch_id").alias("outcome")
-    )
-    page, outcome = F.col("page_no"), F.col("outcome")
-    first_page = F.when(page.isNull(), 1).when(outcome == MORE, page + 1).otherwise(page)
+    walks = walk_crawls(pages.withColumn("has_more", F.col("outcome") == MORE))
+    status = F.coalesce("status", F.lit(UNFINISHED))
     return materialize(
-        crawls.join(progress, CRAWL, "left")
-        .where(page.isNull() | outcome.isin(open_outcomes))
-        .select(*CRAWL, first_page.alias("first_page"))
+        crawls.join(walks, CRAWL, "left")
+        .where(status != COMPLETE if retry_failed else status == UNFINISHED)
+        .select(*CRAWL, F.coalesce("end_page", F.lit(1)).alias("first_page"))
     )
 
 
@@ -109,7 +107,7 @@ def _land(work: DataFrame, request, landing: Table) -> None:
 
 
 def _turn_pages(cursor: dict, fetch: Fetcher) -> Iterator[dict]:
-    for page_no in range(cursor["first_page"], cursor["last_page"] + 1):
+    for page_no in range(cursor["first_page"], cursor["first_page"] + cursor["pages"]):
         payload = fetch(cursor["request"].format(page_no))
         outcome, item_count = _judge(payload)
         yield {

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -28,11 +30,16 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths below this folder that match a glob pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+        matches = self._files.globStatus(Location(self._spark, f"{literal}/{pattern}")._path) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

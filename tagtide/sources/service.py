@@ -12,8 +12,9 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, Feed
-from tagtide.functions.payloads import parse_response
+from tagtide.operators.crawls import walk_crawls, with_response
 
 # Takes a request path and returns the response body, or None if there is none. It runs in tasks.
 Fetcher = Callable[[str], str | None]
@@ -61,7 +62,10 @@ class Service(Protocol):
     """What the crawler pages through."""
 
     def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
-        """Lay the cursors out over tasks, adding any column that their fetchers need."""
+        """Lay cursors out over tasks, adding any column that their fetchers need.
+
+        A cursor asks for up to ``pages`` pages of a crawl, from ``first_page`` on.
+        """
 
     def connector(self) -> Callable[[dict], Fetcher]:
         """A function that runs in tasks and gives the fetcher for one cursor."""
@@ -86,24 +90,32 @@ class LiveService:
 class RecordedService:
     """Replays recorded fetches: a page is answered with its latest good one, or not at all.
 
-    Each cursor is joined with just the pages that it may ask for, so no task sees more of a long
-    crawl than one leg.
+    A recording knows how far each crawl goes, so the legs of a long one are replayed side by side.
+    Each is joined with just the pages that it may ask for.
     """
 
     fetches: DataFrame
 
     def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
-        in_reach = F.col("page_no").between(F.col("first_page"), F.col("last_page"))
-        is_good = parse_response(F.col("payload"), feed.item_type).isNotNull()
+        content = F.max_by(F.struct("payload", "item_count", "has_more"), "fetch_id")
+        wanted = self.fetches.join(broadcast_if_small(cursors), CRAWL)
+        pages = materialize(
+            with_response(wanted, feed.item_type)
+            .where(F.col("items").isNotNull())
+            .groupBy(*CRAWL, "first_page", "pages", "page_no")
+            .agg(content.alias("content"))
+            .select("*", "content.*")
+            .drop("content")
+        )
+        first, length, page = F.col("first_page"), F.col("pages"), F.col("page_no")
+        starts = F.explode(F.sequence(first, F.greatest(first, "end_page"), length))
+        legs = cursors.join(walk_crawls(pages), CRAWL, "left").withColumn("first_page", starts)
         recorded = (
-            self.fetches.join(cursors, CRAWL)
-            .where(in_reach)
-            .groupBy(*CRAWL, "page_no")
-            .agg(F.max_by("payload", F.when(is_good, F.col("fetch_id"))).alias("payload"))
-            .groupBy(*CRAWL)
+            pages.withColumn("first_page", page - F.pmod(page - first, length))
+            .groupBy(*CRAWL, "first_page")
             .agg(F.collect_list(F.struct("page_no", "payload")).alias("recorded"))
         )
-        return cursors.join(recorded, CRAWL, "left")
+        return legs.join(recorded.hint("merge"), [*CRAWL, "first_page"], "left")
 
     def connector(self) -> Callable[[dict], Fetcher]:
         return _replay

@@ -3,14 +3,14 @@
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.schemas import TableSpec, conform_schema
 from tagtide.sources.files import Location
 
-# The number of partitions of a new sharded table. An existing table keeps its own.
+# The number of shards of a new sharded table. An existing table keeps its own.
 SHARDS_SETTING = "spark.tagtide.table.shards"
 DEFAULT_SHARDS = 8
 
@@ -25,6 +25,8 @@ class Table:
     That is not atomic: a stop during its commit can lose rows that were meant to stay. So the new
     content of stored partitions is first written to ``_pending``, where readers do not look, and
     the next update publishes whatever a stopped one left there.
+
+    A partition is named by its value, or by a pair of values if the table is sharded within days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
@@ -32,44 +34,56 @@ class Table:
         self.spec = spec
         self._schema = spec.schema
         self._location = Location(spark, spec.path(folder))
-        self._partition = self._shard_column() if spec.shard_by else spec.partition_by
+        self._levels = [spec.partition_by] if spec.partition_by else []
+        if spec.shard_by:
+            self.shards = self._stored_shards() or int(
+                spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS))
+            )
+            self._levels.append(f"{_SHARD_PREFIX}{self.shards}")
 
     def exists(self) -> bool:
         return self._location.exists()
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An absent table is empty."""
-        if not self.exists():
-            return conform_schema(self.spark.range(0).select(), self._schema)
-        rows = self.spark.read.schema(self._schema).parquet(str(self._location))
-        if partitions is not None:
-            stored = self._stored_among(partitions)
-            rows = rows.where(F.col(self._partition).isin(stored) if stored else F.lit(False))
-        return rows.select(*self._schema.names)
+        if partitions is None:
+            return self._scan(self._location) if self.exists() else self._no_rows()
+        folders = [self._location / name for name in self._stored_among(partitions)]
+        return self._scan(*folders, basePath=str(self._location)) if folders else self._no_rows()
+
+    def shard(self) -> Column:
+        return F.pmod(F.xxhash64(*self.spec.shard_by), self.shards)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions in which ``rows`` fall. Days and shards are few, however many the rows."""
+        found = self._with_shard(rows).select(*self._levels).distinct().collect()
+        return [tuple(row) if len(row) > 1 else row[0] for row in found]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without a shuffle, so that what one task made is committed together."""
-        self._writer(self._conformed(rows)).mode("append").parquet(str(self._location))
+        self._prepare()
+        self._writer(rows, rebalance=False).parquet(str(self._location), "append")
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole table. They must not be computed from the table itself.
 
         Rows that come straight from a table with the same partitions need no ``rebalance``.
         """
-        writer = self._writer(self._clustered(rows) if rebalance else self._conformed(rows))
-        writer.option("partitionOverwriteMode", "static").parquet(str(self._location), "overwrite")
+        self._prepare()
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
+        writer.parquet(str(self._location), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the content of the given partitions, emptying those that get none."""
-        self._finish_stopped_update()
+        self._prepare()
         at_risk = self._stored_among(partitions)
         if not at_risk:
-            self._overwrite_dynamically(self._clustered(rows))
+            self._overwrite_dynamically(rows, rebalance=True)
             return
         pending = self._location / _PENDING / uuid.uuid4().hex
-        self._writer(self._clustered(rows)).parquet(str(pending))
-        for value in at_risk:
-            (pending / f"{self._partition}={value}").make_folder()
+        self._writer(rows, rebalance=True).parquet(str(pending))
+        for name in at_risk:
+            (pending / name).make_folder()
         (pending / _READY).touch()
         self._publish(pending)
         pending.remove()
@@ -78,9 +92,9 @@ class Table:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions in which ``changes`` fall as ``combine(stored, changes)``."""
-        self._finish_stopped_update()
+        self._prepare()
         touched = []
-        if self._partition_names(self._location):
+        if self._has_partitions():
             changes = materialize(changes)
             touched = self.partitions_of(changes)
             if not touched:
@@ -101,70 +115,74 @@ class Table:
 
     def copy_missing(self, source: DataFrame, on: Sequence[str]) -> None:
         """Add the rows of a like table whose ``on`` columns no stored row has."""
-        self._finish_stopped_update()
-        if not self._partition_names(self._location):
-            self._overwrite_dynamically(self._conformed(source))
-            return
-        known = materialize(self.read().select(*on).distinct())
-        missing = conform_schema(source.join(known, list(on), "left_anti"), self._schema)
-        self.merge(missing, lambda stored, new: stored.unionByName(new))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions in which ``rows`` fall: calendar days, or a fixed number of shards."""
-        values = self._with_partition(rows).select(self._partition).distinct()
-        return [row[0] for row in values.collect()]
-
-    def _shard_column(self) -> str:
-        """The shard count is part of the column name, so a table remembers its own."""
-        for name in self._location.names():
-            if name.startswith(_SHARD_PREFIX):
-                return name.partition("=")[0]
-        return f"{_SHARD_PREFIX}{int(self.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))}"
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.shard_by:
-            return rows
-        shards = int(self._partition.removeprefix(_SHARD_PREFIX))
-        return rows.withColumn(self._partition, F.pmod(F.xxhash64(self.spec.shard_by), shards))
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(conform_schema(rows, self._schema))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; Spark splits a large partition over many tasks."""
-        rows = self._conformed(rows)
-        return rows.hint("rebalance", self._partition) if self._partition else rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self._partition) if self._partition else rows.write
-
-    def _partition_names(self, location: Location) -> list[str]:
-        return [name for name in location.names() if name.startswith(f"{self._partition}=")]
-
-    def _stored_among(self, partitions: Iterable) -> list:
-        stored = set(self._partition_names(self._location))
-        return [value for value in partitions if f"{self._partition}={value}" in stored]
-
-    def _overwrite_dynamically(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self._location))
+        def with_missing(stored: DataFrame, keys: DataFrame) -> DataFrame:
+            return stored.unionByName(source.join(broadcast_if_small(keys), list(on), "left_semi"))
+
+        self._prepare()
+        if self._has_partitions():
+            offered, known = (rows.select(*on).distinct() for rows in (source, self.read()))
+            self.merge(offered.exceptAll(known), with_missing)
+        else:
+            self._overwrite_dynamically(source, rebalance=False)
+
+    def _scan(self, *folders: Location, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).options(**options)
+        return reader.parquet(*map(str, folders)).select(*self._schema.names)
+
+    def _no_rows(self) -> DataFrame:
+        return conform_schema(self.spark.range(0).select(), self._schema).limit(0)
+
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._levels[-1], self.shard()) if self.spec.shard_by else rows
+
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        """Rebalancing gives few files per partition, yet splits a large one over many tasks."""
+        rows = self._with_shard(conform_schema(rows, self._schema))
+        if rebalance and self._levels:
+            rows = rows.hint("rebalance", *self._levels)
+        return rows.write.partitionBy(*self._levels)
+
+    def _overwrite_dynamically(self, rows: DataFrame, rebalance: bool) -> None:
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self._location), "overwrite")
+
+    def _stored_shards(self) -> int | None:
+        """The shard count is part of the folder names, so a table remembers its own."""
+        parents = self._location.find(f"{self._levels[0]}=*") if self._levels else ["."]
+        for parent in parents:
+            for name in (self._location / parent).find(f"{_SHARD_PREFIX}*"):
+                return int(name.removeprefix(_SHARD_PREFIX).partition("=")[0])
+        return None
+
+    def _has_partitions(self) -> bool:
+        return bool(self._location.find(f"{self._levels[0]}=*"))
+
+    def _stored_among(self, partitions: Iterable) -> list[str]:
+        values = (value if isinstance(value, tuple) else (value,) for value in partitions)
+        names = ("/".join(map("{}={}".format, self._levels, value)) for value in values)
+        return [name for name in names if (self._location / name).exists()]
+
+    def _prepare(self) -> None:
+        """Refuse a table that is laid out otherwise, and finish an update that was stopped."""
+        if self._location.is_file() or (self._levels and self._location.find("*.parquet")):
+            raise ValueError(
+                f"{self._location} is not a folder partitioned by {self._levels}. "
+                "Choose an output folder other than the one that holds it."
+            )
+        for marker in self._location.find(f"{_PENDING}/*/{_READY}"):
+            self._publish(self._location / marker.removesuffix(f"/{_READY}"))
 
     def _publish(self, pending: Location) -> None:
-        names = self._partition_names(pending)
-        emptied = [name for name in names if not (pending / name).names()]
+        names = pending.find("/".join(f"{level}=*" for level in self._levels))
+        emptied = [name for name in names if not (pending / name).find("*.parquet")]
         if emptied != names:
-            self._overwrite_dynamically(self.spark.read.schema(self._schema).parquet(str(pending)))
+            self._overwrite_dynamically(self._scan(pending), rebalance=False)
         for name in emptied:
-            nothing = conform_schema(self.spark.range(0).select(), self._schema)
-            nothing.drop(self._partition).write.parquet(str(self._location / name), "overwrite")
+            nothing = self._no_rows().drop(*self._levels)
+            nothing.write.parquet(str(self._location / name), "overwrite")
         (pending / _READY).rename(pending / _PUBLISHED)
 
-    def _finish_stopped_update(self) -> None:
-        folder = self._location / _PENDING
-        for name in folder.names():
-            if (folder / name / _READY).exists():
-                self._publish(folder / name)
-
 
 def replace_rows(stored: DataFrame, new: DataFrame, scope: DataFrame) -> DataFrame:
     """``new``, and the stored rows that match no row of ``scope`` in all its columns."""

@@ -1,8 +1,10 @@
 """Streaming jobs that follow answerers and their lookups."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.execution import materialize
 from tagtide.feeds import TOP_TAG_ITEM
@@ -10,18 +12,21 @@ from tagtide.operators import expertise
 from tagtide.operators.snapshots import latest_day, snapshot_at
 from tagtide.schemas import ANSWERS, TOP_TAG_RESPONSES, TableSpec
 from tagtide.sources.inputs import read_table
-from tagtide.streaming.runner import StreamJob
+from tagtide.streaming.runner import StreamJob, on_each_batch
 
 ANSWERER_REGISTER = TableSpec(
     "answerer_register",
     "user_id bigint, first_seen date, first_tag string, last_seen date",
-    shard_by="user_id",
+    shard_by=("user_id",),
 )
 LOOKUP_QUEUE = TableSpec("lookup_queue", "user_id bigint")
 LATEST_LOOKUPS = TableSpec(
     "latest_lookups",
     f"user_id bigint, fetch_id bigint, items array<{TOP_TAG_ITEM}>",
-    shard_by="user_id",
+    shard_by=("user_id",),
+)
+SHARD_HISTOGRAMS = TableSpec(
+    "tag_histogram_by_shard", "shard int, tag string, count bigint", partition_by="shard"
 )
 TAG_HISTOGRAM = TableSpec("tag_histogram", "tag string, count bigint")
 
@@ -67,27 +72,28 @@ def stream_expertise(
 ) -> DataFrame:
     """Keep the histogram of the top tags of one day's answerers current while lookups trickle in.
 
-    A user's newer good lookup withdraws the tags of the older one.
+    A user's newer good lookup withdraws the tags of the older one. A batch recounts only the shards
+    of users that it touches, and the histogram is the sum over all shards.
     """
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, every)
-    lookups, histogram = job.table(LATEST_LOOKUPS), job.table(TAG_HISTOGRAM)
+    lookups, by_shard, histogram = map(job.table, (LATEST_LOOKUPS, SHARD_HISTOGRAMS, TAG_HISTOGRAM))
     answers = read_table(spark, data_dir, ANSWERS)
     snapshot = snapshot_at(answers, day or latest_day(answers))
     users = materialize(expertise.distinct_answerers(snapshot))
 
-    def recount() -> None:
-        top_tags = expertise.looked_up_tags(lookups.read())
-        histogram.overwrite(expertise.tag_histogram(users, top_tags))
+    def recount(shards: Sequence[int]) -> None:
+        top_tags = expertise.looked_up_tags(lookups.read(shards))
+        counts = expertise.tag_histogram(users, top_tags, lookups.shard().alias("shard"))
+        by_shard.overwrite_partitions(counts, shards)
+        histogram.overwrite(by_shard.read().groupBy("tag").agg(F.sum("count").alias("count")))
 
-    def update(responses: DataFrame, _: int) -> None:
-        lookups.merge(
-            expertise.good_lookups(responses),
-            lambda stored, new: expertise.latest_lookups(stored.unionByName(new)),
-        )
-        recount()
+    def update(landed: DataFrame) -> None:
+        lookups.merge(landed, lambda stored, new: expertise.latest_lookups(stored.unionByName(new)))
+        recount(lookups.partitions_of(landed))
 
     # The answerers may have changed since the last run, even if no lookup has landed.
     if lookups.exists():
-        recount()
-    job.run(tag_histogram=job.read(TOP_TAG_RESPONSES).writeStream.foreachBatch(update))
+        recount(range(lookups.shards))
+    responses = job.read(TOP_TAG_RESPONSES)
+    job.run(tag_histogram=on_each_batch(expertise.good_lookups(responses), update))
     return histogram.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, EXCERPT_FEED, QUESTION_FEED
 from tagtide.operators import crawls
 from tagtide.schemas import TableSpec, conform_schema
@@ -12,7 +12,7 @@ from tagtide.streaming.runner import StreamJob, on_each_batch
 GOOD_QUESTION_PAGES = TableSpec(
     "good_question_pages",
     "crawl_id bigint, queried_tag string, snapshot_date date, page_no int, fetch_id bigint, "
-    f"has_more boolean, items array<{QUESTION_FEED.item_type}>",
+    f"has_more boolean, item_count int, items array<{QUESTION_FEED.item_type}>",
     partition_by="snapshot_date",
 )
 CRAWLED_QUESTIONS = TableSpec(
@@ -21,12 +21,13 @@ CRAWLED_QUESTIONS = TableSpec(
     "question_id bigint, title string, view_count bigint, creation_date date, "
     "last_edit_date date, last_activity_date date",
     partition_by="snapshot_date",
+    shard_by=("crawl_id", "queried_tag"),
 )
 CURRENT_ANSWERS = TableSpec(
     "current_answers",
     "post_id bigint, question_id bigint, owner_user_id bigint, owner_display_name string, "
     "snapshot_date date, fetch_id bigint, item_no int",
-    shard_by="post_id",
+    shard_by=("post_id",),
 )
 BAD_EXCERPT_FETCHES = TableSpec(
     "bad_excerpt_fetches", f"{EXCERPT_FEED.pages.ddl}, reason string", partition_by="snapshot_date"
@@ -54,10 +55,15 @@ def stream_ingest_questions(
         # A replayed batch appends copies of fetches, which change no walk.
         waiting.append(pages)
         touched = materialize(pages.select(*CRAWL).distinct())
-        known = waiting.read(waiting.partitions_of(touched)).join(touched, CRAWL, "left_semi")
+        known = waiting.read(waiting.partitions_of(touched))
+        known = known.join(broadcast_if_small(touched), CRAWL, "left_semi")
         walks = materialize(crawls.walk_crawls(crawls.page_summaries(known)))
         items = crawls.page_items(crawls.walked_fetches(known, walks))
-        published.replace_scope(crawls.with_question_dates(items), touched)
+        # A crawl that is still on its way costs no rewrite.
+        complete = walks.where(F.col("status") == crawls.COMPLETE).select(*CRAWL)
+        stored = published.read(published.partitions_of(touched)).select(*CRAWL).distinct()
+        scope = complete.union(touched.join(stored, CRAWL, "left_semi"))
+        published.replace_scope(crawls.with_question_dates(items), scope)
 
     pages = crawls.good_fetches(job.read(QUESTION_FEED.pages), QUESTION_FEED.item_type)
     job.run(crawled_questions=on_each_batch(pages, publish))

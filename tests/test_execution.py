@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tagtide.execution import materialize, scratch_scope, shared_folder
+from tagtide import execution
+from tagtide.execution import broadcast_if_small, materialize, scratch_scope, shared_folder
 from tagtide.operators.snapshots import snapshot_at
 from tagtide.operators.trends import view_deltas, views_by_tag
 from tagtide.plans import community, text, trends
@@ -41,6 +42,16 @@ def test_each_text_is_analysed_once(spark, odd_dir, capsys):
     assert plan_of(text.term_counts(spark, odd_dir), capsys).count("regexp_extract_all") == 1
 
 
+def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch, capsys, as_on_a_cluster):
+    def is_broadcast(side) -> bool:
+        return "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(side), "id"), capsys)
+
+    monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", 20_000)
+    assert is_broadcast(materialize(spark.range(10)))
+    assert not is_broadcast(materialize(spark.range(100_000)))
+    assert not is_broadcast(spark.range(10**12))
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_scope_removes_it(spark):
     def first_file(frame) -> Path:
         return Path.from_uri(frame.inputFiles()[0])

@@ -97,6 +97,12 @@ def test_each_corpus_gets_axes_of_its_own(spark, tmp_path, monkeypatch):
         np.testing.assert_allclose(values, corpus.svd(30)[0], rtol=0.03, atol=1e-6)
 
 
+def test_an_empty_vocabulary_is_logged_and_gives_no_rows(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, question_texts=texts(["too few", None]))
+    assert rows(latent.lsa_vectors(spark, folder)) == []
+    assert "Empty vocabulary" in caplog.text
+
+
 def test_explained_variance(spark, sample_dir, titles):
     projected = titles.weights @ titles.svd()[1]
     expected = projected.var(axis=0).cumsum() / titles.weights.var(axis=0).sum()

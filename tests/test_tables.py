@@ -1,18 +1,19 @@
 """Writes replace what they should, keep the rest, and recover from a stop."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tagtide.schemas import TableSpec, conform_schema
-from tagtide.sources.catalog import append_snapshot, scan_table
+from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
 from tagtide.sources.tables import SHARDS_SETTING, Table
 from tests.compare import rows
 from tests.tables import HUGE_ID, day
 
 DAILY = TableSpec("daily", "day date, tag string, n bigint", partition_by="day")
-KEYED = TableSpec("keyed", "id bigint", shard_by="id")
+KEYED = TableSpec("keyed", "id bigint", shard_by=("id",))
 STORED = [(day(1), "a", 1), (day(2), "a", 2), (day(2), "b", 3)]
 
 
@@ -50,7 +51,7 @@ def test_a_partition_can_be_emptied(spark, table):
 
 
 def test_rows_lost_in_a_stopped_commit_come_back(spark, table, out, monkeypatch):
-    def stop_halfway(self, _):
+    def stop_halfway(*_, **__):
         spark.range(0).write.parquet(f"{DAILY.path(out)}/day=2024-01-02", "overwrite")
         raise KeyboardInterrupt
 
@@ -80,14 +81,35 @@ def test_a_sharded_table_keeps_its_shards_and_rewrites_only_touched_ones(spark,
     assert len(before & data_files(out, "keyed.parquet/shard*")) == 2
 
 
+def test_shards_within_a_day_are_replaced_and_emptied_apart(spark, out):
+    table = Table(spark, out, replace(DAILY, shard_by=("tag",)))
+    stored = [(day(number), f"tag{n}", n) for number in (1, 2) for n in range(9)]
+    table.overwrite(frame(spark, stored))
+    before = data_files(out, "daily.parquet/day=*/shard*")
+    table.replace(frame(spark, stored[-1:]), ["day", "tag"])
+    assert len(before - data_files(out, "daily.parquet/day=*/shard*")) == 1
+    table.replace_scope(frame(spark, stored).limit(0), frame(spark, stored[1:]).drop("n"))
+    assert rows(table.read()) == stored[:1]
+
+
+def test_a_table_with_another_layout_is_not_written_to(spark, out):
+    frame(spark, STORED).write.parquet(DAILY.path(out))
+    with pytest.raises(ValueError, match="not a folder partitioned by"):
+        Table(spark, out, DAILY).overwrite(frame(spark, STORED[:1]))
+    assert rows(Table(spark, out, DAILY).read()) == STORED
+
+
 def test_conform_schema_casts_fills_and_drops(spark):
     batch = spark.range(1).selectExpr(f"'{HUGE_ID}' AS N", "'2024-01-02' AS day", "1 AS `a.b`")
     assert rows(conform_schema(batch, DAILY.schema)) == [(day(2), None, HUGE_ID)]
 
 
-def test_a_catalog_table_is_created_then_appended_to_by_name(spark):
-    append_snapshot(frame(spark, STORED), "Named_History", DAILY)
+def test_a_catalog_table_is_appended_to_by_name_and_found_again_when_forgotten(spark, out):
+    create_if_absent(spark, "Named_History", DAILY, f"{out}/it's here")
+    append_snapshot(frame(spark, STORED), "Named_History")
+    spark.sql("DROP TABLE named_history")
+    create_if_absent(spark, "Named_History", DAILY, f"{out}/it's here")
     reordered = frame(spark, STORED[:1]).selectExpr("n", "day", "0 AS extra")
-    append_snapshot(reordered, "NAMED_HISTORY", DAILY)
+    append_snapshot(reordered, "NAMED_HISTORY")
     stored = rows(scan_table(spark, "named_history", DAILY))
     assert stored == [STORED[0], (day(1), None, 1), *STORED[1:]]

@@ -1,7 +1,8 @@
 """Topic jobs against exact vectors, brute-force k-means and planted topics."""
 
-import logging
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -39,9 +40,54 @@ def labels_of(result, column: str = "cluster") -> list[int | None]:
     return [label for _, label in rows(result, "question_id", column)]
 
 
+def planted_and_new(folder) -> str:
+    old = [*planted_titles([40, 30, 20]), None]
+    new = ["group2word1 unheard", old[45], None, *["group2word3 group2word4 newword"] * 100]
+    return write_tables(folder, question_texts=texts(old) + texts(new, first_id=1000, year=2024))
+
+
 @pytest.fixture(scope="module")
-def planted_dir(tmp_path_factory) -> str:
-    return snapshot_tables(tmp_path_factory.mktemp("planted"), planted_titles([40, 30, 20]))
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("topics")
+
+
+@pytest.fixture(scope="module")
+def run(spark, sample_dir, odd_dir, outputs):
+    """The result of each named run. They go side by side, since each leaves most cores idle."""
+    planted = snapshot_tables(outputs / "planted", planted_titles([40, 30, 20]))
+    first = {
+        "sample": (topics.cluster_topics, sample_dir, {}),
+        "odd": (topics.cluster_topics, odd_dir, {}),
+        "empty corpus": (topics.cluster_topics, snapshot_tables(outputs / "none", []), {}),
+        "empty vocabulary": (topics.cluster_topics, snapshot_tables(outputs / "few", [None]), {}),
+        "described": (topics.describe_clusters, sample_dir, {}),
+        "elbow": (topics.elbow_curve, sample_dir, {}),
+        "chosen": (topics.choose_cluster_count, planted, {"text_column": "body"}),
+        "other dropped": (topics.refine_clusters, planted, {"drop": 2, "clusters": 3, "dims": 3}),
+        "exported": (topics.cluster_exported_titles, sample_dir, {}),
+        "bodies": (topics.cluster_bodies, sample_dir, {}),
+        "body deltas": (topics.topic_view_delta, sample_dir, {}),
+        "per tag of odd_dir": (topics.topics_per_tag, odd_dir, {}),
+        "per tag of sample_dir": (topics.topics_per_tag, sample_dir, {}),
+        "new": (topics.assign_new_questions, planted_and_new(outputs / "mixed"), {"clusters": 3}),
+    }
+    sample_model = {"model_dir": str(outputs / "sample")}
+    from_stored_models = {
+        "words": (topics.cluster_word_frequencies, sample_dir, sample_model),
+        "refined": (topics.refine_clusters, sample_dir, sample_model),
+        "refined elbow": (topics.refined_elbow_curve, sample_dir, sample_model),
+        "chosen terms": (topics.describe_clusters, planted, {"model_dir": str(outputs / "chosen")}),
+    }
+
+    def start(pool, name: str, job, folder: str, options: dict):
+        stores = "output_dir" in signature(job).parameters
+        return pool.submit(job, spark, folder, *[str(outputs / name)] * stores, **options)
+
+    futures = {}
+    for runs in (first, from_stored_models):
+        with ThreadPoolExecutor(6) as pool:
+            futures |= {name: start(pool, name, *call) for name, call in runs.items()}
+    return lambda name: futures[name].result()
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +96,20 @@ def studied(sample_dir) -> Corpus:
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, sample_dir, tmp_path_factory) -> tuple[str, list[int]]:
-    """The folder of the default model of the sample, and its clusters in the order of the ids."""
-    folder = str(tmp_path_factory.mktemp("model"))
-    return folder, labels_of(topics.cluster_topics(spark, sample_dir, folder))
+def labels(run) -> list[int]:
+    """The default clusters of the sample, in the order of the ids."""
+    return labels_of(run("sample"))
+
+
+@pytest.fixture(scope="module")
+def remaining(sample_dir, studied, labels) -> Corpus:
+    kept = [doc_id for doc_id, label in zip(studied.ids, labels) if label != 0]
+    return Corpus.read(sample_dir, table=f"(FROM {STUDIED} WHERE question_id IN {kept})")
 
 
-def test_cluster_topics_fits_well_and_reports_the_fit(spark, studied, fitted):
-    folder, labels = fitted
+def test_cluster_topics_fits_well_and_reports_the_fit(spark, outputs, studied, labels):
     assert_good_clustering(studied.vectors(), labels, 8)
-    summary = read_table(spark, folder, topics.TOPIC_SUMMARY).first()
+    summary = read_table(spark, outputs / "sample", topics.TOPIC_SUMMARY).first()
     kept = (studied.weights @ studied.svd()[1]).var(axis=0).sum() / studied.weights.var(0).sum()
     assert summary.status == "fitted"
     assert (summary.n_samples, summary.n_features) == studied.weights.shape
@@ -67,55 +117,55 @@ def test_cluster_topics_fits_well_and_reports_the_fit(spark, studied, fitted):
     assert summary.cluster_sizes == list(np.bincount(labels))
 
 
-def test_cluster_topics_on_odd_titles(spark, odd_dir):
-    result = topics.cluster_topics(spark, odd_dir)
+def test_cluster_topics_on_odd_titles(run, odd_dir):
     expected = run_sql(f"FROM {STUDIED} ORDER BY question_id", odd_dir)["title"].to_pylist()
-    assert labels_of(result, "title") == expected
-    assert_good_clustering(Corpus.read(odd_dir, table=STUDIED).vectors(), labels_of(result), 8)
+    assert labels_of(run("odd"), "title") == expected
+    assert_good_clustering(Corpus.read(odd_dir, table=STUDIED).vectors(), labels_of(run("odd")), 8)
+
+
+@pytest.mark.parametrize("status", ["empty corpus", "empty vocabulary"])
+def test_a_corpus_without_vocabulary_is_reported(spark, run, outputs, status):
+    assert rows(run(status)) == []
+    assert rows(read_table(spark, outputs / status, topics.TOPIC_SUMMARY), "status") == [(status,)]
 
 
-def test_describe_clusters_refits_the_same_clusters(spark, sample_dir, studied, fitted):
-    labels, (_, axes), vectors = np.array(fitted[1]), studied.svd(), studied.vectors()
+def test_describe_clusters_refits_the_same_clusters(run, sample_dir, studied, labels):
+    (_, axes), vectors = studied.svd(), studied.vectors()
     titles = run_sql(f"FROM {STUDIED} ORDER BY question_id", sample_dir)["title"].to_pylist()
-    described = rows(topics.describe_clusters(spark, sample_dir))
+    described = rows(run("described"))
     assert [size for _, size, _, _ in described] == list(np.bincount(labels))
     for cluster, _, terms, examples in described:
-        weights = axes @ vectors[labels == cluster].mean(axis=0)
+        weights = axes @ vectors[np.equal(labels, cluster)].mean(axis=0)
         listed = [weights[studied.terms.index(term)] for term in terms]
         np.testing.assert_allclose(listed, np.sort(weights)[::-1][:10], atol=1e-8)
         assert examples == [title for title, n in zip(titles, labels) if n == cluster][:10]
 
 
-def test_word_frequencies_from_a_stored_model(spark, sample_dir, studied, fitted):
-    folder, labels = fitted
+def test_word_frequencies_from_a_stored_model(run, sample_dir, studied, labels):
     cluster_of, counts = dict(zip(studied.ids, labels)), [Counter() for _ in range(8)]
     for cell in run_sql(TERM_COUNTS, sample_dir).to_pylist():
         counts[cluster_of.get(cell["question_id"], 0)][cell["term"]] += cell["tf"]
-    expected = [
+    assert rows(run("words")) == [
         (cluster, rank, *entry)
         for cluster in range(1, 8)
         for rank, entry in enumerate(sorted(counts[cluster].items(), key=lambda e: (-e[1], e)), 1)
         if rank <= 25
     ]
-    assert rows(topics.cluster_word_frequencies(spark, sample_dir, model_dir=folder)) == expected
 
 
-def test_refining_fits_anew_without_the_catch_all(spark, sample_dir, studied, fitted, out):
-    folder, first = fitted
-    result = topics.refine_clusters(spark, sample_dir, out, model_dir=folder)
-    assert labels_of(result, "first_cluster") == first
-    second = labels_of(result)
-    assert [label is None for label in second] == [label == 0 for label in first]
-    kept = [doc_id for doc_id, label in zip(studied.ids, first) if label != 0]
-    remaining = Corpus.read(sample_dir, table=f"(FROM {STUDIED} WHERE question_id IN {kept})")
+def test_refining_fits_anew_without_the_catch_all(spark, run, outputs, remaining, labels):
+    assert labels_of(run("refined"), "first_cluster") == labels
+    second = labels_of(run("refined"))
+    assert [label is None for label in second] == [label == 0 for label in labels]
     second = [label for label in second if label is not None]
     assert_good_clustering(remaining.vectors(), second, 7)
-    described = rows(read_table(spark, out, topics.TOPIC_DESCRIPTIONS), "cluster", "size")
-    assert described == list(enumerate(np.bincount(second)))
+    described = read_table(spark, outputs / "refined", topics.TOPIC_DESCRIPTIONS)
+    assert rows(described, "cluster", "size") == list(enumerate(np.bincount(second)))
 
 
-def test_elbow_curve(spark, sample_dir, studied):
-    curve, vectors = dict(rows(topics.elbow_curve(spark, sample_dir))), studied.vectors()
+@pytest.mark.parametrize(("name", "corpus"), [("elbow", "studied"), ("refined elbow", "remaining")])
+def test_error_curves(run, request, name, corpus):
+    curve, vectors = dict(rows(run(name))), request.getfixturevalue(corpus).vectors()
     total = brute_force.total_error(vectors)
     assert list(curve) == list(range(1, 20))
     assert curve[1] == pytest.approx(total)
@@ -125,73 +175,55 @@ def test_elbow_curve(spark, sample_dir, studied):
         assert total - curve[k] == pytest.approx(best_drop, rel=0.2)
 
 
-def test_planted_topics_are_counted_recovered_and_described(spark, planted_dir, out):
-    chosen = topics.choose_cluster_count(spark, planted_dir, out, text_column="body")
-    assert labels_of(chosen) == PLANTED
-    assert set(labels_of(chosen, "k")) == {3}
-    for cluster, _, terms, _ in rows(topics.describe_clusters(spark, planted_dir, model_dir=out)):
-        assert sorted(terms[:8]) == [f"group{cluster}word{n}" for n in range(8)]
+def test_planted_topics_are_counted_recovered_and_described(run):
+    assert labels_of(run("chosen")) == PLANTED
+    assert set(labels_of(run("chosen"), "k")) == {3}
+    leading = [sorted(terms[:8]) for _, terms in rows(run("chosen terms"), "cluster", "terms")]
+    assert leading == [[f"group{group}word{n}" for n in range(8)] for group in range(3)]
 
 
-def test_another_cluster_can_be_dropped(spark, planted_dir):
-    result = topics.refine_clusters(spark, planted_dir, drop=2, clusters=3, dims=3)
-    assert labels_of(result) == [None if label == 2 else label for label in PLANTED]
+def test_another_cluster_can_be_dropped(run):
+    assert labels_of(run("other dropped")) == [None if label == 2 else label for label in PLANTED]
 
 
-@pytest.mark.parametrize(
-    ("titles", "status"), [([], "empty corpus"), (["too few", None], "empty vocabulary")]
-)
-def test_a_corpus_without_vocabulary_is_reported(spark, tmp_path, out, caplog, titles, status):
-    with caplog.at_level(logging.WARNING, "tagtide"):
-        assert rows(topics.cluster_topics(spark, snapshot_tables(tmp_path, titles), out)) == []
-    assert status in caplog.text
-    assert rows(read_table(spark, out, topics.TOPIC_SUMMARY), "status") == [(status,)]
-
-
-def test_cluster_exported_titles(spark, sample_dir, out):
-    result = rows(topics.cluster_exported_titles(spark, sample_dir, out), "doc_id", "title", "cluster")
-    numbered = f"(SELECT row_number() OVER (ORDER BY doc_id, title) AS n, * FROM ({DISTINCT_TITLES}))"
-    vectors = Corpus.read(sample_dir, table=numbered, key="n").vectors()
+def test_cluster_exported_titles(spark, run, sample_dir, outputs):
+    result = rows(run("exported"), "doc_id", "title", "cluster")
+    titles = f"(SELECT row_number() OVER (ORDER BY doc_id, title) AS n, * FROM ({DISTINCT_TITLES}))"
+    vectors = Corpus.read(sample_dir, table=titles, key="n").vectors()
     assert_good_clustering(vectors, [cluster for _, _, cluster in result], 8)
-    assert read_table(spark, out, topics.TOPIC_DESCRIPTIONS).count() == 8
+    assert read_table(spark, outputs / "exported", topics.TOPIC_DESCRIPTIONS).count() == 8
 
 
-def test_body_topics_and_their_view_deltas(spark, sample_dir):
-    bodies = Corpus.read(sample_dir, "body")
-    labels = labels_of(topics.cluster_bodies(spark, sample_dir))
-    assert_good_clustering(bodies.vectors(), labels, 8)
+def test_body_topics_and_their_view_deltas(run, sample_dir):
+    bodies, clusters = Corpus.read(sample_dir, "body"), labels_of(run("bodies"))
+    assert_good_clustering(bodies.vectors(), clusters, 8)
     deltas = f"""
         WITH daily AS ({DAILY_VIEWS}),
-        members AS (SELECT unnest({bodies.ids}) AS question_id, unnest({labels}) AS cluster)
+        members AS (SELECT unnest({bodies.ids}) AS question_id, unnest({clusters}) AS cluster)
         SELECT cluster, a.snapshot_date, count(*), sum(b.views - a.views)::BIGINT
         FROM members JOIN daily a USING (question_id) JOIN daily b USING (question_id)
         WHERE b.snapshot_date = a.snapshot_date + 1 AND b.views - a.views IS NOT NULL
         GROUP BY ALL ORDER BY ALL"""
     expected = [tuple(row.values()) for row in run_sql(deltas, sample_dir).to_pylist()]
-    assert rows(topics.topic_view_delta(spark, sample_dir)) == expected
+    assert rows(run("body deltas")) == expected
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_topics_per_tag(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    result = rows(topics.topics_per_tag(spark, folder))
+def test_topics_per_tag(run, request, tables):
+    folder, result = request.getfixturevalue(tables), rows(run(f"per tag of {tables}"))
     assert len(result) == len(run_sql("SELECT question_id FROM question_texts", folder))
     for tag in {row[1] for row in result}:
         corpus = Corpus.read(folder, table=f"(FROM question_texts WHERE tag = '{tag}')")
-        ids, _, features, labels = zip(*(row for row in result if row[1] == tag))
+        ids, _, features, clusters = zip(*(row for row in result if row[1] == tag))
         assert (list(ids), set(features)) == (corpus.ids, {len(corpus.terms)})
         if corpus.terms:
-            assert_good_clustering(corpus.vectors(), labels, 8)
+            assert_good_clustering(corpus.vectors(), clusters, 8)
         else:
-            assert set(labels) == {None}
+            assert set(clusters) == {None}
 
 
-def test_new_questions_join_the_old_topics_without_changing_them(spark, tmp_path):
-    old = [*planted_titles([40, 30, 20]), None]
-    new = ["group2word1 unheard", old[45], None, *["group2word3 group2word4 newword"] * 100]
-    documents = texts(old) + texts(new, first_id=1000, year=2024)
-    folder = write_tables(tmp_path, question_texts=documents)
-    result = topics.assign_new_questions(spark, folder, clusters=3)
-    labels = labels_of(result)
-    assert labels_of(result, "is_new") == [False] * len(old) + [True] * len(new)
-    assert labels == [*PLANTED, labels[90], 2, 1, labels[90], *[2] * 100]
+def test_new_questions_join_the_old_topics_without_changing_them(run):
+    clusters = labels_of(run("new"))
+    of_no_words = clusters[len(PLANTED)]
+    assert labels_of(run("new"), "is_new") == [False] * 91 + [True] * 103
+    assert clusters == [*PLANTED, of_no_words, 2, 1, of_no_words, *[2] * 100]
