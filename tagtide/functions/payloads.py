@@ -16,20 +16,22 @@ _STRICT_JSON = {
 def parse_response(payload: Column, item_type: str) -> Column:
     """A good response as ``struct<items, has_more>``, and null for anything else.
 
-    A response is good if it is one well-formed JSON object with an ``items`` array.
-    ``item_type`` is the declared Spark type of an item.
+    A response is good if it is one well-formed JSON object with an ``items`` array whose items fit
+    the declared ``item_type``. Only the JSON value true promises more.
     """
     # Spark's parser stops after the first value. Inside an envelope it has to read to the end,
     # which exposes trailing garbage and concatenated responses.
     envelope = F.concat(F.lit('{"bodies":['), payload, F.lit('],"whole":true}'))
     schema = (
-        f"bodies array<struct<items: array<{item_type}>, has_more: boolean>>, "
+        f"bodies array<struct<items: array<{item_type}>, has_more: variant>>, "
         "whole boolean, malformed string"
     )
 
     def unwrap(parsed: Column) -> Column:
         body = F.get(parsed["bodies"], 0)
         sound = parsed["whole"] & parsed["malformed"].isNull() & (F.size(parsed["bodies"]) == 1)
-        return F.when(sound & body["items"].isNotNull(), body)
+        has_more = F.to_json(body["has_more"]) == "true"
+        response = F.struct(body["items"].alias("items"), has_more.alias("has_more"))
+        return F.when(sound & body["items"].isNotNull(), response)
 
     return bind(F.from_json(envelope, schema, _STRICT_JSON), unwrap)

@@ -112,7 +112,7 @@ def refine_clusters(
     rules = read_rules(spark, data_dir)
     _, first = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
     labelled = topics.label_documents(documents, first)
-    remaining = topics.without_cluster(labelled, drop).drop("cluster")
+    remaining = topics.filter_cluster(labelled, drop, keep=False).drop("cluster")
     second = topics.fit_topics(remaining, rules, clusters - 1, dims, seed)
     _store_descriptions(second, remaining, output_folder(spark, output_dir))
     both = labelled.withColumnRenamed("cluster", "first_cluster").join(
@@ -155,7 +155,7 @@ def refined_elbow_curve(
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
     rules = read_rules(spark, data_dir)
     _, first = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
-    remaining = topics.without_cluster(topics.label_documents(documents, first), drop)
+    remaining = topics.filter_cluster(topics.label_documents(documents, first), drop, keep=False)
     return _error_curve(remaining.drop("cluster"), rules, max_clusters, dims, seed)
 
 
@@ -190,6 +190,7 @@ def cluster_word_frequencies(
     data_dir: str,
     *,
     top: int = 25,
+    only: int | None = None,
     model_dir: str | None = None,
     tag: str = TOPIC_TAG,
     day: date | None = None,
@@ -197,13 +198,20 @@ def cluster_word_frequencies(
     dims: int = DIMS,
     seed: int = 0,
 ) -> DataFrame:
-    """List the most frequent body words of each topic of ``cluster_topics`` but the catch-all."""
+    """List the most frequent body words of each topic of ``cluster_topics``.
+
+    The catch-all topic is left out, unless it is the ``only`` one asked for.
+    """
     titles = _snapshot_corpus(spark, data_dir, tag, day, "title")
     rules = read_rules(spark, data_dir)
     _, members = _fitted_or_loaded(titles, rules, model_dir, clusters, dims, seed)
+    if only is None:
+        members = topics.filter_cluster(members, CATCH_ALL, keep=False)
+    else:
+        members = topics.filter_cluster(members, only, keep=True)
     bodies = topics.label_documents(read_corpus(spark, data_dir, "body"), members)
-    counts = terms.term_counts(topics.without_cluster(bodies, CATCH_ALL), rules)
-    return terms.frequent_words(counts, ["cluster"], top).drop("documents")
+    words = terms.frequent_words(terms.term_counts(bodies, rules), ["cluster"], top)
+    return words.drop("documents")
 
 
 def cluster_exported_titles(

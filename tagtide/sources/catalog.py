@@ -1,14 +1,23 @@
 """Snapshot tables that are known by name in the session's catalog."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.schemas import TableSpec, conform_schema
 from tagtide.sources.files import Location
 
 
-def scan_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
-    """Read a catalog table, named in any letter case, in the shape that ``spec`` declares."""
-    return conform_schema(spark.table(name), spec.schema)
+def scan_table(
+    spark: SparkSession, name: str, spec: TableSpec, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a catalog table, named in any letter case, in the shape that ``spec`` declares.
+
+    Dots in column names become underscores, and ``renamed`` maps any other names to declared ones.
+    """
+    table, renamed = spark.table(name), renamed or {}
+    names = (renamed.get(column, column.replace(".", "_")) for column in table.columns)
+    return conform_schema(table.toDF(*names), spec.schema)
 
 
 def create_if_absent(spark: SparkSession, name: str, spec: TableSpec, path: str) -> None:

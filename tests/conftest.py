@@ -5,6 +5,7 @@ import pytest
 
 from tagtide.session import build_session
 from tests import tables
+from tests.parallel import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -44,14 +45,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Small tables stay in many partitions and are never broadcast, as large ones would."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    settings(CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")

@@ -164,7 +164,8 @@ def odd_rows() -> dict[str, list[dict]]:
         extras = {
             "closed": pick([{}, None, "yes", {"by": {"votes": 3, "Votes": 1.0}}]),
             "closed.by.votes": 4,
-            "tags": pick([[], [{"a": 1}]]),
+            "tags": pick([[], [{"a": 1, "𐐀": 2, "ａ": 3}, {"A": "x"}]]),
+            "": {"𐐀": 1, "ａ": 2.5, "a`: b": "x"},
         }
         return patchy(question() | {name: pick(seconds) for name in dates} | extras)
 
@@ -183,7 +184,7 @@ def odd_rows() -> dict[str, list[dict]]:
         )
 
     def landed(make_item) -> list[dict]:
-        def good(has_more: bool | None) -> str:
+        def good(has_more) -> str:
             return page([make_item() for _ in range(pick([0, 2, 5]))], has_more)
 
         crawl_ids = count(1)
@@ -192,8 +193,8 @@ def odd_rows() -> dict[str, list[dict]]:
             crawl = (pick([0, next(crawl_ids)]), pick(tags), pick([4, 10, 10]))
             for page_no in (1, 1, 2, 2, 3, 4, pick([-1, 0, 7, 2**31 - 1])):
                 if rng.random() < 0.8:
-                    content = [good(True), good(True), good(False), good(None), pick(BAD_PAYLOADS)]
-                    pages.append((*crawl, page_no, pick(content)))
+                    content = [good(True), good(True), good(False), good(pick([None, 1, "true"]))]
+                    pages.append((*crawl, page_no, pick([*content, pick(BAD_PAYLOADS)])))
         rows = fetches(*pages)
         return rows + rng.sample(rows, 25)
 

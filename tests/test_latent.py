@@ -9,9 +9,10 @@ from tagtide.plans.text import read_corpus, read_rules
 from tests import brute_force
 from tests.brute_force import Corpus, unit_rows
 from tests.compare import rows, run_sql
+from tests.parallel import CLUSTER_LIKE, side_by_side
 from tests.tables import texts, write_tables
 
-DIMS = 12
+DIMS, SLOTS = 12, 48
 
 CORPORA = {
     "topical": [*brute_force.topical_titles(900), None, "", "rare"],
@@ -26,6 +27,27 @@ def titles(sample_dir) -> Corpus:
     return Corpus.read(sample_dir)
 
 
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir):
+    jobs = [latent.lsa_components, latent.lsa_vectors, latent.explained_variance, latent.topic_map]
+    return side_by_side(lambda job: job(spark, sample_dir), jobs)
+
+
+@pytest.fixture(scope="module")
+def iterated(spark, tmp_path_factory):
+    """The folder and the axes of each corpus, fitted with fewer slots than it has terms."""
+    root = tmp_path_factory.mktemp("corpora")
+
+    def fit(name: str) -> tuple:
+        folder = write_tables(root / name, question_texts=texts(CORPORA[name]))
+        return folder, latent.lsa_components(spark, folder, dims=DIMS)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lsa, "FOLD", SLOTS)
+        patch.setattr(lsa, "OVERSAMPLING", 12)
+        return side_by_side(fit, CORPORA)
+
+
 def axes_of(components) -> tuple[list[str], np.ndarray, np.ndarray]:
     table = components.toPandas()
     loadings = table.pivot(index="term", columns="axis", values="loading")
@@ -44,28 +66,22 @@ def assert_leading_axes(corpus: Corpus, components, dims: int, error: float) ->
     return axes
 
 
-def test_a_small_vocabulary_gets_exact_axes_and_vectors_along_them(spark, sample_dir, titles):
-    axes = assert_leading_axes(titles, latent.lsa_components(spark, sample_dir), 200, 1e-9)
-    ids, vectors = zip(*rows(latent.lsa_vectors(spark, sample_dir)))
+def test_a_small_vocabulary_gets_exact_axes_and_vectors_along_them(on_sample, titles):
+    axes = assert_leading_axes(titles, on_sample(latent.lsa_components), 200, 1e-9)
+    ids, vectors = zip(*rows(on_sample(latent.lsa_vectors)))
     assert list(ids) == titles.ids
     np.testing.assert_allclose(vectors, unit_rows(titles.weights @ axes), atol=1e-9)
 
 
 @pytest.mark.parametrize("name", CORPORA)
-def test_a_vocabulary_beyond_the_fold_is_iterated_to_the_leading_axes(
-    spark, tmp_path, monkeypatch, name
-):
-    monkeypatch.setattr(lsa, "FOLD", 48)
-    monkeypatch.setattr(lsa, "OVERSAMPLING", 12)
-    folder = write_tables(tmp_path, question_texts=texts(CORPORA[name]))
+def test_a_vocabulary_beyond_the_fold_is_iterated_to_the_leading_axes(iterated, name):
+    folder, components = iterated(name)
     corpus = Corpus.read(folder)
-    assert len(corpus.terms) > lsa.FOLD
-    assert_leading_axes(corpus, latent.lsa_components(spark, folder, dims=DIMS), DIMS, 0.03)
+    assert len(corpus.terms) > SLOTS
+    assert_leading_axes(corpus, components, DIMS, 0.03)
 
 
-def test_sharded_axes_have_the_same_bits_for_any_partitioning(
-    spark, tmp_path, monkeypatch, request
-):
+def test_sharded_axes_have_the_same_bits_for_any_partitioning(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lsa, "FOLD", 64)
     monkeypatch.setattr(dense, "ROWS_PER_SHARD", 32)
     monkeypatch.setattr(dense, "FAN_IN", 3)
@@ -73,10 +89,12 @@ def test_sharded_axes_have_the_same_bits_for_any_partitioning(
     documents = texts(CORPORA["topical"])
     forwards = write_tables(tmp_path / "forwards", question_texts=documents)
     backwards = write_tables(tmp_path / "backwards", question_texts=documents[::-1])
-    first = latent.lsa_components(spark, forwards, dims=DIMS)
-    axes = assert_leading_axes(Corpus.read(forwards), first, DIMS, 0.03)
-    request.getfixturevalue("as_on_a_cluster")
-    assert np.array_equal(axes, axes_of(latent.lsa_components(spark, backwards, dims=DIMS))[1])
+    sessions = {forwards: spark, backwards: spark.newSession()}
+    for key, value in CLUSTER_LIKE.items():
+        sessions[backwards].conf.set(key, value)
+    fitted = side_by_side(lambda at: latent.lsa_components(sessions[at], at, dims=DIMS), sessions)
+    axes = assert_leading_axes(Corpus.read(forwards), fitted(forwards), DIMS, 0.03)
+    assert np.array_equal(axes, axes_of(fitted(backwards))[1])
 
 
 def test_each_corpus_gets_axes_of_its_own(spark, tmp_path, monkeypatch):
@@ -103,18 +121,18 @@ def test_an_empty_vocabulary_is_logged_and_gives_no_rows(spark, tmp_path, caplog
     assert "Empty vocabulary" in caplog.text
 
 
-def test_explained_variance(spark, sample_dir, titles):
+def test_explained_variance(on_sample, titles):
     projected = titles.weights @ titles.svd()[1]
     expected = projected.var(axis=0).cumsum() / titles.weights.var(axis=0).sum()
-    result = latent.explained_variance(spark, sample_dir).toPandas().sort_values("dims")
+    result = on_sample(latent.explained_variance).toPandas().sort_values("dims")
     assert list(result.dims) == list(range(1, 201))
     assert set(zip(result.n_samples, result.n_features)) == {titles.weights.shape}
     np.testing.assert_allclose(result.ratio, expected, rtol=1e-6)
     assert list(result.percent) == [int(100 * ratio) for ratio in result.ratio]
 
 
-def test_topic_map_is_a_centred_projection_on_the_principal_plane(spark, sample_dir, titles):
-    points = np.array(rows(latent.topic_map(spark, sample_dir), "question_id", "x", "y"))[:, 1:]
+def test_topic_map_is_a_centred_projection_on_the_principal_plane(on_sample, titles):
+    points = np.array(rows(on_sample(latent.topic_map), "question_id", "x", "y"))[:, 1:]
     centred = titles.weights - titles.weights.mean(axis=0)
     directions = np.linalg.lstsq(centred, points)[0]
     np.testing.assert_allclose(centred @ directions, points, atol=1e-9)

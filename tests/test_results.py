@@ -1,7 +1,5 @@
 """Every job whose result SQL can state gives that result, on ordinary and on awkward tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tagtide.cli import find_jobs
@@ -21,6 +19,7 @@ from tagtide.plans import (
 from tagtide.streaming import answerers_sql, metrics_sql
 from tagtide.streaming import ingestion_sql as streaming_sql
 from tests.compare import assert_same_table, run_sql
+from tests.parallel import side_by_side
 
 JOBS = find_jobs()
 NEED_A_FETCHER = {"look_up_answerers"}
@@ -65,17 +64,17 @@ def results(request, spark, odd_dir, sample_dir, empty_dir):
         if item.module is request.module
     ]
 
-    def run(name: str, tables: str) -> tuple:
+    def run(case: tuple[str, str]) -> tuple:
+        name, tables = case
         return folders[tables], JOBS[name](spark, folders[tables]).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(run, *case) for case in cases}
+    return side_by_side(run, cases)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_matches_its_sql(results, name, tables):
-    folder, result = results[name, tables].result()
+    folder, result = results((name, tables))
     assert len(result) > 0
     assert_same_table(result, run_sql(STATEMENTS[name], folder))
 
@@ -83,5 +82,5 @@ def test_result_matches_its_sql(results, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_FETCHER])
 def test_empty_tables_give_an_empty_result(results, name, tables):
-    _, result = results[name, tables].result()
+    _, result = results((name, tables))
     assert len(result) == 0

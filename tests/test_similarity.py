@@ -9,9 +9,16 @@ from tagtide.operators import joins, pair_search
 from tagtide.operators.components import connected_components
 from tagtide.plans import similarity as jobs
 from tagtide.plans import similarity_sql
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_same_table, rows, run_sql
+from tests.parallel import side_by_side
 from tests.tables import texts, write_tables
 
+SEARCHES = {
+    jobs.cosine_distances: similarity_sql.COSINE_DISTANCES,
+    jobs.duplicate_question_groups: similarity_sql.DUPLICATE_QUESTION_GROUPS,
+    jobs.approx_related_questions: similarity_sql.RELATED_QUESTIONS,
+}
+
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory) -> str:
@@ -27,19 +34,17 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), question_texts=documents)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (jobs.cosine_distances, similarity_sql.COSINE_DISTANCES),
-        (jobs.duplicate_question_groups, similarity_sql.DUPLICATE_QUESTION_GROUPS),
-        (jobs.approx_related_questions, similarity_sql.RELATED_QUESTIONS),
-    ],
-    ids=["pairs", "groups", "nearest"],
-)
-def test_splitting_and_tiling_lose_nothing(spark, crowded_dir, monkeypatch, job, statement):
-    monkeypatch.setattr(pair_search, "CROWD", 4)
-    monkeypatch.setattr(joins, "TILE", 8)
-    assert_matches_sql(job(spark, crowded_dir), statement, crowded_dir)
+@pytest.fixture(scope="module")
+def searched(spark, crowded_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pair_search, "CROWD", 4)
+        patch.setattr(joins, "TILE", 8)
+        return side_by_side(lambda job: job(spark, crowded_dir).toArrow(), SEARCHES)
+
+
+@pytest.mark.parametrize("job", SEARCHES)
+def test_splitting_and_tiling_lose_nothing(searched, crowded_dir, job):
+    assert_same_table(searched(job), run_sql(SEARCHES[job], crowded_dir))
 
 
 def test_components_of_long_chains_and_a_large_star(spark):

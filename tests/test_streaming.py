@@ -1,7 +1,6 @@
 """Streams end with the same table for any arrival order, batching, stop and replay."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +17,7 @@ from tagtide.streaming import (
 )
 from tests import tables
 from tests.compare import assert_matches_sql, rows, run_sql
+from tests.parallel import side_by_side
 from tests.tables import fetches, page
 
 FEEDS = ["question_pages", "excerpt_pages", "top_tag_responses"]
@@ -36,7 +36,7 @@ STREAMS = {
 
 def land(folder: Path, name: str, batch: list[dict]) -> None:
     table = folder / f"{name}.parquet"
-    table.mkdir(exist_ok=True)
+    table.mkdir(parents=True, exist_ok=True)
     pq.write_table(tables.to_arrow(name, batch), table / f"{len(list(table.iterdir()))}.parquet")
 
 
@@ -51,9 +51,11 @@ def forget_last_commit(output: Path) -> None:
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
     """Each job run on two shuffled files, stopped, and run again after a third has landed."""
-    odd = tables.odd_rows()
+    odd, folder = tables.odd_rows(), tmp_path_factory.mktemp("streams")
 
-    def run(job, streamed: list[str], data: Path, output: Path) -> tuple:
+    def run(job) -> tuple:
+        streamed, _ = STREAMS[job]
+        data, output = folder / job.__name__ / "in", folder / job.__name__ / "out"
         shuffled = {name: random.Random(2).sample(odd[name], len(odd[name])) for name in streamed}
         for name in odd.keys() - streamed:
             land(data, name, odd[name])
@@ -65,26 +67,22 @@ def runs(spark, tmp_path_factory):
                 forget_last_commit(output)
         return str(data), str(output), job(spark, str(data), str(output), files_per_batch=1)
 
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            job: pool.submit(run, job, streamed, *map(tmp_path_factory.mktemp, ("in", "out")))
-            for job, (streamed, _) in STREAMS.items()
-        }
+    return side_by_side(run, STREAMS)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_the_final_table_is_that_of_all_input(runs, job):
-    data, _, result = runs[job].result()
+    data, _, result = runs(job)
     assert_matches_sql(result, STREAMS[job][1], data)
 
 
 def test_each_answerer_is_queued_exactly_once(spark, runs):
-    _, output, register = runs[answerers.stream_new_answerers].result()
+    _, output, register = runs(answerers.stream_new_answerers)
     assert rows(read_table(spark, output, answerers.LOOKUP_QUEUE)) == rows(register, "user_id")
 
 
 def test_each_bad_fetch_is_quarantined_exactly_once(spark, runs):
-    data, output, _ = runs[ingestion.stream_upsert_answers].result()
+    data, output, _ = runs(ingestion.stream_upsert_answers)
     landed = run_sql("SELECT DISTINCT fetch_id, payload FROM excerpt_pages", data).to_pylist()
     bad = sorted(tuple(row.values()) for row in landed if row["payload"] in tables.BAD_PAYLOADS)
     quarantine = read_table(spark, output, ingestion.BAD_EXCERPT_FETCHES)

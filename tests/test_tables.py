@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tagtide.schemas import TableSpec, conform_schema
+from tagtide.schemas import ANSWERS, TableSpec, conform_schema
 from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
 from tagtide.sources.tables import SHARDS_SETTING, Table
 from tests.compare import rows
@@ -113,3 +113,10 @@ def test_a_catalog_table_is_appended_to_by_name_and_found_again_when_forgotten(s
     append_snapshot(reordered, "NAMED_HISTORY")
     stored = rows(scan_table(spark, "named_history", DAILY))
     assert stored == [STORED[0], (day(1), None, 1), *STORED[1:]]
+
+
+def test_a_foreign_table_is_read_under_the_declared_names(spark):
+    columns = ["DATE '2024-01-01' AS `current_date`", "7.0 AS `owner.user_id`"]
+    spark.range(1).selectExpr(*columns).createOrReplaceTempView("foreign_answers")
+    answers = scan_table(spark, "foreign_answers", ANSWERS, {"current_date": "snapshot_date"})
+    assert rows(answers, "snapshot_date", "owner_user_id", "post_id") == [(day(1), 7, None)]

@@ -1,7 +1,6 @@
 """Topic jobs against exact vectors, brute-force k-means and planted topics."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 import numpy as np
@@ -14,6 +13,7 @@ from tagtide.sources.inputs import read_table
 from tests import brute_force
 from tests.brute_force import Corpus, assert_good_clustering, planted_titles
 from tests.compare import rows, run_sql
+from tests.parallel import side_by_side
 from tests.tables import day, texts, write_tables
 
 STUDIED = """(
@@ -53,7 +53,7 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, sample_dir, odd_dir, outputs):
-    """The result of each named run. They go side by side, since each leaves most cores idle."""
+    """The result of each named run. What it stores lies under its name in ``outputs``."""
     planted = snapshot_tables(outputs / "planted", planted_titles([40, 30, 20]))
     first = {
         "sample": (topics.cluster_topics, sample_dir, {}),
@@ -79,15 +79,14 @@ def run(spark, sample_dir, odd_dir, outputs):
         "chosen terms": (topics.describe_clusters, planted, {"model_dir": str(outputs / "chosen")}),
     }
 
-    def start(pool, name: str, job, folder: str, options: dict):
-        stores = "output_dir" in signature(job).parameters
-        return pool.submit(job, spark, folder, *[str(outputs / name)] * stores, **options)
+    def start(name: str):
+        job, folder, options = (first | from_stored_models)[name]
+        if "output_dir" in signature(job).parameters:
+            options = options | {"output_dir": str(outputs / name)}
+        return job(spark, folder, **options)
 
-    futures = {}
-    for runs in (first, from_stored_models):
-        with ThreadPoolExecutor(6) as pool:
-            futures |= {name: start(pool, name, *call) for name, call in runs.items()}
-    return lambda name: futures[name].result()
+    earlier, later = side_by_side(start, first), side_by_side(start, from_stored_models)
+    return lambda name: earlier(name) if name in first else later(name)
 
 
 @pytest.fixture(scope="module")
