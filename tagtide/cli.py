@@ -28,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
     spark = build_session(master, dict(settings))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as scratch:
+        spark.sparkContext.setCheckpointDir(scratch)
         result = job(spark, **options)
         if save_to:
             result.write.parquet(save_to)

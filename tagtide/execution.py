@@ -1,10 +1,14 @@
-"""Where intermediate results live, and how independent steps share the cluster."""
+"""Where intermediate results live, and how work is spread over the cluster."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -13,44 +17,47 @@ from pyspark.sql import functions as F
 
 from tagtide.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most Parquet that a join side may take up and still be broadcast.
 BROADCAST_FILE_BYTES = 8 << 20
+# A Parquet row group of the usual size, which is the least that one scan task reads.
+ROW_GROUP_BYTES = 128 << 20
 
-# The names of the scratch folders in use; the last one takes new results.
-_scratch_names = [uuid.uuid4().hex]
+_scratch_name = ContextVar("scratch_name", default=uuid.uuid4().hex)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return str(chosen or f"{shared_folder(spark)}/tagtide-output-{uuid.uuid4().hex}")
+    folder = str(chosen or f"{shared_folder(spark)}/tagtide-output-{uuid.uuid4().hex}")
+    logger.info("Storing tables in %s", folder)
+    return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Put what is materialized inside the block in a new folder, and remove that at its end.
 
     Stored tables stay, but a result that is not stored must be used up inside the block.
     """
-    _scratch_names.append(uuid.uuid4().hex)
-    folder = Location(spark, _scratch_root(spark))
+    token = _scratch_name.set(uuid.uuid4().hex)
+    folder = _scratch_root(spark)
     try:
-        yield
+        yield folder
     finally:
-        _scratch_names.pop()
-        folder.remove()
+        _scratch_name.reset(token)
+        Location(spark, folder).remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -66,19 +73,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is read, without growing, from small files.
-
-    Otherwise the join is left to Spark, which shuffles it and splits its hot keys.
-    """
-    size = 0
-    for file in stored.inputFiles():
-        size += Location(stored.sparkSession, unquote(file)).size()
-        if size > BROADCAST_FILE_BYTES:
-            return stored
-    return F.broadcast(stored) if size else stored
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """As ``materialize``, but in Spark's own row format and without a measured size.
 
@@ -91,12 +85,38 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is read, without growing, from small files.
+
+    Otherwise the join is left to Spark, which shuffles it and splits its hot keys.
+    """
+    return F.broadcast(stored) if _files_fit(stored, BROADCAST_FILE_BYTES) else stored
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few row groups for the cluster, and so is also cheap to shuffle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return len(scan.inputFiles()) < cores and _files_fit(scan, cores * ROW_GROUP_BYTES)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, in_this_job(step)) for step in steps]
     return [future.result() for future in futures]
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tagtide-")
+
+
 def _scratch_root(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/tagtide-scratch-{_scratch_names[-1]}"
+    return f"{shared_folder(spark)}/tagtide-scratch-{_scratch_name.get()}"
+
+
+def _files_fit(frame: DataFrame, limit: int) -> bool:
+    files = frame.inputFiles()
+    sizes = (Location(frame.sparkSession, unquote(file)).size() for file in files)
+    return bool(files) and all(total <= limit for total in accumulate(sizes))

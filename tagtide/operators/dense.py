@@ -58,6 +58,13 @@ def add_parts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows, total
 
 
+def leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` greatest eigenvalues, with noise set to 0, and their eigenvectors."""
+    values, vectors = np.linalg.eigh(symmetric)
+    values = np.where(values > 1e-13 * values[-1], values, 0.0)
+    return values[::-1][:count], vectors[:, ::-1][:, :count]
+
+
 def dealt_out(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
     """Group by corpus and ``number``, the first two keys, and deal the groups to tasks in turn.
 

@@ -1,49 +1,30 @@
-"""Latent semantic analysis: the uncentred truncated SVD of each corpus's TF-IDF matrix X.
-
-One pass sums the Gram matrix of X with its columns folded into ``FOLD`` slots. For a vocabulary
-that fits the slots, its eigenvectors are the exact axes. For a larger one they are a count sketch
-(Clarkson and Woodruff, 2013) from which subspace iteration (Halko, Martinsson and Tropp, 2011)
-needs only a few passes. The basis stays a DataFrame throughout, so no vocabulary is too large.
-"""
+"""Latent semantic analysis: documents as short vectors along the leading axes of their corpus."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize
-from tagtide.functions.numbers import NOISE, quotient
+from tagtide.functions.numbers import NOISE
 from tagtide.functions.vectors import dot
 from tagtide.operators import dense
-from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, in_row_order, to_table
-from tagtide.operators.snapshots import union_batches
-from tagtide.operators.sparse import Block, Product, TermMatrix
+from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, to_table
+from tagtide.operators.sparse import Product, TermMatrix
+from tagtide.operators.svd import truncated_svd
 from tagtide.operators.terms import TermRules, weigh_documents
 
 logger = logging.getLogger(__name__)
 
 DIMS = 200
-FOLD = 1024
-# Axes carried beyond those asked for, which speeds up the convergence of the last ones.
-OVERSAMPLING = 32
-# Iteration ends once every axis has a squared residual below this part of its squared eigenvalue.
-TOLERANCE = 0.01
-MAX_PASSES = 20
-
-# While fitting, a corpus is ``final`` once its rows are its axes; this row is its singular values.
-_STATE_DDL = f"{DENSE_DDL}, final boolean"
-_SPECTRUM_ROW = -1
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The fitted axes of each corpus, and the matrix they were fitted on.
+    """The fitted axes of each corpus, and the TF-IDF matrix X that they were fitted on.
 
     ``axes`` has a ``vector`` of loadings per term, whose ``term_index`` is its ``row``.
     ``spectrum`` has the ``singular_value`` of each ``axis``.
@@ -59,8 +40,6 @@ def fit_space(
     documents: DataFrame, rules: TermRules, dims: int = DIMS, seed: int = 0
 ) -> LatentSpace:
     """Fit a vocabulary and ``dims`` axes per corpus; fewer if it has fewer documents or terms."""
-    if dims < 1:
-        raise ValueError(f"dims must be at least 1, not {dims}.")
     vocabulary, vectors = weigh_documents(documents, rules)
     matrix = TermMatrix.of(vectors, vocabulary)
     if not matrix.max_features:
@@ -70,20 +49,7 @@ def fit_space(
             rules.min_df,
             rules.max_df,
         )
-    states = [materialize(_folded_start(matrix, dims, seed))]
-    if matrix.max_features > FOLD:
-        states += _iterate(matrix, _unfolded(states[0], vocabulary, seed), dims)
-    kept = F.slice("vector", 1, F.least("n_samples", F.lit(dims)).cast("int"))
-    fitted = (
-        union_batches(*states)
-        .where("final")
-        .join(broadcast_if_small(matrix.shapes), "corpus")
-        .select("corpus", "row", kept.alias("vector"))
-    )
-    is_spectrum = F.col("row") == _SPECTRUM_ROW
-    values = F.posexplode("vector").alias("axis", "singular_value")
-    spectrum = fitted.where(is_spectrum).select("corpus", values)
-    return LatentSpace(vocabulary, matrix, fitted.where(~is_spectrum), spectrum)
+    return LatentSpace(vocabulary, matrix, *truncated_svd(matrix, vocabulary, dims, seed))
 
 
 def unit_vectors(matrix: TermMatrix, axes: DataFrame) -> DataFrame:
@@ -157,7 +123,8 @@ def principal_plane(space: LatentSpace) -> DataFrame:
     def directions(key: tuple, table: pa.Table) -> pa.Table:
         _, total = add_parts(table)
         mean = total[-1, :-1] / total[-1, -1]
-        _, leading = _eigen(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean), 2)
+        covariance = total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean)
+        _, leading = dense.leading_eigenpairs(covariance, 2)
         centre, across, up = mean @ leading, leading[:, 0], leading[:, 1]
         return pa.table({"corpus": [key[0]], "across": [across], "up": [up], "centre": [centre]})
 
@@ -177,163 +144,3 @@ def principal_plane(space: LatentSpace) -> DataFrame:
         .join(planes.select("corpus", "centre"), "corpus")
         .select("corpus", F.col("row").alias("doc_id"), x.alias("x"), y.alias("y"))
     )
-
-
-def _sign(term_index: Column, seed: int) -> Column:
-    """The most frequent terms have a slot each. The others are folded in with random signs."""
-    positive = (term_index < FOLD) | (F.xxhash64(term_index, F.lit(seed)) >= 0)
-    return F.when(positive, 1.0).otherwise(-1.0)
-
-
-def _folded_start(matrix: TermMatrix, dims: int, seed: int) -> DataFrame:
-    def gram(key: tuple, documents: pa.Table) -> pa.Table:
-        _, block = Block.of(documents)
-        return to_table(key[0], block.gram(documents["slots"][0].as_py()), part=key[1])
-
-    def solve(key: tuple, table: pa.Table) -> pa.Table:
-        corpus, exact = key[0], key[1].as_py()
-        slots, total = add_parts(table)
-        strengths, vectors = _eigen(total, dims if exact else dims + OVERSAMPLING)
-        return _state(corpus, slots, vectors, strengths if exact else None)
-
-    if matrix.max_features > FOLD and dims > FOLD:
-        raise ValueError(f"At most {FOLD} axes can be fitted, not {dims}.")
-    folded = matrix.rows.select(
-        "corpus",
-        "block",
-        "doc_id",
-        F.least("n_features", F.lit(FOLD)).alias("slots"),
-        F.transform("terms", lambda term: term % FOLD).alias("terms"),
-        F.zip_with("terms", "weights", lambda term, w: w * _sign(term, seed)).alias("weights"),
-    )
-    partials = matrix.by_block(folded).applyInArrow(gram, PARTIAL_DDL)
-    exact = matrix.shapes.select("corpus", (F.col("n_features") <= FOLD).alias("exact"))
-    return (
-        dense.narrow_parts(partials, matrix.max_blocks)
-        .join(broadcast_if_small(exact), "corpus")
-        .groupBy("corpus", "exact")
-        .applyInArrow(solve, _STATE_DDL)
-    )
-
-
-def _unfolded(start: DataFrame, vocabulary: DataFrame, seed: int) -> DataFrame:
-    index = F.col("term_index")
-    terms = vocabulary.select(
-        "corpus", index, (index % FOLD).alias("row"), _sign(index, seed).alias("sign")
-    )
-    signed = F.transform("vector", lambda value: value * F.col("sign"))
-    return terms.join(start.where(~F.col("final")), ["corpus", "row"]).select(
-        "corpus", index.alias("row"), signed.alias("vector")
-    )
-
-
-def _iterate(matrix: TermMatrix, basis: DataFrame, dims: int) -> list[DataFrame]:
-    """Multiply the basis Q by XᵀX until every corpus is final; return the state after each pass."""
-
-    def back_to_terms(product: Product) -> pa.Table:
-        image = product.block.transposed(len(product.terms)).times(product.values)
-        return to_table(product.corpus, image, product.terms, part=product.part)
-
-    def by_shard(rows: DataFrame) -> GroupedData:
-        return dense.dealt_out(rows, quotient("row", dense.ROWS_PER_SHARD), matrix.tasks)
-
-    matrix = matrix.limited_to(matrix.shapes.where(F.col("n_features") > FOLD))
-    shards = ceil(matrix.max_features / dense.ROWS_PER_SHARD)
-    advance = _advance_whole if shards == 1 else partial(_advance_sharded, shards=shards)
-    states = []
-    while not states or not basis.isEmpty():
-        images = matrix.times(basis, back_to_terms, PARTIAL_DDL)
-        decide = partial(_rayleigh_ritz, dims=dims, last=len(states) + 1 >= MAX_PASSES)
-        state = advance(basis, dense.narrow_parts(images, matrix.max_blocks), by_shard, decide)
-        states.append(materialize(state))
-        basis = states[-1].where(~F.col("final"))
-    return states
-
-
-def _advance_whole(
-    basis: DataFrame, images: DataFrame, by_shard: Callable, decide: Callable
-) -> DataFrame:
-    """The next state, when each vocabulary is one shard and so needs no exchange between shards."""
-
-    def advance(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
-        terms, pair = _side_by_side(basis_rows, image_parts)
-        mix, strengths = decide(pair.T @ pair)
-        return _state(key[0], terms, pair @ mix, strengths)
-
-    return by_shard(basis).cogroup(by_shard(images)).applyInArrow(advance, _STATE_DDL)
-
-
-def _advance_sharded(
-    basis: DataFrame, images: DataFrame, by_shard: Callable, decide: Callable, shards: int
-) -> DataFrame:
-    """The next state. Shards of terms meet only in the small matrix of their cross products."""
-
-    def paired(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
-        terms, pair = _side_by_side(basis_rows, image_parts)
-        return to_table(key[0], pair, terms)
-
-    def crossed(key: tuple, table: pa.Table) -> pa.Table:
-        _, pair = in_row_order(table)
-        return to_table(key[0], pair.T @ pair, part=key[1])
-
-    def decided(key: tuple, table: pa.Table) -> pa.Table:
-        mix, strengths = decide(add_parts(table)[1])
-        strengths = pa.array([strengths], pa.list_(pa.float64()))
-        return pa.table({"corpus": [key[0]], "mix": [mix.tobytes()], "strengths": strengths})
-
-    def mixed(key: tuple, table: pa.Table, decisions: pa.Table) -> pa.Table:
-        terms, pair = in_row_order(table)
-        (decision,) = decisions.to_pylist()
-        mix = np.frombuffer(decision["mix"]).reshape(pair.shape[1], -1)
-        return _state(key[0], terms, pair @ mix, decision["strengths"])
-
-    pairs = materialize(by_shard(basis).cogroup(by_shard(images)).applyInArrow(paired, DENSE_DDL))
-    first_rows = pairs.where(F.col("row") % dense.ROWS_PER_SHARD == 0).select("corpus", "row")
-    products = by_shard(pairs).applyInArrow(crossed, PARTIAL_DDL)
-    decisions = materialize(
-        dense.narrow_parts(products, shards)
-        .groupBy("corpus")
-        .applyInArrow(decided, "corpus string, mix binary, strengths array<double>")
-    )
-    for_each_shard = by_shard(first_rows.join(decisions, "corpus"))
-    return by_shard(pairs).cogroup(for_each_shard).applyInArrow(mixed, _STATE_DDL)
-
-
-def _side_by_side(basis_rows: pa.Table, image_parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of a shard and their rows of [Q, XᵀXQ]."""
-    terms, basis = in_row_order(basis_rows)
-    return terms, np.hstack([basis, add_parts(image_parts)[1]])
-
-
-def _rayleigh_ritz(
-    cross: np.ndarray, dims: int, last: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """Decide from the cross products of [Q, XᵀXQ] how to mix those columns.
-
-    If the best axes within Q are good enough, the mix gives them, and their eigenvalues come with
-    it. Otherwise it gives their images, scaled to about length 1, as the next basis.
-    """
-    width = len(cross) // 2
-    whiten = np.linalg.inv(np.linalg.cholesky(cross[:width, :width])).T
-    strengths, vectors = _eigen(whiten.T @ cross[:width, width:] @ whiten, width)
-    rotation = whiten @ vectors
-    # A small shift keeps directions alive that X maps to zero, as when its rank is below dims.
-    shift = 1e-6 * strengths[0]
-    residuals = ((cross[width:, width:] @ rotation) * rotation).sum(axis=0) - strengths**2
-    if last or (residuals <= TOLERANCE * (strengths + shift) ** 2)[:dims].all():
-        return np.vstack([rotation, np.zeros_like(rotation)])[:, :dims], strengths[:dims]
-    return np.vstack([shift * rotation, rotation]) / (strengths + shift), None
-
-
-def _eigen(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` greatest eigenvalues, with noise set to 0, and their eigenvectors."""
-    values, vectors = np.linalg.eigh(symmetric)
-    values = np.where(values > 1e-13 * values[-1], values, 0.0)
-    return values[::-1][:count], vectors[:, ::-1][:, :count]
-
-
-def _state(corpus: pa.Scalar, terms: np.ndarray, vectors: np.ndarray, strengths) -> pa.Table:
-    final = strengths is not None
-    if final and terms[0] == 0:
-        terms, vectors = np.append(terms, _SPECTRUM_ROW), np.vstack([vectors, np.sqrt(strengths)])
-    return to_table(corpus, vectors, terms, final=final)

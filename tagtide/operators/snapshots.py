@@ -33,6 +33,11 @@ def snapshot_at(history: DataFrame, *days: date | None) -> DataFrame:
     return history.where(F.col("snapshot_date").isin(*days))
 
 
+def from_day(rows: DataFrame, first_day: date | None) -> DataFrame:
+    """The rows of ``first_day`` and later, or all rows for None."""
+    return rows if first_day is None else rows.where(F.col("snapshot_date") >= first_day)
+
+
 def with_tags(history: DataFrame, tags: Collection[str] | None) -> DataFrame:
     """The rows of the given tags, or all rows for None."""
     return history if tags is None else history.where(F.col("queried_tag").isin(list(tags)))

@@ -26,21 +26,22 @@ def daily_run(
     output_dir: str | None = None,
     *,
     day: date | None = None,
+    since: date | None = None,
     roster: Sequence[str] | None = None,
     markers: Sequence[str] = STAFF_MARKERS,
 ) -> DataFrame:
     """Ingest both feeds, update the histories and record all three metrics for one day.
 
-    ``day`` is the run day, by default the latest in the updated histories. Broken crawls are
-    quarantined, and both histories are stored before any metric reads them. Every stage replaces
-    its own earlier output, so after a stop the job is simply run again. Returns the day's figures
-    for each watched tag that has any history.
+    ``day`` is the run day, by default the latest in the updated histories. With ``since``, crawls
+    for earlier days are not loaded again. Broken crawls are quarantined, and both histories are
+    stored before any metric reads them. Every stage replaces its own earlier output, so after a
+    stop the job is simply run again. Returns the day's figures for each watched tag with a history.
     """
     folder = output_folder(spark, output_dir)
     (questions, _), (answers, _) = run_together(
         spark,
-        partial(load_history, spark, data_dir, folder, QUESTION_FEED),
-        partial(load_history, spark, data_dir, folder, EXCERPT_FEED),
+        partial(load_history, spark, data_dir, folder, QUESTION_FEED, since),
+        partial(load_history, spark, data_dir, folder, EXCERPT_FEED, since),
     )
     day = day or latest_day(questions, answers)
     watchlist = read_table(spark, data_dir, WATCHLIST)

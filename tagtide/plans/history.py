@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import output_folder
+from tagtide.execution import leaves_cores_idle, output_folder
 from tagtide.operators import history
 from tagtide.operators.snapshots import day_span, latest_day, snapshot_at, union_batches
 from tagtide.schemas import ANSWERS, QUESTIONS, WATCHLIST, TableSpec, conform_schema
@@ -48,7 +48,7 @@ def union_post_snapshots(
     )
     posts = union_batches(*(conform_schema(source, POSTS.schema) for source in sources))
     table = Table(spark, output_folder(spark, output_dir), POSTS)
-    table.overwrite(posts, rebalance=False)
+    table.overwrite(posts, rebalance=leaves_cores_idle(posts))
     return table.read()
 
 

@@ -1,7 +1,12 @@
-"""Jobs that turn landed pages into stored snapshots."""
+"""Jobs that turn landed pages into stored snapshots.
+
+Each loads all landed crawls, or with ``since`` only those for that day and later ones.
+"""
 
 import hashlib
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +15,7 @@ from tagtide.execution import materialize, output_folder, run_together
 from tagtide.feeds import CRAWL, EXCERPT_FEED, QUESTION_FEED, Feed
 from tagtide.functions.numbers import sum_or_zero
 from tagtide.operators import crawls
-from tagtide.operators.snapshots import SNAPSHOT
+from tagtide.operators.snapshots import SNAPSHOT, from_day
 from tagtide.schemas import ANSWERS, QUESTIONS, TableSpec
 from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
 from tagtide.sources.inputs import read_spread, read_table
@@ -23,27 +28,34 @@ _ITEMS_TO_ROWS: dict[Feed, Callable[[DataFrame], DataFrame]] = {
 
 
 def ingest_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
     """Store the questions of all complete crawls as daily snapshots, and return the table.
 
     Each ingested tag and day replaces its stored rows, so a rerun changes nothing. The fetches of
     broken crawls go to ``question_pages_quarantine`` with a reason.
     """
-    return _ingest(spark, data_dir, output_folder(spark, output_dir), QUESTION_FEED)
+    return _ingest(spark, data_dir, output_folder(spark, output_dir), QUESTION_FEED, since)
 
 
-def ingest_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store the answers of all complete excerpt crawls as daily snapshots, and return the table.
 
     The excerpt feed mixes in questions, which are left out. Each ingested tag and day replaces its
     stored rows. The fetches of broken crawls go to ``excerpt_pages_quarantine`` with a reason.
     """
-    return _ingest(spark, data_dir, output_folder(spark, output_dir), EXCERPT_FEED)
+    return _ingest(spark, data_dir, output_folder(spark, output_dir), EXCERPT_FEED, since)
 
 
 def append_answer_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Append newly ingested answers to a catalog table, and count its rows per tag and day.
 
@@ -59,7 +71,7 @@ def append_answer_snapshots(
             append_snapshot(read_table(spark, data_dir, ANSWERS), table)
 
     _, rows = run_together(
-        spark, start_table, lambda: accepted_rows(spark, data_dir, folder, EXCERPT_FEED)
+        spark, start_table, partial(_accepted_rows, spark, data_dir, folder, EXCERPT_FEED, since)
     )
     append_snapshot(rows, table)
     return (
@@ -74,7 +86,7 @@ def append_answer_snapshots(
 
 
 def replace_question_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
     """Load repeated and late crawls into a stored copy of the question history, doubling nothing.
 
@@ -83,7 +95,7 @@ def replace_question_snapshots(
     """
     folder = output_folder(spark, output_dir)
     known = materialize(_snapshots_in(read_table(spark, data_dir, QUESTIONS), "known"))
-    history, loaded = load_history(spark, data_dir, folder, QUESTION_FEED)
+    history, loaded = load_history(spark, data_dir, folder, QUESTION_FEED, since)
     action = (
         F.when(F.col("loaded").isNull(), "kept").when(F.col("known"), "replaced").otherwise("added")
     )
@@ -97,7 +109,7 @@ def replace_question_snapshots(
 
 
 def load_history(
-    spark: SparkSession, data_dir: str, folder: str, feed: Feed
+    spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
 ) -> tuple[DataFrame, DataFrame]:
     """Bring a feed's stored history up to date; return it and the newly ingested rows.
 
@@ -111,35 +123,39 @@ def load_history(
             table.copy_missing(read_table(spark, data_dir, feed.history), SNAPSHOT)
 
     _, loaded = run_together(
-        spark, take_over, lambda: materialize(accepted_rows(spark, data_dir, folder, feed))
+        spark, take_over, lambda: materialize(_accepted_rows(spark, data_dir, folder, feed, since))
     )
     table.replace_scope(loaded, loaded.select(*SNAPSHOT).distinct())
     return table.read(), loaded
 
 
-def accepted_rows(spark: SparkSession, data_dir: str, folder: str, feed: Feed) -> DataFrame:
-    """Quarantine a feed's broken crawls, and return the snapshot rows of the complete ones."""
-    fetches = read_spread(spark, data_dir, feed.pages)
-    pages = crawls.page_summaries(crawls.with_response(fetches, feed.item_type))
-    walks = materialize(crawls.walk_crawls(pages))
-    # The scope is every crawl seen, so one that has since been completed leaves the quarantine.
-    quarantine = Table(spark, folder, quarantine_of(feed))
-    quarantine.replace_scope(crawls.broken_fetches(fetches, walks), walks.select(*CRAWL))
-    walked = crawls.good_fetches(crawls.walked_fetches(fetches, walks), feed.item_type)
-    return _ITEMS_TO_ROWS[feed](crawls.page_items(walked))
-
-
 def quarantine_of(feed: Feed) -> TableSpec:
     return TableSpec(
         f"{feed.pages.name}_quarantine", f"{feed.pages.ddl}, reason string", "snapshot_date"
     )
 
 
-def _ingest(spark: SparkSession, data_dir: str, folder: str, feed: Feed) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
+) -> DataFrame:
     table = Table(spark, folder, feed.history)
-    table.replace(accepted_rows(spark, data_dir, folder, feed), SNAPSHOT)
+    table.replace(_accepted_rows(spark, data_dir, folder, feed, since), SNAPSHOT)
     return table.read()
 
 
+def _accepted_rows(
+    spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
+) -> DataFrame:
+    """Quarantine a feed's broken crawls, and return the snapshot rows of the complete ones."""
+    fetches = from_day(read_spread(spark, data_dir, feed.pages), since)
+    pages = crawls.page_summaries(crawls.with_response(fetches, feed.item_type))
+    walks = materialize(crawls.walk_crawls(pages))
+    # The scope is every crawl seen, so one that has since been completed leaves the quarantine.
+    quarantine = Table(spark, folder, quarantine_of(feed))
+    quarantine.replace_scope(crawls.broken_fetches(fetches, walks), walks.select(*CRAWL))
+    walked = crawls.good_fetches(crawls.walked_fetches(fetches, walks), feed.item_type)
+    return _ITEMS_TO_ROWS[feed](crawls.page_items(walked))
+
+
 def _snapshots_in(rows: DataFrame, flag: str) -> DataFrame:
     return rows.select(*SNAPSHOT).distinct().withColumn(flag, F.lit(True))

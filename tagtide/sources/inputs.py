@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.execution import leaves_cores_idle
 from tagtide.schemas import TableSpec
-from tagtide.sources.files import Location
-
-# A Parquet row group of the usual size, which is the least that one scan task reads.
-ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -22,9 +19,6 @@ def read_spread(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     A larger one is left as it is scanned.
     """
     table = read_table(spark, folder, spec)
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    if Location(spark, spec.path(folder)).size() >= cores * ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, table.columns[0])
+    if leaves_cores_idle(table):
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table

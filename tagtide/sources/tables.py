@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import broadcast_if_small, leaves_cores_idle, materialize
 from tagtide.schemas import TableSpec, conform_schema
 from tagtide.sources.files import Location
 
@@ -124,7 +124,7 @@ class Table:
             offered, known = (rows.select(*on).distinct() for rows in (source, self.read()))
             self.merge(offered.exceptAll(known), with_missing)
         else:
-            self._overwrite_dynamically(source, rebalance=False)
+            self._overwrite_dynamically(source, rebalance=leaves_cores_idle(source))
 
     def _scan(self, *folders: Location, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema).options(**options)

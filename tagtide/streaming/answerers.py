@@ -46,16 +46,14 @@ def stream_new_answerers(
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, every)
     register = job.table(ANSWERER_REGISTER)
 
-    def update(answers: DataFrame, _: int) -> None:
-        register.merge(
-            expertise.merge_sightings(expertise.answerer_sightings(answers)),
-            lambda stored, new: expertise.merge_sightings(stored.unionByName(new)),
-        )
+    def update(seen: DataFrame) -> None:
+        register.merge(seen, lambda stored, new: expertise.merge_sightings(stored.unionByName(new)))
 
     answers = job.read(ANSWERS)
+    sightings = expertise.answerer_sightings(answers)
     queue = expertise.distinct_answerers(answers).writeStream.format("parquet")
     job.run(
-        answerer_register=answers.writeStream.foreachBatch(update),
+        answerer_register=on_each_batch(sightings, update, condense=expertise.merge_sightings),
         lookup_queue=queue.option("path", LOOKUP_QUEUE.path(job.output_dir)),
     )
     return register.read()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagtide.execution import materialize, output_folder
+from tagtide.execution import materialize, output_folder, scratch_scope
 from tagtide.schemas import TableSpec
 from tagtide.sources.files import Location
 from tagtide.sources.tables import Table
@@ -58,8 +58,18 @@ class StreamJob:
                 query.stop()
 
 
-def on_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch of new or updated rows, computed just once."""
-    return stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: apply(materialize(batch))
-    )
+def on_each_batch(
+    stream: DataFrame,
+    apply: Callable[[DataFrame], None],
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that hands ``apply`` each batch of new or updated rows, computed just once.
+
+    Each batch cleans up its own intermediate results, so a long-running job leaves no trail.
+    """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(materialize(condense(batch)))
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle)

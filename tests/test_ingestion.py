@@ -43,6 +43,11 @@ def test_a_broken_crawl_stays_in_quarantine_until_it_is_completed(spark, tmp_pat
     assert ingest("second", landed) == ([("gap", 3), ("gap", 4), *[("whole", 1)] * 2], failed)
 
 
+def test_only_crawls_since_a_day_are_loaded_on_request(spark, odd_dir):
+    recent = f"FROM ({INGEST_ANSWERS}) WHERE snapshot_date >= '{day(10)}'"
+    assert_matches_sql(ingestion.ingest_answers(spark, odd_dir, since=day(10)), recent, odd_dir)
+
+
 def test_appending_again_adds_the_load_but_not_the_history(spark, odd_dir, out):
     for _ in range(2):
         counts = ingestion.append_answer_snapshots(spark, odd_dir, out, table="Appended_Answers")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tagtide.operators import dense, lsa, sparse
+from tagtide.operators import dense, lsa, sparse, svd
 from tagtide.plans import latent
 from tagtide.plans.text import read_corpus, read_rules
 from tests import brute_force
@@ -18,6 +18,10 @@ CORPORA = {
     "topical": [*brute_force.topical_titles(900), None, "", "rare"],
     "a third are copies": brute_force.topical_titles(800) + ["subject1word1 other3 other4"] * 400,
     "rank below dims": [" ".join(f"text{n}word{w}" for w in range(25)) for n in range(4)] * 10,
+    "strong axis among rare terms": [
+        *brute_force.topical_titles(900),
+        *[" ".join(f"rare{n}" for n in range(100))] * 18,
+    ],
     "flat spectrum": [f"word{n}" for n in range(90)] * 10,
 }
 
@@ -43,8 +47,8 @@ def iterated(spark, tmp_path_factory):
         return folder, latent.lsa_components(spark, folder, dims=DIMS)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(lsa, "FOLD", SLOTS)
-        patch.setattr(lsa, "OVERSAMPLING", 12)
+        patch.setattr(svd, "FOLD", SLOTS)
+        patch.setattr(svd, "OVERSAMPLING", 12)
         return side_by_side(fit, CORPORA)
 
 
@@ -82,7 +86,7 @@ def test_a_vocabulary_beyond_the_fold_is_iterated_to_the_leading_axes(iterated,
 
 
 def test_sharded_axes_have_the_same_bits_for_any_partitioning(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lsa, "FOLD", 64)
+    monkeypatch.setattr(svd, "FOLD", 64)
     monkeypatch.setattr(dense, "ROWS_PER_SHARD", 32)
     monkeypatch.setattr(dense, "FAN_IN", 3)
     monkeypatch.setattr(sparse, "MAX_BLOCK_LOAD", 1200)
@@ -98,7 +102,7 @@ def test_sharded_axes_have_the_same_bits_for_any_partitioning(spark, tmp_path, m
 
 
 def test_each_corpus_gets_axes_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lsa, "FOLD", 64)
+    monkeypatch.setattr(svd, "FOLD", 64)
     documents = [
         *texts(CORPORA["topical"], "wide"),
         *texts(brute_force.planted_titles([30, 20, 20]), "narrow", 1000),
