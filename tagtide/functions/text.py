@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagtide.defaults import SYNONYMS
+from tagtide.functions.arrays import bind
 
 # Turns a text column into an array of tokens. A pandas UDF fits as well as an expression.
 Analyzer = Callable[[Column], Column]
@@ -29,6 +30,8 @@ TOKEN = r"[\p{L}\p{N}_]++(?:[-.=/][\p{L}\p{N}_]++)*+"
 
 MIN_TOKEN_LENGTH = 4
 
+ERROR_CODE = r"\A0x[0-9a-f]{8}\z"
+
 
 def strip_html(html: Column) -> Column:
     """Delete markup, leaving no separator, and then decode entities."""
@@ -71,3 +74,13 @@ def analyze(
     """The filtered, standardised tokens of an HTML text; none for a null text."""
     tokens = tokenizer(strip_html(F.coalesce(html, F.lit(""))))
     return canonicalize_tokens(filter_tokens(tokens), synonyms)
+
+
+def error_codes(html: Column) -> Column:
+    """The tokens of an HTML text that are error codes. Most texts have none and are not split."""
+
+    def codes(text: Column) -> Column:
+        found = F.filter(tokenize(text), lambda token: token.rlike(ERROR_CODE))
+        return F.when(text.contains("0x") | text.contains("0X"), found).otherwise(F.array())
+
+    return bind(strip_html(html), codes)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tagtide.defaults import STAFF_MARKERS
 from tagtide.execution import broadcast_if_small, materialize
+from tagtide.functions.dates import WEEK
 from tagtide.functions.numbers import percent, sum_or_zero
+from tagtide.operators.batches import union_batches
 from tagtide.operators.ranking import exact_percentiles, top_per_group
-from tagtide.operators.snapshots import SNAPSHOT, align_snapshots, union_batches
-from tagtide.operators.trends import WEEK
+from tagtide.operators.snapshots import SNAPSHOT, align_snapshots
 
 COMMUNITY, STAFF = "community", "staff"
 NAME = "owner_display_name"

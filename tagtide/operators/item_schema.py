@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.execution import checkpoint
-from tagtide.operators.snapshots import union_batches
+from tagtide.operators.batches import union_batches
 
 
 def infer_fields(items: DataFrame, group: Sequence[str]) -> DataFrame:

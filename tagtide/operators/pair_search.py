@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import NOISE, without_noise
 from tagtide.functions.vectors import squared_norm, total
+from tagtide.operators.batches import union_batches
 from tagtide.operators.joins import bounded_join, tiled_join
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.snapshots import union_batches
 
 # A bucket with more vectors than this is split.
 CROWD = 256

@@ -2,22 +2,17 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small
+from tagtide.operators.batches import union_batches
 
 # The columns that identify a snapshot.
 SNAPSHOT = ["queried_tag", "snapshot_date"]
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of all batches, matched by column name; absent columns become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
 def day_span(*histories: DataFrame) -> tuple[date | None, date | None]:
     """The earliest and the latest snapshot day of any history; None if all are empty."""
     days = union_batches(*(history.select("snapshot_date") for history in histories))

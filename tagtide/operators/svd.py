@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import quotient
 from tagtide.operators import dense
+from tagtide.operators.batches import union_batches
 from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, in_row_order, to_table
-from tagtide.operators.snapshots import union_batches
 from tagtide.operators.sparse import Block, Product, TermMatrix
 
 FOLD = 1024

@@ -7,13 +7,12 @@ reduces the history to one row per key and day, which also tames a hot tag or qu
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
+from tagtide.functions.dates import WEEK
 from tagtide.functions.numbers import abs_delta, percent, sum_or_zero
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.snapshots import SNAPSHOT, align_snapshots
 
-WEEK = 7
-
 
 def totals_by_tag(questions: DataFrame) -> DataFrame:
     """Rows, as ``questions``, and total ``views`` per tag and day. Repeats count each time."""
@@ -109,21 +108,26 @@ def delta_breakdown(questions: DataFrame) -> DataFrame:
 
 
 def trending(questions: DataFrame, k: int) -> DataFrame:
-    """The ``k`` questions per tag and day that gained most views since the day before."""
-    daily = questions.groupBy(*SNAPSHOT, "question_id").agg(
-        F.max("view_count").alias("views"), F.min("title").alias("title")
-    )
+    """The ``k`` questions per tag and day that gained most views since the day before.
+
+    Titles make up most of a history, so they stay out of the shuffles and are looked up last.
+    """
+    key = [*SNAPSHOT, "question_id"]
+    daily = questions.groupBy(*key).agg(F.max("view_count").alias("views"))
     gains = align_snapshots(daily, ["queried_tag", "question_id"], 1).select(
         "queried_tag",
         F.col("next_date").alias("snapshot_date"),
         "question_id",
-        F.col("next_title").alias("title"),
         F.col("next_views").alias("views"),
         (F.col("next_views") - F.col("views")).alias("gain"),
     )
     risers = gains.where(F.col("gain") > 0)
-    return top_per_group(risers, SNAPSHOT, [F.desc("gain"), "question_id"], k).select(
-        *SNAPSHOT, "rank", "question_id", "title", "views", "gain"
+    leaders = materialize(top_per_group(risers, SNAPSHOT, [F.desc("gain"), "question_id"], k))
+    return (
+        questions.join(broadcast_if_small(leaders), key)
+        .groupBy(*leaders.columns)
+        .agg(F.min("title").alias("title"))
+        .select(*SNAPSHOT, "rank", "question_id", "title", "views", "gain")
     )
 
 

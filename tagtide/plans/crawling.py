@@ -11,8 +11,9 @@ from tagtide.execution import output_folder, run_together
 from tagtide.feeds import SEARCH_FEEDS, Feed
 from tagtide.functions.payloads import parse_response
 from tagtide.operators import crawls
+from tagtide.operators.batches import union_batches
 from tagtide.operators.item_schema import infer_fields
-from tagtide.operators.snapshots import union_batches, watchlist_join
+from tagtide.operators.snapshots import watchlist_join
 from tagtide.schemas import WATCHLIST
 from tagtide.sources.crawler import PAGES_PER_LEG, crawl, landing_table
 from tagtide.sources.inputs import read_spread, read_table

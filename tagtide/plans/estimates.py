@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.execution import output_folder
+from tagtide.functions.dates import WEEK
 from tagtide.operators import sketches
-from tagtide.operators.trends import WEEK
 from tagtide.plans.text import term_counts
 from tagtide.schemas import ANSWERS, QUESTIONS, TableSpec
 from tagtide.sources.inputs import read_table

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtide.execution import leaves_cores_idle, output_folder
 from tagtide.operators import history
-from tagtide.operators.snapshots import day_span, latest_day, snapshot_at, union_batches
+from tagtide.operators.batches import union_batches
+from tagtide.operators.snapshots import day_span, latest_day, snapshot_at
 from tagtide.schemas import ANSWERS, QUESTIONS, WATCHLIST, TableSpec, conform_schema
 from tagtide.sources.inputs import read_table
 from tagtide.sources.tables import Table, store

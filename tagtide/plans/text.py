@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 from tagtide.defaults import SYNONYMS
 from tagtide.execution import materialize
 from tagtide.functions import text
-from tagtide.functions.dates import days_before, utc_day
+from tagtide.functions.dates import WEEK, days_before, utc_day
 from tagtide.functions.numbers import sum_or_zero
 from tagtide.operators import terms
 from tagtide.operators.history import daily_titles
 from tagtide.operators.ranking import number_rows
 from tagtide.operators.snapshots import latest_day, snapshot_at
 from tagtide.operators.terms import TermRules
-from tagtide.operators.trends import WEEK, question_gains
+from tagtide.operators.trends import question_gains
 from tagtide.schemas import QUESTION_TEXTS, QUESTIONS, STOP_WORDS
 from tagtide.sources.inputs import read_spread, read_table
 
-ERROR_CODE = r"\A0x[0-9a-f]{8}\z"
-
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the HTML body of every question into plain text."""
@@ -110,8 +108,7 @@ def error_code_report(spark: SparkSession, data_dir: str, *, day: date | None =
         .groupBy("question_id")
         .agg(F.max("view_count").alias("views"))
     )
-    tokens = F.concat(*(text.analyze(F.col(name), synonyms={}) for name in ("title", "body")))
-    codes = F.array_distinct(F.filter(tokens, lambda token: token.rlike(ERROR_CODE)))
+    codes = F.array_union(text.error_codes(F.col("title")), text.error_codes(F.col("body")))
     return (
         read_spread(spark, data_dir, QUESTION_TEXTS)
         .select("question_id", "tag", "created_at", F.explode(codes).alias("error_code"))

@@ -2,7 +2,8 @@
 
 No row is dropped for lateness, so none of them sets a watermark. Progress is checkpointed in the
 output folder and every batch can be applied twice without harm, so a job that is started again on
-the same folders neither loses nor doubles input.
+the same folders neither loses nor doubles input. Input tables must only ever gain files: rows in a
+rewritten file would count as new.
 
 Each job takes ``files_per_batch`` to bound a micro-batch. By default it works off the files that
 are there and returns its table. With ``every``, such as "5 minutes", it keeps running.

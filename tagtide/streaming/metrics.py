@@ -15,7 +15,8 @@ from tagtide.feeds import SEARCH_FEEDS, TOP_TAG_ITEM
 from tagtide.functions.dates import utc_day, utc_hour
 from tagtide.functions.payloads import parse_response
 from tagtide.operators import community, trends
-from tagtide.operators.snapshots import SNAPSHOT, union_batches, watchlist_join
+from tagtide.operators.batches import union_batches
+from tagtide.operators.snapshots import SNAPSHOT, watchlist_join
 from tagtide.plans.community import COMMUNITY_SHARE, HEADLINE_FIGURES, read_staff
 from tagtide.plans.trends import VIEW_DELTA
 from tagtide.schemas import ANSWERS, QUESTIONS, TOP_TAG_RESPONSES, WATCHLIST, TableSpec

@@ -36,6 +36,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((frame.select(*columns) if columns else frame).toArrow())
 
 
+def labels_of(result: DataFrame, column: str = "cluster") -> list:
+    """One column of a result, in the order of the question ids."""
+    return [label for _, label in rows(result, "question_id", column)]
+
+
 def _in_order(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [(value is None, value) for value, real in zip(row, is_real) if not real]

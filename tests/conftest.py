@@ -58,6 +58,11 @@ def odd_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("odd"), **tables.odd_rows())
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))

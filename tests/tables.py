@@ -59,6 +59,7 @@ ODD_TEXTS = [
     "<script>never closed <!-- nor > this, a < b, <1> and <é>",
     "&amp;lt;b&amp;gt; &lt;i&gt;kept&lt;/i&gt; one&nbsp;word &copy; it&#39;s &quot;fine&quot;",
     "Error 0x800A03EC, 0x800a03ec. 0x800A03ECF 0x8<b>00A03ED</b> a.0x800A03EE in 2019",
+    "only in capitals: 0X800A03EF",
     "Office.js js Outlook.MailItem width=100 read/write a--b snake_case ____ yyyy Application",
     "café cafe\N{COMBINING ACUTE ACCENT}teria GRÖSSE ОШИБКА 读取失败 𐐀𐐁𐐂 𐐀𐐁𐐂𐐃 ａｂｃｄ 🙂",
     ".".join(["a"] * 20_000) + " " + "long " * 5_000 + "lastword",
@@ -241,6 +242,10 @@ def odd_rows() -> dict[str, list[dict]]:
         "question_texts": corpus,
         "title_exports": [
             {"export_id": 1, "csv_text": "doc_id,title"},
+            {
+                "export_id": 3,
+                "csv_text": "doc_id,title\n" + "".join(f"{n % 50},{title()}\n" for n in range(120)),
+            },
             {"export_id": -2, "csv_text": 'doc_id,title\r\n1,"a\r\nb"\r\n\r\n2, x \r\n"3",same'},
             {
                 "export_id": HUGE_ID,

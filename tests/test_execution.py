@@ -32,7 +32,11 @@ def test_a_daily_metric_scans_two_partitions_and_two_columns_once(spark, odd_dir
 @pytest.mark.parametrize(
     "job", [trends.trending_questions, community.top_answerers, text.tag_word_frequencies]
 )
-def test_top_lists_are_cut_before_the_shuffle_and_stay_in_the_jvm(spark, odd_dir, capsys, job):
+def test_top_lists_are_cut_before_the_shuffle_and_stay_in_the_jvm(
+    spark, odd_dir, monkeypatch, capsys, job
+):
+    # Without the cut in its lineage, the whole job shows in one plan.
+    monkeypatch.setattr("tagtide.operators.trends.materialize", lambda frame: frame)
     plan = plan_of(job(spark, odd_dir), capsys)
     assert re.search(r"row_number\(\), \d+, Partial", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

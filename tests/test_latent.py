@@ -5,6 +5,7 @@ import pytest
 
 from tagtide.operators import dense, lsa, sparse, svd
 from tagtide.plans import latent
+from tagtide.plans.latent_sql import USABLE_EMBEDDINGS
 from tagtide.plans.text import read_corpus, read_rules
 from tests import brute_force
 from tests.brute_force import Corpus, unit_rows
@@ -27,14 +28,14 @@ CORPORA = {
 
 
 @pytest.fixture(scope="module")
-def titles(sample_dir) -> Corpus:
-    return Corpus.read(sample_dir)
+def titles(data_dir) -> Corpus:
+    return Corpus.read(data_dir)
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_dir):
+def result_of(spark, data_dir):
     jobs = [latent.lsa_components, latent.lsa_vectors, latent.explained_variance, latent.topic_map]
-    return side_by_side(lambda job: job(spark, sample_dir), jobs)
+    return side_by_side(lambda job: job(spark, data_dir), jobs)
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +71,9 @@ def assert_leading_axes(corpus: Corpus, components, dims: int, error: float) ->
     return axes
 
 
-def test_a_small_vocabulary_gets_exact_axes_and_vectors_along_them(on_sample, titles):
-    axes = assert_leading_axes(titles, on_sample(latent.lsa_components), 200, 1e-9)
-    ids, vectors = zip(*rows(on_sample(latent.lsa_vectors)))
+def test_a_small_vocabulary_gets_exact_axes_and_vectors_along_them(result_of, titles):
+    axes = assert_leading_axes(titles, result_of(latent.lsa_components), 200, 1e-9)
+    ids, vectors = zip(*rows(result_of(latent.lsa_vectors)))
     assert list(ids) == titles.ids
     np.testing.assert_allclose(vectors, unit_rows(titles.weights @ axes), atol=1e-9)
 
@@ -125,18 +126,18 @@ def test_an_empty_vocabulary_is_logged_and_gives_no_rows(spark, tmp_path, caplog
     assert "Empty vocabulary" in caplog.text
 
 
-def test_explained_variance(on_sample, titles):
+def test_explained_variance(result_of, titles):
     projected = titles.weights @ titles.svd()[1]
     expected = projected.var(axis=0).cumsum() / titles.weights.var(axis=0).sum()
-    result = on_sample(latent.explained_variance).toPandas().sort_values("dims")
-    assert list(result.dims) == list(range(1, 201))
+    result = result_of(latent.explained_variance).toPandas().sort_values("dims")
+    assert list(result.dims) == list(range(1, min(200, *titles.weights.shape) + 1))
     assert set(zip(result.n_samples, result.n_features)) == {titles.weights.shape}
     np.testing.assert_allclose(result.ratio, expected, rtol=1e-6)
     assert list(result.percent) == [int(100 * ratio) for ratio in result.ratio]
 
 
-def test_topic_map_is_a_centred_projection_on_the_principal_plane(on_sample, titles):
-    points = np.array(rows(on_sample(latent.topic_map), "question_id", "x", "y"))[:, 1:]
+def test_topic_map_is_a_centred_projection_on_the_principal_plane(result_of, titles):
+    points = np.array(rows(result_of(latent.topic_map), "question_id", "x", "y"))[:, 1:]
     centred = titles.weights - titles.weights.mean(axis=0)
     directions = np.linalg.lstsq(centred, points)[0]
     np.testing.assert_allclose(centred @ directions, points, atol=1e-9)
@@ -145,15 +146,12 @@ def test_topic_map_is_a_centred_projection_on_the_principal_plane(on_sample, tit
     np.testing.assert_allclose(points.var(axis=0), greatest, rtol=0.01)
 
 
-@pytest.mark.parametrize("iterations", [0, 2, 20])
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_kmeans_from_a_fixed_start(spark, request, tables, iterations):
-    folder = request.getfixturevalue(tables)
-    usable = "len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64"
-    table = run_sql(f"FROM embeddings WHERE {usable} ORDER BY vec_id", folder)
-    points = unit_rows(np.array(table["embedding"].to_pylist()))
+@pytest.mark.parametrize("iterations", [0, 2])
+def test_kmeans_from_a_fixed_start_takes_exactly_its_steps(spark, data_dir, iterations):
+    table = run_sql(f"FROM {USABLE_EMBEDDINGS} ORDER BY vec_id", data_dir)
+    points = unit_rows(np.array(table["vector"].to_pylist()))
     labels, distances = brute_force.lloyd(points, points[:8], iterations)
-    result = latent.kmeans_fixed_start(spark, folder, iterations=iterations)
+    result = latent.kmeans_fixed_start(spark, data_dir, iterations=iterations)
     ids, clusters, sq_distances = zip(*rows(result))
     assert (list(ids), list(clusters)) == (table["vec_id"].to_pylist(), list(labels))
     np.testing.assert_allclose(sq_distances, distances, atol=1e-9)

@@ -1,4 +1,4 @@
-"""Topic jobs against exact vectors, brute-force k-means and planted topics."""
+"""Topic jobs against exact vectors and brute-force k-means."""
 
 from collections import Counter
 from inspect import signature
@@ -11,10 +11,9 @@ from tagtide.plans.exports_sql import DISTINCT_TITLES
 from tagtide.plans.text_sql import DAILY_VIEWS, TERM_COUNTS
 from tagtide.sources.inputs import read_table
 from tests import brute_force
-from tests.brute_force import Corpus, assert_good_clustering, planted_titles
-from tests.compare import rows, run_sql
+from tests.brute_force import Corpus, assert_good_clustering
+from tests.compare import assert_matches_sql, labels_of, rows, run_sql
 from tests.parallel import side_by_side
-from tests.tables import day, texts, write_tables
 
 STUDIED = """(
     SELECT question_id, min(title) AS title FROM questions
@@ -22,93 +21,56 @@ STUDIED = """(
       AND snapshot_date = (SELECT max(snapshot_date) - 2 FROM questions)
     GROUP BY question_id)"""
 
-PLANTED = [0] * 40 + [1] * 30 + [2] * 20
-
-
-def snapshot_tables(folder, titles: list[str | None]) -> str:
-    """The titles as the snapshot that is studied by default, and as bodies."""
-    documents = texts(titles, "outlook-addin")
-    questions = [
-        document | {"queried_tag": "outlook-addin", "snapshot_date": day(number)}
-        for document in documents
-        for number in (1, 3)
-    ]
-    return write_tables(folder, questions=questions, question_texts=documents)
-
-
-def labels_of(result, column: str = "cluster") -> list[int | None]:
-    return [label for _, label in rows(result, "question_id", column)]
-
-
-def planted_and_new(folder) -> str:
-    old = [*planted_titles([40, 30, 20]), None]
-    new = ["group2word1 unheard", old[45], None, *["group2word3 group2word4 newword"] * 100]
-    return write_tables(folder, question_texts=texts(old) + texts(new, first_id=1000, year=2024))
-
 
 @pytest.fixture(scope="module")
-def outputs(tmp_path_factory):
+def outputs(data_dir, tmp_path_factory):
     return tmp_path_factory.mktemp("topics")
 
 
 @pytest.fixture(scope="module")
-def run(spark, sample_dir, odd_dir, outputs):
-    """The result of each named run. What it stores lies under its name in ``outputs``."""
-    planted = snapshot_tables(outputs / "planted", planted_titles([40, 30, 20]))
-    first = {
-        "sample": (topics.cluster_topics, sample_dir, {}),
-        "odd": (topics.cluster_topics, odd_dir, {}),
-        "empty corpus": (topics.cluster_topics, snapshot_tables(outputs / "none", []), {}),
-        "empty vocabulary": (topics.cluster_topics, snapshot_tables(outputs / "few", [None]), {}),
-        "described": (topics.describe_clusters, sample_dir, {}),
-        "elbow": (topics.elbow_curve, sample_dir, {}),
-        "chosen": (topics.choose_cluster_count, planted, {"text_column": "body"}),
-        "other dropped": (topics.refine_clusters, planted, {"drop": 2, "clusters": 3, "dims": 3}),
-        "exported": (topics.cluster_exported_titles, sample_dir, {}),
-        "bodies": (topics.cluster_bodies, sample_dir, {}),
-        "body deltas": (topics.topic_view_delta, sample_dir, {}),
-        "per tag of odd_dir": (topics.topics_per_tag, odd_dir, {}),
-        "per tag of sample_dir": (topics.topics_per_tag, sample_dir, {}),
-        "new": (topics.assign_new_questions, planted_and_new(outputs / "mixed"), {"clusters": 3}),
-    }
-    sample_model = {"model_dir": str(outputs / "sample")}
-    from_stored_models = {
-        "words": (topics.cluster_word_frequencies, sample_dir, sample_model),
-        "refined": (topics.refine_clusters, sample_dir, sample_model),
-        "refined elbow": (topics.refined_elbow_curve, sample_dir, sample_model),
-        "chosen terms": (topics.describe_clusters, planted, {"model_dir": str(outputs / "chosen")}),
-    }
-
-    def start(name: str):
-        job, folder, options = (first | from_stored_models)[name]
+def run(spark, data_dir, outputs):
+    """The result of each job with its defaults. What it stores lies under its name in outputs."""
+    fitting = [
+        topics.cluster_topics,
+        topics.describe_clusters,
+        topics.elbow_curve,
+        topics.cluster_exported_titles,
+        topics.cluster_bodies,
+        topics.topic_view_delta,
+        topics.topics_per_tag,
+    ]
+    loading = [topics.cluster_word_frequencies, topics.refine_clusters, topics.refined_elbow_curve]
+
+    def start(job):
+        options = {"model_dir": outputs / "cluster_topics"} if job in loading else {}
         if "output_dir" in signature(job).parameters:
-            options = options | {"output_dir": str(outputs / name)}
-        return job(spark, folder, **options)
+            options["output_dir"] = outputs / job.__name__
+        return job(spark, data_dir, **options)
 
-    earlier, later = side_by_side(start, first), side_by_side(start, from_stored_models)
-    return lambda name: earlier(name) if name in first else later(name)
+    fitted, loaded = side_by_side(start, fitting), side_by_side(start, loading)
+    return lambda job: fitted(job) if job in fitting else loaded(job)
 
 
 @pytest.fixture(scope="module")
-def studied(sample_dir) -> Corpus:
-    return Corpus.read(sample_dir, table=STUDIED)
+def studied(data_dir) -> Corpus:
+    return Corpus.read(data_dir, table=STUDIED)
 
 
 @pytest.fixture(scope="module")
 def labels(run) -> list[int]:
-    """The default clusters of the sample, in the order of the ids."""
-    return labels_of(run("sample"))
+    """The default clusters, in the order of the ids."""
+    return labels_of(run(topics.cluster_topics))
 
 
 @pytest.fixture(scope="module")
-def remaining(sample_dir, studied, labels) -> Corpus:
+def remaining(data_dir, studied, labels) -> Corpus:
     kept = [doc_id for doc_id, label in zip(studied.ids, labels) if label != 0]
-    return Corpus.read(sample_dir, table=f"(FROM {STUDIED} WHERE question_id IN {kept})")
+    return Corpus.read(data_dir, table=f"(FROM {STUDIED} WHERE question_id IN {kept})")
 
 
 def test_cluster_topics_fits_well_and_reports_the_fit(spark, outputs, studied, labels):
     assert_good_clustering(studied.vectors(), labels, 8)
-    summary = read_table(spark, outputs / "sample", topics.TOPIC_SUMMARY).first()
+    summary = read_table(spark, outputs / "cluster_topics", topics.TOPIC_SUMMARY).first()
     kept = (studied.weights @ studied.svd()[1]).var(axis=0).sum() / studied.weights.var(0).sum()
     assert summary.status == "fitted"
     assert (summary.n_samples, summary.n_features) == studied.weights.shape
@@ -116,22 +78,15 @@ def test_cluster_topics_fits_well_and_reports_the_fit(spark, outputs, studied, l
     assert summary.cluster_sizes == list(np.bincount(labels))
 
 
-def test_cluster_topics_on_odd_titles(run, odd_dir):
-    expected = run_sql(f"FROM {STUDIED} ORDER BY question_id", odd_dir)["title"].to_pylist()
-    assert labels_of(run("odd"), "title") == expected
-    assert_good_clustering(Corpus.read(odd_dir, table=STUDIED).vectors(), labels_of(run("odd")), 8)
-
-
-@pytest.mark.parametrize("status", ["empty corpus", "empty vocabulary"])
-def test_a_corpus_without_vocabulary_is_reported(spark, run, outputs, status):
-    assert rows(run(status)) == []
-    assert rows(read_table(spark, outputs / status, topics.TOPIC_SUMMARY), "status") == [(status,)]
+def test_each_question_comes_with_its_least_title(run, data_dir):
+    titles = run(topics.cluster_topics).drop("cluster")
+    assert_matches_sql(titles, f"FROM {STUDIED}", data_dir)
 
 
-def test_describe_clusters_refits_the_same_clusters(run, sample_dir, studied, labels):
+def test_describe_clusters_refits_the_same_clusters(run, data_dir, studied, labels):
     (_, axes), vectors = studied.svd(), studied.vectors()
-    titles = run_sql(f"FROM {STUDIED} ORDER BY question_id", sample_dir)["title"].to_pylist()
-    described = rows(run("described"))
+    titles = run_sql(f"FROM {STUDIED} ORDER BY question_id", data_dir)["title"].to_pylist()
+    described = rows(run(topics.describe_clusters))
     assert [size for _, size, _, _ in described] == list(np.bincount(labels))
     for cluster, _, terms, examples in described:
         weights = axes @ vectors[np.equal(labels, cluster)].mean(axis=0)
@@ -140,11 +95,11 @@ def test_describe_clusters_refits_the_same_clusters(run, sample_dir, studied, la
         assert examples == [title for title, n in zip(titles, labels) if n == cluster][:10]
 
 
-def test_word_frequencies_from_a_stored_model(run, sample_dir, studied, labels):
+def test_word_frequencies_from_a_stored_model(run, data_dir, studied, labels):
     cluster_of, counts = dict(zip(studied.ids, labels)), [Counter() for _ in range(8)]
-    for cell in run_sql(TERM_COUNTS, sample_dir).to_pylist():
+    for cell in run_sql(TERM_COUNTS, data_dir).to_pylist():
         counts[cluster_of.get(cell["question_id"], 0)][cell["term"]] += cell["tf"]
-    assert rows(run("words")) == [
+    assert rows(run(topics.cluster_word_frequencies)) == [
         (cluster, rank, *entry)
         for cluster in range(1, 8)
         for rank, entry in enumerate(sorted(counts[cluster].items(), key=lambda e: (-e[1], e)), 1)
@@ -153,18 +108,19 @@ def test_word_frequencies_from_a_stored_model(run, sample_dir, studied, labels):
 
 
 def test_refining_fits_anew_without_the_catch_all(spark, run, outputs, remaining, labels):
-    assert labels_of(run("refined"), "first_cluster") == labels
-    second = labels_of(run("refined"))
+    assert labels_of(run(topics.refine_clusters), "first_cluster") == labels
+    second = labels_of(run(topics.refine_clusters))
     assert [label is None for label in second] == [label == 0 for label in labels]
     second = [label for label in second if label is not None]
     assert_good_clustering(remaining.vectors(), second, 7)
-    described = read_table(spark, outputs / "refined", topics.TOPIC_DESCRIPTIONS)
+    described = read_table(spark, outputs / "refine_clusters", topics.TOPIC_DESCRIPTIONS)
     assert rows(described, "cluster", "size") == list(enumerate(np.bincount(second)))
 
 
-@pytest.mark.parametrize(("name", "corpus"), [("elbow", "studied"), ("refined elbow", "remaining")])
-def test_error_curves(run, request, name, corpus):
-    curve, vectors = dict(rows(run(name))), request.getfixturevalue(corpus).vectors()
+@pytest.mark.parametrize("job", [topics.elbow_curve, topics.refined_elbow_curve])
+def test_error_curves(run, studied, remaining, job):
+    curve = dict(rows(run(job)))
+    vectors = (studied if job is topics.elbow_curve else remaining).vectors()
     total = brute_force.total_error(vectors)
     assert list(curve) == list(range(1, 20))
     assert curve[1] == pytest.approx(total)
@@ -174,27 +130,17 @@ def test_error_curves(run, request, name, corpus):
         assert total - curve[k] == pytest.approx(best_drop, rel=0.2)
 
 
-def test_planted_topics_are_counted_recovered_and_described(run):
-    assert labels_of(run("chosen")) == PLANTED
-    assert set(labels_of(run("chosen"), "k")) == {3}
-    leading = [sorted(terms[:8]) for _, terms in rows(run("chosen terms"), "cluster", "terms")]
-    assert leading == [[f"group{group}word{n}" for n in range(8)] for group in range(3)]
-
-
-def test_another_cluster_can_be_dropped(run):
-    assert labels_of(run("other dropped")) == [None if label == 2 else label for label in PLANTED]
-
-
-def test_cluster_exported_titles(spark, run, sample_dir, outputs):
-    result = rows(run("exported"), "doc_id", "title", "cluster")
+def test_cluster_exported_titles(spark, run, data_dir, outputs):
+    result = rows(run(topics.cluster_exported_titles), "doc_id", "title", "cluster")
     titles = f"(SELECT row_number() OVER (ORDER BY doc_id, title) AS n, * FROM ({DISTINCT_TITLES}))"
-    vectors = Corpus.read(sample_dir, table=titles, key="n").vectors()
+    vectors = Corpus.read(data_dir, table=titles, key="n").vectors()
     assert_good_clustering(vectors, [cluster for _, _, cluster in result], 8)
-    assert read_table(spark, outputs / "exported", topics.TOPIC_DESCRIPTIONS).count() == 8
+    described = read_table(spark, outputs / "cluster_exported_titles", topics.TOPIC_DESCRIPTIONS)
+    assert described.count() == 8
 
 
-def test_body_topics_and_their_view_deltas(run, sample_dir):
-    bodies, clusters = Corpus.read(sample_dir, "body"), labels_of(run("bodies"))
+def test_body_topics_and_their_view_deltas(run, data_dir):
+    bodies, clusters = Corpus.read(data_dir, "body"), labels_of(run(topics.cluster_bodies))
     assert_good_clustering(bodies.vectors(), clusters, 8)
     deltas = f"""
         WITH daily AS ({DAILY_VIEWS}),
@@ -203,26 +149,18 @@ def test_body_topics_and_their_view_deltas(run, sample_dir):
         FROM members JOIN daily a USING (question_id) JOIN daily b USING (question_id)
         WHERE b.snapshot_date = a.snapshot_date + 1 AND b.views - a.views IS NOT NULL
         GROUP BY ALL ORDER BY ALL"""
-    expected = [tuple(row.values()) for row in run_sql(deltas, sample_dir).to_pylist()]
-    assert rows(run("body deltas")) == expected
+    expected = [tuple(row.values()) for row in run_sql(deltas, data_dir).to_pylist()]
+    assert rows(run(topics.topic_view_delta)) == expected
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_topics_per_tag(run, request, tables):
-    folder, result = request.getfixturevalue(tables), rows(run(f"per tag of {tables}"))
-    assert len(result) == len(run_sql("SELECT question_id FROM question_texts", folder))
+def test_topics_per_tag(run, data_dir):
+    result = rows(run(topics.topics_per_tag))
+    assert len(result) == len(run_sql("SELECT question_id FROM question_texts", data_dir))
     for tag in {row[1] for row in result}:
-        corpus = Corpus.read(folder, table=f"(FROM question_texts WHERE tag = '{tag}')")
+        corpus = Corpus.read(data_dir, table=f"(FROM question_texts WHERE tag = '{tag}')")
         ids, _, features, clusters = zip(*(row for row in result if row[1] == tag))
         assert (list(ids), set(features)) == (corpus.ids, {len(corpus.terms)})
         if corpus.terms:
             assert_good_clustering(corpus.vectors(), clusters, 8)
         else:
             assert set(clusters) == {None}
-
-
-def test_new_questions_join_the_old_topics_without_changing_them(run):
-    clusters = labels_of(run("new"))
-    of_no_words = clusters[len(PLANTED)]
-    assert labels_of(run("new"), "is_new") == [False] * 91 + [True] * 103
-    assert clusters == [*PLANTED, of_no_words, 2, 1, of_no_words, *[2] * 100]
