@@ -139,6 +139,7 @@ def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
     ahead = F.slice("tails", passed + 1, F.size("terms") - passed)
     place = passed + F.col("step")
     square = F.col("weights")[place] ** 2
+    just_skipped = F.when(F.col("step") > 0, F.get("terms", place - 1))
     return (
         entries.select("*", F.posexplode(ahead).alias("step", "tail"))
         .where(held + F.col("tail") >= floor)
@@ -148,6 +149,7 @@ def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
                 "direction": F.xxhash64("direction", F.rint(square / (held + square) / NOISE)),
                 "passed": place + 1,
                 "held": held + square,
+                "skipped": F.coalesce(just_skipped, "skipped"),
             }
         )
         .drop("step", "tail")

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from tagtide.execution import materialize
 from tagtide.operators import joins, pair_search
 from tagtide.operators.components import connected_components
 from tagtide.plans import similarity as jobs
@@ -47,6 +48,25 @@ def test_splitting_and_tiling_lose_nothing(searched, crowded_dir, job):
     assert_same_table(searched(job), run_sql(SEARCHES[job], crowded_dir))
 
 
+def test_near_copies_are_linked_with_work_in_proportion_to_their_number(spark, monkeypatch):
+    def counted(frame):
+        stored = materialize(frame)
+        written.append(stored.count())
+        return stored
+
+    size, written = 600, []
+    monkeypatch.setattr(pair_search, "materialize", counted)
+    seven_shared_terms_and_one_own = "array(0L, 1L, 2L, 3L, 4L, 5L, 6L, id + 7) AS terms"
+    vectors = spark.range(size).selectExpr(
+        "id", "'all' AS scope", seven_shared_terms_and_one_own, "array_repeat(sqrt(1/8), 8) weights"
+    )
+    links = pair_search.close_pairs(vectors, 0.5, leaders=1)
+    assert rows(links, "a", "b") == [(0, other) for other in range(1, size)]
+    # One chain of splits files a vector under its terms ahead and in a closing bucket at each
+    # level. Splitting every crowd would file it under nearly all 2**8 subsets.
+    assert sum(written) <= size * sum(ahead + 1 for ahead in range(1, 9))
+
+
 def test_components_of_long_chains_and_a_large_star(spark):
     nodes = list(range(-100, 500))
     random.Random(0).shuffle(nodes)
