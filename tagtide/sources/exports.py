@@ -22,16 +22,20 @@ _DIALECT = {
 _QUOTED = r'"[^"]*+"'
 _RECORD = rf'(?:{_QUOTED}|[^"\n]++)++'
 
+# Files are spread over this many folders, which Spark then lists in parallel.
+_DRAWERS = 64
+
 
 def land_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export as a CSV file under ``export_id=<id>``, with LF record ends."""
+    """Write each export as a CSV file with LF record ends, in a folder ``export_id=<id>``."""
     text = F.regexp_replace(_with_lf_ends(F.col("csv_text")), r"\n\z", "")
-    writer = exports.select("export_id", text).write.partitionBy("export_id").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").text(folder)
+    drawer = F.pmod(F.xxhash64("export_id"), _DRAWERS).alias("drawer")
+    writer = exports.select(drawer, "export_id", text).write.partitionBy("drawer", "export_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
 def read_export_files(spark: SparkSession, folder: str, line_end: str | None = "\n") -> DataFrame:
-    """Read a folder laid out as by ``land_exports``.
+    """Read the CSV files in all ``export_id=<id>`` folders below ``folder``.
 
     With ``line_end=None`` each file's record end is detected, but then Spark also turns line
     breaks inside titles into LF.
