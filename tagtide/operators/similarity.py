@@ -48,8 +48,8 @@ def close_documents(vectors: DataFrame, max_distance: float) -> DataFrame:
     """Every pair ``doc_a < doc_b`` within ``max_distance``, with its ``scope`` and ``distance``."""
     copies = Copies.of(vectors)
     pairs = close_pairs(copies.groups, max_distance).unionByName(copies.inner_pairs())
-    halves = materialize(pairs.join(copies.members.toDF("scope", "one", "a"), "a"))
-    expanded = tiled_join(halves, copies.members.drop("scope").toDF("other", "b"), "b")
+    halves = tiled_join(materialize(pairs), copies.members.toDF("scope", "one", "a"), "a")
+    expanded = tiled_join(materialize(halves), copies.members.drop("scope").toDF("other", "b"), "b")
     return expanded.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("doc_a"),
         F.greatest("one", "other").alias("doc_b"),

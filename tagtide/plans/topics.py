@@ -20,6 +20,7 @@ from tagtide.execution import materialize, output_folder, run_together
 from tagtide.functions.dates import days_before
 from tagtide.functions.numbers import without_noise
 from tagtide.operators import terms, topics
+from tagtide.operators.batches import union_batches
 from tagtide.operators.history import daily_titles
 from tagtide.operators.lsa import DIMS
 from tagtide.operators.ranking import number_rows
@@ -278,18 +279,26 @@ def assign_new_questions(
     output_dir: str | None = None,
     *,
     new_since: datetime = NEW_SINCE,
+    model_dir: str | None = None,
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a model of the older titles, load it, and sort the newer ones into its topics."""
-    folder, rules = output_folder(spark, output_dir), read_rules(spark, data_dir)
+    """Store a model of the older titles, load it, and sort the newer ones into its topics.
+
+    With a ``model_dir`` nothing is fitted, and only the new questions are returned.
+    """
+    rules = read_rules(spark, data_dir)
     is_new = F.col("created_at") >= F.lit(new_since)
     titles = read_corpus(spark, data_dir, "title", "created_at")
     old, new = (titles.where(chosen).drop("created_at") for chosen in (~is_new, is_new))
-    fit = topics.fit_topics(old, rules, clusters, dims, seed)
-    save_model(fit.model, folder)
-    members = fit.members.unionByName(topics.assign_topics(new, rules, load_model(spark, folder)))
+    fitted = []
+    if model_dir is None:
+        model_dir = output_folder(spark, output_dir)
+        fit = topics.fit_topics(old, rules, clusters, dims, seed)
+        save_model(fit.model, model_dir)
+        fitted.append(fit.members)
+    members = union_batches(*fitted, topics.assign_topics(new, rules, load_model(spark, model_dir)))
     return _with_texts(spark, data_dir, members).select(
         "question_id", is_new.alias("is_new"), "cluster"
     )

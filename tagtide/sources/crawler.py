@@ -5,7 +5,7 @@ derived from what has landed, so a restart repeats no landed request and loses o
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
 from math import ceil
@@ -49,6 +49,8 @@ def crawl(
     Only a page tells whether another follows, so crawls run in parallel and their pages in turn.
     With ``retry_failed``, crawls that an earlier run left at a failed page try it once more.
     """
+    if pages_per_leg < 1:
+        raise ValueError(f"pages_per_leg must be at least 1, not {pages_per_leg}.")
     crawls = materialize(crawls.select(*CRAWL).distinct())
     days = landing.partitions_of(crawls)
     connect = service.connector()
@@ -91,7 +93,7 @@ def _cursors(crawls: DataFrame, pages: DataFrame, retry_failed: bool) -> DataFra
     )
 
 
-def _land(work: DataFrame, request, landing: Table) -> None:
+def _land(work: DataFrame, request: Callable[[dict], Iterable[dict]], landing: Table) -> None:
     """Run ``request`` on each row of ``work`` and append the fetches that it returns."""
     schema = StructType([field for field in landing.spec.schema if field.name != "fetch_id"])
     arrow_schema = to_arrow_schema(schema)
@@ -101,6 +103,7 @@ def _land(work: DataFrame, request, landing: Table) -> None:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(request(row)), schema=arrow_schema)
 
+    # New ids lie above all landed ones, so a retry supersedes the fetch that it repeats.
     last_id = landing.read().agg(F.max("fetch_id")).first()[0] or 0
     fetch_id = F.monotonically_increasing_id() + (last_id + 1)
     landing.append(work.mapInArrow(run, schema).withColumn("fetch_id", fetch_id))

@@ -17,6 +17,7 @@ from tagtide.feeds import CRAWL, Feed
 from tagtide.operators.crawls import walk_crawls, with_response
 
 # Takes a request path and returns the response body, or None if there is none. It runs in tasks.
+# An exception stops the job, which can then be started again.
 Fetcher = Callable[[str], str | None]
 
 # The tasks that send requests at the same time.

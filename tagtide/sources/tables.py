@@ -35,10 +35,8 @@ class Table:
         self._schema = spec.schema
         self._location = Location(spark, spec.path(folder))
         self._levels = [spec.partition_by] if spec.partition_by else []
+        self.shards = self._shard_count() if spec.shard_by else 1
         if spec.shard_by:
-            self.shards = self._stored_shards() or int(
-                spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS))
-            )
             self._levels.append(f"{_SHARD_PREFIX}{self.shards}")
 
     def exists(self) -> bool:
@@ -52,6 +50,7 @@ class Table:
         return self._scan(*folders, basePath=str(self._location)) if folders else self._no_rows()
 
     def shard(self) -> Column:
+        """The shard in which a row of this table falls."""
         return F.pmod(F.xxhash64(*self.spec.shard_by), self.shards)
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -147,13 +146,13 @@ class Table:
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self._location), "overwrite")
 
-    def _stored_shards(self) -> int | None:
+    def _shard_count(self) -> int:
         """The shard count is part of the folder names, so a table remembers its own."""
         parents = self._location.find(f"{self._levels[0]}=*") if self._levels else ["."]
         for parent in parents:
             for name in (self._location / parent).find(f"{_SHARD_PREFIX}*"):
                 return int(name.removeprefix(_SHARD_PREFIX).partition("=")[0])
-        return None
+        return int(self.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
 
     def _has_partitions(self) -> bool:
         return bool(self._location.find(f"{self._levels[0]}=*"))

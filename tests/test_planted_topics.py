@@ -77,3 +77,9 @@ def test_new_questions_join_the_old_topics_without_changing_them(run):
     of_no_words = clusters[len(PLANTED)]
     assert labels_of(run("new"), "is_new") == [False] * 91 + [True] * len(NEW_TITLES)
     assert clusters == [*PLANTED, of_no_words, 2, 1, of_no_words, *[2] * 100]
+
+
+def test_a_stored_model_alone_assigns_new_questions(spark, run, root, tmp_path):
+    only_new = write_tables(tmp_path, question_texts=texts(NEW_TITLES, year=2024))
+    assigned = topics.assign_new_questions(spark, only_new, model_dir=root / "new")
+    assert labels_of(assigned) == labels_of(run("new"))[-len(NEW_TITLES) :]
