@@ -10,6 +10,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 from itertools import accumulate
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ BROADCAST_FILE_BYTES = 8 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 _scratch_name = ContextVar("scratch_name", default=uuid.uuid4().hex)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,7 +72,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for frame in frames:
+        if path := _materialized.pop(frame, None):
+            Location(frame.sparkSession, path).remove()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -99,6 +113,13 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return len(scan.inputFiles()) < cores and _files_fit(scan, cores * ROW_GROUP_BYTES)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan by ``key`` if it would leave cores idle. A larger one stays as it is."""
+    if leaves_cores_idle(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
+    return scan
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     in_this_job = inheritable_thread_target(spark)

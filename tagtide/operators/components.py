@@ -7,7 +7,7 @@ the number of edges never grows. A node's neighbours are only ever aggregated, n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,8 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         nodes = materialize(_neighbourhoods(edges))
         if nodes.where("unsettled").isEmpty():
+            release(nodes)
             return edges.toDF("node", "component")
-        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))
+        moved = materialize(_large_star(edges, nodes))
+        release(edges, nodes)
+        anchors = materialize(moved.groupBy("high").agg(F.min("low").alias("least")))
+        edges = materialize(_small_star(moved, anchors))
+        release(moved, anchors)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -38,8 +43,7 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moved.select("high", F.col("least").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    anchors = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
+def _small_star(edges: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them, its anchor."""
     moved = edges.join(anchors, "high").where(F.col("low") != F.col("least")).select("low", "least")
     return moved.union(anchors).toDF("high", "low").distinct()

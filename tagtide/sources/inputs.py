@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.execution import leaves_cores_idle
+from tagtide.execution import spread
 from tagtide.schemas import TableSpec
 
 
@@ -19,6 +19,4 @@ def read_spread(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     A larger one is left as it is scanned.
     """
     table = read_table(spark, folder, spec)
-    if leaves_cores_idle(table):
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
+    return spread(table, table.columns[0])
