@@ -37,13 +37,15 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A paragraph shorter than this earns only part of its points.
 FULL_PARAGRAPH_CHARS = 25
-# Points for being an article or main element, and for being named like content.
-ARTICLE_BONUS, NAME_BONUS = 25, 5
-# The share of the best container's points that makes a sibling part of the article.
-SIBLING_SHARE = 0.2
+# Factors for being an article element, for holding a headline, and for being named like content.
+ARTICLE_WEIGHT, HEADLINE_WEIGHT, NAME_WEIGHT = 3, 3, 1.5
+# The share of the best container's points that makes a sibling part of the article, and the points
+# that it needs at least if it is built unlike that container.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 # A list or box with more of its text in links than this is a menu.
 MENU_LINK_DENSITY = 0.5
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Class names that describe an element's layout or subject, not its role, such as "has-sidebar".
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -85,8 +87,7 @@ class _Scores:
 
     def __init__(self, page: Page, furniture: set[Element]):
         self.paragraphs: list[tuple[Element, str]] = []
-        self._received = Counter()
-        self._points, self._chars, self._linked = Counter(), Counter(), Counter()
+        self._received, self._chars, self._linked = Counter(), Counter(), Counter()
         self._children = defaultdict(list)
         links = set()
         for element in page.elements:
@@ -100,7 +101,7 @@ class _Scores:
         for element in reversed(page.elements[1:]):
             if element in self._chars:
                 self._children[element.parent].append(element)
-                for total in (self._points, self._chars, self._linked):
+                for total in (self._chars, self._linked):
                     total[element.parent] += total[element]
 
     def article_parts(self) -> set[Element]:
@@ -108,7 +109,9 @@ class _Scores:
         best = self._whole(max(self._received, key=self._score))
         if self._linked[best] == self._chars[best]:
             return set()
-        return {best, *(one for one in self._children[best.parent] if self._continues(best, one))}
+        core, siblings = self._core(best), self._children[best.parent]
+        is_complete = core.tag == "article" or self._has_headline(core)
+        return {best, *(one for one in siblings if self._continues(core, is_complete, one))}
 
     def is_menu(self, element: Element) -> bool:
         is_box = element.tag in CONTAINERS or element.tag in ("ul", "ol", "dl")
@@ -119,7 +122,6 @@ class _Scores:
         commas = sum(map(text.count, ",，、،"))
         points = (1 + commas + min(len(text) / 100, 3)) * min(len(text) / FULL_PARAGRAPH_CHARS, 1)
         self.paragraphs.append((owner, text))
-        self._points[owner] += points
         self._chars[owner] += len(text)
         self._linked[owner] += linked
         ancestor = owner.parent if owner.tag in PARAGRAPHS else owner
@@ -131,10 +133,17 @@ class _Scores:
     def _link_density(self, element: Element) -> float:
         return self._linked[element] / max(self._chars[element], 1)
 
+    def _discounted(self, element: Element) -> float:
+        return self._received[element] * (1 - self._link_density(element))
+
     def _score(self, element: Element) -> float:
-        bonus = ARTICLE_BONUS * _is_article(element)
-        bonus += NAME_BONUS * bool(_names(_attributes(element)) & CONTENT_WORDS)
-        return (self._received[element] + bonus) * (1 - self._link_density(element))
+        weight = ARTICLE_WEIGHT if element.tag == "article" else 1
+        weight *= HEADLINE_WEIGHT if self._has_headline(element) else 1
+        weight *= NAME_WEIGHT if _is_named_content(element) else 1
+        return weight * self._discounted(element)
+
+    def _has_headline(self, element: Element) -> bool:
+        return any(child.tag == "h1" for child in self._children[element])
 
     def _whole(self, best: Element) -> Element:
         """Widen a part of an article element to all of it, and step out of mere wrappers."""
@@ -146,21 +155,27 @@ class _Scores:
             best = best.parent
         return best
 
-    def _continues(self, best: Element, sibling: Element) -> bool:
-        density = self._link_density(sibling)
-        if density > MENU_LINK_DENSITY:
+    def _continues(self, core: Element, is_complete: bool, sibling: Element) -> bool:
+        """Whether a sibling belongs with ``core``. A complete article takes only its like."""
+        if self._link_density(sibling) > MENU_LINK_DENSITY:
             return False
-        is_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-        is_strong = self._points[sibling] * (1 - density) >= SIBLING_SHARE * self._points[best]
-        if _is_article(self._core(best)):
-            return is_alike and is_strong and _is_article(self._core(sibling))
-        is_text = sibling.tag in PARAGRAPHS or sibling.tag in TEXT_GROUPS
-        return is_strong or is_text or (is_alike and (best.tag == "section" or best.attributes != ""))
+        if sibling.tag in PARAGRAPHS or sibling.tag in TEXT_GROUPS:
+            return not is_complete
+        other = self._core(sibling)
+        is_strong = self._discounted(other) >= SIBLING_SHARE * self._discounted(core)
+        if _build(other) == _build(core):
+            return is_strong or core.tag == "section" or (core.tag == "div" and all(_build(core)))
+        is_part = other.tag == "section" or self._discounted(other) >= SIBLING_POINTS
+        is_wanted = _is_named_content(other) or (is_part and not is_complete)
+        return is_strong and is_wanted and core.tag != "article"
 
     def _core(self, element: Element) -> Element:
-        """The article element that a chain of wrappers leads down to, or else its last link."""
-        while not _is_article(element) and len(self._children[element]) == 1:
-            element = self._children[element][0]
+        """The container that a chain of wrappers leads down to."""
+        while element.tag != "article" and len(self._children[element]) == 1:
+            (child,) = self._children[element]
+            if child.tag in PARAGRAPHS or self._chars[child] < self._chars[element]:
+                break
+            element = child
         return element
 
 
@@ -200,7 +215,9 @@ def _is_marked(element: Element, in_article: bool) -> bool:
     marks = FURNITURE_TAGS & {element.tag}
     if element.attributes:
         attributes = _attributes(element)
-        marks |= _names(attributes) & FURNITURE_WORDS
+        # The names of headings and of highlighted code describe their text, not their role.
+        if element.tag not in _HEADINGS and element.parent.tag not in ("code", "pre"):
+            marks |= _names(attributes) & FURNITURE_WORDS
         if (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -211,8 +228,13 @@ def _is_marked(element: Element, in_article: bool) -> bool:
     return bool(marks - {"header"} if in_article else marks)
 
 
-def _is_article(element: Element) -> bool:
-    return bool({element.tag, _attributes(element).get("role")} & {"article", "main"})
+def _is_named_content(element: Element) -> bool:
+    attributes = _attributes(element)
+    return "main" in (element.tag, attributes.get("role")) or bool(_names(attributes) & CONTENT_WORDS)
+
+
+def _build(element: Element) -> tuple[str, str | None]:
+    return element.tag, _attributes(element).get("class")
 
 
 def _attributes(element: Element) -> dict[str, str]:

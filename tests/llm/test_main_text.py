@@ -39,6 +39,21 @@ CASES = {
         f"<section><p>{C}</section><p>End.</div>",
         ["Head", A, B, A, C, "End."],
     ),
+    "meaningless class names": (
+        f'<div class="k1">{NOISE}</div><div class="k2"><h1>Head</h1><p>{A}<p>{B}</div><div '
+        f'class="k3">{NOISE}</div><div class="k2"><p>End.</div><div class="k4">'
+        f"{f'<div><b>Someone</b>{NOISE}</div>' * 4}</div>{NOISE}",
+        ["Head", A, B, "End."],
+    ),
+    "a layout table": (
+        f"<table><tr><td colspan=2>Site<tr><td><ul>{LINKS}</ul><td><h1>Head</h1>{A}<br>{B}"
+        "<td>Buy this<tr><td>All ours</table>",
+        ["Head", A, B],
+    ),
+    "names that only sound like furniture": (
+        f'<article><h2 id="related-work">Related</h2><p>{A}<pre><span class="comment"># x</span>',
+        ["Related", A, "# x"],
+    ),
     "sections of an article": (
         f"<article><h1>Head</h1><div><section>{f'<p>{A}' * 30}</section></div><section><p>End."
         f"</section></article><div>{NOISE * 3}</div>",
