@@ -86,12 +86,16 @@ class TokenLedger:
         return True
 
     def _apply(self, batch_id: str, touched: DataFrame, documents: DataFrame) -> None:
-        held = look_up(self.deltas(), touched, "doc_id", how="left_semi")
+        # The range lets the scan skip the parts of the log that hold none of the batch's ids.
+        span = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
+        nearby = self.deltas().where(F.col("doc_id").between(*span) | F.isnull("doc_id"))
+        held = look_up(nearby, touched, "doc_id", how="left_semi")
         taken_back = held.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
         name = uuid.uuid4().hex
         batch = self._root / "batches" / name
         signed = self._counted(documents).unionByName(taken_back)
-        _net(signed, *IDENTITY, *_GROUP).write.parquet(str(batch / "deltas"))
+        by_id = _net(signed, *IDENTITY, *_GROUP).sortWithinPartitions("doc_id")
+        by_id.write.parquet(str(batch / "deltas"))
         deltas = self._read("deltas", _DELTAS_DDL, [name]).drop(*IDENTITY)
         _net(self.totals().unionByName(deltas), *_GROUP).write.parquet(str(batch / "totals"))
         (self._root / "commits" / f"{len(self._committed()):010}.{name}.{_digest(batch_id)}").touch()
