@@ -1,10 +1,10 @@
 """Personal data, found by bootstrapping from its contexts (Agichtein and Gravano, 2000).
 
-What the detectors recognise by form are the seeds. The words around any mention give patterns
-such as "reach me _". Patterns and the distinct values they were seen with form a graph, over which
-confidence flows back and forth: a pattern is as good as the values it leads to, and a value as
-good as its best pattern. Values that trusted patterns lead to become personal data too, wherever
-they stand, and vouch for further patterns in the next pass.
+The seeds are what the detectors recognise by form, and any values that the caller knows. The words
+around any mention give patterns such as "reach me _". Patterns and the distinct values they were
+seen with form a graph, over which confidence flows back and forth: a pattern is as good as the
+values it leads to, and a value as good as its best pattern. Values that trusted patterns lead to
+become personal data too, wherever they stand, and vouch for further patterns in the next pass.
 """
 
 import logging
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.llm.mentions import DETECTORS, IDENTIFIER, Detector, clear_of, mentions
 from tagtide.llm.tables import IDENTITY, identified
+from tagtide.operators.batches import union_batches
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +46,14 @@ def find_personal_data(
     min_confidence: float = 0.7,
     min_support: int = 5,
     hops: int = 3,
+    seed_values: DataFrame | None = None,
 ) -> Findings:
     """Find the spans of personal data in ``documents`` (doc_id, text).
 
     A pattern is trusted if it leads to ``min_support`` known values of one kind, and if these make
     up ``min_confidence`` of all its values and one more. ``hops`` is how far from a seed a value
-    may lie, which keeps the meaning of a kind from drifting. Ties between kinds go to the later name.
+    may lie, which keeps the meaning of a kind from drifting. Ties between kinds go to the later
+    name. ``seed_values`` (kind, value) adds examples, also of a few kinds that have no detector.
 
     Spans of detectors always stay, and may overlap each other; learned spans overlap none. Values
     count once per pattern, so copied texts and repeated rows add no support. Every input row has
@@ -67,8 +70,19 @@ def find_personal_data(
         .withColumn("row", F.monotonically_increasing_id())
     )
     kinds = list(dict.fromkeys(detector.kind for detector in detectors))
-    patterns, values = _bootstrap(_graph(located), kinds, min_confidence, min_support, hops)
-    return Findings(_spans(located, values, kinds), patterns, values)
+    edges, given = _graph(located), []
+    if seed_values is not None:
+        examples = seed_values.select("value", "kind").dropna().groupBy("value")
+        given = [materialize(examples.agg(F.max("kind").alias("kind"), _certain()))]
+        kinds += sorted(set(given[0].agg(F.collect_set("kind")).first()[0]) - set(kinds))
+        marked = edges.join(broadcast_if_small(given[0]), "value", "left")
+        edges = marked.select("pattern", "value", F.coalesce("seed_kind", "kind").alias("seed_kind"))
+    patterns, values = _bootstrap(materialize(edges), kinds, min_confidence, min_support, hops)
+    return Findings(_spans(located, union_batches(values, *given), kinds), patterns, values)
+
+
+def _certain() -> Column:
+    return F.lit(1).cast(_CONFIDENCE).alias("confidence")
 
 
 def _graph(located: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def _graph(located: DataFrame) -> DataFrame:
         F.concat(F.lit("_ "), near_right, F.lit(" "), far_right),
     )
     edges = worded.select(F.explode(F.array_compact(patterns)).alias("pattern"), "value", "kind")
-    return materialize(edges.groupBy("pattern", "value").agg(F.min("kind").alias("seed_kind")))
+    return edges.groupBy("pattern", "value").agg(F.min("kind").alias("seed_kind"))
 
 
 def _bootstrap(
@@ -98,8 +112,7 @@ def _bootstrap(
     """Score patterns and values in turn, until no value is added or the hops are used up."""
     is_seed = F.col("seed_kind").isNotNull()
     unknown = edges.where(~is_seed).drop("seed_kind")
-    certain = F.lit(1).cast(_CONFIDENCE).alias("confidence")
-    seeded = edges.select("pattern", "value", F.col("seed_kind").alias("kind"), certain)
+    seeded = edges.select("pattern", "value", F.col("seed_kind").alias("kind"), _certain())
     is_trusted = (F.col("confidence") >= min_confidence) & (F.col("support") >= min_support)
     scored, known, superseded = seeded, 0, ()
     for hop in range(1, hops + 1):
