@@ -105,13 +105,10 @@ def _buckets(distinct: DataFrame, radius: int, size: int) -> DataFrame:
     """
     pending, masks, levels = distinct.withColumn("fixed", F.lit(0).cast("long")), {0}, []
     while True:
-        finer = {mask: _finer_masks(mask, radius) for mask in masks}
-        steps = pa.table({"fixed": list(finer), "finer": list(finer.values())})
-        entries = (
-            pending.join(F.broadcast(distinct.sparkSession.createDataFrame(steps)), "fixed")
-            .select("fingerprint", F.explode("finer").alias("fixed"))
-            .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("fixed")))
-        )
+        splits = (F.lit(value) for mask in masks for value in (mask, _finer_masks(mask, radius)))
+        finer = F.create_map(*splits).cast("map<bigint, array<bigint>>")[F.col("fixed")]
+        entries = pending.select("fingerprint", F.explode(finer).alias("fixed"))
+        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("fixed")))
         crowded = materialize(entries.groupBy(_BUCKET).count().where(F.col("count") > size))
         masks = set(crowded.agg(F.collect_set("fixed")).first()[0])
         if not masks:

@@ -54,20 +54,3 @@ def odd_documents() -> list[tuple]:
         (-(2**63), "same line here\n" * 30, "en", "c"),
         (2**63 - 1, "x" * 50_000, "en", "c"),
     ]
-
-
-def assert_stays_in_the_jvm(spark: SparkSession, run) -> None:
-    """No query that ``run`` executes has a Python step or starts from an RDD."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions(skipped: int) -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = store.executionsList()
-        return [one for n in range(found.size()) if (one := found.apply(n)).executionId() > skipped]
-
-    spark.range(1).count()
-    latest = max(one.executionId() for one in executions(-1))
-    run()
-    plans = [one.physicalPlanDescription() for one in executions(latest)]
-    marks = ("EvalPython", "InPandas", "InArrow", "ExistingRDD", "CartesianProduct", "NestedLoop")
-    assert plans and not [mark for plan in plans for mark in marks if mark in plan]

@@ -1,7 +1,7 @@
 import pytest
 
 from tagtide.llm import jobs
-from tests.llm.corpus import assert_stays_in_the_jvm
+from tests.executed import executed_plans
 
 BUILT_IN_ONLY = [
     jobs.quality_verdicts,
@@ -15,4 +15,6 @@ BUILT_IN_ONLY = [
 
 @pytest.mark.parametrize("job", BUILT_IN_ONLY)
 def test_a_job_uses_only_built_in_functions_and_equi_joins(spark, sample_dir, job):
-    assert_stays_in_the_jvm(spark, lambda: job(spark, sample_dir).collect())
+    plans = executed_plans(spark, lambda: job(spark, sample_dir).collect())
+    marks = ("EvalPython", "InPandas", "InArrow", "ExistingRDD", "CartesianProduct", "NestedLoop")
+    assert plans and not [mark for plan in plans for mark in marks if mark in plan]
