@@ -1,7 +1,7 @@
 """Token ids for Arrow arrays of texts, from a vocabulary file of the tokenizers library."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -14,11 +14,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The bytes of text that a task encodes at once, which bounds its memory.
-SLICE_BYTES = 24 << 20
+# The bytes of text that are worked on at once, and the slices of that size which share one list
+# of distinct words. Together they bound a task's memory.
+SLICE_BYTES = 1 << 20
+SLICES_PER_WORD_LIST = 32
 
 # The bytes with which the UTF-8 form of a white space character can begin.
-_SPACE_LEADS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_LEADS = np.isin(range(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 256
 
 
@@ -52,10 +54,12 @@ class Encoder:
     """Encodes whole texts. A null text is empty, and names of special tokens are ordinary text.
 
     A byte-level BPE never merges across the space before a word. With such a vocabulary each
-    distinct word of a slice is encoded only once, which gives the same ids in a third of the time.
+    distinct word of a batch is encoded only once, which gives the same ids in a third of the time.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -65,10 +69,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids in a row, and the texts' bounds."""
         texts = texts.fill_null("").cast(pa.large_string())
-        slices = _buffers(texts)[1][:-1] // SLICE_BYTES
-        encode = self._encode_whole if self._token_bytes is None else self._encode_by_words
-        for first, last in pairwise([*np.unique(slices, return_index=True)[1], len(texts)]):
-            yield encode(texts[first:last])
+        firsts = np.unique(_buffers(texts)[1][:-1] // SLICE_BYTES, return_index=True)[1]
+        slices = [texts[first:last] for first, last in pairwise([*firsts, len(texts)])]
+        if self._token_bytes is None:
+            return map(self._encode_whole, slices)
+        groups = batched(slices, SLICES_PER_WORD_LIST)
+        return chain.from_iterable(map(self._encode_by_words, groups))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = chain.from_iterable(
@@ -78,15 +84,16 @@ class Encoder:
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.empty(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])
 
-    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = _buffers(texts)
-        is_cut = _opens_word(data, text_bounds)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary).take(words.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        return encoded.values.to_numpy(), bounds
+    def _encode_by_words(self, slices: Sequence[pa.Array]) -> Iterator[tuple]:
+        words, first_words = zip(*map(_split, slices))
+        listed = pa.chunked_array(words).dictionary_encode()
+        distinct = listed.chunk(0).dictionary if len(listed) else words[0]
+        known, start = self._encode_distinct(distinct), 0
+        numbers = pa.chunked_array([chunk.indices for chunk in listed.chunks], pa.int32())
+        for firsts in first_words:
+            encoded = known.take(numbers.slice(start, firsts[-1]).to_numpy())
+            yield encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
+            start += firsts[-1]
 
     def _encode_distinct(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per call, and part their ids again by the bytes that each id covers."""
@@ -118,6 +125,15 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return lengths
 
 
+def _split(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The texts cut before each word, without copying them, and the bounds of each in the words."""
+    data, bounds = _buffers(texts)
+    is_cut = _opens_word(data, bounds)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte and the end: is it a space that a visible character follows in its string?"""
     opens = np.zeros(len(data) + 1, bool)
