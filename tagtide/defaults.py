@@ -13,8 +13,9 @@ TOPIC_SNAPSHOT_AGE = 2
 # Parts of a display name that give away a member of the vendor's staff.
 STAFF_MARKERS = ("ACME", "AcmeCorp")
 
-# Requests that the web service allows per day.
+# Requests that the web service allows per day and per second.
 DAILY_QUOTA = 10_000
+REQUEST_RATE = 25.0
 
 # Spellings of one concept, and the token that stands for them.
 SYNONYMS = {
@@ -29,3 +30,7 @@ SYNONYMS = {
 
 # Words that carry no topic in this domain, on top of the stop-word table.
 EXTRA_STOP_WORDS = ("yyyy", "application")
+
+# A vocabulary term is in at least this many documents, and in at most this share of them.
+MIN_DF = 10
+MAX_DF = 0.5

@@ -24,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The most Parquet that a join side may take up and still be broadcast.
 BROADCAST_FILE_BYTES = 8 << 20
+# Narrow rows take far more memory than disk, so a side of over an eighth of that is also counted.
+BROADCAST_ROWS = 500_000
 # A Parquet row group of the usual size, which is the least that one scan task reads.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -62,16 +64,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a reader of the result.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives the result a
     measured size. It also lets adaptive execution split a hot key in a later join, which it cannot
-    do straight after an aggregation.
+    do straight after an aggregation. A filter on ``partition_by`` reads only its own files.
     """
     spark = frame.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized[stored] = path
     return stored
@@ -104,7 +106,10 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Otherwise the join is left to Spark, which shuffles it and splits its hot keys.
     """
-    return F.broadcast(stored) if _files_fit(stored, BROADCAST_FILE_BYTES) else stored
+    is_small = _files_fit(stored, BROADCAST_FILE_BYTES // 8) or (
+        _files_fit(stored, BROADCAST_FILE_BYTES) and stored.count() <= BROADCAST_ROWS
+    )
+    return F.broadcast(stored) if is_small else stored
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

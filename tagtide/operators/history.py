@@ -131,9 +131,9 @@ def current_rows(questions: DataFrame) -> DataFrame:
     return _latest_state(questions.withColumns({"first_seen": day, "last_seen": day}))
 
 
-def merge_current(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Combine two ``current_rows`` tables. Order and repetition of merges make no difference."""
-    return _latest_state(stored.unionByName(changes).withColumn("queried_tag", F.explode("tags")))
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Combine the ``current_rows`` of several batches. Order and repeats make no difference."""
+    return _latest_state(rows.withColumn("queried_tag", F.explode("tags")))
 
 
 def _latest_state(sightings: DataFrame) -> DataFrame:

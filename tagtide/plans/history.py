@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tagtide.execution import leaves_cores_idle, output_folder
 from tagtide.operators import history
 from tagtide.operators.batches import union_batches
-from tagtide.operators.snapshots import day_span, latest_day, snapshot_at
+from tagtide.operators.snapshots import day_span, snapshot_at
 from tagtide.schemas import ANSWERS, QUESTIONS, WATCHLIST, TableSpec, conform_schema
-from tagtide.sources.inputs import read_table
+from tagtide.sources.inputs import latest_stored_day, read_table
+from tagtide.sources.keyed import KeyedTable
 from tagtide.sources.tables import Table, store
 
 POSTS = TableSpec(
@@ -24,7 +25,6 @@ CURRENT_QUESTIONS = TableSpec(
     "current_questions",
     "question_id bigint, title string, view_count bigint, tags array<string>, first_seen date, "
     "last_seen date",
-    shard_by=("question_id",),
 )
 REPAIRED_QUESTIONS = TableSpec(
     "repaired_questions",
@@ -63,12 +63,12 @@ def upsert_current_questions(
     ``is_live`` is worked out on reading, so a new day need not touch the questions it lacks.
     """
     questions = read_table(spark, data_dir, QUESTIONS)
-    table = Table(spark, output_folder(spark, output_dir), CURRENT_QUESTIONS)
+    folder = output_folder(spark, output_dir)
+    table = KeyedTable(spark, folder, CURRENT_QUESTIONS, history.merge_current)
     if day is None:
-        day = latest_day(questions)
-        earlier = questions.where(F.col("snapshot_date") < F.lit(day))
-        table.merge(history.current_rows(earlier), history.merge_current)
-    table.merge(history.current_rows(snapshot_at(questions, day)), history.merge_current)
+        day = latest_stored_day(spark, data_dir, QUESTIONS)
+        table.upsert(history.current_rows(questions.where(F.col("snapshot_date") < F.lit(day))))
+    table.upsert(history.current_rows(snapshot_at(questions, day)))
     current = table.read()
     newest = current.agg(F.max("last_seen")).first()[0]
     return current.withColumn("is_live", F.col("last_seen") == F.lit(newest))

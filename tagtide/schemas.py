@@ -60,6 +60,7 @@ EXCERPT_PAGES = TableSpec("excerpt_pages", PAGE_FETCH_DDL, partition_by="snapsho
 TOP_TAG_RESPONSES = TableSpec(
     "top_tag_responses", "fetch_id bigint, user_id bigint, fetched_at timestamp, payload string"
 )
+TOP_TAG_REPLIES = TableSpec("top_tag_replies", "reply_id bigint, user_id bigint, payload string")
 USER_TAG_SCORES = TableSpec(
     "user_tag_scores", "user_id bigint, tag_name string, answer_score bigint"
 )

@@ -1,12 +1,62 @@
-"""Snapshot tables that are known by name in the session's catalog."""
+"""Tables that are known by name in the session's catalog.
+
+Wherever a job takes a folder of tables, ``catalog:<database>`` names the tables of a database.
+"""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.schemas import TableSpec, conform_schema
 from tagtide.sources.files import Location
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_name(folder: str, spec: TableSpec) -> str | None:
+    """A table's full name if ``folder`` stands for a database."""
+    database = _database(folder)
+    return database and f"{database}.{spec.name}"
+
+
+def folder_path(spark: SparkSession, folder: str) -> str:
+    """Where the files of a folder or a database lie."""
+    database = _database(folder)
+    return unquote(spark.catalog.getDatabase(database).locationUri) if database else str(folder)
+
+
+def table_path(spark: SparkSession, folder: str, spec: TableSpec) -> str:
+    """Where a table lies, or will lie once it is written."""
+    name = catalog_name(folder, spec)
+    if name and spark.catalog.tableExists(name):
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+    return spec.path(folder_path(spark, folder))
+
+
+def is_same_table(spark: SparkSession, folder: str, other: str, spec: TableSpec) -> bool:
+    paths = {Location(spark, table_path(spark, one, spec)).qualified() for one in (folder, other)}
+    return len(paths) == 1
+
+
+def open_database(spark: SparkSession, database: str, path: str) -> str:
+    """Create a database at ``path`` unless it exists, and return the folder that stands for it."""
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+        args={"name": database, "path": Location(spark, path).qualified()},
+    )
+    return CATALOG_PREFIX + database
+
+
+def announce(spark: SparkSession, name: str, spec: TableSpec, path: str) -> None:
+    """Tell the catalog about a table whose files have been written."""
+    if not spark.catalog.tableExists(name):
+        create_if_absent(spark, name, spec, path)
+    elif spec.partition_by:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+    spark.catalog.refreshTable(name)
+
 
 def scan_table(
     spark: SparkSession, name: str, spec: TableSpec, renamed: Mapping[str, str] | None = None
@@ -21,7 +71,7 @@ def scan_table(
 
 
 def create_if_absent(spark: SparkSession, name: str, spec: TableSpec, path: str) -> None:
-    """Make a day-partitioned table known under ``name``, with any files that ``path`` holds.
+    """Make a table known under ``name``, with any files that ``path`` holds.
 
     A session without a metastore forgets its tables, and finds their rows again this way.
     """
@@ -29,12 +79,13 @@ def create_if_absent(spark: SparkSession, name: str, spec: TableSpec, path: str)
         return
     folder = Location(spark, path)
     folder.make_folder()
+    layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({spec.ddl}) USING parquet "
-        f"PARTITIONED BY ({spec.partition_by}) LOCATION :folder",
+        f"CREATE TABLE IDENTIFIER(:name) ({spec.ddl}) USING parquet {layout} LOCATION :folder",
         args={"name": name, "folder": folder.qualified()},
     )
-    spark.catalog.recoverPartitions(name)
+    if spec.partition_by:
+        spark.catalog.recoverPartitions(name)
 
 
 def append_snapshot(rows: DataFrame, name: str) -> None:
@@ -43,3 +94,8 @@ def append_snapshot(rows: DataFrame, name: str) -> None:
     Spark inserts by position, so the batch is first conformed to the table's columns by name.
     """
     conform_schema(rows, rows.sparkSession.table(name).schema).write.insertInto(name)
+
+
+def _database(folder: str) -> str | None:
+    text = str(folder)
+    return text.removeprefix(CATALOG_PREFIX) if text.startswith(CATALOG_PREFIX) else None

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +49,38 @@ class Location:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def sibling(self, suffix: str) -> "Location":
+        """The path with something added to its last name."""
+        return Location(self._spark, self._text.rstrip("/") + suffix)
+
     def rename(self, target: "Location") -> None:
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
     def remove(self) -> None:
         """Delete recursively. Only for paths that this run named and created itself."""
         self._files.delete(self._path, True)
+
+
+class Retirement:
+    """Takes superseded folders out of a table.
+
+    A folder that this writer published itself is removed, so a long-running job leaves no trail.
+    Any other is kept in ``<table>.replaced``, for the table's owner to restore or to discard.
+    """
+
+    def __init__(self, table: Location):
+        self._table = table
+        self._own: set[str] = set()
+
+    def claim(self, names: Iterable[str]) -> None:
+        self._own.update(names)
+
+    def retire(self, name: str) -> None:
+        folder = self._table / name
+        if name in self._own:
+            self._own.remove(name)
+            folder.remove()
+        elif folder.exists():
+            folder.rename(self._table.sibling(".replaced") / name / uuid.uuid4().hex)

@@ -1,17 +1,49 @@
 """Readers of the input tables. A table is ``<folder>/<name>.parquet``, a file or a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.execution import spread
 from tagtide.schemas import TableSpec
+from tagtide.sources.catalog import catalog_name, scan_table, table_path
+from tagtide.sources.files import Location
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema, so that no job is spent on inferring one."""
+    if name := catalog_name(folder, spec):
+        return scan_table(spark, name, spec)
     schema = spec.schema
     return spark.read.schema(schema).parquet(spec.path(folder)).select(*schema.names)
 
 
+def latest_stored_day(spark: SparkSession, folder: str, spec: TableSpec) -> date | None:
+    """A table's latest day. Of one that is partitioned by day, only that day is read."""
+    table, day = read_table(spark, folder, spec), spec.partition_by
+    names = Location(spark, table_path(spark, folder, spec)).find(f"{day}=[0-9]*")
+    for name in sorted(names, reverse=True):
+        value = date.fromisoformat(name.partition("=")[2])
+        if not table.where(F.col(day) == value).isEmpty():
+            return value
+    return table.agg(F.max(day)).first()[0]
+
+
+def day_versions(spark: SparkSession, folder: str, spec: TableSpec) -> dict[date | None, int]:
+    """Per day, a hash of the names, sizes and times of its files, none of which is opened.
+
+    The files of a table that is not partitioned by day come under None.
+    """
+    path = table_path(spark, folder, spec)
+    if not Location(spark, path).exists():
+        return {}
+    files = spark.read.format("binaryFile").load(path)
+    day = F.col(spec.partition_by) if spec.partition_by in files.columns else F.lit(None)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return dict(files.groupBy(day.cast("date")).agg(F.bit_xor(stamp)).collect())
+
+
 def read_spread(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table whose rows are costly to parse, with work for every core.
 

@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, leaves_cores_idle, materialize
+from tagtide.execution import materialize
 from tagtide.schemas import TableSpec, conform_schema
-from tagtide.sources.files import Location
+from tagtide.sources.catalog import announce, catalog_name, table_path
+from tagtide.sources.files import Location, Retirement
 
 # The number of shards of a new sharded table. An existing table keeps its own.
 SHARDS_SETTING = "spark.tagtide.table.shards"
@@ -21,10 +22,9 @@ _PENDING, _READY, _PUBLISHED = "_pending", "_READY", "_PUBLISHED"
 class Table:
     """A plain partitioned Parquet folder with one writer at a time.
 
-    Updates rewrite only the partitions they touch, through Spark's dynamic partition overwrite.
-    That is not atomic: a stop during its commit can lose rows that were meant to stay. So the new
-    content of stored partitions is first written to ``_pending``, where readers do not look, and
-    the next update publishes whatever a stopped one left there.
+    Updates rewrite only the partitions they touch. New content is written once, to ``_pending``,
+    where readers do not look, and then takes the place of the old by renaming. The next update
+    finishes what a stopped one left half published. See ``Retirement`` for the old content.
 
     A partition is named by its value, or by a pair of values if the table is sharded within days.
     """
@@ -33,7 +33,9 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._schema = spec.schema
-        self._location = Location(spark, spec.path(folder))
+        self._name = None if spec.shard_by else catalog_name(folder, spec)
+        self._location = Location(spark, table_path(spark, folder, spec))
+        self._retirement = Retirement(self._location)
         self._levels = [spec.partition_by] if spec.partition_by else []
         self.shards = self._shard_count() if spec.shard_by else 1
         if spec.shard_by:
@@ -49,10 +51,6 @@ class Table:
         folders = [self._location / name for name in self._stored_among(partitions)]
         return self._scan(*folders, basePath=str(self._location)) if folders else self._no_rows()
 
-    def shard(self) -> Column:
-        """The shard in which a row of this table falls."""
-        return F.pmod(F.xxhash64(*self.spec.shard_by), self.shards)
-
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which ``rows`` fall. Days and shards are few, however many the rows."""
         found = self._with_shard(rows).select(*self._levels).distinct().collect()
@@ -62,6 +60,7 @@ class Table:
         """Add rows without a shuffle, so that what one task made is committed together."""
         self._prepare()
         self._writer(rows, rebalance=False).parquet(str(self._location), "append")
+        self._announce()
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole table. They must not be computed from the table itself.
@@ -71,34 +70,36 @@ class Table:
         self._prepare()
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
         writer.parquet(str(self._location), "overwrite")
+        self._announce()
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
-        """Make ``rows`` the content of the given partitions, emptying those that get none."""
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable, rebalance: bool = True
+    ) -> None:
+        """Make ``rows`` the content of their partitions, and empty the given ones that get none."""
         self._prepare()
-        at_risk = self._stored_among(partitions)
-        if not at_risk:
-            self._overwrite_dynamically(rows, rebalance=True)
-            return
         pending = self._location / _PENDING / uuid.uuid4().hex
-        self._writer(rows, rebalance=True).parquet(str(pending))
-        for name in at_risk:
+        self._writer(rows, rebalance).parquet(str(pending))
+        for name in self._stored_among(partitions):
             (pending / name).make_folder()
         (pending / _READY).touch()
-        self._publish(pending)
+        self._retirement.claim(self._publish(pending))
         pending.remove()
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rebalance: bool = True,
     ) -> None:
         """Rewrite the partitions in which ``changes`` fall as ``combine(stored, changes)``."""
         self._prepare()
         touched = []
-        if self._has_partitions():
+        if self.has_partitions():
             changes = materialize(changes)
             touched = self.partitions_of(changes)
             if not touched:
                 return
-        self.overwrite_partitions(combine(self.read(touched), changes), touched)
+        self.overwrite_partitions(combine(self.read(touched), changes), touched, rebalance)
 
     def replace(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Put ``rows`` in the place of all stored rows that share their ``on`` columns."""
@@ -107,23 +108,13 @@ class Table:
             lambda stored, new: replace_rows(stored, new, new.select(*on)),
         )
 
-    def replace_scope(self, rows: DataFrame, scope: DataFrame) -> None:
+    def replace_scope(self, rows: DataFrame, scope: DataFrame, rebalance: bool = True) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``scope``."""
         new = conform_schema(rows, self._schema)
-        self.merge(scope, lambda stored, keys: replace_rows(stored, new, keys))
-
-    def copy_missing(self, source: DataFrame, on: Sequence[str]) -> None:
-        """Add the rows of a like table whose ``on`` columns no stored row has."""
+        self.merge(scope, lambda stored, keys: replace_rows(stored, new, keys), rebalance)
 
-        def with_missing(stored: DataFrame, keys: DataFrame) -> DataFrame:
-            return stored.unionByName(source.join(broadcast_if_small(keys), list(on), "left_semi"))
-
-        self._prepare()
-        if self._has_partitions():
-            offered, known = (rows.select(*on).distinct() for rows in (source, self.read()))
-            self.merge(offered.exceptAll(known), with_missing)
-        else:
-            self._overwrite_dynamically(source, rebalance=leaves_cores_idle(source))
+    def has_partitions(self) -> bool:
+        return bool(self._location.find(f"{self._levels[0]}=*"))
 
     def _scan(self, *folders: Location, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema).options(**options)
@@ -133,7 +124,10 @@ class Table:
         return conform_schema(self.spark.range(0).select(), self._schema).limit(0)
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._levels[-1], self.shard()) if self.spec.shard_by else rows
+        if not self.spec.shard_by:
+            return rows
+        shard = F.pmod(F.xxhash64(*self.spec.shard_by), self.shards)
+        return rows.withColumn(self._levels[-1], shard)
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         """Rebalancing gives few files per partition, yet splits a large one over many tasks."""
@@ -142,9 +136,9 @@ class Table:
             rows = rows.hint("rebalance", *self._levels)
         return rows.write.partitionBy(*self._levels)
 
-    def _overwrite_dynamically(self, rows: DataFrame, rebalance: bool) -> None:
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._location), "overwrite")
+    def _announce(self) -> None:
+        if self._name:
+            announce(self.spark, self._name, self.spec, str(self._location))
 
     def _shard_count(self) -> int:
         """The shard count is part of the folder names, so a table remembers its own."""
@@ -154,9 +148,6 @@ class Table:
                 return int(name.removeprefix(_SHARD_PREFIX).partition("=")[0])
         return int(self.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
 
-    def _has_partitions(self) -> bool:
-        return bool(self._location.find(f"{self._levels[0]}=*"))
-
     def _stored_among(self, partitions: Iterable) -> list[str]:
         values = (value if isinstance(value, tuple) else (value,) for value in partitions)
         names = ("/".join(map("{}={}".format, self._levels, value)) for value in values)
@@ -172,15 +163,17 @@ class Table:
         for marker in self._location.find(f"{_PENDING}/*/{_READY}"):
             self._publish(self._location / marker.removesuffix(f"/{_READY}"))
 
-    def _publish(self, pending: Location) -> None:
-        names = pending.find("/".join(f"{level}=*" for level in self._levels))
-        emptied = [name for name in names if not (pending / name).find("*.parquet")]
-        if emptied != names:
-            self._overwrite_dynamically(self._scan(pending), rebalance=False)
-        for name in emptied:
-            nothing = self._no_rows().drop(*self._levels)
-            nothing.write.parquet(str(self._location / name), "overwrite")
+    def _publish(self, pending: Location) -> list[str]:
+        """Move the partitions that are still pending into place, and name those that have rows."""
+        filled = []
+        for name in pending.find("/".join(f"{level}=*" for level in self._levels)):
+            self._retirement.retire(name)
+            if (pending / name).find("*.parquet"):
+                (pending / name).rename(self._location / name)
+                filled.append(name)
+        self._announce()
         (pending / _READY).rename(pending / _PUBLISHED)
+        return filled
 
 
 def replace_rows(stored: DataFrame, new: DataFrame, scope: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Streaming jobs that follow answerers and their lookups."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +8,18 @@ from pyspark.sql import functions as F
 from tagtide.execution import materialize
 from tagtide.feeds import TOP_TAG_ITEM
 from tagtide.operators import expertise
-from tagtide.operators.snapshots import latest_day, snapshot_at
+from tagtide.operators.snapshots import snapshot_at
 from tagtide.schemas import ANSWERS, TOP_TAG_RESPONSES, TableSpec
-from tagtide.sources.inputs import read_table
+from tagtide.sources.catalog import table_path
+from tagtide.sources.inputs import latest_stored_day, read_table
 from tagtide.streaming.runner import StreamJob, on_each_batch
 
 ANSWERER_REGISTER = TableSpec(
-    "answerer_register",
-    "user_id bigint, first_seen date, first_tag string, last_seen date",
-    shard_by=("user_id",),
+    "answerer_register", "user_id bigint, first_seen date, first_tag string, last_seen date"
 )
 LOOKUP_QUEUE = TableSpec("lookup_queue", "user_id bigint")
 LATEST_LOOKUPS = TableSpec(
-    "latest_lookups",
-    f"user_id bigint, fetch_id bigint, items array<{TOP_TAG_ITEM}>",
-    shard_by=("user_id",),
-)
-SHARD_HISTOGRAMS = TableSpec(
-    "tag_histogram_by_shard", "shard int, tag string, count bigint", partition_by="shard"
+    "latest_lookups", f"user_id bigint, fetch_id bigint, items array<{TOP_TAG_ITEM}>"
 )
 TAG_HISTOGRAM = TableSpec("tag_histogram", "tag string, count bigint")
 
@@ -44,17 +37,13 @@ def stream_new_answerers(
     The register holds the earliest and latest snapshot day, in whatever order the rows arrive.
     """
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, every)
-    register = job.table(ANSWERER_REGISTER)
-
-    def update(seen: DataFrame) -> None:
-        register.merge(seen, lambda stored, new: expertise.merge_sightings(stored.unionByName(new)))
-
+    register = job.keyed(ANSWERER_REGISTER, expertise.merge_sightings)
     answers = job.read(ANSWERS)
     sightings = expertise.answerer_sightings(answers)
     queue = expertise.distinct_answerers(answers).writeStream.format("parquet")
     job.run(
-        answerer_register=on_each_batch(sightings, update, condense=expertise.merge_sightings),
-        lookup_queue=queue.option("path", LOOKUP_QUEUE.path(job.output_dir)),
+        answerer_register=on_each_batch(sightings, register.upsert, expertise.merge_sightings),
+        lookup_queue=queue.option("path", table_path(spark, job.output_dir, LOOKUP_QUEUE)),
     )
     return register.read()
 
@@ -70,28 +59,31 @@ def stream_expertise(
 ) -> DataFrame:
     """Keep the histogram of the top tags of one day's answerers current while lookups trickle in.
 
-    A user's newer good lookup withdraws the tags of the older one. A batch recounts only the shards
-    of users that it touches, and the histogram is the sum over all shards.
+    A user's newer good lookup withdraws the tags of the older one. Each start counts all stored
+    lookups, which also mends a batch that was stopped halfway. After that, a batch only adds the
+    difference that it makes for its own users.
     """
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, every)
-    lookups, by_shard, histogram = map(job.table, (LATEST_LOOKUPS, SHARD_HISTOGRAMS, TAG_HISTOGRAM))
-    answers = read_table(spark, data_dir, ANSWERS)
-    snapshot = snapshot_at(answers, day or latest_day(answers))
+    lookups = job.keyed(LATEST_LOOKUPS, expertise.latest_lookups)
+    histogram = job.table(TAG_HISTOGRAM)
+    day = day or latest_stored_day(spark, data_dir, ANSWERS)
+    snapshot = snapshot_at(read_table(spark, data_dir, ANSWERS), day)
     users = materialize(expertise.distinct_answerers(snapshot))
 
-    def recount(shards: Sequence[int]) -> None:
-        top_tags = expertise.looked_up_tags(lookups.read(shards))
-        counts = expertise.tag_histogram(users, top_tags, lookups.shard().alias("shard"))
-        by_shard.overwrite_partitions(counts, shards)
-        histogram.overwrite(by_shard.read().groupBy("tag").agg(F.sum("count").alias("count")))
+    def counted(latest: DataFrame) -> DataFrame:
+        return expertise.tag_histogram(users, expertise.looked_up_tags(latest))
 
     def update(landed: DataFrame) -> None:
-        lookups.merge(landed, lambda stored, new: expertise.latest_lookups(stored.unionByName(new)))
-        recount(lookups.partitions_of(landed))
+        before = materialize(lookups.read(landed.select("user_id")))
+        after = expertise.latest_lookups(before.unionByName(landed))
+        withdrawn = counted(before).withColumn("count", -F.col("count"))
+        signed = histogram.read().unionByName(withdrawn).unionByName(counted(after))
+        totals = materialize(signed.groupBy("tag").agg(F.sum("count").alias("count")))
+        lookups.upsert(landed)
+        histogram.overwrite(totals.where(F.col("count") > 0))
 
-    # The answerers may have changed since the last run, even if no lookup has landed.
     if lookups.exists():
-        recount(range(lookups.shards))
+        histogram.overwrite(counted(lookups.read()))
     responses = job.read(TOP_TAG_RESPONSES)
     job.run(tag_histogram=on_each_batch(expertise.good_lookups(responses), update))
     return histogram.read()

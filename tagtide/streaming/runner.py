@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.execution import materialize, output_folder, scratch_scope
 from tagtide.schemas import TableSpec
+from tagtide.sources.catalog import folder_path, table_path
 from tagtide.sources.files import Location
+from tagtide.sources.keyed import KeyedTable
 from tagtide.sources.tables import Table
 
 _POLL_SECONDS = 1
@@ -32,7 +34,7 @@ class StreamJob:
         reader = self.spark.readStream.schema(spec.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        path = spec.path(self.data_dir)
+        path = table_path(self.spark, self.data_dir, spec)
         if Location(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so a lone file is given as a pattern.
             folder, _, name = path.rpartition("/")
@@ -42,13 +44,16 @@ class StreamJob:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.output_dir, spec)
 
+    def keyed(self, spec: TableSpec, resolve: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+        return KeyedTable(self.spark, self.output_dir, spec, resolve)
+
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the writers side by side, each checkpointed under its name, until all have ended."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         queries = []
         try:
             for name, writer in writers.items():
-                checkpoint = f"{self.output_dir}/_checkpoints/{name}"
+                checkpoint = f"{folder_path(self.spark, self.output_dir)}/_checkpoints/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             running = queries
             while running:

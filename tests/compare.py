@@ -51,6 +51,8 @@ def _in_order(table: pa.Table) -> list[tuple]:
 
 
 def _kind(data_type: pa.DataType) -> str:
+    if pa.types.is_timestamp(data_type) and data_type.tz:
+        return "instant"
     return f"list<{_kind(data_type.value_type)}>" if pa.types.is_list(data_type) else str(data_type)
 
 

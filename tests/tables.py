@@ -46,6 +46,8 @@ BAD_PAYLOADS = [
     '{"items":[]}]',
     '{"items":[]},{"items":[]}',
     '{"items":[]}{"items":[]}',
+    '{"items":[]}],"x":[1',
+    '{"items":[]},{}],"x":[1',
     "{'items':[]}",
     '{"items":[{"other":[1 2]}]}',
 ]
@@ -261,4 +263,7 @@ def odd_rows() -> dict[str, list[dict]]:
         "watchlist": column("tag", [*tags[:-1], "office-js", "never-seen"]),
         "staff_roster": column("display_name", ["Staff One", "Staff One", "Staff Two"]),
         "stop_words": column("word", ["with", "that", "this"]),
+        "top_tag_replies": [
+            lookup(n) | {"reply_id": -n, "user_id": pick([*ids, 100])} for n in range(40)
+        ],
     }

@@ -1,5 +1,6 @@
 """Writes replace what they should, keep the rest, and recover from a stop."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,9 +8,13 @@ import pyarrow as pa
 import pytest
 
 from tagtide.schemas import ANSWERS, TableSpec, conform_schema
+from tagtide.sources import keyed
 from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
+from tagtide.sources.files import Retirement
+from tagtide.sources.keyed import KeyedTable
 from tagtide.sources.tables import SHARDS_SETTING, Table
 from tests.compare import rows
+from tests.executed import executed_plans
 from tests.tables import HUGE_ID, day
 
 DAILY = TableSpec("daily", "day date, tag string, n bigint", partition_by="day")
@@ -50,14 +55,14 @@ def test_a_partition_can_be_emptied(spark, table):
     assert rows(table.read()) == STORED[:1]
 
 
-def test_rows_lost_in_a_stopped_commit_come_back(spark, table, out, monkeypatch):
-    def stop_halfway(*_, **__):
-        spark.range(0).write.parquet(f"{DAILY.path(out)}/day=2024-01-02", "overwrite")
+def test_rows_lost_in_a_stopped_commit_come_back(spark, table, monkeypatch):
+    def stop_halfway(retirement, name):
+        retire(retirement, name)
         raise KeyboardInterrupt
 
-    change = frame(spark, [(day(2), "a", 8)])
+    change, retire = frame(spark, [(day(2), "a", 8)]), Retirement.retire
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_overwrite_dynamically", stop_halfway)
+        patch.setattr(Retirement, "retire", stop_halfway)
         table.replace(change, ["day", "tag"])
     assert rows(table.read()) == STORED[:1]
 
@@ -68,6 +73,39 @@ def test_rows_lost_in_a_stopped_commit_come_back(spark, table, out, monkeypatch)
     assert rows(table.read()) == [(day(1), "a", 7), (day(2), "a", 9), STORED[2]]
 
 
+def test_a_replaced_day_is_written_once_and_only_its_own_writer_discards_it(spark, table, out):
+    for n in (7, 8, 9):
+        change = frame(spark, [(day(2), "a", n)])
+        plans = executed_plans(spark, lambda: table.replace(change, ["day", "tag"]))
+        writes = [plan for plan in plans if re.search(r"Arguments: file:\S*daily.parquet", plan)]
+        assert len(writes) == 1
+    (kept,) = Path(out).glob("daily.parquet.replaced/day=2024-01-02/*")
+    assert rows(spark.read.parquet(str(kept))) == [row[1:] for row in STORED[1:]]
+
+
+def test_upserts_leave_stored_files_alone_and_merge_only_small_segments(spark, out, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("id").max("n").toDF("id", "n")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(keyed, "MAX_SEGMENTS", 3)
+    table = KeyedTable(spark, out, TableSpec("keyed", "id bigint, n bigint"), greatest)
+    assert not table.exists() and rows(table.read()) == []
+    table.upsert(spark.range(200_000).selectExpr("id", "0 AS n"))
+    before = data_files(out, "keyed.parquet/*")
+    for n in (1, 3, 3, 2):
+        table.upsert(spark.range(199_980, 200_020).selectExpr("id", f"{n} AS n"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Retirement, "retire", stop)
+        table.upsert(spark.range(1).selectExpr("id", "4 AS n"))
+    assert before < data_files(out, "keyed.parquet/*")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert rows(table.read().groupBy("n").count()) == [(0, 199_979), (3, 40), (4, 1)]
+    assert rows(table.read(spark.range(199_979, 199_981))) == [(199_979, 0), (199_980, 3)]
+
+
 def test_a_sharded_table_keeps_its_shards_and_rewrites_only_touched_ones(spark, out, settings):
     def upsert(ids):
         Table(spark, out, KEYED).merge(ids, lambda stored, new: stored.union(new).distinct())
