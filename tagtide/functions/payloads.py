@@ -1,5 +1,7 @@
 """Reading the JSON responses of the web service."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# A key that no payload can know, and so cannot use to close the envelope or to open another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_response(payload: Column, item_type: str) -> Column:
@@ -21,17 +25,22 @@ def parse_response(payload: Column, item_type: str) -> Column:
     """
     # Spark's parser stops after the first value. Inside an envelope it has to read to the end,
     # which exposes trailing garbage and concatenated responses.
-    envelope = F.concat(F.lit('{"bodies":['), payload, F.lit('],"whole":true}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = (
-        f"bodies array<struct<items: array<{item_type}>, has_more: variant>>, "
-        "whole boolean, malformed string"
+        f"{_SEAL} array<struct<items: array<{item_type}>, has_more: variant, {_SEAL}: boolean>>, "
+        "malformed string"
     )
 
     def unwrap(parsed: Column) -> Column:
-        body = F.get(parsed["bodies"], 0)
-        sound = parsed["whole"] & parsed["malformed"].isNull() & (F.size(parsed["bodies"]) == 1)
+        body, closing = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        sound = closing[_SEAL] & parsed["malformed"].isNull()
         has_more = F.to_json(body["has_more"]) == "true"
         response = F.struct(body["items"].alias("items"), has_more.alias("has_more"))
         return F.when(sound & body["items"].isNotNull(), response)
 
     return bind(F.from_json(envelope, schema, _STRICT_JSON), unwrap)
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, and null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -114,12 +114,28 @@ def broken_fetches(fetches: DataFrame, walks: DataFrame) -> DataFrame:
     return fetches.join(broadcast_if_small(reasons), CRAWL).distinct()
 
 
-def page_items(responses: DataFrame) -> DataFrame:
-    """A flat row for each item in the content of each page of ``good_fetches``."""
-    contents = responses.groupBy(*CRAWL, "page_no").agg(
-        F.max_by("items", "fetch_id").alias("items")
+def store_responses(responses: DataFrame) -> DataFrame:
+    """Keep the result of ``with_response``, so that no payload is parsed again.
+
+    ``copy`` numbers the rows, and so tells the copies of a fetch apart.
+    """
+    parsed = responses.drop("payload", "fetched_at")
+    return materialize(parsed.withColumn("copy", F.monotonically_increasing_id()))
+
+
+def walked_items(stored: DataFrame, walks: DataFrame) -> DataFrame:
+    """A flat row for each item that the complete crawls in ``store_responses`` read.
+
+    Each page's content is chosen without its items, which then need no shuffle.
+    """
+    contents = materialize(
+        walked_fetches(stored.where(F.col("item_count").isNotNull()), walks)
+        .groupBy(*CRAWL, "page_no")
+        .agg(F.max_by("copy", "fetch_id").alias("copy"))
+        .select("copy")
     )
-    return flatten_items(contents)
+    chosen = stored.join(broadcast_if_small(contents), "copy", "left_semi")
+    return flatten_items(chosen.drop("copy"))
 
 
 def flatten_items(responses: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from tagtide.defaults import MAIN_TAG, STAFF_MARKERS
 from tagtide.execution import output_folder
 from tagtide.operators import community
 from tagtide.operators.community import Staff
-from tagtide.operators.snapshots import latest_day, snapshot_at, with_tags
+from tagtide.operators.snapshots import snapshot_at, with_tags
 from tagtide.schemas import ANSWERS, QUESTION_TEXTS, QUESTIONS, STAFF_ROSTER, TableSpec
-from tagtide.sources.inputs import read_table
+from tagtide.sources.inputs import latest_stored_day, read_table
 from tagtide.sources.tables import Table, store
 
 # The daily job, the backfill and the stream all keep this table in the same shape.
@@ -45,13 +45,12 @@ def community_share(
     that day and tag in the ``community_share`` table.
     """
     answers = read_table(spark, data_dir, ANSWERS)
-    day = day or latest_day(answers)
+    day = day or latest_stored_day(spark, data_dir, ANSWERS)
     name_counts = community.answers_by_name(with_tags(snapshot_at(answers, day), [tag]))
     share = community.shares(name_counts, read_staff(spark, data_dir, roster, markers))
-    table = Table(spark, output_folder(spark, output_dir), COMMUNITY_SHARE)
-    scope = spark.range(1).select(F.lit(day).cast("date").alias("date"), F.lit(tag).alias("tag"))
-    table.replace_scope(share, scope)
-    return table.read([day]).where(F.col("tag") == tag).select("date", "tag", *HEADLINE_FIGURES)
+    tags = spark.range(1).select(F.lit(tag).alias("tag"))
+    stored = record_shares(share, tags, day, output_folder(spark, output_dir))
+    return stored.where(F.col("tag") == tag).select("date", "tag", *HEADLINE_FIGURES)
 
 
 def community_share_backfill(
@@ -91,7 +90,7 @@ def top_answerers(
 ) -> DataFrame:
     """Name the leading community members and the leading staff under each tag on one day."""
     answers = read_table(spark, data_dir, ANSWERS)
-    snapshot = snapshot_at(answers, day or latest_day(answers))
+    snapshot = snapshot_at(answers, day or latest_stored_day(spark, data_dir, ANSWERS))
     return community.leading_answerers(snapshot, read_staff(spark, data_dir, roster, markers), top)
 
 
@@ -142,6 +141,13 @@ def answerer_turnover(
     return community.turnover(read_table(spark, data_dir, ANSWERS), staff)
 
 
+def record_shares(shares: DataFrame, tags: DataFrame, day: date | None, folder: str) -> DataFrame:
+    """Replace the rows of ``tags`` on one day, keep those of other tags, and return that day."""
+    table = Table(shares.sparkSession, folder, COMMUNITY_SHARE)
+    table.replace_scope(shares, tags.select(F.lit(day).cast("date").alias("date"), "tag"))
+    return table.read([day])
+
+
 def read_staff(
     spark: SparkSession, data_dir: str, roster: Sequence[str] | None, markers: Sequence[str]
 ) -> Staff:

@@ -12,12 +12,11 @@ from tagtide.execution import output_folder, run_together
 from tagtide.feeds import EXCERPT_FEED, QUESTION_FEED
 from tagtide.operators import community
 from tagtide.operators.snapshots import latest_day, snapshot_at, watchlist_join
-from tagtide.plans.community import COMMUNITY_SHARE, HEADLINE_FIGURES, read_staff
+from tagtide.plans.community import HEADLINE_FIGURES, read_staff, record_shares
 from tagtide.plans.ingestion import load_history
 from tagtide.plans.trends import record_question_delta, record_view_delta
 from tagtide.schemas import WATCHLIST
 from tagtide.sources.inputs import read_table
-from tagtide.sources.tables import store_partition
 
 
 def daily_run(
@@ -32,18 +31,20 @@ def daily_run(
 ) -> DataFrame:
     """Ingest both feeds, update the histories and record all three metrics for one day.
 
-    ``day`` is the run day, by default the latest in the updated histories. With ``since``, crawls
-    for earlier days are not loaded again. Broken crawls are quarantined, and both histories are
-    stored before any metric reads them. Every stage replaces its own earlier output, so after a
-    stop the job is simply run again. Returns the day's figures for each watched tag with a history.
+    ``day`` is the run day, by default the latest in the updated histories. Only days with new
+    input files are loaded, late crawls included, and the metrics read only the days they compare.
+    With ``since``, crawls for earlier days are left for a later run. Broken crawls are quarantined,
+    and both histories are stored before any metric reads them. Every stage replaces just its own
+    earlier output, so after a stop the job is simply run again. Returns the day's figures for each
+    watched tag with a history.
     """
     folder = output_folder(spark, output_dir)
-    (questions, _), (answers, _) = run_together(
+    (questions, question_days), (answers, answer_days) = run_together(
         spark,
         partial(load_history, spark, data_dir, folder, QUESTION_FEED, since),
         partial(load_history, spark, data_dir, folder, EXCERPT_FEED, since),
     )
-    day = day or latest_day(questions, answers)
+    day = day or latest_day(question_days, answer_days)
     watchlist = read_table(spark, data_dir, WATCHLIST)
     questions, answers = watchlist_join(questions, watchlist), watchlist_join(answers, watchlist)
 
@@ -53,10 +54,11 @@ def daily_run(
         spark,
         partial(record_view_delta, questions, day, folder),
         partial(record_question_delta, questions, day, folder),
-        partial(store_partition, new_shares, folder, COMMUNITY_SHARE, day),
+        partial(record_shares, new_shares, watchlist, day, folder),
     )
 
-    tags = questions.select("queried_tag").union(answers.select("queried_tag")).distinct()
+    snapshots = watchlist_join(question_days.unionByName(answer_days), watchlist)
+    tags = snapshots.select("queried_tag").distinct()
     return (
         tags.toDF("tag")
         .withColumn("snapshot_date", F.lit(day).cast("date"))

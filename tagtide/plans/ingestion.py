@@ -1,6 +1,6 @@
 """Jobs that turn landed pages into stored snapshots.
 
-Each loads all landed crawls, or with ``since`` only those for that day and later ones.
+With ``since``, each loads only the crawls for that day and later ones.
 """
 
 import hashlib
@@ -11,14 +11,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize, output_folder, run_together
+from tagtide.execution import (
+    broadcast_if_small,
+    leaves_cores_idle,
+    materialize,
+    output_folder,
+    run_together,
+)
 from tagtide.feeds import CRAWL, EXCERPT_FEED, QUESTION_FEED, Feed
 from tagtide.functions.numbers import sum_or_zero
 from tagtide.operators import crawls
+from tagtide.operators.batches import union_batches
 from tagtide.operators.snapshots import SNAPSHOT, from_day
-from tagtide.schemas import ANSWERS, QUESTIONS, TableSpec
-from tagtide.sources.catalog import append_snapshot, create_if_absent, scan_table
+from tagtide.schemas import ANSWERS, QUESTIONS, TableSpec, conform_schema
+from tagtide.sources.catalog import (
+    append_snapshot,
+    create_if_absent,
+    folder_path,
+    is_same_table,
+    scan_table,
+)
 from tagtide.sources.inputs import read_spread, read_table
+from tagtide.sources.load_log import LoadLog
 from tagtide.sources.tables import Table
 
 _ITEMS_TO_ROWS: dict[Feed, Callable[[DataFrame], DataFrame]] = {
@@ -66,7 +80,7 @@ def append_answer_snapshots(
     table = table or f"answer_history_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
     def start_table() -> None:
-        create_if_absent(spark, table, ANSWERS, f"{folder}/{table.lower()}")
+        create_if_absent(spark, table, ANSWERS, f"{folder_path(spark, folder)}/{table.lower()}")
         if spark.table(table).isEmpty():
             append_snapshot(read_table(spark, data_dir, ANSWERS), table)
 
@@ -94,16 +108,16 @@ def replace_question_snapshots(
     'added' or 'kept' it in comparison with the input history.
     """
     folder = output_folder(spark, output_dir)
-    known = materialize(_snapshots_in(read_table(spark, data_dir, QUESTIONS), "known"))
-    history, loaded = load_history(spark, data_dir, folder, QUESTION_FEED, since)
-    action = (
-        F.when(F.col("loaded").isNull(), "kept").when(F.col("known"), "replaced").otherwise("added")
-    )
+    offered = read_table(spark, data_dir, QUESTIONS).select(*SNAPSHOT).distinct()
+    known = materialize(offered.withColumn("known", F.lit(True)))
+    history, snapshots = load_history(spark, data_dir, folder, QUESTION_FEED, since)
+    action = F.when(~F.col("crawled"), "kept").when(F.col("known"), "replaced").otherwise("added")
     return (
         history.groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("row_count"), sum_or_zero("view_count").alias("views"))
         .join(known, SNAPSHOT, "left")
-        .join(_snapshots_in(loaded, "loaded"), SNAPSHOT, "left")
+        .join(snapshots, SNAPSHOT, "left")
+        .fillna(False, ["crawled"])
         .select(*SNAPSHOT, action.alias("action"), "row_count", "views")
     )
 
@@ -111,22 +125,62 @@ def replace_question_snapshots(
 def load_history(
     spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Bring a feed's stored history up to date; return it and the newly ingested rows.
+    """Bring a feed's stored history up to date; return it and its ``LoadLog.snapshots``.
 
-    The table first takes over the snapshots of the input history that it lacks. Then each
-    ingested tag and day replaces its stored rows, which rewrites only the days concerned.
+    Only the days whose input files have changed since the last load are read and rewritten, so a
+    late crawl for an old day is found as well. Each ingested tag and day replaces its stored rows.
+    So does each one of the input history, unless it has been crawled.
     """
-    table = Table(spark, folder, feed.history)
-
-    def take_over() -> None:
-        if feed.history.path(data_dir) != feed.history.path(folder):
-            table.copy_missing(read_table(spark, data_dir, feed.history), SNAPSHOT)
-
-    _, loaded = run_together(
-        spark, take_over, lambda: materialize(_accepted_rows(spark, data_dir, folder, feed, since))
+    table, log = Table(spark, folder, feed.history), LoadLog(spark, folder, feed.history)
+    is_in_place = is_same_table(spark, data_dir, folder, feed.history)
+    landed = read_spread(spark, data_dir, feed.pages)
+
+    def crawl_results():
+        changes = log.changes(data_dir, feed.pages)
+        if not changes:
+            return changes, table.read([])
+        rows = _snapshot_rows(from_day(changes.select(landed), since), folder, feed)
+        return changes, materialize(conform_schema(rows, feed.history.schema))
+
+    def history_rows():
+        changes = log.changes(data_dir, feed.history)
+        source = table.read() if is_in_place else read_table(spark, data_dir, feed.history)
+        rows = changes.select(source)
+        unlogged = table.read([] if log.exists() or is_in_place else None)
+        return changes, rows, materialize(_snapshots_in(rows.unionByName(unlogged), crawled=False))
+
+    (new_pages, loaded), (new_history, offered, listed) = run_together(
+        spark, crawl_results, history_rows
+    )
+    if new_pages or new_history:
+        crawled, rows = _snapshots_in(loaded, crawled=True), loaded
+        takes_over = new_history and not is_in_place
+        if takes_over:
+            own = materialize(crawled.unionByName(log.snapshots().where("crawled")))
+            rows = rows.unionByName(offered.join(broadcast_if_small(own), SNAPSHOT, "left_anti"))
+        rebalance = not takes_over or leaves_cores_idle(offered)
+        table.replace_scope(rows, rows.select(*SNAPSHOT).distinct(), rebalance)
+        log.record(union_batches(crawled, listed), new_pages.from_day(since), new_history)
+    return table.read(), log.snapshots()
+
+
+def accepted_items(fetches: DataFrame, responses: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    """Quarantine the broken crawls among ``fetches``, and return the items of the complete ones.
+
+    ``responses`` is ``with_response`` of the fetches, and is computed once.
+    """
+    spark = fetches.sparkSession
+    stored = crawls.store_responses(responses)
+    walks = materialize(crawls.walk_crawls(crawls.page_summaries(stored)))
+    broken = crawls.broken_fetches(fetches, walks)
+    # The scope is every crawl seen, so one that has since been completed leaves the quarantine.
+    quarantine = Table(spark, folder, quarantine_of(feed))
+    items, _ = run_together(
+        spark,
+        partial(crawls.walked_items, stored, walks),
+        partial(quarantine.replace_scope, broken, walks.select(*CRAWL)),
     )
-    table.replace_scope(loaded, loaded.select(*SNAPSHOT).distinct())
-    return table.read(), loaded
+    return items
 
 
 def quarantine_of(feed: Feed) -> TableSpec:
@@ -146,16 +200,13 @@ def _ingest(
 def _accepted_rows(
     spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
 ) -> DataFrame:
-    """Quarantine a feed's broken crawls, and return the snapshot rows of the complete ones."""
-    fetches = from_day(read_spread(spark, data_dir, feed.pages), since)
-    pages = crawls.page_summaries(crawls.with_response(fetches, feed.item_type))
-    walks = materialize(crawls.walk_crawls(pages))
-    # The scope is every crawl seen, so one that has since been completed leaves the quarantine.
-    quarantine = Table(spark, folder, quarantine_of(feed))
-    quarantine.replace_scope(crawls.broken_fetches(fetches, walks), walks.select(*CRAWL))
-    walked = crawls.good_fetches(crawls.walked_fetches(fetches, walks), feed.item_type)
-    return _ITEMS_TO_ROWS[feed](crawls.page_items(walked))
+    return _snapshot_rows(from_day(read_spread(spark, data_dir, feed.pages), since), folder, feed)
+
+
+def _snapshot_rows(fetches: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    responses = crawls.with_response(fetches, feed.item_type)
+    return _ITEMS_TO_ROWS[feed](accepted_items(fetches, responses, folder, feed))
 
 
-def _snapshots_in(rows: DataFrame, flag: str) -> DataFrame:
-    return rows.select(*SNAPSHOT).distinct().withColumn(flag, F.lit(True))
+def _snapshots_in(rows: DataFrame, crawled: bool) -> DataFrame:
+    return rows.select(*SNAPSHOT).distinct().withColumn("crawled", F.lit(crawled))

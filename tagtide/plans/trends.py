@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.execution import materialize, output_folder
 from tagtide.functions.dates import days_before
 from tagtide.operators import trends
-from tagtide.operators.snapshots import latest_day, snapshot_at, watchlist_join
+from tagtide.operators.snapshots import snapshot_at, watchlist_join
 from tagtide.schemas import QUESTIONS, WATCHLIST, TableSpec
-from tagtide.sources.inputs import read_table
+from tagtide.sources.inputs import latest_stored_day, read_table
 from tagtide.sources.tables import store, store_partition
 
 # The daily job, the backfill and the stream all keep these tables in the same shape.
@@ -33,7 +33,7 @@ def daily_view_delta(
     ``day`` is the run day, by default that of the latest snapshot. The rows are dated the
     earlier day and replace that day in the ``view_delta`` table.
     """
-    day = day or latest_day(read_table(spark, data_dir, QUESTIONS))
+    day = day or latest_stored_day(spark, data_dir, QUESTIONS)
     deltas = record_view_delta(_watched(spark, data_dir), day, output_folder(spark, output_dir))
     return deltas.select("tag", "date", "delta")
 
@@ -46,7 +46,7 @@ def weekly_question_delta(
     ``day`` is the run day, by default that of the latest snapshot. The rows replace that day in
     the ``question_delta`` table.
     """
-    day = day or latest_day(read_table(spark, data_dir, QUESTIONS))
+    day = day or latest_stored_day(spark, data_dir, QUESTIONS)
     return record_question_delta(_watched(spark, data_dir), day, output_folder(spark, output_dir))
 
 
@@ -65,10 +65,8 @@ def question_delta_backfill(
 
     Days on which nothing at all was stored are skipped, so they show no false drop to zero.
     """
-    counts = materialize(trends.questions_by_tag(read_table(spark, data_dir, QUESTIONS)))
-    deltas = trends.question_deltas(watchlist_join(counts, read_table(spark, data_dir, WATCHLIST)))
-    on_run_days = deltas.join(counts.select("snapshot_date").distinct(), "snapshot_date", "semi")
-    return store(on_run_days, output_folder(spark, output_dir), QUESTION_DELTA)
+    inputs = read_table(spark, data_dir, QUESTIONS), read_table(spark, data_dir, WATCHLIST)
+    return store(question_delta_series(*inputs), output_folder(spark, output_dir), QUESTION_DELTA)
 
 
 def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +99,13 @@ def tag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.overlap_of_tags(read_table(spark, data_dir, QUESTIONS))
 
 
+def question_delta_series(questions: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The question deltas of the watched tags, for every day on which anything was stored."""
+    counts = materialize(trends.questions_by_tag(questions))
+    deltas = trends.question_deltas(watchlist_join(counts, watchlist))
+    return deltas.join(counts.select("snapshot_date").distinct(), "snapshot_date", "semi")
+
+
 def record_view_delta(questions: DataFrame, day: date | None, folder: str) -> DataFrame:
     """Store and return the view deltas that end on ``day``, reading only two snapshot days."""
     day_before = days_before(day, 1)

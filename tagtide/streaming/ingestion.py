@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, EXCERPT_FEED, QUESTION_FEED
 from tagtide.operators import crawls
-from tagtide.schemas import TableSpec, conform_schema
+from tagtide.schemas import TableSpec
 from tagtide.streaming.runner import StreamJob, on_each_batch
 
 GOOD_QUESTION_PAGES = TableSpec(
@@ -27,7 +27,6 @@ CURRENT_ANSWERS = TableSpec(
     "current_answers",
     "post_id bigint, question_id bigint, owner_user_id bigint, owner_display_name string, "
     "snapshot_date date, fetch_id bigint, item_no int",
-    shard_by=("post_id",),
 )
 BAD_EXCERPT_FETCHES = TableSpec(
     "bad_excerpt_fetches", f"{EXCERPT_FEED.pages.ddl}, reason string", partition_by="snapshot_date"
@@ -56,9 +55,9 @@ def stream_ingest_questions(
         waiting.append(pages)
         touched = materialize(pages.select(*CRAWL).distinct())
         known = waiting.read(waiting.partitions_of(touched))
-        known = known.join(broadcast_if_small(touched), CRAWL, "left_semi")
+        known = crawls.store_responses(known.join(broadcast_if_small(touched), CRAWL, "left_semi"))
         walks = materialize(crawls.walk_crawls(crawls.page_summaries(known)))
-        items = crawls.page_items(crawls.walked_fetches(known, walks))
+        items = crawls.walked_items(known, walks)
         # A crawl that is still on its way costs no rewrite.
         complete = walks.where(F.col("status") == crawls.COMPLETE).select(*CRAWL)
         stored = published.read(published.partitions_of(touched)).select(*CRAWL).distinct()
@@ -84,18 +83,17 @@ def stream_upsert_answers(
     crawl for an older day changes nothing. Fetches that are not good go to ``bad_excerpt_fetches``.
     """
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, every)
-    current, quarantine = job.table(CURRENT_ANSWERS), job.table(BAD_EXCERPT_FETCHES)
+    current = job.keyed(CURRENT_ANSWERS, newest_answers)
+    quarantine = job.table(BAD_EXCERPT_FETCHES)
 
     def upsert(responses: DataFrame) -> None:
         bad = responses.where(F.col("items").isNull()).dropDuplicates(["fetch_id"])
-        reason = F.lit("not a JSON object with an items array")
-        quarantine.replace(bad.withColumn("reason", reason), ["snapshot_date", "fetch_id"])
+        known = quarantine.read(days := quarantine.partitions_of(bad)).select("fetch_id")
+        if days:
+            reason = F.lit("not a JSON object with an items array")
+            quarantine.append(bad.join(known, "fetch_id", "left_anti").withColumn("reason", reason))
         items = crawls.flatten_items(responses.select("snapshot_date", "fetch_id", "items"))
-        answers = crawls.answers_only(items).where(F.col("post_id").isNotNull())
-        current.merge(
-            conform_schema(answers, CURRENT_ANSWERS.schema),
-            lambda stored, new: _newest_answers(stored.unionByName(new)),
-        )
+        current.upsert(crawls.answers_only(items).where(F.col("post_id").isNotNull()))
 
     responses = crawls.with_response(job.read(EXCERPT_FEED.pages), EXCERPT_FEED.item_type)
     slim = responses.withColumn("payload", F.when(F.col("items").isNull(), F.col("payload")))
@@ -103,6 +101,7 @@ def stream_upsert_answers(
     return current.read().drop("item_no")
 
 
-def _newest_answers(answers: DataFrame) -> DataFrame:
+def newest_answers(answers: DataFrame) -> DataFrame:
+    """One row per answer of any rows of ``current_answers``."""
     row = F.max_by(F.struct(*answers.columns), F.struct("snapshot_date", "fetch_id", "item_no"))
     return answers.groupBy("post_id").agg(row.alias("row")).select("row.*")

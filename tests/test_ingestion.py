@@ -1,21 +1,23 @@
 """What the storing jobs leave in their tables, on a first run and on later ones."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from tagtide.feeds import EXCERPT_FEED, QUESTION_FEED
 from tagtide.plans import daily, history, ingestion
-from tagtide.plans.community import COMMUNITY_SHARE
+from tagtide.plans.community import COMMUNITY_SHARE, community_share_backfill
 from tagtide.plans.daily_sql import DAILY_RUN
 from tagtide.plans.history_sql import UPSERT_CURRENT_QUESTIONS
 from tagtide.plans.ingestion_sql import INGEST_ANSWERS, INGEST_QUESTIONS, merged_history
-from tagtide.plans.trends import QUESTION_DELTA, VIEW_DELTA
+from tagtide.plans.trends import QUESTION_DELTA, VIEW_DELTA, daily_view_delta
 from tagtide.schemas import ANSWERS, QUESTIONS
 from tagtide.sources.inputs import read_table
 from tagtide.sources.tables import Table
 from tests.compare import assert_matches_sql, rows, run_sql
-from tests.tables import day, fetches, page, write_tables
+from tests.executed import executed_plans
+from tests.tables import column, day, fetches, page, to_arrow, write_tables
 
 
 def test_a_broken_crawl_stays_in_quarantine_until_it_is_completed(spark, tmp_path, out):
@@ -77,6 +79,60 @@ def test_a_daily_run_that_was_stopped_ends_with_the_same_tables(
     assert inputs == {path: path.read_bytes() for path in Path(odd_dir).iterdir()}
 
 
+def test_each_payload_is_parsed_once(spark, odd_dir):
+    plans = executed_plans(spark, lambda: ingestion.ingest_questions(spark, odd_dir).collect())
+    assert sum("from_json" in plan for plan in plans) == 1
+    assert all(line.count("from_json") <= 1 for plan in plans for line in plan.splitlines())
+
+
+def test_a_daily_run_keeps_the_community_rows_of_unwatched_tags(spark, tmp_path, out):
+    answers = [{"queried_tag": tag, "snapshot_date": day(1)} for tag in ("watched", "other")]
+    folder = write_tables(tmp_path / "in", answers=answers, watchlist=column("tag", ["watched"]))
+    community_share_backfill(spark, folder, out)
+    daily.daily_run(spark, folder, out)
+    assert rows(read_table(spark, out, COMMUNITY_SHARE), "tag") == [("other",), ("watched",)]
+
+
+def test_a_changed_input_history_is_taken_over_where_nothing_was_crawled(spark, tmp_path, out):
+    def load(copies: int, landed: list[dict]) -> list[tuple]:
+        stored = [{"queried_tag": tag, "snapshot_date": day(1)} for tag in ("crawled", "given")]
+        folder = write_tables(tmp_path / "in", questions=stored * copies, question_pages=landed)
+        counts = ingestion.replace_question_snapshots(spark, folder, out)
+        return rows(counts, "queried_tag", "action", "row_count")
+
+    crawl = fetches((1, "crawled", 1, 1, page([{"question_id": 1}] * 5)))
+    assert load(1, crawl) == [("crawled", "replaced", 5), ("given", "kept", 1)]
+    assert load(2, []) == [("crawled", "replaced", 5), ("given", "kept", 2)]
+
+
+def test_a_later_daily_run_reads_only_new_crawls_and_the_days_it_compares(spark, tmp_path):
+    def land(*crawled: tuple[int, int]) -> None:
+        pages = [(n, "tag", n, 1, page([{"view_count": views}])) for n, views in crawled]
+        landed = spark.createDataFrame(to_arrow("question_pages", fetches(*pages)))
+        Table(spark, folder, QUESTION_FEED.pages).append(landed)
+
+    def make_unreadable(pattern: str) -> None:
+        """Corrupt files on purpose, without a change to their size or time."""
+        for file in tmp_path.glob(pattern):
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    folder = write_tables(tmp_path, watchlist=column("tag", ["tag"]))
+    for name in ("questions", "answers", "question_pages"):
+        (tmp_path / f"{name}.parquet").unlink()
+    land((1, 1), (2, 10))
+    assert rows(daily.daily_run(spark, folder, folder), "view_delta") == [(9,)]
+    land((3, 100))
+    make_unreadable("question_pages.parquet/*-0[12]/*.parquet")
+    assert rows(daily.daily_run(spark, folder, folder), "view_delta") == [(90,)]
+    land((4, 1000), (-5, 7))
+    make_unreadable("questions.parquet/*-0[12]/*.parquet")
+    assert rows(daily.daily_run(spark, folder, folder), "view_delta") == [(900,)]
+    assert rows(Table(spark, folder, QUESTIONS).read([day(-5)]), "view_count") == [(7,)]
+    assert rows(daily_view_delta(spark, folder), "delta") == [(900,)]
+
+
 def test_current_questions_do_not_depend_on_the_order_of_days(spark, odd_dir, out):
     for number in (9, 10, 1, 8, 3, 10, 2):
         current = history.upsert_current_questions(spark, odd_dir, out, day=day(number))
