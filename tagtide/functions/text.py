@@ -12,7 +12,7 @@ from tagtide.functions.arrays import bind
 Analyzer = Callable[[Column], Column]
 
 # Script and style elements with their content, comments, and tags.
-MARKUP = r"(?is)<(?:script\b.*?</script\s*>|style\b.*?</style\s*>|!--.*?-->|/?[a-z!][^>]*+>)"
+MARKUP = r"(?is)<(?:(script|style)[\s/>].*?</\1\s*>|!--.*?-->|/?[a-z!][^>]*+>)"
 
 # The entities that are decoded. The ampersand comes last, so nothing is decoded twice.
 ENTITIES = {

@@ -4,6 +4,9 @@ Tasks see them as NumPy arrays. Partial sums also carry the number of their ``pa
 in that order, so a result has the same bits whichever task finishes first.
 """
 
+import io
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -40,6 +43,17 @@ def to_table(corpus: pa.Scalar | str, matrix: np.ndarray, rows=None, **constants
     )
 
 
+def packed(array: np.ndarray) -> bytes:
+    """A whole array as one binary value, for arrays that Spark only carries from task to task."""
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    return np.load(io.BytesIO(value.as_py()))
+
+
 def in_row_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ascending row numbers of one corpus, and the matrix of those rows."""
     rows = table["row"].to_numpy()
@@ -65,28 +79,42 @@ def leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, n
     return values[::-1][:count], vectors[:, ::-1][:, :count]
 
 
-def dealt_out(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
-    """Group by corpus and ``number``, the first two keys, and deal the groups to tasks in turn.
+def dealt_out(rows: DataFrame, number: Column, tasks: int) -> DataFrame:
+    """Deal the groups of rows that share a corpus and a ``number`` to tasks in turn.
 
     The groups are few and large, so hashing would give some tasks thrice the work of others.
     """
     task = F.pmod(F.hash("corpus") + number, tasks).cast("int")
     # Naming the columns anew lets a cogroup tell two sides apart that share their lineage.
     keyed = rows.toDF(*rows.columns).withColumns({"number": number, "task": task})
-    return keyed.repartitionById(tasks, "task").groupBy("corpus", "number", "task")
+    return keyed.repartitionById(tasks, "task")
+
+
+def as_dealt(dealt: DataFrame) -> GroupedData:
+    """The groups of ``dealt_out`` where they lie. The first two keys are corpus and number."""
+    return dealt.groupBy("corpus", "number", "task")
 
 
 def narrow_parts(partials: DataFrame, parts: int) -> DataFrame:
     """Add partial sums in a tree until at most ``FAN_IN`` of the ``parts`` are left per row."""
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
-        corpus, _, merged_part = key
         rows, total = add_parts(table)
-        return to_table(corpus, total, rows, part=merged_part)
+        return to_table(key[0], total, rows, part=key[-1])
+
+    shard = quotient("row", ROWS_PER_SHARD).alias("shard")
+    return reduce_parts(partials, parts, ["corpus", shard], add)
+
 
-    shard, merged = quotient("row", ROWS_PER_SHARD), quotient("part", FAN_IN)
+def reduce_parts(
+    partials: DataFrame, parts: int, keys: Sequence[Column | str], merge: Callable
+) -> DataFrame:
+    """Merge rows in a tree until at most ``FAN_IN`` of the ``parts`` are left for each of ``keys``.
+
+    ``merge`` gets the keys followed by the number of the merged part, and the rows to merge.
+    """
     while parts > FAN_IN:
-        groups = partials.groupBy("corpus", shard.alias("shard"), merged.alias("merged"))
-        partials = groups.applyInArrow(add, PARTIAL_DDL)
+        groups = partials.groupBy(*keys, quotient("part", FAN_IN).alias("merged"))
+        partials = groups.applyInArrow(merge, partials.schema)
         parts = -(-parts // FAN_IN)
     return partials

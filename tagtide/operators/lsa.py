@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.numbers import NOISE
 from tagtide.functions.vectors import dot
-from tagtide.operators import dense
+from tagtide.operators import dense, svd
 from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, to_table
 from tagtide.operators.sparse import Product, TermMatrix
-from tagtide.operators.svd import truncated_svd
 from tagtide.operators.terms import TermRules, weigh_documents
 
 logger = logging.getLogger(__name__)
@@ -27,7 +26,7 @@ class LatentSpace:
     """The fitted axes of each corpus, and the TF-IDF matrix X that they were fitted on.
 
     ``axes`` has a ``vector`` of loadings per term, whose ``term_index`` is its ``row``.
-    ``spectrum`` has the ``singular_value`` of each ``axis``.
+    ``spectrum`` has the ``singular_value`` of each ``axis``, and whether its fit ``converged``.
     """
 
     vocabulary: DataFrame
@@ -37,7 +36,11 @@ class LatentSpace:
 
 
 def fit_space(
-    documents: DataFrame, rules: TermRules, dims: int = DIMS, seed: int = 0
+    documents: DataFrame,
+    rules: TermRules,
+    dims: int = DIMS,
+    seed: int = 0,
+    max_passes: int = svd.MAX_PASSES,
 ) -> LatentSpace:
     """Fit a vocabulary and ``dims`` axes per corpus; fewer if it has fewer documents or terms."""
     vocabulary, vectors = weigh_documents(documents, rules)
@@ -49,7 +52,8 @@ def fit_space(
             rules.min_df,
             rules.max_df,
         )
-    return LatentSpace(vocabulary, matrix, *truncated_svd(matrix, vocabulary, dims, seed))
+    axes, spectrum = svd.truncated_svd(matrix, vocabulary, dims, seed, max_passes)
+    return LatentSpace(vocabulary, matrix, axes, spectrum)
 
 
 def unit_vectors(matrix: TermMatrix, axes: DataFrame) -> DataFrame:
@@ -106,6 +110,7 @@ def variance_ratios(space: LatentSpace) -> DataFrame:
             "n_samples",
             "n_features",
             F.try_divide(kept, F.col("squares") - F.col("squared_sums") / n_samples).alias("ratio"),
+            "converged",
         )
     )
 

@@ -1,19 +1,23 @@
-"""The document-term matrix, cut into blocks of documents that each fit a task.
+"""The document-term matrix, cut into groups of documents that each fit a task.
 
 Nothing of the size of the vocabulary is broadcast or collected. To multiply by a dense matrix with
-a row per term, a join sends each block just the rows of the terms that it uses.
+a row per term, a join sends each group just the rows of the terms that it uses. A product with a
+row per document works on blocks. Repeated products that only add up per term work on bands, which
+are many blocks large and stay where they are from one pass to the next.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
-from tagtide.operators.dense import dealt_out, in_row_order
+from tagtide.execution import broadcast_if_small, materialize, release
+from tagtide.operators.dense import PARTIAL_DDL, as_dealt, dealt_out, in_row_order, to_table
 
 # The load of a block is its cells, plus a few per document for the dense row that each becomes.
 # Every further block is sent the common terms again, so blocks start small, to use the cores, and
@@ -44,6 +48,17 @@ class Block:
         block = cls(len(terms), rows, terms.flatten().to_numpy(), weights.flatten().to_numpy())
         return documents["doc_id"].to_numpy(), block
 
+    def slices(self) -> Iterator["Block"]:
+        """Runs of whole rows, each of about the load of one block."""
+        firsts = np.unique(self.rows[:: MAX_BLOCK_LOAD // (1 + LOAD_PER_DOCUMENT)])
+        for start, end in pairwise([*np.searchsorted(self.rows, firsts), len(self.rows)]):
+            used, rows = np.unique(self.rows[start:end], return_inverse=True)
+            yield Block(len(used), rows, self.columns[start:end], self.values[start:end])
+
+    def over(self, terms: np.ndarray) -> "Block":
+        """The same cells, with columns that are places in the ascending ``terms``."""
+        return Block(self.height, self.rows, np.searchsorted(terms, self.columns), self.values)
+
     def transposed(self, width: int) -> "Block":
         order = np.argsort(self.columns, kind="stable")
         return Block(width, self.columns[order], self.rows[order], self.values[order])
@@ -74,69 +89,102 @@ class Block:
 
 @dataclass(frozen=True)
 class Product:
-    """One block times a dense matrix. The block's columns are places in ``terms``."""
+    """One block times a dense matrix: a row of ``values`` per document."""
 
     corpus: pa.Scalar
     part: pa.Scalar
     doc_ids: np.ndarray
-    terms: np.ndarray
-    block: Block
     values: np.ndarray
 
 
+@dataclass(frozen=True)
+class Bands:
+    """A matrix X that is laid out over tasks, and the terms that each of its bands uses."""
+
+    documents: GroupedData
+    routes: DataFrame
+    tasks: int
+
+    def gram_times(self, dense: DataFrame) -> DataFrame:
+        """XᵀX times ``dense``, as one partial sum per band. Only ``dense`` is shuffled."""
+
+        def multiply(key: tuple, documents: pa.Table, term_rows: pa.Table) -> pa.Table:
+            if not len(term_rows):
+                return pa.table({})
+            terms, factor = in_row_order(term_rows)
+            image = np.zeros_like(factor)
+            for block in Block.of(documents)[1].over(terms).slices():
+                image += block.transposed(len(terms)).times(block.times(factor))
+            return to_table(key[0], image, terms, part=key[1])
+
+        routed = dealt_out(self.routes.join(dense, ["corpus", "row"]), F.col("group"), self.tasks)
+        return self.documents.cogroup(as_dealt(routed)).applyInArrow(multiply, PARTIAL_DDL)
+
+
 @dataclass(frozen=True)
 class TermMatrix:
     """The TF-IDF vectors of all corpora that have a vocabulary.
 
-    ``rows`` holds the vectors with their ``block``, ``routes`` the terms that each block uses, and
-    ``shapes`` the ``n_samples`` and ``n_features`` of every corpus, with or without a vocabulary.
+    ``rows`` holds the vectors with their ``block`` and ``band``, and ``shapes`` the ``n_samples``
+    and ``n_features`` of every corpus, with or without a vocabulary.
     """
 
     rows: DataFrame
-    routes: DataFrame
     shapes: DataFrame
     max_blocks: int
+    max_bands: int
     max_features: int
     tasks: int
 
     @classmethod
     def of(cls, vectors: DataFrame, vocabulary: DataFrame) -> "TermMatrix":
-        """Blocks depend on the data alone, so results do not depend on the size of the cluster."""
-        load = F.col("load")
-        small_blocks = F.pow(2, F.rint(F.log2(load / SMALL_BLOCK_LOAD) / 2))
-        features = vocabulary.groupBy("corpus").agg(F.count("*").alias("n_features"))
+        """Groups depend on the data alone, so results do not depend on the size of the cluster."""
+        load, features = F.col("load"), F.col("n_features")
+
+        def groups(limit: Column | int) -> Column:
+            few = F.pow(2, F.rint(F.log2(load / SMALL_BLOCK_LOAD) / 2))
+            return F.ceil(F.greatest(few, load / limit))
+
+        # A band must not need the dense rows of more terms than a block can.
+        band_load = F.when(features <= MAX_BLOCK_LOAD, MAX_TASK_LOAD).otherwise(MAX_BLOCK_LOAD)
         shapes = materialize(
-            vectors.withColumn("load", F.size("terms") + LOAD_PER_DOCUMENT)
+            vectors.select("corpus", (F.size("terms") + LOAD_PER_DOCUMENT).alias("load"))
+            .unionByName(vocabulary.select("corpus"), allowMissingColumns=True)
             .groupBy("corpus")
-            .agg(F.count("*").alias("n_samples"), F.sum(load).alias("load"))
-            .withColumn("blocks", F.ceil(F.greatest(small_blocks, load / MAX_BLOCK_LOAD)))
-            .join(features, "corpus", "left")
-            .fillna(0, "n_features")
-        )
-        max_blocks, max_features, all_blocks, all_load = (
-            shapes.agg(F.max("blocks"), F.max("n_features"), F.sum("blocks"), F.sum(load))
-            .fillna(0)
-            .first()
+            .agg(
+                F.count(load).alias("n_samples"),
+                F.count_if(load.isNull()).alias("n_features"),
+                F.sum(load).alias("load"),
+            )
+            .where(F.col("n_samples") > 0)
+            .withColumns({"blocks": groups(MAX_BLOCK_LOAD), "bands": groups(band_load)})
         )
+        figures = *map(F.max, ("blocks", "bands", features)), F.sum("blocks"), F.sum(load)
+        *largest, all_blocks, all_load = shapes.agg(*figures).fillna(0).first()
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(all_blocks, cores), all_load // MAX_TASK_LOAD)
-
-        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
-        rows = vectors.join(broadcast_if_small(shapes.where("n_features > 0")), "corpus").select(
-            "corpus", block, "n_features", "doc_id", "terms", "weights"
+        rows = vectors.join(broadcast_if_small(shapes.where(features > 0)), "corpus").select(
+            "corpus",
+            F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"),
+            F.pmod(F.xxhash64("doc_id"), F.col("bands")).alias("band"),
+            features,
+            "doc_id",
+            "terms",
+            "weights",
         )
-        # Every block is sent term 0, so even one of empty documents learns the product's width.
-        used = F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("row")
-        routes = materialize(rows.select("corpus", "block", used).distinct())
-        return cls(rows, routes, shapes.drop("load", "blocks"), max_blocks, max_features, tasks)
-
-    def limited_to(self, corpora: DataFrame) -> "TermMatrix":
-        corpora = broadcast_if_small(corpora)
-        rows, routes = (part.join(corpora, "corpus", "semi") for part in (self.rows, self.routes))
-        return replace(self, rows=rows, routes=routes)
-
-    def by_block(self, rows: DataFrame) -> GroupedData:
-        return dealt_out(rows, F.col("block"), self.tasks)
+        return cls(rows, shapes.select("corpus", "n_samples", features), *largest, tasks)
+
+    @contextmanager
+    def in_bands(self) -> Iterator[Bands]:
+        """Shuffle the matrix once and keep it cached. A band that is lost is shuffled again."""
+        dealt = dealt_out(self.rows.drop("block"), F.col("band"), self.tasks)
+        laid_out = dealt.sortWithinPartitions("corpus", "number", "task").persist()
+        try:
+            routes = materialize(_routes(laid_out, "band"))
+            yield Bands(as_dealt(laid_out), routes, self.tasks)
+            release(routes)
+        finally:
+            laid_out.unpersist()
 
     def times(self, dense: DataFrame, finish: Callable[[Product], pa.Table], ddl: str) -> DataFrame:
         """Multiply each block by ``dense`` and emit what ``finish`` makes of the product."""
@@ -146,9 +194,15 @@ class TermMatrix:
                 return pa.table({})
             doc_ids, block = Block.of(documents)
             terms, factor = in_row_order(term_rows)
-            columns = np.searchsorted(terms, block.columns)
-            block = Block(block.height, block.rows, columns, block.values)
-            return finish(Product(key[0], key[1], doc_ids, terms, block, block.times(factor)))
+            return finish(Product(key[0], key[1], doc_ids, block.over(terms).times(factor)))
+
+        routed = _routes(self.rows, "block").join(dense, ["corpus", "row"])
+        blocks = as_dealt(dealt_out(self.rows, F.col("block"), self.tasks))
+        factors = as_dealt(dealt_out(routed, F.col("group"), self.tasks))
+        return blocks.cogroup(factors).applyInArrow(multiply, ddl)
+
 
-        routed = self.by_block(self.routes.join(dense, ["corpus", "row"]))
-        return self.by_block(self.rows).cogroup(routed).applyInArrow(multiply, ddl)
+def _routes(rows: DataFrame, group: str) -> DataFrame:
+    """The terms of each group. All get term 0, so even empty documents learn a product's width."""
+    used = F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("row")
+    return rows.select("corpus", F.col(group).alias("group"), used).distinct()

@@ -1,196 +1,175 @@
 """The leading right singular vectors of each corpus's sparse matrix X, uncentred.
 
-One pass sums the Gram matrix of X with its columns folded into ``FOLD`` slots. For a vocabulary
-that fits the slots, its eigenvectors are the exact answer. For a larger one they are a count sketch
-(Clarkson and Woodruff, 2013) from which subspace iteration (Halko, Martinsson and Tropp, 2011)
-needs about two more passes. The basis Q stays a DataFrame with a row per term, so no vocabulary is
-too large. MLlib's SVD holds its basis on one machine, and its PCA centres the data.
+One pass sums the Gram matrix of X with its columns folded into a few slots per wanted vector. The
+eigenvectors of that count sketch (Clarkson and Woodruff, 2013) start a subspace iteration (Halko,
+Martinsson and Tropp, 2011), which runs until the residuals on the whole of X are small. The basis Q
+is sharded by term, and shards meet only in the small matrix of their cross products, so no
+vocabulary is too large. MLlib's SVD holds its basis on one machine, and its PCA centres the data.
 """
 
+import logging
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.functions.numbers import quotient
 from tagtide.operators import dense
 from tagtide.operators.batches import union_batches
-from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, in_row_order, to_table
-from tagtide.operators.sparse import Block, Product, TermMatrix
+from tagtide.operators.dense import DENSE_DDL, PARTIAL_DDL, add_parts, packed, to_table, unpacked
+from tagtide.operators.sparse import Bands, Block, TermMatrix
 
-FOLD = 1024
+logger = logging.getLogger(__name__)
+
+SLOTS_PER_VECTOR = 5
 # Vectors carried beyond those asked for, which speeds up the convergence of the last ones.
 OVERSAMPLING = 32
 # Iteration ends once every vector's squared residual is below this part of its squared eigenvalue.
 TOLERANCE = 0.01
-MAX_PASSES = 20
+MAX_PASSES = 50
 
-# A state has a row per term. A corpus is ``final`` once those are its singular vectors, and then
-# has one more row with its singular values.
-_STATE_DDL = f"{DENSE_DDL}, final boolean"
-_VALUES_ROW = -1
+# A prime, and a multiplier that scatters its residues (Park and Miller, 1993).
+_PRIME, _MULTIPLIER = 2**31 - 1, 48_271
 
 
 def truncated_svd(
-    matrix: TermMatrix, vocabulary: DataFrame, dims: int, seed: int
+    matrix: TermMatrix, vocabulary: DataFrame, dims: int, seed: int, max_passes: int = MAX_PASSES
 ) -> tuple[DataFrame, DataFrame]:
     """The singular vectors, as a dense matrix, and the ``singular_value`` of each ``axis``.
 
-    A corpus with fewer than ``dims`` documents or terms gets only that many.
+    A corpus with fewer than ``dims`` documents or terms gets only that many. One that is not done
+    after ``max_passes`` gets the best vectors found; that is logged, and ``converged`` is false.
     """
-    if not 1 <= dims <= FOLD:
-        raise ValueError(f"dims must be between 1 and {FOLD}, not {dims}.")
-    states = [materialize(_folded_start(matrix, dims, seed))]
-    if matrix.max_features > FOLD:
-        wide = matrix.limited_to(matrix.shapes.where(F.col("n_features") > FOLD))
-        advance = _advance if matrix.max_features <= dense.ROWS_PER_SHARD else _advance_in_shards
-        basis = _unfolded(states[0], vocabulary, seed)
-        for passes in range(1, MAX_PASSES + 1):
-            states.append(materialize(advance(wide, basis, dims, last=passes == MAX_PASSES)))
-            basis = states[-1].where(~F.col("final"))
-            if basis.isEmpty():
+    if dims < 1 or max_passes < 1:
+        raise ValueError(f"dims and max_passes must be positive, not {dims} and {max_passes}.")
+    slots, axes, spectra, spent = SLOTS_PER_VECTOR * dims + OVERSAMPLING, [], [], ()
+    with matrix.in_bands() as bands:
+        start = materialize(_folded_start(matrix, bands, slots, dims + OVERSAMPLING, seed))
+        basis = _unfolded(start, vocabulary, slots, seed)
+        for passes in range(1, max_passes + 1):
+            shards = materialize(_with_image(matrix, bands, basis))
+            decisions = materialize(_decide(matrix, shards, dims, last=passes == max_passes))
+            release(*spent)
+            is_done = F.col("strengths").isNotNull()
+            counts = decisions.agg(F.count_if(is_done), F.count_if(~F.col("converged")))
+            done, behind = counts.first()
+            if done or not behind:
+                axes.append(materialize(_mixed(shards, decisions.where(is_done))))
+                spectra.append(decisions.where(is_done))
+            if not behind:
                 break
-    kept = F.slice("vector", 1, F.least("n_samples", F.lit(dims)).cast("int"))
-    fitted = (
-        union_batches(*states)
-        .where("final")
-        .join(broadcast_if_small(matrix.shapes), "corpus")
-        .select("corpus", "row", kept.alias("vector"))
-    )
-    holds_values = F.col("row") == _VALUES_ROW
-    values = F.posexplode("vector").alias("axis", "singular_value")
-    return fitted.where(~holds_values), fitted.where(holds_values).select("corpus", values)
+            basis, spent = _mixed(shards, decisions.where(~is_done)), (shards,)
+        else:
+            logger.warning("Axes of %d corpora have not converged in %d passes", behind, passes)
+    release(start, shards)
+    values = F.posexplode(F.transform("strengths", F.sqrt)).alias("axis", "singular_value")
+    return union_batches(*axes), union_batches(*spectra).select("corpus", values, "converged")
 
 
-def _sign(term_index: Column, seed: int) -> Column:
-    """The most frequent terms lead a slot each. The others are folded in with random signs."""
-    positive = (term_index < FOLD) | (F.xxhash64(term_index, F.lit(seed)) >= 0)
-    return F.when(positive, 1.0).otherwise(-1.0)
+def _sign(term, seed: int):
+    """A scattered +1 or -1 for each term index, the same for a column and for an array."""
+    scattered = (term % _PRIME * _MULTIPLIER + seed % _PRIME) % _PRIME
+    return scattered * scattered % _PRIME * scattered % _PRIME % 2 * 2 - 1
 
 
-def _folded_start(matrix: TermMatrix, dims: int, seed: int) -> DataFrame:
-    """The first state, with a row per slot."""
+def _folded_start(matrix: TermMatrix, bands: Bands, slots: int, width: int, seed: int) -> DataFrame:
+    """The leading eigenvectors of the sketch, with a row per slot."""
 
     def gram(key: tuple, documents: pa.Table) -> pa.Table:
         _, block = Block.of(documents)
-        return to_table(key[0], block.gram(documents["slots"][0].as_py()), part=key[1])
+        values = block.values * _sign(block.columns, seed)
+        folded = Block(block.height, block.rows, block.columns % slots, values)
+        used = min(slots, documents["n_features"][0].as_py())
+        return to_table(key[0], folded.gram(used), part=key[1])
 
     def solve(key: tuple, parts: pa.Table) -> pa.Table:
-        corpus, exact = key[0], key[1].as_py()
-        slots, total = add_parts(parts)
-        strengths, vectors = dense.leading_eigenpairs(total, dims if exact else dims + OVERSAMPLING)
-        return _state(corpus, slots, vectors, strengths if exact else None)
-
-    folded = matrix.rows.select(
-        "corpus",
-        "block",
-        "doc_id",
-        F.least("n_features", F.lit(FOLD)).alias("slots"),
-        F.transform("terms", lambda term: term % FOLD).alias("terms"),
-        F.zip_with("terms", "weights", lambda term, w: w * _sign(term, seed)).alias("weights"),
-    )
-    partials = matrix.by_block(folded).applyInArrow(gram, PARTIAL_DDL)
-    exact = matrix.shapes.select("corpus", (F.col("n_features") <= FOLD).alias("exact"))
-    return (
-        dense.narrow_parts(partials, matrix.max_blocks)
-        .join(broadcast_if_small(exact), "corpus")
-        .groupBy("corpus", "exact")
-        .applyInArrow(solve, _STATE_DDL)
-    )
+        return to_table(key[0], dense.leading_eigenpairs(add_parts(parts)[1], width)[1])
+
+    partials = dense.narrow_parts(bands.documents.applyInArrow(gram, PARTIAL_DDL), matrix.max_bands)
+    return partials.groupBy("corpus").applyInArrow(solve, DENSE_DDL)
 
 
-def _unfolded(start: DataFrame, vocabulary: DataFrame, seed: int) -> DataFrame:
+def _unfolded(start: DataFrame, vocabulary: DataFrame, slots: int, seed: int) -> DataFrame:
     """The first basis. A slot's row is shared out among its terms by their frequency."""
     index = F.col("term_index")
-    leaders = vocabulary.where(index < FOLD).select("corpus", "term_index", "df")
-    slots = start.where(~F.col("final")).join(
-        leaders.toDF("corpus", "row", "leading_df"), ["corpus", "row"]
-    )
-    terms = vocabulary.select(
-        "corpus", index, (index % FOLD).alias("row"), (F.col("df") * _sign(index, seed)).alias("df")
-    )
-    shared_out = F.transform("vector", lambda value: value * F.col("df") / F.col("leading_df"))
-    return terms.join(slots, ["corpus", "row"]).select(
-        "corpus", index.alias("row"), shared_out.alias("vector")
+    leaders = broadcast_if_small(vocabulary.where(index < slots).select("corpus", index, "df"))
+    terms = vocabulary.select("corpus", index, "df", (index % slots).alias("row"))
+    shared_out = F.transform("vector", lambda value: value * F.col("share"))
+    return (
+        terms.join(leaders.toDF("corpus", "row", "leading_df"), ["corpus", "row"])
+        .withColumn("share", _sign(index, seed) * F.col("df") / F.col("leading_df"))
+        .join(broadcast_if_small(start), ["corpus", "row"])
+        .select("corpus", index.alias("row"), shared_out.alias("vector"))
     )
 
 
-def _advance(matrix: TermMatrix, basis: DataFrame, dims: int, last: bool) -> DataFrame:
-    """The next state, when each vocabulary is a single shard and so fits one task."""
+def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame) -> DataFrame:
+    """One pass over X. Per shard: its terms, their rows of [Q, XᵀXQ], and their cross products."""
 
-    def advance(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
-        terms, pair = _side_by_side(basis_rows, image_parts)
-        mix, strengths = _rayleigh_ritz(pair.T @ pair, dims, last)
-        return _state(key[0], terms, pair @ mix, strengths)
-
-    return _with_image(matrix, basis).applyInArrow(advance, _STATE_DDL)
-
-
-def _advance_in_shards(matrix: TermMatrix, basis: DataFrame, dims: int, last: bool) -> DataFrame:
-    """As ``_advance``. The shards meet only in the small matrix of their cross products."""
+    def by_shard(rows: DataFrame) -> GroupedData:
+        shard = quotient("row", dense.ROWS_PER_SHARD)
+        return dense.as_dealt(dense.dealt_out(rows, shard, matrix.tasks))
 
     def paired(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
-        terms, pair = _side_by_side(basis_rows, image_parts)
-        return to_table(key[0], pair, terms)
+        terms, own = dense.in_row_order(basis_rows)
+        pair = np.hstack([own, add_parts(image_parts)[1]])
+        arrays = {"terms": terms, "pair": pair, "cross": pair.T @ pair}
+        named = {"corpus": [key[0]], "part": [key[1]]}
+        return pa.table(named | {name: [packed(array)] for name, array in arrays.items()})
 
-    def crossed(key: tuple, shard: pa.Table) -> pa.Table:
-        _, pair = in_row_order(shard)
-        return to_table(key[0], pair.T @ pair, part=key[1])
+    images = dense.narrow_parts(bands.gram_times(basis), matrix.max_bands)
+    ddl = "corpus string, part bigint, terms binary, pair binary, cross binary"
+    return by_shard(basis).cogroup(by_shard(images)).applyInArrow(paired, ddl)
 
-    def decided(key: tuple, parts: pa.Table) -> pa.Table:
-        mix, strengths = _rayleigh_ritz(add_parts(parts)[1], dims, last)
-        strengths = pa.array([strengths], pa.list_(pa.float64()))
-        return pa.table({"corpus": [key[0]], "mix": [mix.tobytes()], "strengths": strengths})
-
-    def mixed(key: tuple, shard: pa.Table, decisions: pa.Table) -> pa.Table:
-        terms, pair = in_row_order(shard)
-        (decision,) = decisions.to_pylist()
-        mix = np.frombuffer(decision["mix"]).reshape(pair.shape[1], -1)
-        return _state(key[0], terms, pair @ mix, decision["strengths"])
-
-    pairs = materialize(_with_image(matrix, basis).applyInArrow(paired, DENSE_DDL))
-    products = _by_shard(matrix, pairs).applyInArrow(crossed, PARTIAL_DDL)
-    decisions = materialize(
-        dense.narrow_parts(products, ceil(matrix.max_features / dense.ROWS_PER_SHARD))
-        .groupBy("corpus")
-        .applyInArrow(decided, "corpus string, mix binary, strengths array<double>")
-    )
-    first_rows = pairs.where(F.col("row") % dense.ROWS_PER_SHARD == 0).select("corpus", "row")
-    for_each_shard = _by_shard(matrix, first_rows.join(decisions, "corpus"))
-    return _by_shard(matrix, pairs).cogroup(for_each_shard).applyInArrow(mixed, _STATE_DDL)
 
+def _decide(matrix: TermMatrix, shards: DataFrame, dims: int, last: bool) -> DataFrame:
+    """Per corpus, how to ``mix`` the columns of its shards; with ``strengths`` if that is final."""
 
-def _with_image(matrix: TermMatrix, basis: DataFrame):
-    """One pass over X: each shard of Q, cogrouped with its partial sums of the image XᵀXQ."""
+    def total(parts: pa.Table) -> np.ndarray:
+        return sum(map(unpacked, parts.sort_by("part")["cross"]))
 
-    def back_to_terms(product: Product) -> pa.Table:
-        image = product.block.transposed(len(product.terms)).times(product.values)
-        return to_table(product.corpus, image, product.terms, part=product.part)
+    def add(key: tuple, parts: pa.Table) -> pa.Table:
+        return pa.table({"corpus": [key[0]], "part": [key[1]], "cross": [packed(total(parts))]})
 
-    images = dense.narrow_parts(matrix.times(basis, back_to_terms, PARTIAL_DDL), matrix.max_blocks)
-    return _by_shard(matrix, basis).cogroup(_by_shard(matrix, images))
+    def decide(key: tuple, parts: pa.Table) -> pa.Table:
+        mix, strengths, converged = _rayleigh_ritz(total(parts), min(dims, key[1].as_py()), last)
+        strengths = pa.array([strengths], pa.list_(pa.float64()))
+        columns = [[key[0]], [packed(mix)], strengths, [converged]]
+        return pa.table(columns, ["corpus", "mix", "strengths", "converged"])
 
+    parts = ceil(matrix.max_features / dense.ROWS_PER_SHARD)
+    ddl = "corpus string, mix binary, strengths array<double>, converged boolean"
+    return (
+        dense.reduce_parts(shards.select("corpus", "part", "cross"), parts, ["corpus"], add)
+        .join(broadcast_if_small(matrix.shapes), "corpus")
+        .groupBy("corpus", "n_samples")
+        .applyInArrow(decide, ddl)
+    )
 
-def _by_shard(matrix: TermMatrix, rows: DataFrame) -> GroupedData:
-    return dense.dealt_out(rows, quotient("row", dense.ROWS_PER_SHARD), matrix.tasks)
 
+def _mixed(shards: DataFrame, decisions: DataFrame) -> DataFrame:
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for corpus, *arrays in zip(*batch.columns):
+                terms, pair, mixture = map(unpacked, arrays)
+                yield from to_table(corpus, pair @ mixture, terms).to_batches()
 
-def _side_by_side(basis_rows: pa.Table, image_parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of a shard and their rows of [Q, XᵀXQ]."""
-    terms, basis = in_row_order(basis_rows)
-    return terms, np.hstack([basis, add_parts(image_parts)[1]])
+    decided = shards.join(broadcast_if_small(decisions), "corpus")
+    return decided.select("corpus", "terms", "pair", "mix").mapInArrow(mix, DENSE_DDL)
 
 
 def _rayleigh_ritz(
     cross: np.ndarray, dims: int, last: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
+) -> tuple[np.ndarray, np.ndarray | None, bool]:
     """Decide from the cross products of [Q, XᵀXQ] how to mix those columns.
 
-    If the best vectors within Q are good enough, the mix gives them, and their eigenvalues come
-    with it. Otherwise it gives their images, scaled to about length 1, as the next basis.
+    If the best vectors within Q have converged, or this is the last pass, the mix gives them and
+    their eigenvalues come with it. Otherwise it gives their images, scaled to about length 1, as
+    the next basis.
     """
     width = len(cross) // 2
     whiten = np.linalg.inv(np.linalg.cholesky(cross[:width, :width])).T
@@ -201,16 +180,8 @@ def _rayleigh_ritz(
     # An eigenvector's image is as long as its eigenvalue. No spare vector's image may be longer
     # than that of the last one kept, or a stronger direction is still hidden in it.
     squared_images = ((cross[width:, width:] @ rotation) * rotation).sum(axis=0)
-    expected = np.maximum(strengths, strengths[dims - 1]) + shift
-    if last or (squared_images <= (1 + TOLERANCE) * expected**2).all():
-        return np.vstack([rotation, np.zeros_like(rotation)])[:, :dims], strengths[:dims]
-    return np.vstack([shift * rotation, rotation]) / (strengths + shift), None
-
-
-def _state(
-    corpus: pa.Scalar, terms: np.ndarray, vectors: np.ndarray, strengths: np.ndarray | None
-) -> pa.Table:
-    final = strengths is not None
-    if final and terms[0] == 0:
-        terms, vectors = np.append(terms, _VALUES_ROW), np.vstack([vectors, np.sqrt(strengths)])
-    return to_table(corpus, vectors, terms, final=final)
+    expected = np.maximum(strengths, strengths[:dims][-1]) + shift
+    converged = bool((squared_images <= (1 + TOLERANCE) * expected**2).all())
+    if converged or last:
+        return np.vstack([rotation, np.zeros_like(rotation)])[:, :dims], strengths[:dims], converged
+    return np.vstack([shift * rotation, rotation]) / (strengths + shift), None, False

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.defaults import EXTRA_STOP_WORDS
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.defaults import EXTRA_STOP_WORDS, MAX_DF, MIN_DF
+from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.functions.arrays import count_terms
 from tagtide.functions.text import Analyzer, analyze
 from tagtide.functions.vectors import l2_normalize
@@ -28,17 +28,20 @@ class TermRules:
     """What counts as a term, and which terms enter a vocabulary.
 
     A vocabulary term is in at least ``min_df`` documents and in at most ``max_df`` of all.
+    ``synonyms`` is a table of any size that gives a ``word`` its ``canonical`` spelling.
     """
 
     stop_words: DataFrame
     extra_stop_words: Collection[str] = EXTRA_STOP_WORDS
     analyzer: Analyzer = analyze
-    min_df: int = 10
-    max_df: float = 0.5
+    min_df: int = MIN_DF
+    max_df: float = MAX_DF
+    synonyms: DataFrame | None = None
 
     def without_stop_words(self, rows: DataFrame) -> DataFrame:
         kept = rows.where(~F.col("term").isin(list(self.extra_stop_words)))
-        return kept.join(self.stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+        listed = broadcast_if_small(self.stop_words.select(F.col("word").alias("term")))
+        return kept.join(listed, "term", "left_anti")
 
     def admits(self, df: Column, n_samples: Column) -> Column:
         return df.between(self.min_df, n_samples * self.max_df)
@@ -55,9 +58,10 @@ def select_corpus(
 
 
 def term_bags(documents: DataFrame, rules: TermRules) -> DataFrame:
-    """Replace ``text`` by a ``bag`` of its counted tokens, stop words still among them."""
+    """Replace ``text`` by a ``bag`` of its counted tokens. Stop words may still be among them."""
     tokens = documents.withColumn("bag", rules.analyzer(F.col("text"))).drop("text")
-    return tokens.withColumn("bag", count_terms(F.col("bag")))
+    bags = tokens.withColumn("bag", count_terms(F.col("bag")))
+    return bags if rules.synonyms is None else _respelled(bags, rules)
 
 
 def term_counts(documents: DataFrame, rules: TermRules) -> DataFrame:
@@ -67,11 +71,12 @@ def term_counts(documents: DataFrame, rules: TermRules) -> DataFrame:
 
 def build_vocabulary(bags: DataFrame, rules: TermRules) -> DataFrame:
     """Per corpus, the terms that are neither too rare nor too common, with ``df`` and ``idf``."""
-    frequencies = _unpacked(bags).groupBy("corpus", "term").agg(F.count("*").alias("df"))
     df, n_samples = F.col("df"), F.col("n_samples")
     return (
-        rules.without_stop_words(frequencies)
-        .join(corpus_sizes(bags), "corpus")
+        rules.without_stop_words(_unpacked(bags))
+        .groupBy("corpus", "term")
+        .agg(F.count("*").alias("df"))
+        .join(broadcast_if_small(materialize(corpus_sizes(bags))), "corpus")
         .where(rules.admits(df, n_samples))
         .select("corpus", "term", "df", (F.log((n_samples + 1) / (df + 1)) + 1).alias("idf"))
     )
@@ -87,7 +92,7 @@ def index_terms(vocabulary: DataFrame) -> DataFrame:
     return numbered.drop("group_size")
 
 
-def tfidf(bags: DataFrame, vocabulary: DataFrame, key: str = "term") -> DataFrame:
+def tfidf(bags: DataFrame, rules: TermRules, vocabulary: DataFrame, key: str = "term") -> DataFrame:
     """Replace each ``bag`` by a sparse unit vector: ascending ``terms`` and their ``weights``.
 
     ``key`` is the vocabulary column that stands for a term. Unknown terms are ignored, and a
@@ -97,10 +102,12 @@ def tfidf(bags: DataFrame, vocabulary: DataFrame, key: str = "term") -> DataFram
     carried = [name for name in bags.columns if name != "bag"]
     cell = F.struct(F.col(key).alias("term"), (F.col("tf") * F.col("idf")).alias("weight"))
     return (
-        bags.select(*carried, F.inline_outer("bag"))
-        .join(broadcast_if_small(vocabulary), ["corpus", "term"], "left")
+        rules.without_stop_words(_unpacked(bags))
+        .join(broadcast_if_small(vocabulary), ["corpus", "term"])
+        .select(*carried, cell.alias("cell"))
+        .unionByName(bags.select(*carried), allowMissingColumns=True)
         .groupBy(*carried)
-        .agg(F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("cells"))
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
         .select(
             *carried,
             F.col("cells.term").alias("terms"),
@@ -113,13 +120,15 @@ def weigh_documents(documents: DataFrame, rules: TermRules) -> tuple[DataFrame,
     """Fit an indexed vocabulary; return it and the ``tfidf`` vectors over its indexes."""
     bags = materialize(term_bags(documents, rules))
     vocabulary = materialize(index_terms(build_vocabulary(bags, rules)))
-    return vocabulary, materialize(tfidf(bags, vocabulary, "term_index"))
+    vectors = materialize(tfidf(bags, rules, vocabulary, "term_index"))
+    release(bags)
+    return vocabulary, vectors
 
 
 def term_weights(documents: DataFrame, rules: TermRules) -> DataFrame:
     """The TF-IDF matrix in long form: a row with ``term`` and ``weight`` per non-zero cell."""
     bags = materialize(term_bags(documents, rules))
-    vectors = tfidf(bags, materialize(build_vocabulary(bags, rules)))
+    vectors = tfidf(bags, rules, materialize(build_vocabulary(bags, rules)))
     cells = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
     return vectors.select("*", cells).drop("terms", "weights")
 
@@ -135,12 +144,12 @@ def frequent_words(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame
 
 def heaviest_terms(documents: DataFrame, rules: TermRules, group: str, k: int) -> DataFrame:
     """The ``k`` heaviest terms of each group's mean TF-IDF vector, and the group's ``size``."""
-    sizes = documents.groupBy(group).agg(F.count("*").alias("size"))
+    sizes = materialize(documents.groupBy(group).agg(F.count("*").alias("size")))
     means = (
         term_weights(documents, rules)
         .groupBy(group, "term")
         .agg(F.sum("weight").alias("weight"))
-        .join(sizes, group)
+        .join(broadcast_if_small(sizes), group)
         .withColumn("weight", F.col("weight") / F.col("size"))
     )
     # Sums that differ only by the order of addition count as ties.
@@ -205,6 +214,22 @@ def snapshot_shapes(titles: DataFrame, rules: TermRules) -> DataFrame:
     )
 
 
+def _respelled(bags: DataFrame, rules: TermRules) -> DataFrame:
+    """Merge the counts of synonyms within each bag. The other columns must identify its row."""
+    carried = [name for name in bags.columns if name != "bag"]
+    spellings = broadcast_if_small(rules.synonyms.select(F.col("word").alias("term"), "canonical"))
+    return (
+        rules.without_stop_words(_unpacked(bags))
+        .join(spellings, "term", "left")
+        .groupBy(*carried, F.coalesce("canonical", "term").alias("term"))
+        .agg(F.sum("tf").alias("tf"))
+        .select(*carried, F.struct("term", "tf").alias("entry"))
+        .unionByName(bags.select(*carried), allowMissingColumns=True)
+        .groupBy(*carried)
+        .agg(F.collect_list("entry").alias("bag"))
+    )
+
+
 def _unpacked(bags: DataFrame) -> DataFrame:
     # From a plain inline Spark infers a filter on the bag, and analyses each text again for it.
     return bags.select("*", F.inline_outer("bag")).where(F.col("term").isNotNull()).drop("bag")

@@ -7,6 +7,7 @@ from tagtide.functions.vectors import is_complete, l2_normalize
 from tagtide.operators import kmeans, lsa
 from tagtide.operators.lsa import DIMS
 from tagtide.operators.ranking import top_per_group
+from tagtide.operators.svd import MAX_PASSES
 from tagtide.operators.terms import WHOLE_CORPUS
 from tagtide.operators.topics import CLUSTERS
 from tagtide.plans.text import read_corpus, read_rules
@@ -17,10 +18,16 @@ EMBEDDING_DIMS = 64
 
 
 def lsa_components(
-    spark: SparkSession, data_dir: str, *, dims: int = DIMS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dims: int = DIMS,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Fit the latent axes of all titles; give each term's loading on each axis."""
-    space = _title_space(spark, data_dir, dims, seed)
+    space = _title_space(spark, data_dir, dims, seed, max_passes, settings_dir)
     return (
         lsa.loadings(space)
         .join(space.spectrum, ["corpus", "axis"])
@@ -29,25 +36,46 @@ def lsa_components(
 
 
 def lsa_vectors(
-    spark: SparkSession, data_dir: str, *, dims: int = DIMS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dims: int = DIMS,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Give every title a unit vector along the axes of ``lsa_components``; zero if it has none."""
-    space = _title_space(spark, data_dir, dims, seed)
+    space = _title_space(spark, data_dir, dims, seed, max_passes, settings_dir)
     vectors = lsa.unit_vectors(space.matrix, space.axes)
     return vectors.select(F.col("doc_id").alias("question_id"), "vector")
 
 
 def explained_variance(
-    spark: SparkSession, data_dir: str, *, dims: int = DIMS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dims: int = DIMS,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Show how much of the titles' variance the first axes keep, to judge how many are enough."""
-    ratios = lsa.variance_ratios(_title_space(spark, data_dir, dims, seed)).drop("corpus")
+    space = _title_space(spark, data_dir, dims, seed, max_passes, settings_dir)
+    ratios = lsa.variance_ratios(space).drop("corpus", "converged")
     return ratios.withColumn("percent", F.floor(F.col("ratio") * 100).cast("int"))
 
 
-def topic_map(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def topic_map(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    settings_dir: str | None = None,
+) -> DataFrame:
     """Place every title on the plane that keeps the distances between titles best."""
-    points = lsa.principal_plane(_title_space(spark, data_dir, DIMS, seed))
+    space = _title_space(spark, data_dir, DIMS, seed, max_passes, settings_dir)
+    points = lsa.principal_plane(space)
     return (
         read_table(spark, data_dir, QUESTION_TEXTS)
         .join(points.withColumnRenamed("doc_id", "question_id"), "question_id")
@@ -84,9 +112,16 @@ def cluster_inertia(spark: SparkSession, data_dir: str, *, dims: int = EMBEDDING
     return kmeans.inertia(_embeddings(spark, data_dir, dims).where(F.col("cluster").isNotNull()))
 
 
-def _title_space(spark: SparkSession, data_dir: str, dims: int, seed: int) -> lsa.LatentSpace:
+def _title_space(
+    spark: SparkSession,
+    data_dir: str,
+    dims: int,
+    seed: int,
+    max_passes: int,
+    settings_dir: str | None,
+) -> lsa.LatentSpace:
     titles = read_corpus(spark, data_dir, "title")
-    return lsa.fit_space(titles, read_rules(spark, data_dir), dims, seed)
+    return lsa.fit_space(titles, read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
 
 
 def _embeddings(spark: SparkSession, data_dir: str, dims: int) -> DataFrame:

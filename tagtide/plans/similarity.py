@@ -11,35 +11,52 @@ RELATED_DISTANCE = 0.5
 
 
 def cosine_distances(
-    spark: SparkSession, data_dir: str, *, max_distance: float = DUPLICATE_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_distance: float = DUPLICATE_DISTANCE,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Find all pairs of questions under the same tag whose titles are close."""
-    pairs = similarity.close_documents(_title_vectors(spark, data_dir, "tag"), max_distance)
+    vectors = _title_vectors(spark, data_dir, "tag", settings_dir)
+    pairs = similarity.close_documents(vectors, max_distance)
     return pairs.toDF("question_a", "question_b", "tag", "distance")
 
 
 def duplicate_question_groups(
-    spark: SparkSession, data_dir: str, *, max_distance: float = DUPLICATE_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_distance: float = DUPLICATE_DISTANCE,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Group questions that were asked again and again under a tag, following chains of titles."""
-    groups = similarity.chained_groups(_title_vectors(spark, data_dir, "tag"), max_distance)
+    vectors = _title_vectors(spark, data_dir, "tag", settings_dir)
+    groups = similarity.chained_groups(vectors, max_distance)
     return groups.toDF("question_id", "tag", "group_id", "group_size")
 
 
 def approx_related_questions(
-    spark: SparkSession, data_dir: str, *, max_distance: float = RELATED_DISTANCE, top: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_distance: float = RELATED_DISTANCE,
+    top: int = 5,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Suggest the nearest questions for every question, across all tags.
 
     Although only a sliver of all pairs is compared, no nearer question is missed.
     """
-    vectors = _title_vectors(spark, data_dir, "corpus")
+    vectors = _title_vectors(spark, data_dir, "corpus", settings_dir)
     related = similarity.nearest_documents(vectors, max_distance, top)
     return related.withColumnRenamed("doc_id", "question_id")
 
 
-def _title_vectors(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
+def _title_vectors(
+    spark: SparkSession, data_dir: str, scope: str, settings_dir: str | None
+) -> DataFrame:
     """Weights are fitted once on all titles, whichever column limits the comparison."""
     titles = read_corpus(spark, data_dir, "title", "tag")
-    _, vectors = weigh_documents(titles, read_rules(spark, data_dir))
+    _, vectors = weigh_documents(titles, read_rules(spark, data_dir, settings_dir))
     return vectors.withColumnRenamed(scope, "scope")

@@ -1,4 +1,8 @@
-"""Jobs that clean, count and weigh the words of questions."""
+"""Jobs that clean, count and weigh the words of questions.
+
+A ``settings_dir``, here and in the similarity and topic jobs, names stored vocabulary bounds, extra
+stop words and synonyms. ``learn_synonyms`` and ``save_text_settings`` write them.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -6,19 +10,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.defaults import SYNONYMS
-from tagtide.execution import materialize
+from tagtide.defaults import EXTRA_STOP_WORDS, MAX_DF, MIN_DF, SYNONYMS
+from tagtide.execution import materialize, output_folder, release
 from tagtide.functions import text
 from tagtide.functions.dates import WEEK, days_before, utc_day
 from tagtide.functions.numbers import sum_or_zero
 from tagtide.operators import terms
 from tagtide.operators.history import daily_titles
 from tagtide.operators.ranking import number_rows
-from tagtide.operators.snapshots import latest_day, snapshot_at
+from tagtide.operators.snapshots import snapshot_at
+from tagtide.operators.synonyms import merge_spellings
 from tagtide.operators.terms import TermRules
 from tagtide.operators.trends import question_gains
 from tagtide.schemas import QUESTION_TEXTS, QUESTIONS, STOP_WORDS
-from tagtide.sources.inputs import read_spread, read_table
+from tagtide.sources.inputs import latest_stored_day, read_spread, read_table
+from tagtide.sources.text_settings import load_rules, save_text_settings
 
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,55 +51,71 @@ def analyze_text(
     return texts.select("question_id", tokens("title"), tokens("body"))
 
 
-def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_counts(
+    spark: SparkSession, data_dir: str, *, settings_dir: str | None = None
+) -> DataFrame:
     """Build the sparse table of raw term counts over all question bodies."""
-    counts = terms.term_counts(read_corpus(spark, data_dir, "body"), read_rules(spark, data_dir))
+    rules = read_rules(spark, data_dir, settings_dir)
+    counts = terms.term_counts(read_corpus(spark, data_dir, "body"), rules)
     return counts.select(F.col("doc_id").alias("question_id"), "term", "tf")
 
 
-def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_vocabulary(
+    spark: SparkSession, data_dir: str, *, settings_dir: str | None = None
+) -> DataFrame:
     """Choose the title terms that are neither too rare nor too common, numbered by code point."""
-    rules = read_rules(spark, data_dir)
+    rules = read_rules(spark, data_dir, settings_dir)
     bags = terms.term_bags(read_corpus(spark, data_dir, "title"), rules)
     numbered = number_rows(terms.build_vocabulary(materialize(bags), rules), ["term"], "term_index")
     return numbered.select("term", "term_index", "df", "idf")
 
 
-def corpus_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_shapes(
+    spark: SparkSession, data_dir: str, *, settings_dir: str | None = None
+) -> DataFrame:
     """Size the document-term matrix of every tag and day, to see which can carry a topic model."""
     titles = daily_titles(read_table(spark, data_dir, QUESTIONS))
-    return terms.snapshot_shapes(titles, read_rules(spark, data_dir))
+    return terms.snapshot_shapes(titles, read_rules(spark, data_dir, settings_dir))
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_weights(
+    spark: SparkSession, data_dir: str, *, settings_dir: str | None = None
+) -> DataFrame:
     """Build the sparse TF-IDF matrix of all titles, each scaled to unit length."""
-    weights = terms.term_weights(read_corpus(spark, data_dir, "title"), read_rules(spark, data_dir))
+    rules = read_rules(spark, data_dir, settings_dir)
+    weights = terms.term_weights(read_corpus(spark, data_dir, "title"), rules)
     return weights.select(F.col("doc_id").alias("question_id"), "term", "weight")
 
 
-def tag_word_frequencies(spark: SparkSession, data_dir: str, *, top: int = 25) -> DataFrame:
+def tag_word_frequencies(
+    spark: SparkSession, data_dir: str, *, top: int = 25, settings_dir: str | None = None
+) -> DataFrame:
     """List the most frequent body words under each tag."""
     bodies = read_corpus(spark, data_dir, "body", "tag")
-    counts = terms.term_counts(bodies, read_rules(spark, data_dir))
+    counts = terms.term_counts(bodies, read_rules(spark, data_dir, settings_dir))
     return terms.frequent_words(counts, ["tag"], top).withColumnRenamed("documents", "questions")
 
 
-def describe_tags(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def describe_tags(
+    spark: SparkSession, data_dir: str, *, top: int = 10, settings_dir: str | None = None
+) -> DataFrame:
     """Describe each tag by the heaviest terms of the TF-IDF centroid of its titles."""
     titles = read_corpus(spark, data_dir, "title", "tag")
-    return terms.heaviest_terms(titles, read_rules(spark, data_dir), "tag", top)
+    return terms.heaviest_terms(titles, read_rules(spark, data_dir, settings_dir), "tag", top)
 
 
-def term_view_gains(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+def term_view_gains(
+    spark: SparkSession, data_dir: str, *, day: date | None = None, settings_dir: str | None = None
+) -> DataFrame:
     """Show which title words drew the views of the week up to ``day``, by default the latest."""
     questions = read_table(spark, data_dir, QUESTIONS)
-    day = day or latest_day(questions)
+    day = day or latest_stored_day(spark, data_dir, QUESTIONS)
     gains = question_gains(snapshot_at(questions, days_before(day, WEEK), day), WEEK)
     titles = read_corpus(spark, data_dir, "title").join(
         gains.select(F.col("question_id").alias("doc_id"), "gain"), "doc_id"
     )
     return (
-        terms.term_counts(titles, read_rules(spark, data_dir))
+        terms.term_counts(titles, read_rules(spark, data_dir, settings_dir))
         .groupBy("term")
         .agg(F.count("*").alias("questions"), F.sum("gain").alias("view_gain"))
         .withColumn("mean_gain", F.col("view_gain") / F.col("questions"))
@@ -104,7 +126,7 @@ def error_code_report(spark: SparkSession, data_dir: str, *, day: date | None =
     """Report the error codes people ask about, with the views of those questions on ``day``."""
     questions = read_table(spark, data_dir, QUESTIONS)
     views = (
-        snapshot_at(questions, day or latest_day(questions))
+        snapshot_at(questions, day or latest_stored_day(spark, data_dir, QUESTIONS))
         .groupBy("question_id")
         .agg(F.max("view_count").alias("views"))
     )
@@ -123,8 +145,45 @@ def error_code_report(spark: SparkSession, data_dir: str, *, day: date | None =
     )
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> TermRules:
-    return TermRules(read_table(spark, data_dir, STOP_WORDS))
+def learn_synonyms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_df: int = MIN_DF,
+    max_df: float = MAX_DF,
+    extra_stop_words: Sequence[str] = EXTRA_STOP_WORDS,
+) -> DataFrame:
+    """Find the spellings that split one word's counts, and store them as text settings.
+
+    Returns every word of the titles and bodies with its canonical spelling, the questions that
+    have it, those that have any of its spellings, and whether these make it a vocabulary term.
+    """
+    rules = TermRules(
+        read_table(spark, data_dir, STOP_WORDS), extra_stop_words, min_df=min_df, max_df=max_df
+    )
+    tokens = (text.analyze(F.col(column), synonyms={}) for column in ("title", "body"))
+    mentions = read_spread(spark, data_dir, QUESTION_TEXTS).select(
+        F.col("question_id").alias("doc_id"), F.explode(F.array_union(*tokens)).alias("term")
+    )
+    mentions = materialize(rules.without_stop_words(mentions).withColumnRenamed("term", "word"))
+    words = materialize(merge_spellings(mentions))
+    release(mentions)
+    save_text_settings(
+        spark,
+        output_folder(spark, output_dir),
+        min_df=min_df,
+        max_df=max_df,
+        extra_stop_words=extra_stop_words,
+        synonyms=words.where(F.col("word") != F.col("canonical")),
+    )
+    questions = F.lit(read_table(spark, data_dir, QUESTION_TEXTS).count())
+    return words.withColumn("in_vocabulary", rules.admits(F.col("merged_df"), questions))
+
+
+def read_rules(spark: SparkSession, data_dir: str, settings_dir: str | None = None) -> TermRules:
+    stop_words = read_table(spark, data_dir, STOP_WORDS)
+    return TermRules(stop_words) if settings_dir is None else load_rules(stop_words, settings_dir)
 
 
 def read_corpus(

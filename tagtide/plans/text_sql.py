@@ -4,17 +4,23 @@
 def plain_text(html: str) -> str:
     return rf"""
         regexp_replace({html},
-            '(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|</?[a-z!][^>]*>',
+            '(?is)<script[\s/>].*?</script\s*>|<style[\s/>].*?</style\s*>'
+                || '|<!--.*?-->|</?[a-z!][^>]*>',
             '', 'g')
         .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
         .replace('&#39;', chr(39)).replace('&nbsp;', chr(160)).replace('&amp;', '&')"""
 
 
-def tokens(html: str) -> str:
+def spellings(html: str) -> str:
     return rf"""
         regexp_extract_all(lower(coalesce({plain_text(html)}, '')),
                            '[\pL\pN_]+(?:[-.=/][\pL\pN_]+)*')
         .list_filter(lambda t: length(t) > 3 AND regexp_matches(t, '\p{{Ll}}') AND t NOT LIKE '%=%')
+        """
+
+
+def tokens(html: str) -> str:
+    return f"""{spellings(html)}
         .list_transform(lambda t: CASE WHEN t IN ('add-in', 'add-ins', 'addins') THEN 'addin'
                                        WHEN t IN ('installed', 'installing') THEN 'install'
                                        WHEN t = 'outlook.mailitem' THEN 'mailitem'
@@ -123,3 +129,33 @@ SELECT error_code, count(*) AS questions, count(DISTINCT tag) AS tags,
 FROM mentions LEFT JOIN latest USING (question_id)
 WHERE regexp_full_match(error_code, '0x[0-9a-f]{{8}}') GROUP BY error_code
 """
+
+LEARN_SYNONYMS = f"""
+WITH RECURSIVE mentions AS (
+    SELECT DISTINCT question_id, word
+    FROM (SELECT question_id, unnest({spellings("title")} || {spellings("body")}) AS word
+          FROM question_texts)
+    WHERE word NOT IN (SELECT word FROM stop_words) AND word NOT IN ('yyyy', 'application')
+), words AS (
+    SELECT word, count(*) AS df FROM mentions GROUP BY word
+), bases AS (
+    SELECT w.word, coalesce(nullif(a.word, w.word), nullif(b.word, w.word),
+                            nullif(c.word, w.word)) AS base
+    FROM words w
+    LEFT JOIN words a ON a.word = replace(w.word, '-', '')
+    LEFT JOIN words b ON b.word = string_split(w.word, '.')[-1]
+    LEFT JOIN words c ON c.word = regexp_replace(w.word, '(s|ed|ing)$', '')
+), chains AS (
+    SELECT word, word AS canonical, base FROM bases
+    UNION ALL
+    SELECT chains.word, bases.word, bases.base FROM chains JOIN bases ON bases.word = chains.base
+), ends AS (
+    SELECT word, canonical FROM chains WHERE base IS NULL
+), merged AS (
+    SELECT canonical, count(DISTINCT question_id) AS merged_df
+    FROM mentions JOIN ends USING (word) GROUP BY canonical
+)
+SELECT word, canonical, df, merged_df,
+       merged_df >= 10 AND 2 * merged_df <= (SELECT count(*) FROM question_texts) AS in_vocabulary
+FROM words JOIN ends USING (word) JOIN merged USING (canonical)
+"""

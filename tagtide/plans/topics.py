@@ -4,11 +4,15 @@ The jobs over one tag study its snapshot of ``day``, by default two days before
 cluster the ``text_column``: the snapshot's titles, or any column of ``question_texts``. All fits
 take the number of ``clusters``, the number of latent ``dims`` and a ``seed``. Jobs with a
 ``model_dir`` use the model that an earlier job stored there instead of fitting one.
+``settings_dir`` names stored text settings. ``max_passes`` limits the iterations of the axes and of
+k-means; a fit that reaches the limit is logged, and marked in its ``topic_summary``.
 
 A corpus without vocabulary cannot be clustered. That is reported, and gives no clusters.
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -17,21 +21,22 @@ from pyspark.sql import functions as F
 
 from tagtide.defaults import TOPIC_SNAPSHOT_AGE, TOPIC_TAG
 from tagtide.execution import materialize, output_folder, run_together
-from tagtide.functions.dates import days_before
+from tagtide.functions.dates import WEEK, days_before
 from tagtide.functions.numbers import without_noise
 from tagtide.operators import terms, topics
 from tagtide.operators.batches import union_batches
 from tagtide.operators.history import daily_titles
 from tagtide.operators.lsa import DIMS
 from tagtide.operators.ranking import number_rows
-from tagtide.operators.snapshots import latest_day, snapshot_at, with_tags
+from tagtide.operators.snapshots import snapshot_at, with_tags
 from tagtide.operators.terms import TermRules
 from tagtide.operators.topics import CLUSTERS, DOCUMENT, TopicFit, TopicModel
 from tagtide.operators.trends import question_gains
 from tagtide.plans.exports import distinct_titles
 from tagtide.plans.text import read_corpus, read_rules
 from tagtide.schemas import QUESTION_TEXTS, QUESTIONS, TableSpec
-from tagtide.sources.inputs import read_table
+from tagtide.sources.catalog import folder_path
+from tagtide.sources.inputs import latest_stored_day, read_table
 from tagtide.sources.models import load_model, save_model
 from tagtide.sources.tables import store
 
@@ -41,11 +46,13 @@ logger = logging.getLogger(__name__)
 CATCH_ALL = 0
 MAX_CLUSTERS = 19
 NEW_SINCE = datetime(2024, 1, 1, tzinfo=UTC)
+# The folder, below that of a refined model, that holds the model of its first fit.
+FIRST_FIT = "first_fit"
 
 TOPIC_SUMMARY = TableSpec(
     "topic_summary",
     "status string, n_samples bigint, n_features bigint, dims int, explained_variance double, "
-    "cluster_sizes array<bigint>",
+    "cluster_sizes array<bigint>, axes_converged boolean, clusters_converged boolean",
 )
 TOPIC_DESCRIPTIONS = TableSpec(
     "topic_descriptions", "cluster int, size bigint, terms array<string>, examples array<string>"
@@ -63,10 +70,13 @@ def cluster_topics(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Sort the questions of one tag into topics, and store the model and a ``topic_summary``."""
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    fit = topics.fit_topics(documents, read_rules(spark, data_dir), clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    fit = modeller.fit(documents, clusters)
     _keep(fit, output_folder(spark, output_dir))
     return _as_questions(topics.label_documents(documents, fit.members), text_column, "cluster")
 
@@ -82,11 +92,13 @@ def describe_clusters(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Summarise each topic of ``cluster_topics`` by its size, heaviest terms and first texts."""
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    rules = read_rules(spark, data_dir)
-    model, members = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    model, members = modeller.fit_or_load(documents, clusters, model_dir)
     return topics.describe(model, topics.label_documents(documents, members)).drop("corpus")
 
 
@@ -103,22 +115,17 @@ def refine_clusters(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Drop one topic of ``cluster_topics`` and fit everything anew with one cluster fewer.
 
-    Dropped questions keep their ``first_cluster`` but get no new one. The new topics are described
-    in the ``topic_descriptions`` table.
+    Dropped questions keep their ``first_cluster`` but get no new one. The new model is stored with
+    its ``topic_descriptions``, and the first one in the folder ``first_fit`` below it.
     """
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    rules = read_rules(spark, data_dir)
-    _, first = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
-    labelled = topics.label_documents(documents, first)
-    remaining = topics.filter_cluster(labelled, drop, keep=False).drop("cluster")
-    second = topics.fit_topics(remaining, rules, clusters - 1, dims, seed)
-    _store_descriptions(second, remaining, output_folder(spark, output_dir))
-    both = labelled.withColumnRenamed("cluster", "first_cluster").join(
-        second.members, DOCUMENT, "left"
-    )
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    both = modeller.refine(documents, clusters, drop, output_folder(spark, output_dir), model_dir)
     return _as_questions(both, text_column, "first_cluster", "cluster")
 
 
@@ -126,38 +133,83 @@ def elbow_curve(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_fit: bool = False,
     max_clusters: int = MAX_CLUSTERS,
+    drop: int = CATCH_ALL,
+    model_dir: str | None = None,
     tag: str = TOPIC_TAG,
     day: date | None = None,
     text_column: str = "title",
+    clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
-    """Give one tag's clustering error for each number of clusters, to pick the number from."""
+    """Give one tag's clustering error for each number of clusters, to pick the number from.
+
+    The curve is that of the questions which ``refine_clusters`` keeps, on their own axes. With
+    ``first_fit`` it is that of all questions.
+    """
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    return _error_curve(documents, read_rules(spark, data_dir), max_clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    if not first_fit:
+        _, members = modeller.fit_or_load(documents, clusters, model_dir)
+        documents = _remaining(topics.label_documents(documents, members), drop)
+    models = modeller.candidates(documents, range(1, max_clusters + 1)).models
+    return models.select("k", without_noise(F.col("sse")).alias("sse"))
 
 
 def refined_elbow_curve(
     spark: SparkSession,
     data_dir: str,
     *,
-    max_clusters: int = MAX_CLUSTERS,
-    drop: int = CATCH_ALL,
     model_dir: str | None = None,
     tag: str = TOPIC_TAG,
     day: date | None = None,
-    text_column: str = "title",
+) -> DataFrame:
+    """Give the error curve without the catch-all topic; ``elbow_curve`` has further options."""
+    return elbow_curve(spark, data_dir, model_dir=model_dir, tag=tag, day=day)
+
+
+def topic_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tag: str = TOPIC_TAG,
+    day: date | None = None,
+    earlier_day: date | None = None,
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
-    """Give the error curve of the questions that ``refine_clusters`` keeps, on their own axes."""
-    documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    rules = read_rules(spark, data_dir)
-    _, first = _fitted_or_loaded(documents, rules, model_dir, clusters, dims, seed)
-    remaining = topics.filter_cluster(topics.label_documents(documents, first), drop, keep=False)
-    return _error_curve(remaining.drop("cluster"), rules, max_clusters, dims, seed)
+    """Compare one tag's refined topics with those of ``earlier_day``, by default a week before.
+
+    ``old_topic`` and ``new_topic`` are a question's clusters in ``refine_clusters``: -1 if it gets
+    none, and null if that day lacks it. ``saved_topic`` is where the stored earlier models put its
+    later title. ``continues`` is the old topic with most questions in its new topic. The models
+    of both days are stored in the folders ``earlier`` and ``later``.
+    """
+    folder = folder_path(spark, output_folder(spark, output_dir))
+    day = day or _default_day(spark, data_dir)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+
+    def refined(name: str, snapshot_day: date | None) -> tuple[DataFrame, DataFrame]:
+        documents = _corpus_of_day(spark, data_dir, tag, snapshot_day, "title")
+        return documents, modeller.refine(documents, clusters, CATCH_ALL, f"{folder}/{name}")
+
+    (_, old), (documents, new) = run_together(
+        spark,
+        partial(refined, "earlier", earlier_day or days_before(day, WEEK)),
+        partial(refined, "later", day),
+    )
+    first, second = (load_model(spark, f"{folder}/earlier/{fit}") for fit in (FIRST_FIT, ""))
+    saved = topics.assign_refined(documents, modeller.rules, first, second, CATCH_ALL)
+    drift = topics.compare_topics(old, new, saved).drop("corpus")
+    return drift.withColumnRenamed("doc_id", "question_id")
 
 
 def choose_cluster_count(
@@ -171,14 +223,16 @@ def choose_cluster_count(
     text_column: str = "title",
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Cluster one tag's questions with the ``k`` at the elbow of the error curve.
 
     Stores the chosen model and a ``topic_summary``, as ``cluster_topics`` does.
     """
     documents = _snapshot_corpus(spark, data_dir, tag, day, text_column)
-    ks = range(1, max_clusters + 1)
-    candidates = topics.Candidates.fit(documents, read_rules(spark, data_dir), ks, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    candidates = modeller.candidates(documents, range(1, max_clusters + 1))
     chosen = materialize(candidates.at_elbow())
     fit = candidates.settle_on(chosen)
     _keep(fit, output_folder(spark, output_dir))
@@ -198,20 +252,22 @@ def cluster_word_frequencies(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """List the most frequent body words of each topic of ``cluster_topics``.
 
     The catch-all topic is left out, unless it is the ``only`` one asked for.
     """
     titles = _snapshot_corpus(spark, data_dir, tag, day, "title")
-    rules = read_rules(spark, data_dir)
-    _, members = _fitted_or_loaded(titles, rules, model_dir, clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    _, members = modeller.fit_or_load(titles, clusters, model_dir)
     if only is None:
         members = topics.filter_cluster(members, CATCH_ALL, keep=False)
     else:
         members = topics.filter_cluster(members, only, keep=True)
     bodies = topics.label_documents(read_corpus(spark, data_dir, "body"), members)
-    words = terms.frequent_words(terms.term_counts(bodies, rules), ["cluster"], top)
+    words = terms.frequent_words(terms.term_counts(bodies, modeller.rules), ["cluster"], top)
     return words.drop("documents")
 
 
@@ -223,18 +279,21 @@ def cluster_exported_titles(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Discover topics across all tags in the distinct titles of the CSV exports.
 
-    The topics are described in the ``topic_descriptions`` table.
+    The model is stored with its ``topic_descriptions``.
     """
     folder = output_folder(spark, output_dir)
     # One id can stand for several titles, so documents get serial numbers in the order of the ids.
     titles = distinct_titles(spark, data_dir, folder).withColumnRenamed("doc_id", "listed_id")
     numbered = number_rows(titles, ["listed_id", "title"], "serial")
     documents = terms.select_corpus(numbered, "serial", "title", "listed_id")
-    fit = topics.fit_topics(documents, read_rules(spark, data_dir), clusters, dims, seed)
-    _store_descriptions(fit, documents, folder)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    fit = modeller.fit(documents, clusters)
+    _keep_described(fit, documents, folder)
     return topics.label_documents(documents, fit.members).select(
         F.col("text").alias("title"), F.col("listed_id").alias("doc_id"), "cluster"
     )
@@ -248,23 +307,34 @@ def cluster_bodies(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Discover topics in the bodies of all questions; store the model and a ``topic_summary``."""
     bodies = read_corpus(spark, data_dir, "body")
-    fit = topics.fit_topics(bodies, read_rules(spark, data_dir), clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    fit = modeller.fit(bodies, clusters)
     _keep(fit, output_folder(spark, output_dir))
     return _with_texts(spark, data_dir, fit.members).select("question_id", "tag", "cluster")
 
 
 def topics_per_tag(
-    spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS, dims: int = DIMS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clusters: int = CLUSTERS,
+    dims: int = DIMS,
+    seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Fit a separate topic model on the titles of every tag, all in the same passes.
 
     A large tag is spread over many tasks and small ones share tasks, so none holds up the job.
     """
     titles = read_corpus(spark, data_dir, "title", corpus="tag")
-    fit = topics.fit_topics(titles, read_rules(spark, data_dir), clusters, dims, seed)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    fit = modeller.fit(titles, clusters)
     return (
         titles.join(fit.space.matrix.shapes, "corpus")
         .join(fit.members, DOCUMENT, "left")
@@ -283,22 +353,25 @@ def assign_new_questions(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Store a model of the older titles, load it, and sort the newer ones into its topics.
 
     With a ``model_dir`` nothing is fitted, and only the new questions are returned.
     """
-    rules = read_rules(spark, data_dir)
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
     is_new = F.col("created_at") >= F.lit(new_since)
     titles = read_corpus(spark, data_dir, "title", "created_at")
     old, new = (titles.where(chosen).drop("created_at") for chosen in (~is_new, is_new))
     fitted = []
     if model_dir is None:
         model_dir = output_folder(spark, output_dir)
-        fit = topics.fit_topics(old, rules, clusters, dims, seed)
+        fit = modeller.fit(old, clusters)
         save_model(fit.model, model_dir)
         fitted.append(fit.members)
-    members = union_batches(*fitted, topics.assign_topics(new, rules, load_model(spark, model_dir)))
+    assigned = topics.assign_topics(new, modeller.rules, load_model(spark, model_dir))
+    members = union_batches(*fitted, assigned)
     return _with_texts(spark, data_dir, members).select(
         "question_id", is_new.alias("is_new"), "cluster"
     )
@@ -312,10 +385,13 @@ def topic_view_delta(
     clusters: int = CLUSTERS,
     dims: int = DIMS,
     seed: int = 0,
+    max_passes: int | None = None,
+    settings_dir: str | None = None,
 ) -> DataFrame:
     """Track the signed daily change in views of each topic of ``cluster_bodies``."""
-    bodies, rules = read_corpus(spark, data_dir, "body"), read_rules(spark, data_dir)
-    _, members = _fitted_or_loaded(bodies, rules, model_dir, clusters, dims, seed)
+    bodies = read_corpus(spark, data_dir, "body")
+    modeller = _Modeller(read_rules(spark, data_dir, settings_dir), dims, seed, max_passes)
+    _, members = modeller.fit_or_load(bodies, clusters, model_dir)
     return (
         question_gains(read_table(spark, data_dir, QUESTIONS), 1)
         .join(members.withColumnRenamed("doc_id", "question_id"), "question_id")
@@ -324,11 +400,74 @@ def topic_view_delta(
     )
 
 
+@dataclass(frozen=True)
+class _Modeller:
+    """The settings that all fits of one job share."""
+
+    rules: TermRules
+    dims: int
+    seed: int
+    max_passes: int | None
+
+    def candidates(self, documents: DataFrame, ks: Sequence[int]) -> topics.Candidates:
+        options = self.dims, self.seed, self.max_passes
+        return topics.Candidates.fit(documents, self.rules, ks, *options)
+
+    def fit(self, documents: DataFrame, clusters: int) -> TopicFit:
+        options = self.dims, self.seed, self.max_passes
+        return topics.fit_topics(documents, self.rules, clusters, *options)
+
+    def fit_or_load(
+        self, documents: DataFrame, clusters: int, model_dir: str | None
+    ) -> tuple[TopicModel, DataFrame]:
+        """A model, and the cluster of each document under it."""
+        if model_dir is None:
+            fit = self.fit(documents, clusters)
+            return fit.model, fit.members
+        model = load_model(documents.sparkSession, model_dir)
+        return model, materialize(topics.assign_topics(documents, self.rules, model))
+
+    def refine(
+        self,
+        documents: DataFrame,
+        clusters: int,
+        drop: int,
+        folder: str,
+        model_dir: str | None = None,
+    ) -> DataFrame:
+        """Fit twice and store both models; give each document's first_cluster and cluster."""
+        spark = documents.sparkSession
+        first, members = self.fit_or_load(documents, clusters, model_dir)
+        labelled = topics.label_documents(documents, members)
+        remaining = _remaining(labelled, drop)
+        second, _ = run_together(
+            spark,
+            partial(self.fit, remaining, clusters - 1),
+            partial(save_model, first, f"{folder_path(spark, folder)}/{FIRST_FIT}"),
+        )
+        _keep_described(second, remaining, folder)
+        renamed = labelled.withColumnRenamed("cluster", "first_cluster")
+        return renamed.join(second.members, DOCUMENT, "left")
+
+
+def _remaining(labelled: DataFrame, drop: int) -> DataFrame:
+    return topics.filter_cluster(labelled, drop, keep=False).drop("cluster")
+
+
+def _default_day(spark: SparkSession, data_dir: str) -> date | None:
+    return days_before(latest_stored_day(spark, data_dir, QUESTIONS), TOPIC_SNAPSHOT_AGE)
+
+
 def _snapshot_corpus(
     spark: SparkSession, data_dir: str, tag: str, day: date | None, text_column: str
+) -> DataFrame:
+    return _corpus_of_day(spark, data_dir, tag, day or _default_day(spark, data_dir), text_column)
+
+
+def _corpus_of_day(
+    spark: SparkSession, data_dir: str, tag: str, day: date | None, text_column: str
 ) -> DataFrame:
     questions = read_table(spark, data_dir, QUESTIONS)
-    day = day or days_before(latest_day(questions), TOPIC_SNAPSHOT_AGE)
     snapshot = daily_titles(with_tags(snapshot_at(questions, day), [tag]))
     if text_column != "title":
         texts = read_table(spark, data_dir, QUESTION_TEXTS).select("question_id", text_column)
@@ -336,28 +475,6 @@ def _snapshot_corpus(
     return materialize(terms.select_corpus(snapshot, "question_id", text_column))
 
 
-def _fitted_or_loaded(
-    documents: DataFrame,
-    rules: TermRules,
-    model_dir: str | None,
-    clusters: int,
-    dims: int,
-    seed: int,
-) -> tuple[TopicModel, DataFrame]:
-    if model_dir is None:
-        fit = topics.fit_topics(documents, rules, clusters, dims, seed)
-        return fit.model, fit.members
-    model = load_model(documents.sparkSession, model_dir)
-    return model, materialize(topics.assign_topics(documents, rules, model))
-
-
-def _error_curve(
-    documents: DataFrame, rules: TermRules, max_clusters: int, dims: int, seed: int
-) -> DataFrame:
-    candidates = topics.Candidates.fit(documents, rules, range(1, max_clusters + 1), dims, seed)
-    return candidates.models.select("k", without_noise(F.col("sse")).alias("sse"))
-
-
 def _keep(fit: TopicFit, folder: str) -> None:
     """Store the model of a single corpus, and store and log its summary."""
     status = (
@@ -379,9 +496,13 @@ def _keep(fit: TopicFit, folder: str) -> None:
     logger.info("Topic model in %s: %s", folder, stored.first().asDict())
 
 
-def _store_descriptions(fit: TopicFit, documents: DataFrame, folder: str) -> None:
-    labelled = topics.label_documents(documents, fit.members)
-    store(topics.describe(fit.model, labelled), folder, TOPIC_DESCRIPTIONS)
+def _keep_described(fit: TopicFit, documents: DataFrame, folder: str) -> None:
+    descriptions = topics.describe(fit.model, topics.label_documents(documents, fit.members))
+    run_together(
+        documents.sparkSession,
+        partial(store, descriptions, folder, TOPIC_DESCRIPTIONS),
+        partial(save_model, fit.model, folder),
+    )
 
 
 def _as_questions(documents: DataFrame, text_column: str, *others: str) -> DataFrame:

@@ -8,12 +8,15 @@ import pytest
 
 from tagtide import execution
 from tagtide.execution import broadcast_if_small, materialize, scratch_scope, shared_folder
+from tagtide.operators import terms
+from tagtide.operators.components import connected_components
 from tagtide.operators.snapshots import snapshot_at
 from tagtide.operators.trends import view_deltas, views_by_tag
 from tagtide.plans import community, text, trends
 from tagtide.schemas import QUESTIONS
 from tagtide.sources.inputs import read_table
 from tagtide.sources.tables import store
+from tests.executed import executed_plans
 from tests.tables import day
 
 
@@ -46,6 +49,24 @@ def test_each_text_is_analysed_once(spark, odd_dir, capsys):
     assert plan_of(text.term_counts(spark, odd_dir), capsys).count("regexp_extract_all") == 1
 
 
+def test_no_term_join_has_a_constant_key_or_stop_words(spark, odd_dir, as_on_a_cluster):
+    rules = text.read_rules(spark, odd_dir)
+    bags = materialize(terms.term_bags(text.read_corpus(spark, odd_dir, "title"), rules))
+    vocabulary = terms.build_vocabulary(bags, rules)
+    (plan,) = executed_plans(spark, vocabulary.collect)
+    assert "SortMergeJoin" not in plan and not re.search(r"partitioning\(corpus#\d+, \d+\)", plan)
+    weights = terms.tfidf(bags, rules, materialize(vocabulary))
+    top_down = weights._jdf.queryExecution().optimizedPlan().toString()
+    joins = re.findall("Join (LeftAnti|Inner)", top_down)
+    assert joins == ["Inner", "LeftAnti"]
+
+
+def test_a_loop_leaves_only_its_result_behind(spark):
+    with scratch_scope(spark) as folder:
+        connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+        assert len(list(Path(folder).iterdir())) == 1
+
+
 def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch, capsys, as_on_a_cluster):
     def is_broadcast(side) -> bool:
         return "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(side), "id"), capsys)
@@ -54,6 +75,9 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch, capsys, as
     assert is_broadcast(materialize(spark.range(10)))
     assert not is_broadcast(materialize(spark.range(100_000)))
     assert not is_broadcast(spark.range(10**12))
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 1000)
+    assert is_broadcast(materialize(spark.range(1000)))
+    assert not is_broadcast(materialize(spark.range(1001)))
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_scope_removes_it(spark):

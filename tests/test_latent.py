@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tagtide.operators import dense, lsa, sparse, svd
+from tagtide.operators.terms import weigh_documents
 from tagtide.plans import latent
 from tagtide.plans.latent_sql import USABLE_EMBEDDINGS
 from tagtide.plans.text import read_corpus, read_rules
@@ -48,7 +49,7 @@ def iterated(spark, tmp_path_factory):
         return folder, latent.lsa_components(spark, folder, dims=DIMS)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(svd, "FOLD", SLOTS)
+        patch.setattr(svd, "SLOTS_PER_VECTOR", (SLOTS - 12) // DIMS)
         patch.setattr(svd, "OVERSAMPLING", 12)
         return side_by_side(fit, CORPORA)
 
@@ -87,7 +88,8 @@ def test_a_vocabulary_beyond_the_fold_is_iterated_to_the_leading_axes(iterated,
 
 
 def test_sharded_axes_have_the_same_bits_for_any_partitioning(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(svd, "FOLD", 64)
+    monkeypatch.setattr(svd, "SLOTS_PER_VECTOR", 3)
+    monkeypatch.setattr(sparse, "MAX_TASK_LOAD", 2000)
     monkeypatch.setattr(dense, "ROWS_PER_SHARD", 32)
     monkeypatch.setattr(dense, "FAN_IN", 3)
     monkeypatch.setattr(sparse, "MAX_BLOCK_LOAD", 1200)
@@ -103,7 +105,7 @@ def test_sharded_axes_have_the_same_bits_for_any_partitioning(spark, tmp_path, m
 
 
 def test_each_corpus_gets_axes_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(svd, "FOLD", 64)
+    monkeypatch.setattr(svd, "SLOTS_PER_VECTOR", 1)
     documents = [
         *texts(CORPORA["topical"], "wide"),
         *texts(brute_force.planted_titles([30, 20, 20]), "narrow", 1000),
@@ -115,11 +117,31 @@ def test_each_corpus_gets_axes_of_its_own(spark, tmp_path, monkeypatch):
     spectrum = rows(lsa.fit_space(corpora, read_rules(spark, folder), dims=30).spectrum)
     for tag, dims in {"wide": 30, "narrow": 24, "few documents": 20, "bare": 0}.items():
         corpus = Corpus.read(folder, table=f"(FROM question_texts WHERE tag = '{tag}')")
-        values = [value for name, _, value in spectrum if name == tag]
+        values = [value for name, _, value, converged in spectrum if name == tag and converged]
         assert len(values) == dims
         np.testing.assert_allclose(values, corpus.svd(30)[0], rtol=0.03, atol=1e-6)
 
 
+def test_axes_that_have_not_converged_are_reported(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(svd, "OVERSAMPLING", 2)
+    folder = write_tables(tmp_path, question_texts=texts(CORPORA["topical"]))
+    corpus = read_corpus(spark, folder, "title"), read_rules(spark, folder)
+    assert set(rows(lsa.fit_space(*corpus, dims=2).spectrum, "converged")) == {(True,)}
+    assert "not converged" not in caplog.text
+    assert set(rows(lsa.fit_space(*corpus, 2, max_passes=1).spectrum, "converged")) == {(False,)}
+    assert "not converged in 1 passes" in caplog.text
+
+
+def test_a_pass_shuffles_the_basis_but_not_the_matrix(spark, odd_dir, as_on_a_cluster):
+    corpus = read_corpus(spark, odd_dir, "title")
+    vocabulary, vectors = weigh_documents(corpus, read_rules(spark, odd_dir))
+    basis = vocabulary.selectExpr("corpus", "term_index AS row", "array(1D) AS vector")
+    with sparse.TermMatrix.of(vectors, vocabulary).in_bands() as bands:
+        plan = bands.gram_times(basis)._jdf.queryExecution().executedPlan().toString()
+    above_the_cache = plan[: plan.index("InMemoryTableScan")]
+    assert "CoGroups" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_an_empty_vocabulary_is_logged_and_gives_no_rows(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, question_texts=texts(["too few", None]))
     assert rows(latent.lsa_vectors(spark, folder)) == []

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import analyze, strip_html
 from tagtide.operators.terms import TermRules, select_corpus, term_weights
-from tagtide.plans.text import analyze_text
-from tests.compare import rows
+from tagtide.plans.similarity import cosine_distances
+from tagtide.plans.text import analyze_text, learn_synonyms, term_counts, title_vocabulary
+from tagtide.plans.topics import cluster_bodies
+from tagtide.sources.text_settings import save_text_settings
+from tests.compare import labels_of, rows
 from tests.tables import texts, write_tables
 
 PLAIN_TEXTS = {
     "<p>left</p><p>right</p>": "leftright",
     '<Script>var t="</p>";</SCRIPT\n>hello<!-- a > b -->': "hello",
     "1 < 2 &amp;lt; &lt;b&gt;&nbsp;&copy;": "1 < 2 &lt; <b>\N{NO-BREAK SPACE}&copy;",
+    "<style-guide>kept</style-guide><style>x</style>": "kept",
     None: None,
 }
 TOKENS = {
@@ -60,3 +64,31 @@ def test_weights_worked_out_by_hand(spark):
         (2, "beta", 1.0),
         (3, "beta", 1.0),
     ]
+
+
+def test_learned_synonyms_and_settings_reach_the_other_jobs(spark, tmp_path, out):
+    titles = ["Add-Ins addin", "addins noise", "item.loading loads", "loading load", "news", None]
+    folder = write_tables(tmp_path / "in", question_texts=texts(titles))
+    assert rows(learn_synonyms(spark, folder, out, min_df=2, extra_stop_words=["noise"])) == [
+        ("add-ins", "addin", 1, 2, True),
+        ("addin", "addin", 1, 2, True),
+        ("addins", "addin", 1, 2, True),
+        ("item.loading", "load", 1, 2, True),
+        ("load", "load", 1, 2, True),
+        ("loading", "load", 1, 2, True),
+        ("loads", "load", 1, 2, True),
+        ("news", "news", 1, 1, False),
+    ]
+    counts = [(1, "addin", 2), (2, "addin", 1), (3, "load", 2), (4, "load", 2), (5, "news", 1)]
+    assert rows(term_counts(spark, folder, settings_dir=out)) == counts
+    pairs = cosine_distances(spark, folder, settings_dir=out)
+    assert rows(pairs, "question_a", "question_b") == [(1, 2), (3, 4)]
+    assert labels_of(cluster_bodies(spark, folder, settings_dir=out)) == [0, 0, 1, 1, 2, 2]
+
+
+def test_settings_can_be_written_by_hand(spark, tmp_path, out):
+    spellings = {"grey": "gray"}
+    save_text_settings(spark, out, min_df=1, max_df=1, extra_stop_words=[], synonyms=spellings)
+    folder = write_tables(tmp_path / "in", question_texts=texts(["grey yyyy", "gray"]))
+    vocabulary = title_vocabulary(spark, folder, settings_dir=out)
+    assert rows(vocabulary, "term", "df") == [("gray", 2), ("yyyy", 1)]

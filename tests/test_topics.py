@@ -8,8 +8,9 @@ import pytest
 
 from tagtide.plans import topics
 from tagtide.plans.exports_sql import DISTINCT_TITLES
-from tagtide.plans.text_sql import DAILY_VIEWS, TERM_COUNTS
+from tagtide.plans.text_sql import DAILY_VIEWS, TERM_COUNTS, counted_terms
 from tagtide.sources.inputs import read_table
+from tagtide.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import Corpus, assert_good_clustering
 from tests.compare import assert_matches_sql, labels_of, rows, run_sql
@@ -30,25 +31,31 @@ def outputs(data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def run(spark, data_dir, outputs):
     """The result of each job with its defaults. What it stores lies under its name in outputs."""
-    fitting = [
+    jobs = [
+        topics.topic_drift,
+        topics.refine_clusters,
+        topics.elbow_curve,
+        topics.refined_elbow_curve,
+        first_elbow_curve,
         topics.cluster_topics,
         topics.describe_clusters,
-        topics.elbow_curve,
+        topics.cluster_word_frequencies,
         topics.cluster_exported_titles,
         topics.cluster_bodies,
         topics.topic_view_delta,
         topics.topics_per_tag,
+        topics.assign_new_questions,
     ]
-    loading = [topics.cluster_word_frequencies, topics.refine_clusters, topics.refined_elbow_curve]
 
     def start(job):
-        options = {"model_dir": outputs / "cluster_topics"} if job in loading else {}
-        if "output_dir" in signature(job).parameters:
-            options["output_dir"] = outputs / job.__name__
-        return job(spark, data_dir, **options)
+        stores = "output_dir" in signature(job).parameters
+        return job(spark, data_dir, *([outputs / job.__name__] if stores else []))
+
+    return side_by_side(start, jobs)
 
-    fitted, loaded = side_by_side(start, fitting), side_by_side(start, loading)
-    return lambda job: fitted(job) if job in fitting else loaded(job)
+
+def first_elbow_curve(spark, data_dir):
+    return topics.elbow_curve(spark, data_dir, first_fit=True)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +79,7 @@ def test_cluster_topics_fits_well_and_reports_the_fit(spark, outputs, studied, l
     assert_good_clustering(studied.vectors(), labels, 8)
     summary = read_table(spark, outputs / "cluster_topics", topics.TOPIC_SUMMARY).first()
     kept = (studied.weights @ studied.svd()[1]).var(axis=0).sum() / studied.weights.var(0).sum()
-    assert summary.status == "fitted"
+    assert summary.status == "fitted" and summary.axes_converged and summary.clusters_converged
     assert (summary.n_samples, summary.n_features) == studied.weights.shape
     assert summary.explained_variance == pytest.approx(kept)
     assert summary.cluster_sizes == list(np.bincount(labels))
@@ -95,7 +102,7 @@ def test_describe_clusters_refits_the_same_clusters(run, data_dir, studied, labe
         assert examples == [title for title, n in zip(titles, labels) if n == cluster][:10]
 
 
-def test_word_frequencies_from_a_stored_model(run, data_dir, studied, labels):
+def test_word_frequencies_of_all_topics_but_the_catch_all(run, data_dir, studied, labels):
     cluster_of, counts = dict(zip(studied.ids, labels)), [Counter() for _ in range(8)]
     for cell in run_sql(TERM_COUNTS, data_dir).to_pylist():
         counts[cluster_of.get(cell["question_id"], 0)][cell["term"]] += cell["tf"]
@@ -117,10 +124,10 @@ def test_refining_fits_anew_without_the_catch_all(spark, run, outputs, remaining
     assert rows(described, "cluster", "size") == list(enumerate(np.bincount(second)))
 
 
-@pytest.mark.parametrize("job", [topics.elbow_curve, topics.refined_elbow_curve])
+@pytest.mark.parametrize("job", [first_elbow_curve, topics.elbow_curve, topics.refined_elbow_curve])
 def test_error_curves(run, studied, remaining, job):
     curve = dict(rows(run(job)))
-    vectors = (studied if job is topics.elbow_curve else remaining).vectors()
+    vectors = (studied if job is first_elbow_curve else remaining).vectors()
     total = brute_force.total_error(vectors)
     assert list(curve) == list(range(1, 20))
     assert curve[1] == pytest.approx(total)
@@ -130,6 +137,52 @@ def test_error_curves(run, studied, remaining, job):
         assert total - curve[k] == pytest.approx(best_drop, rel=0.2)
 
 
+def test_a_refined_model_and_its_first_fit_can_be_loaded(spark, run, data_dir, outputs):
+    refined, folder = run(topics.refine_clusters), outputs / "refine_clusters"
+    sizes = refined.where("cluster IS NOT NULL").groupBy("cluster").count()
+    assert rows(load_model(spark, folder).clusters, "cluster", "size") == rows(sizes)
+    from_first = topics.cluster_word_frequencies(spark, data_dir, model_dir=folder / "first_fit")
+    assert rows(from_first) == rows(run(topics.cluster_word_frequencies))
+
+
+def test_drift_compares_two_refined_fits(run, data_dir):
+    drift = run(topics.topic_drift).collect()
+    later = dict(rows(run(topics.refine_clusters).fillna(-1), "question_id", "cluster"))
+    assert {row.question_id: row.new_topic for row in drift if row.new_topic is not None} == later
+    earlier = STUDIED.replace("- 2", "- 9")
+    if not Corpus.read(data_dir, table=earlier).terms:
+        assert {(row.old_topic, row.saved_topic, row.continues) for row in drift} == {(None,) * 3}
+        return
+    old_ids, same_ids = (
+        set(run_sql(statement, data_dir)["question_id"].to_pylist())
+        for statement in (f"FROM {earlier}", f"{earlier} INTERSECT {STUDIED}")
+    )
+    assert {row.question_id for row in drift if row.old_topic is not None} == old_ids
+    assert {row.question_id for row in drift if row.saved_topic is not None} == later.keys()
+    assert all(row.saved_topic == row.old_topic for row in drift if row.question_id in same_ids)
+    shared = Counter((row.new_topic, row.old_topic) for row in drift)
+    for row in drift:
+        count, old = min((-shared[row.new_topic, old], old) for old in range(7))
+        assert row.continues == (old if count and row.new_topic not in (None, -1) else None)
+
+
+def test_new_titles_lie_nearest_the_mean_of_their_old_cluster(run, data_dir):
+    old = Corpus.read(data_dir, table="(FROM question_texts WHERE epoch(created_at) < 1704067200)")
+    result = rows(run(topics.assign_new_questions))
+    clusters = [cluster for _, is_new, cluster in result if not is_new]
+    assert_good_clustering(old.vectors(), clusters, 8)
+    new = {doc_id: cluster for doc_id, is_new, cluster in result if is_new}
+    idf = 1 + np.log((1 + len(old.ids)) / (1 + (old.weights > 0).sum(axis=0)))
+    counts = np.zeros((len(new), len(old.terms)))
+    for cell in run_sql(counted_terms("title", "question_id"), data_dir).to_pylist():
+        if cell["question_id"] in new and cell["term"] in old.terms:
+            counts[list(new).index(cell["question_id"]), old.terms.index(cell["term"])] = cell["tf"]
+    vectors, points = old.vectors(), brute_force.unit_rows(counts * idf @ old.svd()[1])
+    means = [vectors[np.equal(clusters, n)].mean(axis=0) for n in range(8)]
+    nearest = brute_force.squared_distances(points, means).argmin(axis=1)
+    assert np.equal(nearest, list(new.values())).sum() >= 0.9 * len(new)
+
+
 def test_cluster_exported_titles(spark, run, data_dir, outputs):
     result = rows(run(topics.cluster_exported_titles), "doc_id", "title", "cluster")
     titles = f"(SELECT row_number() OVER (ORDER BY doc_id, title) AS n, * FROM ({DISTINCT_TITLES}))"
