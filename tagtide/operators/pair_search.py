@@ -10,9 +10,10 @@ is left of it are the pairs that share no further term, in a closing bucket of j
 that have enough weight on its terms alone.
 
 An entry is one vector in one ``bucket``. It has ``passed`` its terms up to the bucket's last, has
-the squared weight ``held`` on the bucket's terms, and remembers the last term that it ``skipped``.
-``direction`` is a hash of the proportions of its held weights, and ``tails`` is its squared weight
-from each place on.
+the squared weight ``held`` on the bucket's terms, and lists the terms that it ``skipped``. A pair
+belongs to the one bucket in which it has skipped no common term, so it is scored at most once, and
+only then are its whole vectors fetched. ``direction`` is a hash of the proportions of an entry's
+held weights, and ``tails`` is its squared weight from each place on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,52 +30,95 @@ from tagtide.operators.ranking import top_per_group
 CROWD = 256
 
 
-def close_pairs(vectors: DataFrame, max_distance: float, leaders: int | None = None) -> DataFrame:
+def close_pairs(
+    vectors: DataFrame, max_distance: float, leaders: int | None = None, crowd: int | None = None
+) -> DataFrame:
     """The ids ``a < b`` of distinct vectors within ``max_distance``, and their ``distance``.
 
     In a closing bucket, among vectors that point the same way on its terms, the heavier one is
     closer to every other vector. With ``leaders``, only that many of the heaviest are paired with
     the rest. That loses none of anyone's ``leaders - 1`` nearest neighbours, and even a single
-    leader keeps every chain connected.
+    leader keeps every chain connected. A ``crowd`` below ``CROWD`` splits buckets sooner, which
+    takes more steps but joins fewer rows.
     """
+    threshold = 1 - max_distance - NOISE / 2
+    x, y = (
+        broadcast_if_small(vectors.select("id", "scope", "terms", "weights")).toDF(
+            key, f"{side}_scope", f"{side}_terms", f"{side}_weights"
+        )
+        for key, side in ("ax", "by")
+    )
+    return (
+        candidate_pairs(vectors, max_distance, leaders, crowd)
+        .join(x, "a")
+        .join(y, "b")
+        # A generator keeps the optimizer from computing the cosine again for the filter.
+        .withColumn("cosine", F.explode(F.array(_cosine())))
+        .where(F.col("cosine") >= threshold)
+        .select("a", "b", without_noise(1 - F.col("cosine")).alias("distance"))
+    )
+
+
+def candidate_pairs(
+    vectors: DataFrame, max_distance: float, leaders: int | None = None, crowd: int | None = None
+) -> DataFrame:
+    """The ids ``a < b`` that ``close_pairs`` has to score, each pair once."""
     if not 0 <= max_distance < 1:
         raise ValueError(f"max_distance must be at least 0 and below 1, not {max_distance}.")
     threshold = 1 - max_distance - NOISE / 2
-    small, large = _filed(vectors, threshold**2, leaders)
-    met = [bounded_join(_side(small, "x"), _side(small, "y"), "bucket").where("x_id < y_id")]
-    if large is not None:
-        tiles = tiled_join(_side(large.where("seeks"), "x"), _side(large, "y", "seeks"), "bucket")
-        met.append(tiles.where("x_id < y_id OR NOT y_seeks").drop("y_seeks"))
+    small, large = _filed(vectors, threshold**2, leaders, min(crowd or CROWD, CROWD))
+    # Of two close vectors, one has at least the threshold of its squared weight on shared terms.
+    small = small.withColumn("seeks", F.col("held") + F.col("tails")[F.col("passed")] >= threshold)
+    met = [
+        join(_side(entries.where("seeks"), "x"), _side(entries, "y", "seeks"), "bucket")
+        for join, entries in ((bounded_join, small), (tiled_join, large))
+        if entries is not None
+    ]
     return (
         union_batches(*met)
-        .where(_may_reach(threshold))
-        # A generator keeps the optimizer from moving the costly test ahead of the cheap ones.
-        .withColumn("cosine", F.explode(F.array(_cosine())))
-        .where(F.col("cosine") >= threshold)
-        .groupBy(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b"))
-        .agg(without_noise(1 - F.max("cosine")).alias("distance"))
+        .where("x_id < y_id OR NOT y_seeks")
+        .where(_may_reach(threshold) & ~F.arrays_overlap("x_skipped", "y_skipped"))
+        .select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b"))
     )
 
 
 def _filed(
-    vectors: DataFrame, floor: float, leaders: int | None
+    vectors: DataFrame, floor: float, leaders: int | None, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The entries of small buckets, and of large ones, where only one that ``seeks`` meets all."""
-    entries, small, large, moved = _unfiled(vectors), [], [], []
-    while True:
-        entries = materialize(_by_next_term(entries, floor))
-        crowds = materialize(_crowds(entries))
-        if crowds.isEmpty():
-            small.append(entries)
-            break
+    unfiled, small, large, moved = _unfiled(vectors), [], [], []
+    entries = materialize(_by_next_term(unfiled, floor))
+    while not (crowds := materialize(_crowds(entries, limit))).isEmpty():
+        if not moved and not (roamers := materialize(_roamers(vectors, entries, crowds))).isEmpty():
+            entries = entries.join(broadcast_if_small(roamers), "id", "left_anti")
+            scopes = unfiled.join(broadcast_if_small(roamers), "scope", "left_semi")
+            large.append(scopes.join(roamers, ["scope", "id"], "left").fillna(False, "seeks"))
         small.append(entries.join(broadcast_if_small(crowds), "bucket", "left_anti"))
-        staying, entries = _parted(entries, crowds)
+        staying, moving = _parted(entries, crowds, limit)
         large.append(staying)
-        moved.append(entries)
+        moved.append(moving)
+        entries = materialize(_by_next_term(moving, floor))
     if not moved:
-        return union_batches(*small), None
+        return entries, None
     closing = _closing(union_batches(*moved), floor, leaders)
-    return union_batches(*small), materialize(union_batches(*large, closing))
+    return union_batches(*small, entries), materialize(union_batches(*large, closing))
+
+
+def _roamers(vectors: DataFrame, entries: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The vectors whose crowds would be more work than seeking through their whole scope once.
+
+    These are long vectors of common terms, which no bucket sets apart.
+    """
+    work = F.least("crowd", _subsets_ahead())
+    sizes = materialize(vectors.groupBy("scope").agg(F.count("*").alias("size")))
+    return (
+        entries.join(broadcast_if_small(crowds), "bucket")
+        .groupBy("scope", "id")
+        .agg(F.sum(work).alias("work"))
+        .join(broadcast_if_small(sizes), "scope")
+        .where(F.col("work") > F.col("size"))
+        .select("scope", "id", F.lit(True).alias("seeks"))
+    )
 
 
 def _unfiled(vectors: DataFrame) -> DataFrame:
@@ -89,7 +133,7 @@ def _unfiled(vectors: DataFrame) -> DataFrame:
         F.xxhash64("scope").alias("direction"),
         F.lit(0).alias("passed"),
         F.lit(0.0).alias("held"),
-        F.lit(None).cast("long").alias("skipped"),
+        F.array().cast("array<long>").alias("skipped"),
     ).withColumn("tails", tails)
 
 
@@ -97,24 +141,28 @@ def _subsets_ahead() -> Column:
     return F.pow(2, F.size("terms") - F.col("passed"))
 
 
-def _crowds(entries: DataFrame) -> DataFrame:
+def _crowds(entries: DataFrame, limit: int) -> DataFrame:
     """Each crowded bucket, with the term that most of its entries skipped and how many did not."""
-    skippers = F.when(F.col("skipped").isNotNull(), F.col("crowd")).otherwise(0)
+    skippers = F.when(F.col("last").isNotNull(), F.col("crowd")).otherwise(0)
     return (
-        entries.groupBy("bucket", "skipped")
+        entries.groupBy("bucket", _last_skipped().alias("last"))
         .agg(F.count("*").alias("crowd"), F.max(_subsets_ahead()).alias("most_subsets"))
         .groupBy("bucket")
         .agg(
             F.sum("crowd").alias("crowd"),
             F.max("most_subsets").alias("most_subsets"),
-            F.max_by("skipped", skippers).alias("mostly_skipped"),
+            F.max_by("last", skippers).alias("mostly_skipped"),
             (F.sum("crowd") - F.max(skippers)).alias("outsiders"),
         )
-        .where(F.col("crowd") > CROWD)
+        .where(F.col("crowd") > limit)
     )
 
 
-def _parted(entries: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _last_skipped() -> Column:
+    return F.try_element_at("skipped", F.lit(-1))
+
+
+def _parted(entries: DataFrame, crowds: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Of the entries in crowds: those needed where they are, and those that move on.
 
     Two entries that skipped the same term meet under that term. So a crowd in which nearly all
@@ -122,8 +170,8 @@ def _parted(entries: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame
     Elsewhere an entry moves on, unless it is so long that being filed under every subset of its
     terms ahead would be more work than meeting the whole crowd.
     """
-    crowd, settled = F.col("crowd"), F.col("outsiders") <= CROWD
-    is_outsider = ~F.col("skipped").eqNullSafe(F.col("mostly_skipped"))
+    crowd, settled = F.col("crowd"), F.col("outsiders") <= limit
+    is_outsider = ~_last_skipped().eqNullSafe(F.col("mostly_skipped"))
     seeks = F.when(settled, is_outsider).otherwise(_subsets_ahead() > crowd)
     is_sought = F.when(settled, F.col("outsiders") > 0).otherwise(F.col("most_subsets") > crowd)
     crowded = entries.join(broadcast_if_small(crowds), "bucket")
@@ -139,7 +187,6 @@ def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
     ahead = F.slice("tails", passed + 1, F.size("terms") - passed)
     place = passed + F.col("step")
     square = F.col("weights")[place] ** 2
-    just_skipped = F.when(F.col("step") > 0, F.get("terms", place - 1))
     return (
         entries.select("*", F.posexplode(ahead).alias("step", "tail"))
         .where(held + F.col("tail") >= floor)
@@ -149,7 +196,7 @@ def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
                 "direction": F.xxhash64("direction", F.rint(square / (held + square) / NOISE)),
                 "passed": place + 1,
                 "held": held + square,
-                "skipped": F.coalesce(just_skipped, "skipped"),
+                "skipped": F.concat("skipped", F.slice("terms", passed + 1, F.col("step"))),
             }
         )
         .drop("step", "tail")
@@ -158,7 +205,11 @@ def _by_next_term(entries: DataFrame, floor: float) -> DataFrame:
 
 def _closing(entries: DataFrame, floor: float, leaders: int | None) -> DataFrame:
     closing = entries.where(F.col("held") >= floor).withColumns(
-        {"bucket": F.xxhash64("bucket", F.lit("closing")), "passed": F.size("terms")}
+        {
+            "bucket": F.xxhash64("bucket", F.lit("closing")),
+            "skipped": F.concat("skipped", F.slice("terms", F.col("passed") + 1, F.size("terms"))),
+            "passed": F.size("terms"),
+        }
     )
     if leaders is None:
         return closing.withColumn("seeks", F.lit(True))
@@ -175,7 +226,7 @@ def _side(entries: DataFrame, prefix: str, *more: str) -> DataFrame:
         "ahead": F.slice("terms", passed + 1, F.size("terms")),
         "peak": F.array_max(F.slice("weights", passed + 1, F.size("terms"))),
     }
-    names = ["id", "scope", "terms", "weights", "held", *derived, *more]
+    names = ["id", "skipped", "held", *derived, *more]
     return entries.withColumns(derived).select(
         "bucket", *(F.col(name).alias(f"{prefix}_{name}") for name in names)
     )

@@ -81,10 +81,11 @@ def nearest_documents(vectors: DataFrame, max_distance: float, k: int) -> DataFr
     """Each document's ``k`` nearest within ``max_distance``, by distance and then ``related_id``.
 
     Neighbours are found once per group of copies. A group keeps one more than ``k``, because each
-    member strikes itself from the list.
+    member strikes itself from the list. Buckets are split down to a few times ``k``, so the rows
+    joined for a document do not grow with the number of documents that share its terms.
     """
     copies = Copies.of(vectors)
-    pairs = close_pairs(copies.groups, max_distance, leaders=k + 1)
+    pairs = close_pairs(copies.groups, max_distance, leaders=k + 1, crowd=4 * (k + 1))
     both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("a", "b")
     neighbours = pairs.select(both_ways, "distance").unionByName(copies.inner_pairs())
     graded = neighbours.withColumn("grade", F.round("distance", 9))

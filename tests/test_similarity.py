@@ -2,15 +2,20 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from tagtide import execution
 from tagtide.execution import materialize
 from tagtide.operators import joins, pair_search
 from tagtide.operators.components import connected_components
+from tagtide.operators.similarity import Copies
 from tagtide.plans import similarity as jobs
 from tagtide.plans import similarity_sql
+from tests.brute_force import unit_rows
 from tests.compare import assert_same_table, rows, run_sql
+from tests.executed import executed_plans
 from tests.parallel import side_by_side
 from tests.tables import texts, write_tables
 
@@ -67,6 +72,49 @@ def test_near_copies_are_linked_with_work_in_proportion_to_their_number(spark, m
     assert sum(written) <= size * sum(ahead + 1 for ahead in range(1, 9))
 
 
+@pytest.mark.parametrize(("length", "vocabulary"), [(24, 60), (4, 14)])
+def test_no_pair_is_scored_twice(spark, monkeypatch, length, vocabulary):
+    """Long vectors of few terms share most buckets, yet cost no more than meeting all others."""
+
+    def counted(join):
+        def run(*arguments):
+            joined.append(join(*arguments))
+            return joined[-1]
+
+        return run
+
+    size, joined, rng = 500, [], np.random.default_rng(0)
+    monkeypatch.setattr(pair_search, "CROWD", 16)
+    for name in ("bounded_join", "tiled_join"):
+        monkeypatch.setattr(pair_search, name, counted(getattr(joins, name)))
+    terms = np.sort([rng.choice(vocabulary, length, replace=False) for _ in range(size)])
+    weights = unit_rows(rng.uniform(1, 2, terms.shape))
+    columns = {"id": range(size), "scope": ["all"] * size, "terms": [*terms], "weights": [*weights]}
+    scored = rows(pair_search.candidate_pairs(spark.createDataFrame(pa.table(columns)), 0.5))
+    whole = np.zeros((size, vocabulary))
+    np.put_along_axis(whole, terms, weights, axis=1)
+    assert len(scored) == len(set(scored))
+    assert set(scored) >= set(zip(*np.nonzero(np.triu(whole @ whole.T, 1) >= 0.5)))
+    assert sum(pairs.count() for pairs in joined) <= size**2
+
+
+def test_a_mass_copied_title_and_the_centre_of_a_star_are_split(spark, settings, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", 0)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    many = spark.range(1, 20_000, numPartitions=8)
+    title = "id AS doc_id", "'all' AS scope", "array(1L) AS terms", "array(1D) AS weights"
+    copies, star = materialize(many.selectExpr(*title)), many.selectExpr("id AS a", "2L AS b")
+    for run in (lambda: Copies.of(copies), lambda: connected_components(star)):
+        assert any("skew=true" in plan for plan in executed_plans(spark, run))
+
+
 def test_components_of_long_chains_and_a_large_star(spark):
     nodes = list(range(-100, 500))
     random.Random(0).shuffle(nodes)
