@@ -1,12 +1,12 @@
 """What else answerers know. Here an answerer is a user id, since that is what gets looked up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.feeds import TOP_TAG_ITEM
 from tagtide.functions.numbers import percent, quotient
 from tagtide.functions.requests import top_tags_request
-from tagtide.operators.crawls import flatten_items, good_fetches
+from tagtide.operators.crawls import flatten_items, good_fetches, with_response
 from tagtide.operators.ranking import number_rows, number_within, top_per_group
 
 TOP_TAGS = 3
@@ -45,11 +45,11 @@ def best_scored_tags(scores: DataFrame, k: int = TOP_TAGS) -> DataFrame:
     return ranked.select("user_id", "rank", "tag_name", "answer_score")
 
 
-def tag_histogram(users: DataFrame, top_tags: DataFrame, *per: Column) -> DataFrame:
-    """Per ``tag`` and any further keys, the ``count`` of the users who have it as a top tag."""
+def tag_histogram(users: DataFrame, top_tags: DataFrame) -> DataFrame:
+    """Per ``tag``, the ``count`` of the users who have it as a top tag."""
     return (
         top_tags.join(users, "user_id", "left_semi")
-        .groupBy(*per, F.col("tag_name").alias("tag"))
+        .groupBy(F.col("tag_name").alias("tag"))
         .agg(F.count_distinct("user_id").alias("count"))
     )
 
@@ -85,12 +85,16 @@ def without_lookup(users: DataFrame, responses: DataFrame) -> DataFrame:
 
 def schedule_lookups(users: DataFrame, quota: int) -> DataFrame:
     """Give each user, by ascending id, a day and a slot within that day's ``quota``."""
-    return number_rows(users, ["user_id"], "place").select(
-        "user_id",
-        quotient("place", quota).alias("day_no"),
-        (F.col("place") % quota).cast("int").alias("slot"),
-        top_tags_request(F.col("user_id")).alias("request_path"),
-    )
+    request = top_tags_request(F.col("user_id")).alias("request_path")
+    return _in_slots(users, ["user_id"], quota).select("user_id", "day_no", "slot", request)
+
+
+def request_log(requests: DataFrame, quota: int) -> DataFrame:
+    """Landed lookups in days and slots by ``attempt`` and id, with the tags of the good ones."""
+    tags = F.array_compact(F.col("items")["tag_name"]).alias("top_tags")
+    replies = with_response(requests, TOP_TAG_ITEM).select("user_id", "attempt", "outcome", tags)
+    placed = _in_slots(replies, ["attempt", "user_id"], quota)
+    return placed.select("user_id", "attempt", "day_no", "slot", "outcome", "top_tags")
 
 
 def answerer_sightings(answers: DataFrame) -> DataFrame:
@@ -110,3 +114,9 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     return merged.select("user_id", "debut.*", "last_seen")
+
+
+def _in_slots(rows: DataFrame, order: list[str], quota: int) -> DataFrame:
+    slot = (F.col("place") % quota).cast("int")
+    numbered = number_rows(rows, order, "place")
+    return numbered.withColumns({"day_no": quotient("place", quota), "slot": slot})

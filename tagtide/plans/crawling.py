@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.defaults import DAILY_QUOTA, REQUEST_RATE
 from tagtide.execution import output_folder, run_together
 from tagtide.feeds import SEARCH_FEEDS, Feed
 from tagtide.functions.payloads import parse_response
@@ -15,7 +16,7 @@ from tagtide.operators.batches import union_batches
 from tagtide.operators.item_schema import infer_fields
 from tagtide.operators.snapshots import watchlist_join
 from tagtide.schemas import WATCHLIST
-from tagtide.sources.crawler import PAGES_PER_LEG, crawl, landing_table
+from tagtide.sources.crawler import PAGES_PER_LEG, Quota, crawl, landing_table
 from tagtide.sources.inputs import read_spread, read_table
 from tagtide.sources.service import CONNECTIONS, Fetcher, LiveService, RecordedService
 
@@ -28,30 +29,41 @@ def crawl_watchlist(
     fetch: Fetcher | None = None,
     day: date | None = None,
     connections: int = CONNECTIONS,
+    rate: float = REQUEST_RATE,
+    quota: int = DAILY_QUOTA,
+    quota_day: date | None = None,
     pages_per_leg: int = PAGES_PER_LEG,
     retry_failed: bool = False,
 ) -> DataFrame:
     """Page through both search feeds for every watched tag and land the raw responses.
 
     With ``day``, each tag gets one crawl for that day; without, the recorded crawls of watched
-    tags are run again. Requests go through ``fetch``, on ``connections`` tasks per feed; without
-    it, the recorded fetches stand in for the service. The pages land in tables that the ingestion
-    jobs read, and a restart requests none of them again. Returns the outcome of each page.
+    tags are run again. The pages land in tables that the ingestion jobs read, and a restart
+    requests none of them again. Returns the outcome of each page.
+
+    Requests go through ``fetch``, one feed after the other. All ``connections`` together keep to
+    ``rate`` requests a second, and throttled requests are repeated after a growing wait. The run
+    stops when the requests landed in the output folder reach ``quota`` for ``quota_day``, by
+    default today. Without ``fetch``, the recorded fetches stand in for the service.
     """
     folder = output_folder(spark, output_dir)
     watchlist = read_table(spark, data_dir, WATCHLIST)
+    left = Quota.of(spark, folder, quota, quota_day) if fetch else None
 
     def run(feed: Feed) -> DataFrame:
         recorded = partial(read_spread, spark, data_dir, feed.pages)
         return crawl(
             _daily_crawls(watchlist, day) if day else watchlist_join(recorded(), watchlist),
             feed,
-            LiveService(fetch, connections) if fetch else RecordedService(recorded()),
+            LiveService(fetch, connections, rate) if fetch else RecordedService(recorded(), feed),
             landing_table(spark, folder, feed),
+            quota=left,
             pages_per_leg=pages_per_leg,
             retry_failed=retry_failed,
         )
 
+    if fetch:
+        return _for_both_feeds(spark, {feed: run(feed) for feed in SEARCH_FEEDS}.get)
     return _for_both_feeds(spark, run)
 
 

@@ -1,19 +1,26 @@
-"""Jobs that profile what answerers are strongest in."""
+"""Jobs that profile what answerers are strongest in.
+
+Those that take a ``fetch`` share ``rate`` requests a second among their ``connections``. They stop
+when the requests landed in the output folder reach ``quota`` for ``quota_day``, by default today.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.defaults import DAILY_QUOTA, EXPERTISE_TAGS
+from tagtide.defaults import DAILY_QUOTA, EXPERTISE_TAGS, REQUEST_RATE
 from tagtide.execution import output_folder
 from tagtide.operators import expertise
-from tagtide.operators.snapshots import latest_day, snapshot_at, with_tags
-from tagtide.schemas import ANSWERS, TOP_TAG_RESPONSES, USER_TAG_SCORES, TableSpec
-from tagtide.sources.crawler import look_up_users
-from tagtide.sources.inputs import read_table
-from tagtide.sources.service import CONNECTIONS, Fetcher
-from tagtide.sources.tables import Table, store
+from tagtide.operators.batches import union_batches
+from tagtide.operators.snapshots import snapshot_at, with_tags
+from tagtide.schemas import ANSWERS, TOP_TAG_REPLIES, TOP_TAG_RESPONSES, USER_TAG_SCORES, TableSpec
+from tagtide.sources.catalog import is_same_table
+from tagtide.sources.crawler import Quota, look_up_users, lookup_table
+from tagtide.sources.inputs import latest_stored_day, read_table
+from tagtide.sources.service import CONNECTIONS, Fetcher, LiveService, RecordedReplies, Service
+from tagtide.sources.tables import store
 
 USER_TAGS = TableSpec("user_tags", "user_id bigint, rank int, tag_name string, answer_score bigint")
 
@@ -27,6 +34,9 @@ def answerer_expertise(
     tags: Sequence[str] | None = EXPERTISE_TAGS,
     fetch: Fetcher | None = None,
     connections: int = CONNECTIONS,
+    rate: float = REQUEST_RATE,
+    quota: int = DAILY_QUOTA,
+    quota_day: date | None = None,
 ) -> DataFrame:
     """Rank the tags in which one day's answerers of the given ``tags`` are strongest.
 
@@ -38,10 +48,9 @@ def answerer_expertise(
     if fetch is None:
         responses = read_table(spark, data_dir, TOP_TAG_RESPONSES)
     else:
-        landing = Table(spark, output_folder(spark, output_dir), TOP_TAG_RESPONSES)
-        missing = expertise.without_lookup(users, _all_responses(data_dir, landing))
-        look_up_users(missing, fetch, landing, connections)
-        responses = _all_responses(data_dir, landing)
+        folder, service = output_folder(spark, output_dir), LiveService(fetch, connections, rate)
+        left = Quota.of(spark, folder, quota, quota_day)
+        responses = union_batches(*_look_up(users, data_dir, folder, service, 1, left))
     return expertise.rank_tags(expertise.tag_histogram(users, _top_tags(responses)))
 
 
@@ -63,20 +72,31 @@ def look_up_answerers(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    fetch: Fetcher,
-    quota: int = DAILY_QUOTA,
+    fetch: Fetcher | None = None,
     connections: int = CONNECTIONS,
+    rate: float = REQUEST_RATE,
+    quota: int = DAILY_QUOTA,
+    quota_day: date | None = None,
+    max_requests: int = 3,
 ) -> DataFrame:
-    """Carry out the first day of ``user_lookup_plan``, land the responses, and return that plan.
+    """Look up every answerer who lacks a good lookup, retrying failures, and land the responses.
+
+    Untried users come first. Run once a day on the same output folder, the job goes on where the
+    quota stopped it, and repeats no landed request. Without ``fetch``, ``top_tag_replies`` stands
+    in for the service, and the work of all days is done at once.
 
-    Run once a day on the same output folder, it works through all answerers within the quota.
+    Returns every request so far, with its day and slot if each day's quota is wholly spent on
+    lookups, its outcome, and the tags of a good reply.
     """
-    landing = Table(spark, output_folder(spark, output_dir), TOP_TAG_RESPONSES)
+    folder = output_folder(spark, output_dir)
+    if fetch:
+        service = LiveService(fetch, connections, rate)
+        left = Quota.of(spark, folder, quota, quota_day)
+    else:
+        service, left = RecordedReplies(read_table(spark, data_dir, TOP_TAG_REPLIES)), None
     users = expertise.distinct_answerers(read_table(spark, data_dir, ANSWERS))
-    missing = expertise.without_lookup(users, _all_responses(data_dir, landing))
-    due = expertise.schedule_lookups(missing, quota).where("day_no = 0")
-    look_up_users(due, fetch, landing, connections)
-    return due
+    _, requests = _look_up(users, data_dir, folder, service, max_requests, left)
+    return expertise.request_log(requests, quota)
 
 
 def top_tags_per_user(
@@ -94,11 +114,25 @@ def expertise_by_tag(spark: SparkSession, data_dir: str, *, day: date | None = N
 
 def _answers_of(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
     answers = read_table(spark, data_dir, ANSWERS)
-    return snapshot_at(answers, day or latest_day(answers))
+    return snapshot_at(answers, day or latest_stored_day(spark, data_dir, ANSWERS))
 
 
-def _all_responses(data_dir: str, landing: Table) -> DataFrame:
-    return Table(landing.spark, data_dir, TOP_TAG_RESPONSES).read().unionByName(landing.read())
+def _look_up(
+    users: DataFrame,
+    data_dir: str,
+    folder: str,
+    service: Service,
+    max_requests: int,
+    quota: Quota | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Look up the users who need it; return the given responses, and those landed by any run."""
+    spark, is_own = users.sparkSession, F.col("request_no").isNotNull()
+    given, landing = lookup_table(spark, data_dir).read(), lookup_table(spark, folder)
+    if is_same_table(spark, data_dir, folder, TOP_TAG_RESPONSES):
+        given = given.where(~is_own)
+    missing = expertise.without_lookup(users, given)
+    look_up_users(missing, given, service, landing, max_requests, quota)
+    return given, landing.read().where(is_own)
 
 
 def _top_tags(responses: DataFrame) -> DataFrame:

@@ -33,6 +33,25 @@ SELECT user_id, n // 10000 AS day_no, (n % 10000)::INT AS slot,
 FROM numbered
 """
 
+LOOK_UP_ANSWERERS = f"""
+WITH replies AS (
+    SELECT user_id, body, row_number() OVER (PARTITION BY user_id ORDER BY reply_id) AS n
+    FROM ({judged_fetches("top_tag_replies")})
+), tried AS (
+    SELECT user_id, count(DISTINCT fetch_id) AS before FROM top_tag_responses GROUP BY user_id
+), requests AS (
+    SELECT user_id, (n + coalesce(before, 0))::INT AS attempt, body
+    FROM (SELECT user_id, unnest([1, 2, 3]) AS n FROM ({USER_LOOKUP_PLAN}))
+    LEFT JOIN replies USING (user_id, n) LEFT JOIN tried USING (user_id)
+    QUALIFY count(body) OVER (
+        PARTITION BY user_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
+), numbered AS (SELECT *, row_number() OVER (ORDER BY attempt, user_id) - 1 AS place FROM requests)
+SELECT user_id, attempt, place // 10000 AS day_no, (place % 10000)::INT AS slot,
+       if(body IS NULL, 'failed', 'good') AS outcome,
+       [tag FOR tag IN (body ->> '$.items[*].tag_name') IF tag IS NOT NULL] AS top_tags
+FROM numbered
+"""
+
 TOP_TAGS_PER_USER = """
 SELECT user_id,
        row_number() OVER (

@@ -4,11 +4,9 @@ Work proceeds in legs, and each leg is committed before the next begins. What to
 derived from what has landed, so a restart repeats no landed request and loses one leg at most.
 """
 
-import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import replace
-from datetime import UTC, datetime
-from math import ceil
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,70 +14,184 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagtide.execution import broadcast_if_small, materialize
-from tagtide.feeds import CRAWL, Feed
+from tagtide.execution import broadcast_if_small, materialize, release
+from tagtide.feeds import CRAWL, SEARCH_FEEDS, Feed
 from tagtide.functions.requests import page_request, top_tags_request
+from tagtide.operators.batches import union_batches
 from tagtide.operators.crawls import COMPLETE, UNFINISHED, walk_crawls
-from tagtide.sources.service import Fetcher, Service
+from tagtide.schemas import TOP_TAG_RESPONSES
+from tagtide.sources.service import Fetcher, Service, is_throttled, read_body
 from tagtide.sources.tables import Table
 
-MORE, LAST, FAILED = "more", "last", "failed"
+MORE, LAST, GOOD, FAILED = "more", "last", "good", "failed"
 
 PAGES_PER_LEG = 250
 LOOKUPS_PER_LEG = 2500
+# How often a page is asked for again while the service throttles.
+THROTTLE_RETRIES = 5
+
+
+@dataclass
+class Quota:
+    """The requests that are ``left`` on a day, for all feeds and lookups of one folder together."""
+
+    day: date
+    left: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, limit: int, day: date | None = None) -> "Quota":
+        """Each landed request names the day it was charged to, by default the current UTC day."""
+        day = day or datetime.now(UTC).date()
+        tables = [landing_table(spark, folder, feed) for feed in SEARCH_FEEDS]
+        tables.append(lookup_table(spark, folder))
+        charges = union_batches(*(table.read().select("quota_day") for table in tables))
+        return cls(day, limit - charges.where(F.col("quota_day") == day).count())
 
 
 def landing_table(spark: SparkSession, folder: str, feed: Feed) -> Table:
-    """The feed's page table, which ingestion reads, with two columns for the crawler's own use."""
-    ddl = f"{feed.pages.ddl}, outcome string, item_count int"
+    """The feed's page table, which ingestion reads, with some columns for the crawler's own use."""
+    ddl = f"{feed.pages.ddl}, outcome string, item_count int, quota_day date"
     return Table(spark, folder, replace(feed.pages, ddl=ddl))
 
 
+def lookup_table(spark: SparkSession, folder: str) -> Table:
+    """The table of lookups. Those that the crawler made have a ``request_no`` per user, from 1."""
+    ddl = f"{TOP_TAG_RESPONSES.ddl}, request_no int, attempt int, outcome string, quota_day date"
+    return Table(spark, folder, replace(TOP_TAG_RESPONSES, ddl=ddl))
+
+
 def crawl(
     crawls: DataFrame,
     feed: Feed,
     service: Service,
     landing: Table,
     *,
+    quota: Quota | None = None,
     pages_per_leg: int = PAGES_PER_LEG,
     retry_failed: bool = False,
 ) -> DataFrame:
     """Page through each crawl up to its last or first failed page; return each page's outcome.
 
     Only a page tells whether another follows, so crawls run in parallel and their pages in turn.
-    With ``retry_failed``, crawls that an earlier run left at a failed page try it once more.
+    With ``retry_failed``, crawls that an earlier run left at a failed page try it once more. Once
+    the ``quota`` is spent, the remaining crawls stay unfinished for a later run.
     """
     if pages_per_leg < 1:
         raise ValueError(f"pages_per_leg must be at least 1, not {pages_per_leg}.")
     crawls = materialize(crawls.select(*CRAWL).distinct())
     days = landing.partitions_of(crawls)
-    connect = service.connector()
+    connect, legs = service.connector(), _Legs(landing, days, quota, _last_id(landing.read()))
 
     def landed_pages() -> DataFrame:
         latest = F.max_by(F.struct("outcome", "item_count"), "fetch_id").alias("latest")
         fetches = landing.read(days).join(broadcast_if_small(crawls), CRAWL, "left_semi")
         return fetches.groupBy(*CRAWL, "page_no").agg(latest).select(*CRAWL, "page_no", "latest.*")
 
-    while not (cursors := _cursors(crawls, landed_pages(), retry_failed)).isEmpty():
+    while legs.may_go_on():
+        leg = _cursors(crawls, landed_pages(), retry_failed)
+        if not (count := leg.count()):
+            break
+        allowance = pages_per_leg * (1 + THROTTLE_RETRIES)
+        if quota:
+            allowance = max(quota.left // count, 1)
+            leg = leg.orderBy(*CRAWL).limit(quota.left) if quota.left < count else leg
         request = page_request(feed.endpoint, F.col("queried_tag"), F.lit("{}"))
-        leg = cursors.withColumns({"pages": F.lit(pages_per_leg), "request": request})
-        _land(service.distribute(leg, feed), lambda row: _turn_pages(row, connect(row)), landing)
+        limits = {"pages": F.lit(pages_per_leg), "allowance": F.lit(allowance)}
+        cursors = service.distribute(leg.withColumns({"request": request, **limits}))
+        legs.land(cursors, lambda cursor: _turn_pages(cursor, connect(cursor)))
         retry_failed = False
     return landed_pages()
 
 
-def look_up_users(users: DataFrame, fetch: Fetcher, landing: Table, connections: int) -> None:
-    """Request the top tags of each ``user_id`` once, and land the responses."""
+def look_up_users(
+    users: DataFrame,
+    earlier: DataFrame,
+    service: Service,
+    landing: Table,
+    max_requests: int,
+    quota: Quota | None = None,
+) -> None:
+    """Ask for each user's top tags until a reply is good, ``max_requests`` times at most.
+
+    A request's ``attempt`` also counts the user's ``earlier`` fetches. Under a ``quota``, requests
+    go out by attempt and then by id, so users who keep failing never hold up untried ones.
+    """
 
     def look_up(user: dict) -> list[dict]:
-        return [{**user, "payload": fetch(user["request"]), "fetched_at": datetime.now(UTC)}]
+        payload = connect(user)(user["request"])
+        outcome = FAILED if _judge(payload)[0] == FAILED else GOOD
+        return [user | {"payload": payload, "outcome": outcome, "fetched_at": datetime.now(UTC)}]
+
+    tried = earlier.groupBy("user_id").agg(F.count_distinct("fetch_id").alias("tried"))
+    users = materialize(users.select("user_id").join(tried, "user_id", "left").fillna(0, ["tried"]))
+    last_id = _last_id(union_batches(earlier, landing.read()))
+    connect, legs = service.connector(), _Legs(landing, None, quota, last_id)
+    while legs.may_go_on():
+        due = materialize(_due_lookups(users, landing.read(), max_requests))
+        if (attempt := due.agg(F.min("attempt")).first()[0]) is None:
+            break
+        leg = due
+        if quota:
+            first_in_line = due.where(F.col("attempt") == attempt).orderBy("user_id")
+            leg = first_in_line.limit(min(quota.left, LOOKUPS_PER_LEG))
+        legs.land(service.distribute(leg), look_up)
+        release(due)
+
+
+@dataclass
+class _Legs:
+    """Lands one leg after another in some partitions of a table, and charges them to the quota."""
+
+    landing: Table
+    partitions: list | None
+    quota: Quota | None
+    last_id: int
+
+    def may_go_on(self) -> bool:
+        return self.quota is None or self.quota.left > 0
+
+    def land(self, work: DataFrame, request: Callable[[dict], Iterable[dict]]) -> None:
+        """Run ``request`` on each row of ``work`` and append the fetches that it returns."""
+        # New ids lie above all landed ones, so a retry supersedes the fetch that it repeats.
+        added = {
+            "fetch_id": F.monotonically_increasing_id() + (self.last_id + 1),
+            "quota_day": F.lit(self.quota and self.quota.day),
+        }
+        schema = StructType([one for one in self.landing.spec.schema if one.name not in added])
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(request(row)), schema=arrow_schema)
 
-    request = top_tags_request(F.col("user_id")).alias("request")
-    requests = materialize(users.select("user_id", request))
-    legs = ceil(requests.count() / LOOKUPS_PER_LEG)
-    for number in range(legs):
-        leg = requests.where(F.pmod(F.xxhash64("user_id"), legs) == number)
-        _land(leg.repartition(connections, "user_id"), look_up, landing)
+        self.landing.append(work.mapInArrow(run, schema).withColumns(added))
+        new = self.landing.read(self.partitions).where(F.col("fetch_id") > self.last_id)
+        self.last_id, count = new.agg(F.max("fetch_id"), F.count("*")).first()
+        if self.quota:
+            self.quota.left -= count
+
+
+def _last_id(fetches: DataFrame) -> int:
+    return fetches.agg(F.max("fetch_id")).first()[0] or 0
+
+
+def _due_lookups(users: DataFrame, landed: DataFrame, max_requests: int) -> DataFrame:
+    """The next request of each user who has neither a good reply nor used up their requests."""
+    progress = landed.groupBy("user_id").agg(
+        F.max("request_no").alias("made"), F.count_if(F.col("outcome") == GOOD).alias("good")
+    )
+    return (
+        users.join(progress, "user_id", "left")
+        .fillna(0, ["made", "good"])
+        .where((F.col("good") == 0) & (F.col("made") < max_requests))
+        .select(
+            "user_id",
+            (F.col("made") + 1).alias("request_no"),
+            (F.col("made") + 1 + F.col("tried")).alias("attempt"),
+            top_tags_request(F.col("user_id")).alias("request"),
+        )
+    )
 
 
 def _cursors(crawls: DataFrame, pages: DataFrame, retry_failed: bool) -> DataFrame:
@@ -93,24 +205,10 @@ def _cursors(crawls: DataFrame, pages: DataFrame, retry_failed: bool) -> DataFra
     )
 
 
-def _land(work: DataFrame, request: Callable[[dict], Iterable[dict]], landing: Table) -> None:
-    """Run ``request`` on each row of ``work`` and append the fetches that it returns."""
-    schema = StructType([field for field in landing.spec.schema if field.name != "fetch_id"])
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(request(row)), schema=arrow_schema)
-
-    # New ids lie above all landed ones, so a retry supersedes the fetch that it repeats.
-    last_id = landing.read().agg(F.max("fetch_id")).first()[0] or 0
-    fetch_id = F.monotonically_increasing_id() + (last_id + 1)
-    landing.append(work.mapInArrow(run, schema).withColumn("fetch_id", fetch_id))
-
-
 def _turn_pages(cursor: dict, fetch: Fetcher) -> Iterator[dict]:
-    for page_no in range(cursor["first_page"], cursor["first_page"] + cursor["pages"]):
+    """The fetches of one leg of a crawl, throttled ones included."""
+    page_no, retries = cursor["first_page"], 0
+    for _ in range(cursor["allowance"]):
         payload = fetch(cursor["request"].format(page_no))
         outcome, item_count = _judge(payload)
         yield {
@@ -121,16 +219,16 @@ def _turn_pages(cursor: dict, fetch: Fetcher) -> Iterator[dict]:
             "outcome": outcome,
             "item_count": item_count,
         }
-        if outcome != MORE:
+        if outcome == FAILED and is_throttled(payload) and retries < THROTTLE_RETRIES:
+            retries += 1
+        elif outcome == MORE and page_no + 1 < cursor["first_page"] + cursor["pages"]:
+            page_no, retries = page_no + 1, 0
+        else:
             return
 
 
 def _judge(payload: str | None) -> tuple[str, int | None]:
-    try:
-        # int() rejects NaN and Infinity, which Python accepts although they are not JSON.
-        body = json.loads(payload or "", parse_constant=int)
-    except (ValueError, RecursionError):
-        return FAILED, None
-    if not isinstance(body, dict) or not isinstance(body.get("items"), list):
+    body = read_body(payload)
+    if not isinstance(body.get("items"), list):
         return FAILED, None
     return MORE if body.get("has_more") is True else LAST, len(body["items"])

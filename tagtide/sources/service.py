@@ -1,17 +1,20 @@
 """Ways to answer a request path: the web service itself, or a recording of it."""
 
 import gzip
+import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import Protocol
+from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.defaults import REQUEST_RATE
 from tagtide.execution import broadcast_if_small, materialize
 from tagtide.feeds import CRAWL, Feed
 from tagtide.operators.crawls import walk_crawls, with_response
@@ -22,15 +25,15 @@ Fetcher = Callable[[str], str | None]
 
 # The tasks that send requests at the same time.
 CONNECTIONS = 8
+# The wait after a throttled request. It doubles with each further one, up to the limit.
+BACKOFF_SECONDS, MAX_BACKOFF_SECONDS = 1.0, 60.0
 
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Sends requests to the web service, pausing before each to respect its rate limit.
-
-    The pause holds per connection, so raise it with their number to keep the overall rate.
+    """Sends requests to the web service. The body of an error status is a response too.
 
     ``parameters`` and ``credentials`` are added to every request. Credentials are blanked out of
     response bodies and errors are not kept, since either may quote the URL.
@@ -39,16 +42,14 @@ class HttpFetcher:
     base_url: str
     parameters: Mapping[str, str] = field(default_factory=dict)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
-    pause_seconds: float = 0.04
     timeout_seconds: float = 30.0
     opener: Callable = urlopen
 
     def __call__(self, path: str) -> str | None:
-        time.sleep(self.pause_seconds)
         extra = urlencode({**self.parameters, **self.credentials})
         url = f"{self.base_url}{path}&{extra}" if extra else f"{self.base_url}{path}"
         try:
-            with self.opener(url, timeout=self.timeout_seconds) as response:
+            with self._open(url) as response:
                 raw = response.read()
             raw = gzip.decompress(raw) if raw.startswith(_GZIP_MAGIC) else raw
         except (OSError, EOFError, HTTPException):
@@ -58,14 +59,58 @@ class HttpFetcher:
             body = body.replace(secret, "***").replace(quote_plus(secret), "***")
         return body
 
+    def _open(self, url: str):
+        try:
+            return self.opener(url, timeout=self.timeout_seconds)
+        except HTTPError as response:
+            return response
+
+
+class PacedFetcher:
+    """One connection: it leaves ``interval`` seconds between requests, and backs off when told to.
+
+    The first request waits as well, because the connection may just have been another task's.
+    """
+
+    def __init__(self, fetch: Fetcher, interval: float):
+        self._fetch, self._interval = fetch, interval
+        self._next, self._backoff = None, 0.0
+
+    def __call__(self, path: str) -> str | None:
+        time.sleep(self._interval if self._next is None else max(self._next - time.monotonic(), 0))
+        started = time.monotonic()
+        payload = self._fetch(path)
+        doubled = min(2 * self._backoff or BACKOFF_SECONDS, MAX_BACKOFF_SECONDS)
+        self._backoff = doubled if is_throttled(payload) else 0.0
+        asked = read_body(payload).get("backoff")
+        wait = max(self._backoff, asked if isinstance(asked, int | float) else 0)
+        self._next = max(started + self._interval, time.monotonic() + wait)
+        return payload
+
+
+def read_body(payload: str | None) -> dict:
+    """The JSON object in a payload, or an empty one if it holds none."""
+    try:
+        # int() rejects NaN and Infinity, which Python accepts although they are not JSON.
+        body = json.loads(payload or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return {}
+    return body if isinstance(body, dict) else {}
+
+
+def is_throttled(payload: str | None) -> bool:
+    body = read_body(payload)
+    return body.get("error_id") == 429 or "throttl" in str(body.get("error_name"))
+
 
 class Service(Protocol):
-    """What the crawler pages through."""
+    """What the crawler sends its requests to."""
 
-    def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
+    def distribute(self, cursors: DataFrame) -> DataFrame:
         """Lay cursors out over tasks, adding any column that their fetchers need.
 
-        A cursor asks for up to ``pages`` pages of a crawl, from ``first_page`` on.
+        A cursor asks for up to ``pages`` pages of a crawl, from ``first_page`` on, or for the
+        top tags of a user.
         """
 
     def connector(self) -> Callable[[dict], Fetcher]:
@@ -74,17 +119,35 @@ class Service(Protocol):
 
 @dataclass(frozen=True)
 class LiveService:
-    """A caller's fetcher, used by at most ``connections`` tasks at a time."""
+    """A caller's fetcher on ``connections`` tasks, which share ``rate`` requests a second."""
 
     fetch: Fetcher
     connections: int = CONNECTIONS
+    rate: float = REQUEST_RATE
+
+    def distribute(self, cursors: DataFrame) -> DataFrame:
+        return cursors.repartition(self.connections)
+
+    def connector(self) -> Callable[[dict], Fetcher]:
+        paced = PacedFetcher(self.fetch, self.connections / self.rate)
+        return lambda cursor: paced
+
+
+@dataclass(frozen=True)
+class RecordedReplies:
+    """Replays recorded lookups: a user's n-th request gets their n-th reply, or none."""
+
+    replies: DataFrame
 
-    def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
-        return cursors.repartition(self.connections, *CRAWL)
+    def distribute(self, cursors: DataFrame) -> DataFrame:
+        most = cursors.agg(F.max("request_no")).first()[0]
+        number = F.row_number().over(Window.partitionBy("user_id").orderBy("reply_id"))
+        numbered = self.replies.select("user_id", "payload", number.alias("request_no"))
+        due = numbered.where(F.col("request_no") <= most)
+        return cursors.join(due, ["user_id", "request_no"], "left")
 
     def connector(self) -> Callable[[dict], Fetcher]:
-        fetch = self.fetch
-        return lambda cursor: fetch
+        return lambda cursor: lambda path: cursor["payload"]
 
 
 @dataclass(frozen=True)
@@ -96,12 +159,13 @@ class RecordedService:
     """
 
     fetches: DataFrame
+    feed: Feed
 
-    def distribute(self, cursors: DataFrame, feed: Feed) -> DataFrame:
+    def distribute(self, cursors: DataFrame) -> DataFrame:
         content = F.max_by(F.struct("payload", "item_count", "has_more"), "fetch_id")
         wanted = self.fetches.join(broadcast_if_small(cursors), CRAWL)
         pages = materialize(
-            with_response(wanted, feed.item_type)
+            with_response(wanted, self.feed.item_type)
             .where(F.col("items").isNotNull())
             .groupBy(*CRAWL, "first_page", "pages", "page_no")
             .agg(content.alias("content"))
