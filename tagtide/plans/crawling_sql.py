@@ -17,7 +17,7 @@ def walked_pages(table: str) -> str:
     return f"""
         WITH RECURSIVE contents AS (
             SELECT {CRAWL}, page_no, arg_max(body, fetch_id) FILTER (body IS NOT NULL) AS body,
-                   true AS fetched
+                   max(fetch_id) FILTER (body IS NOT NULL) AS fetch_id, true AS fetched
             FROM ({judged_fetches(table)}) GROUP BY ALL
         ), walk AS (
             SELECT DISTINCT {CRAWL}, 1 AS page_no FROM {table}

@@ -5,6 +5,7 @@ import pytest
 from tagtide.cli import find_jobs
 from tagtide.plans import (
     community_sql,
+    corpus_sql,
     crawling_sql,
     daily_sql,
     expertise_sql,
@@ -12,6 +13,7 @@ from tagtide.plans import (
     history_sql,
     ingestion_sql,
     latent_sql,
+    reports_sql,
     similarity_sql,
     text_sql,
     trends_sql,
@@ -22,13 +24,13 @@ from tests.compare import assert_same_table, run_sql
 from tests.parallel import side_by_side
 
 JOBS = find_jobs()
-NEED_A_FETCHER = {"look_up_answerers"}
 
 # A batch job's statement is the constant of the same name.
 STATEMENTS = {
     name.lower(): statement
     for module in (
         community_sql,
+        corpus_sql,
         crawling_sql,
         daily_sql,
         expertise_sql,
@@ -36,6 +38,7 @@ STATEMENTS = {
         history_sql,
         ingestion_sql,
         latent_sql,
+        reports_sql,
         similarity_sql,
         text_sql,
         trends_sql,
@@ -80,7 +83,7 @@ def test_result_matches_its_sql(results, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_FETCHER])
+@pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(results, name, tables):
     _, result = results((name, tables))
     assert len(result) == 0
