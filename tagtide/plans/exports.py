@@ -1,11 +1,14 @@
 """Jobs over hand-kept CSV lists of titles."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize, output_folder
 from tagtide.schemas import TITLE_EXPORTS, TableSpec
-from tagtide.sources.exports import land_exports, parse_exports, read_export_files
+from tagtide.sources.catalog import folder_path
+from tagtide.sources.exports import land_exports, parse_exports, read_landed_exports
 from tagtide.sources.inputs import read_spread
 from tagtide.sources.tables import store
 
@@ -25,9 +28,9 @@ def read_title_exports(
     Records without exactly two fields or without a numeric id go to ``title_exports_quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    files = f"{folder}/title_export_files"
+    files = f"{folder_path(spark, folder)}/title_export_files/{uuid.uuid4().hex}"
     land_exports(read_spread(spark, data_dir, TITLE_EXPORTS), files)
-    return _valid_records(read_export_files(spark, files), folder)
+    return _valid_records(read_landed_exports(spark, files), folder)
 
 
 def distinct_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Hand-kept CSV lists of titles, quoted as in RFC 4180, as files or as rows that hold whole files.
 
-Both readers give ``export_id``, ``doc_id`` and ``title``. An invalid record has a ``problem`` and
+All readers give ``export_id``, ``doc_id`` and ``title``. An invalid record has a ``problem`` and
 keeps its text in ``record``.
 """
 
@@ -22,16 +22,28 @@ _DIALECT = {
 _QUOTED = r'"[^"]*+"'
 _RECORD = rf'(?:{_QUOTED}|[^"\n]++)++'
 
-# Files are spread over this many folders, which Spark then lists in parallel.
-_DRAWERS = 64
-
 
 def land_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export as a CSV file with LF record ends, in a folder ``export_id=<id>``."""
-    text = F.regexp_replace(_with_lf_ends(F.col("csv_text")), r"\n\z", "")
-    drawer = F.pmod(F.xxhash64("export_id"), _DRAWERS).alias("drawer")
-    writer = exports.select(drawer, "export_id", text).write.partitionBy("drawer", "export_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    """Write each export as a CSV file into a new folder, with its id before every record.
+
+    The files all lie side by side, so a commit has no folder per export to deal with.
+    """
+    records = F.regexp_extract_all(_with_lf_ends(F.col("csv_text")), F.lit(_RECORD), 0)
+    marked = F.transform(
+        records,
+        lambda record, place: F.concat_ws(
+            ",", F.when(place > 0, F.col("export_id").cast("string")).otherwise("export_id"), record
+        ),
+    )
+    exports.select(F.array_join(marked, "\n")).write.option("maxRecordsPerFile", 1).text(folder)
+
+
+def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files of ``land_exports``."""
+    reader = spark.read.schema(f"export_id bigint, {RECORD_DDL}").options(**_DIALECT)
+    records = reader.csv(folder, header=True, lineSep="\n")
+    as_exported = F.regexp_replace("malformed", r"\A[^,]*,", "")
+    return _validated(records.withColumn("malformed", as_exported))
 
 
 def read_export_files(spark: SparkSession, folder: str, line_end: str | None = "\n") -> DataFrame:

@@ -1,12 +1,13 @@
 import csv
 import io
 import random
+from pathlib import Path
 
 import pytest
 
 from tagtide.plans.exports import INVALID_RECORDS, read_title_exports
 from tagtide.schemas import TITLE_EXPORTS
-from tagtide.sources.exports import parse_exports
+from tagtide.sources.exports import parse_exports, read_export_files
 from tagtide.sources.inputs import read_table
 from tests.compare import rows
 from tests.tables import write_tables
@@ -54,3 +55,12 @@ def test_invalid_records_are_quarantined_with_their_problem(spark, tmp_path, out
         ("3,a,b", "not exactly two fields"),
         ("n/a,text", "doc_id is not a 64-bit whole number"),
     ]
+
+
+def test_landed_files_share_a_folder_and_kept_ones_have_their_own(spark, written, tmp_path, out):
+    read_title_exports(spark, written[0], out)
+    assert len(list(Path(out).glob("title_export_files/*/*.txt"))) == 8
+    (tmp_path / "kept" / "export_id=4").mkdir(parents=True)
+    (tmp_path / "kept" / "export_id=4" / "titles.csv").write_text('doc_id,title\n1,"a, b"\n')
+    kept = read_export_files(spark, str(tmp_path / "kept"))
+    assert rows(kept.drop("record")) == [(4, 1, "a, b", None)]
