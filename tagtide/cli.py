@@ -8,7 +8,7 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Union, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,8 @@ from tagtide.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, settings, save_to, show = (
         options.pop(name) for name in ("job", "master", "conf", "save_to", "show")
     )
@@ -37,9 +37,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(show, truncate=80)
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function that makes a DataFrame from a session, an input folder and options."""
-    modules = [
+def find_jobs(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function that makes a DataFrame from a session, an input folder and options.
+
+    By default, all modules of ``plans`` and ``streaming`` are searched.
+    """
+    modules = modules or [
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -52,7 +55,7 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="the folder of input tables")
     shared.add_argument("--master", help="the Spark master; leave out under spark-submit")
@@ -61,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, help="else print this many rows of it")
     parser = argparse.ArgumentParser(prog="tagtide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[shared], help=about.splitlines()[0], description=about
