@@ -28,7 +28,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, bounds: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places ``i < j`` of fingerprints that share a bucket and differ in ``radius`` bits at most.
+    """The places ``i < j`` of fingerprints that share a bucket and lie within ``radius`` bits.
 
     Bucket ``k`` runs from ``bounds[k]`` to ``bounds[k + 1]``. Pairs come in bounded portions.
     """

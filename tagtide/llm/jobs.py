@@ -93,7 +93,7 @@ def token_totals(
 def source_mix(
     spark: SparkSession, data_dir: str, share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Mix the sources with the weights 1, 2, 3 in turn, and tell how much of each document is used."""
+    """Mix the sources with the weights 1, 2, 3 in turn; tell how much of each document is used."""
     weights = cyclic_weights(read_table(spark, data_dir, DOCUMENTS))
     documents = read_spread(spark, data_dir, DOCUMENTS)
     usage = mix_sources(documents, weights, share, max_epochs, seed=seed).usage()
@@ -136,7 +136,8 @@ def benchmark_leaks(
     """List every document that contains a benchmark item, with the item and how much of it."""
     documents = read_spread(spark, data_dir, DOCUMENTS)
     benchmark = read_table(spark, data_dir, BENCHMARK)
-    return find_contamination(documents, benchmark, shingle_words, min_containment).drop("text_hash")
+    leaks = find_contamination(documents, benchmark, shingle_words, min_containment)
+    return leaks.drop("text_hash")
 
 
 def chat_examples(spark: SparkSession, data_dir: str, keep_unanswered: bool = False) -> DataFrame:

@@ -230,7 +230,8 @@ def _is_marked(element: Element, in_article: bool) -> bool:
 
 def _is_named_content(element: Element) -> bool:
     attributes = _attributes(element)
-    return "main" in (element.tag, attributes.get("role")) or bool(_names(attributes) & CONTENT_WORDS)
+    is_main = "main" in (element.tag, attributes.get("role"))
+    return is_main or bool(_names(attributes) & CONTENT_WORDS)
 
 
 def _build(element: Element) -> tuple[str, str | None]:

@@ -146,7 +146,7 @@ def _slots(sources: DataFrame) -> DataFrame:
 
 
 def _blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
-    """A row per document, epoch and block that it reaches into, with its ``start`` in the stream."""
+    """A row per document, epoch and block that it reaches, with its ``start`` in the stream."""
     epochs = F.sequence(F.lit(0), _ceil_div(F.col("quota"), F.col("source_size")) - 1)
     drawn = (
         documents.where((F.col("size") > 0) & (F.col("quota") > 0))
@@ -181,7 +181,8 @@ def _total_before(
         return F.sum("amount").over(so_far) - F.col("amount")
 
     totals = rows.groupBy(keys).agg(F.sum("amount").alias("amount"))
-    shifts = totals.select(*keys, before(Window.partitionBy(*group).orderBy("stretch")).alias("shift"))
+    by_stretch = Window.partitionBy(*group).orderBy("stretch")
+    shifts = totals.select(*keys, before(by_stretch).alias("shift"))
     within = rows.withColumn(name, before(Window.partitionBy(keys).orderBy(*order)))
     placed = within.join(shifts, keys).withColumn(name, F.col(name) + F.col("shift"))
     return placed.drop("stretch", "amount", "shift")

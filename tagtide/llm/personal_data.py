@@ -76,7 +76,8 @@ def find_personal_data(
         given = [materialize(examples.agg(F.max("kind").alias("kind"), _certain()))]
         kinds += sorted(set(given[0].agg(F.collect_set("kind")).first()[0]) - set(kinds))
         marked = edges.join(broadcast_if_small(given[0]), "value", "left")
-        edges = marked.select("pattern", "value", F.coalesce("seed_kind", "kind").alias("seed_kind"))
+        seed_kind = F.coalesce("seed_kind", "kind").alias("seed_kind")
+        edges = marked.select("pattern", "value", seed_kind)
     patterns, values = _bootstrap(materialize(edges), kinds, min_confidence, min_support, hops)
     return Findings(_spans(located, union_batches(values, *given), kinds), patterns, values)
 

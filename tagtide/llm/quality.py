@@ -209,7 +209,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def is_repeated(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return entry["text"].isin(*(F.get(ordered, at + step)["text"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, is_repeated)["start"])
 

@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents by SimHash (Charikar, 2002; Manku et al., 2007).
 
 Copies collapse to one fingerprint first. Fingerprints within the radius agree in at least two of
-``radius + 2`` parts of their bits, so they meet in a bucket keyed by such a pair of parts. A crowded
-bucket is split again in the same way on its remaining bits, which loses no link. Inside the
+``radius + 2`` parts of their bits, so they meet in a bucket keyed by such a pair of parts. A
+crowded bucket is split again in the same way on its remaining bits, which loses no link. Inside the
 buckets, ``bit_slices`` compares; each task passes on a spanning forest rather than its pairs.
 """
 

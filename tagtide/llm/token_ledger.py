@@ -4,8 +4,8 @@
     <folder>/batches/<name>/totals   the previous totals plus those deltas
     <folder>/commits/<number>.<name>.<hash of the batch id>
 
-The empty file under ``commits`` is written last and is the whole commit. A batch that stopped before
-it is never read, and a batch id that has it is never applied again. Nothing stored is rewritten.
+The empty file under ``commits`` is written last and is the whole commit. A batch without it is
+never read, and a batch id that has it is never applied again. Nothing stored is rewritten.
 """
 
 import hashlib
@@ -98,7 +98,8 @@ class TokenLedger:
         by_id.write.parquet(str(batch / "deltas"))
         deltas = self._read("deltas", _DELTAS_DDL, [name]).drop(*IDENTITY)
         _net(self.totals().unionByName(deltas), *_GROUP).write.parquet(str(batch / "totals"))
-        (self._root / "commits" / f"{len(self._committed()):010}.{name}.{_digest(batch_id)}").touch()
+        number = len(self._committed())
+        (self._root / "commits" / f"{number:010}.{name}.{_digest(batch_id)}").touch()
 
     def _counted(self, documents: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))

@@ -38,7 +38,7 @@ def window_fields(width: int) -> list[str]:
 
 
 def shingles(tokens: Column, width: int) -> Column:
-    """Every run of ``width`` tokens in order, joined by spaces. ``tokens`` must be cheap to read."""
+    """Every run of ``width`` tokens in order, joined by spaces. ``tokens`` is read many times."""
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
     return F.transform(
         firsts,

@@ -42,7 +42,7 @@ def odd_documents() -> list[tuple]:
         (3, " \t\n\x0b\x0c\r ", "en", None),
         (4, "One", "en", "b"),
         (5, "Two WORDS", "de", "b"),
-        (6, "ÉCOLE 東京 🙂 é a b \x00 \x1c İß <|endoftext|> it's  x\n\n y ", "fr", "é"),
+        (6, "ÉCOLE 東京 🙂 é a\u00a0b \x00 \x1c İß <|endoftext|> it's  x\n\n y ", "fr", "é"),
         (7, prose(7, 120_000), "en", "a"),
         (8, prose(8, 60), "en", "b"),
         (8, prose(8, 60), "en", "b"),

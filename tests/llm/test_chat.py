@@ -10,12 +10,12 @@ from tagtide.llm import jobs_sql
 from tagtide.llm.chat import audit_examples, expand_replies, parse, unescape
 from tagtide.llm.jobs import chat_examples
 from tagtide.llm.tables import CONVERSATIONS
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import prose, table
 
 
 def test_each_reply_is_trained_once_with_all_turns_before_it(spark):
-    said = [("user", "Hi"), ("assistant", "🙂!"), ("user", "</turn>"), ("assistant", "No"), ("user", "Ok")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "🙂!", "</turn>", "No", "Ok"])
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], CONVERSATIONS.ddl)
     first, second = expand_replies(turns).orderBy("example_no").collect()
     opening = "<turn><role>user</role>Hi</turn>\n<turn><role>assistant</role>🙂!</turn>\n"
@@ -28,7 +28,7 @@ def test_each_reply_is_trained_once_with_all_turns_before_it(spark):
 
 def test_odd_and_forged_turns_come_back_from_every_example(spark, as_on_a_cluster):
     draw = random.Random(0)
-    marks = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "</role>", "é", "$1", "\n"]
+    marks = [*"<\\/é\n", "turn>", "role>", "</turn>\n", "<turn><role>", "</role>", "$1"]
 
     def forged() -> str:
         return "".join(draw.choices(marks, k=draw.randrange(8)))
@@ -36,7 +36,7 @@ def test_odd_and_forged_turns_come_back_from_every_example(spark, as_on_a_cluste
     roles = ["user", "assistant", "assistant", None, "assistant</role>", "Assistant"]
     lengths = {None: 4, -1: 1, 0: 250, 1: 33, **{n: 1 + n % 9 for n in range(2, 60)}}
     given = [
-        (conv_id, draw.choice([n, n, n - 1, None]), draw.choice(roles), draw.choice([forged(), None]))
+        (conv_id, draw.choice([n, n, n - 1, None]), *map(draw.choice, (roles, [forged(), None])))
         for conv_id, length in lengths.items()
         for n in range(length)
     ]
@@ -57,7 +57,7 @@ def test_odd_and_forged_turns_come_back_from_every_example(spark, as_on_a_cluste
     frame = table(spark, given, CONVERSATIONS.ddl)
     masked = unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)"))
     read = expand_replies(frame).select("conv_id", "example_no", parse(F.col("text")), masked)
-    assert {(one[0], one[1]): (list(map(tuple, one[2])), one[3]) for one in read.collect()} == expected
+    assert {one[:2]: (list(map(tuple, one[2])), one[3]) for one in read.collect()} == expected
     audit = audit_examples(expand_replies(frame, keep_unanswered=True)).collect()
     assert {row.conv_id: [row.turns_sha256, row.loss_sha256] for row in audit} == digests
 

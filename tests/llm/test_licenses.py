@@ -24,7 +24,7 @@ def brute_force(text: str, templates: list[tuple], least: float) -> list[str]:
     found = set()
     for passage in {text, *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)}:
         own = bigrams(passage)
-        order, name = min((-2 * len(own & one) / (len(own) + len(one)), key) for key, one in templates)
+        order, name = min((-2 * len(own & t) / (len(own) + len(t)), key) for key, t in templates)
         if -order >= least - 1e-9:
             found.add(name)
     return sorted(found)
@@ -71,7 +71,7 @@ def test_pruning_loses_no_match(spark):
 
 
 def test_odd_documents(spark):
-    notices = [(None, "Released under the MIT License."), (10, "Licensed under the MIT License")] * 2
+    notices = [(None, "Released under the MIT License"), (10, "Licensed under the MIT License")] * 2
     result = scan_licenses(table(spark, [*odd_documents(), *notices]))
     assert Counter(rows(result, "doc_id", "license")) == Counter(
         [*((row[0], None) for row in odd_documents()), *((row[0], "MIT") for row in notices)]

@@ -74,7 +74,8 @@ CASES = {
         [A, "one", "two", "three", "a", "b", "c", "quoted", "x y", "loose", "ends"],
     ),
     "inline markup and references": (
-        '<P title="a>b">un<B>bro</B>ken <a href=x>link</a>\n &amp;amp; &lt;p&gt;&nbsp;&#x1F642; 1 < 2'
+        '<P title="a>b">un<B>bro</B>ken <a href=x>link</a>\n'
+        " &amp;amp; &lt;p&gt;&nbsp;&#x1F642; 1 < 2"
         '<script>"</p><p>no"</script><!-- <p>no --> end</span><style>p{}',
         ["unbroken link &amp; <p> 🙂 1 < 2 end"],
     ),

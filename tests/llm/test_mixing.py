@@ -60,7 +60,8 @@ def test_without_tokens_nothing_is_scheduled(spark, documents):
 def test_the_schedule_is_even_made_of_full_blocks_and_reproducible(spark, as_on_a_cluster):
     names = ["hot"] * 20 + ["b"] * 10 + [None] * 8 + ["tiny", "unweighted"]
     documents = [(n, "w " * (1 + n * 7 % 41), "en", names[n % 40]) for n in range(2000)]
-    weights = table(spark, [("hot", 1.0), ("b", 2.0), ("b", 1.0), (None, 1.0), ("tiny", 5.0)], WEIGHTS)
+    listed = [("hot", 1.0), ("b", 2.0), ("b", 1.0), (None, 1.0), ("tiny", 5.0)]
+    weights = table(spark, listed, WEIGHTS)
 
     def schedule(partitions: int, seed: int) -> list:
         given = table(spark, documents).repartition(partitions)
@@ -84,7 +85,8 @@ def test_the_schedule_is_even_made_of_full_blocks_and_reproducible(spark, as_on_
         assert all(abs(so_far[one] - length * totals[one] / len(owner)) < 5 for one in totals)
 
     def order(epoch: int) -> list:
-        return [p.doc_id for p in pieces if (p.source, p.epoch, p.first_token) == ("tiny", epoch, 0)]
+        opened = (piece for piece in pieces if piece.first_token == 0)
+        return [piece.doc_id for piece in opened if (piece.source, piece.epoch) == ("tiny", epoch)]
 
     assert order(0) != order(2) and sorted(order(0)) == sorted(order(2))
     assert schedule(5, 0) == pieces != schedule(2, 1)

@@ -98,7 +98,8 @@ def test_example_values_start_a_kind_that_has_no_detector(spark):
     texts = [f"{prose(n, 5)} patient number PX{n:06}" for n in range(12)]
     examples = [*(("patient", f"PX{n:06}") for n in range(10)), (None, "PX000011"), ("other", None)]
     findings = find_personal_data(
-        table(spark, enumerate(texts)), seed_values=table(spark, examples, "kind string, value string")
+        table(spark, enumerate(texts)),
+        seed_values=table(spark, examples, "kind string, value string"),
     )
     assert rows(findings.values, "kind", "value") == [("patient", f"PX0000{n}") for n in (10, 11)]
     spans = findings.documents.selectExpr("inline(spans)")

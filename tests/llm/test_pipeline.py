@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tagtide.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tagtide.llm.token_planes import read_chunk_index
 from tests.compare import rows
 from tests.llm.corpus import odd_documents, prose, table
 from tests.parallel import side_by_side
@@ -23,7 +24,8 @@ def folder(spark, tmp_path_factory) -> str:
     numbered = [*enumerate(clean), *enumerate([*junk, *copies, *leaks], 1000)]
     documents = [(n, text, "en", "abc"[n % 3], len(text)) for n, text in numbered]
     labels = [*((n, 1) for n in range(200)), *((n, 0) for n in range(1000, 1010))]
-    for spec, given in ((DOCUMENTS, documents), (LABELS, labels), (BENCHMARK, [(1, prose(11, 20))])):
+    tables = {DOCUMENTS: documents, LABELS: labels, BENCHMARK: [(1, prose(11, 20))]}
+    for spec, given in tables.items():
         table(spark, given, spec.ddl).write.parquet(spec.path(path))
     return path
 
@@ -71,8 +73,10 @@ def test_an_empty_table_stays_empty(staged, name):
     assert staged((name, True)).isEmpty()
 
 
-def test_only_clean_documents_reach_the_files_in_their_target_shares(spark, folder):
-    packed = corpus_pipeline.run(spark, folder).orderBy("start").collect()
+def test_only_clean_documents_reach_the_files_in_their_target_shares(spark, folder, out):
+    packed = corpus_pipeline.run(spark, folder, out).orderBy("start").collect()
     assert {n for n in range(300) if n % 3} <= {row.doc_id for row in packed} <= set(range(300))
     assert Counter(row.doc_id % 3 for row in packed) == {0: 50, 1: 100, 2: 150}
     assert packed[-1].start == sum(row.n_tokens for row in packed[:-1])
+    stored = read_chunk_index(spark, out).groupBy().sum("n_ids").first()[0]
+    assert stored == sum(row.n_tokens for row in packed)

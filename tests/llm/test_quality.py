@@ -42,7 +42,8 @@ def binomial_tail(events: int, trials: int, rate: float) -> float:
 
 
 def test_the_p_value_is_the_binomial_tail(spark):
-    cases = [(0, 0), (0, 1), (0, 59), (1, 20), (3, 100), (21, 500), (49_500, 10**6), (50_000, 10**6)]
+    cases = [(0, 0), (0, 1), (0, 59), (1, 20), (3, 100), (21, 500)]
+    cases += [(49_500, 10**6), (50_000, 10**6)]
     given = table(spark, [*cases, (6, 100)], "events long, trials long")
     found = given.select(lower_tail_p_value(F.col("events"), F.col("trials"), 0.05)).collect()
     expected = [*(binomial_tail(*case, 0.05) for case in cases), 1]
@@ -83,7 +84,8 @@ def test_the_guarantee_holds_in_all_strata_at_once(spark):
         (n, str(n % strata), draw.random() if n % 7 else draw.uniform(0.8, 1), False)
         for n in range(strata * size)
     ]
-    measures = table(spark, scored, "doc_id long, stratum string, score double, base_failed boolean")
+    ddl = "doc_id long, stratum string, score double, base_failed boolean"
+    measures = table(spark, scored, ddl)
     labels = table(spark, [(n, int(n % 7 > 0)) for n, *_ in scored], LABELS.ddl)
     rules = [Rule("score", "score", 1.0, 0.81)]
     cutoffs = calibrate(measures, labels, 0.1, 0.05, rules, false_rejection_cost=0)

@@ -39,7 +39,8 @@ def encode_all(encoder: tokenizer.Encoder, texts: list) -> list[list[int]]:
     strategies.lists(
         strategies.none()
         | strategies.text()
-        | strategies.text("   \n\t\r\x0b\x1c\x85  　 'stab1.é東«")
+        | strategies.text("   \n\t\r\x0b\x1c\x85\xa0\u2028\u3000'stab1.é東«")
+        | strategies.text("\n 'srel.")
     )
 )
 def test_encoding_by_words_gives_the_ids_of_the_whole_texts(texts):
