@@ -21,7 +21,7 @@ from tagtide.sources.inputs import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it. Repeats share a verdict."""
+    """Drop what the quality rules reject, such as null or empty texts. Repeats share a verdict."""
     verdicts = filter_quality(spread(docs, "doc_id"), read_table(spark, sf_dir, LABELS))
     return without(docs, verdicts.where(~F.col("kept")))
 
@@ -42,13 +42,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return as_mixed(docs, mix_sources(spread(docs, "doc_id"), cyclic_weights(docs)).usage())
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every row's token ids in id order, and return its place and checksum in the files.
 
-    A null or empty text is stored as the end id alone. The files go to a new folder in
-    ``spark.checkpoint.dir``, which is logged.
+    A null or empty text is stored as the end id alone. The files go to ``output_dir``, or else to
+    a new folder in ``spark.checkpoint.dir``, which is logged.
     """
-    return pack_and_verify(docs)
+    return pack_and_verify(docs, output_dir)
 
 
 STAGES = [
@@ -60,11 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents table. Each reads its predecessor's result from Parquet."""
+    *selections, (_, output) = STAGES
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+    for _, stage in selections:
+        kept = materialize(stage(spark, docs, sf_dir))
         release(docs)
-        docs = result
-    return docs
+        docs = kept
+    packed = output(spark, docs, sf_dir, output_dir)
+    release(docs)
+    return packed
