@@ -1,15 +1,17 @@
 """Personal data, found by bootstrapping from its contexts (Agichtein and Gravano, 2000).
 
-The seeds are what the detectors recognise by form, and any values that the caller knows. The words
-around any mention give patterns such as "reach me _". Patterns and the distinct values they were
-seen with form a graph, over which confidence flows back and forth: a pattern is as good as the
-values it leads to, and a value as good as its best pattern. Values that trusted patterns lead to
-become personal data too, wherever they stand, and vouch for further patterns in the next pass.
+The seeds are what the detectors recognise by form, what follows a few plain cues, and any values
+that the caller knows. The words around any mention give patterns such as "reach me _". Patterns and
+the distinct values they were seen with form a graph, over which confidence flows back and forth: a
+pattern is as good as the values it leads to, and a value as good as its best pattern. Values that
+trusted patterns lead to become personal data too, wherever they stand, and vouch for further
+patterns in the next pass.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,23 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.llm.mentions import DETECTORS, IDENTIFIER, Detector, clear_of, mentions
 from tagtide.llm.tables import IDENTITY, identified
-from tagtide.operators.batches import union_batches
 
 logger = logging.getLogger(__name__)
 
+# Contexts that announce a kind of identifier which has no fixed form.
+CUES = {
+    "account number _": "account",
+    "iban _": "account",
+    "passport _": "id_number",
+    "passport number _": "id_number",
+    "security number _": "id_number",
+    "ssn _": "id_number",
+    "tax id _": "id_number",
+    "api key _": "credential",
+    "password _": "credential",
+    "token _": "credential",
+}
+
 # Confidences are decimals, so that their sums do not depend on the order of the rows.
 _CONFIDENCE = "decimal(7, 6)"
 
@@ -30,9 +45,9 @@ class Findings:
     """What a search found.
 
     ``documents``: doc_id, text_hash and ``spans``, an array of kind, start, end, confidence and
-    ``learned``, by start and then in the order of the detectors.
+    ``learned`` (not found by a detector), by start and then in the order of the detectors.
     ``patterns``: the trusted patterns, with their kind, confidence and support.
-    ``values``: the identifiers that no detector knew, with their kind and confidence.
+    ``values``: the identifiers that were no seeds, with their kind and confidence.
     """
 
     documents: DataFrame
@@ -46,6 +61,7 @@ def find_personal_data(
     min_confidence: float = 0.7,
     min_support: int = 5,
     hops: int = 3,
+    cues: Mapping[str, str] = CUES,
     seed_values: DataFrame | None = None,
 ) -> Findings:
     """Find the spans of personal data in ``documents`` (doc_id, text).
@@ -69,17 +85,24 @@ def find_personal_data(
         .withColumn("candidates", clear_of(F.col("candidates"), F.col("seeds")))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    kinds = list(dict.fromkeys(detector.kind for detector in detectors))
-    edges, given = _graph(located), []
-    if seed_values is not None:
-        examples = seed_values.select("value", "kind").dropna().groupBy("value")
-        given = [materialize(examples.agg(F.max("kind").alias("kind"), _certain()))]
-        kinds += sorted(set(given[0].agg(F.collect_set("kind")).first()[0]) - set(kinds))
-        marked = edges.join(broadcast_if_small(given[0]), "value", "left")
-        seed_kind = F.coalesce("seed_kind", "kind").alias("seed_kind")
-        edges = marked.select("pattern", "value", seed_kind)
-    patterns, values = _bootstrap(materialize(edges), kinds, min_confidence, min_support, hops)
-    return Findings(_spans(located, union_batches(values, *given), kinds), patterns, values)
+    edges = materialize(_graph(located))
+    examples = materialize(_examples(edges, cues, seed_values))
+    further = examples.agg(F.sort_array(F.collect_set("kind"))).first()[0]
+    kinds = list(dict.fromkeys([*(detector.kind for detector in detectors), *further]))
+    seeded = edges.join(broadcast_if_small(examples), "value", "left").select(
+        "pattern", "value", F.coalesce("seed_kind", "kind").alias("seed_kind")
+    )
+    patterns, values = _bootstrap(materialize(seeded), kinds, min_confidence, min_support, hops)
+    release(edges)
+    return Findings(_spans(located, values.unionByName(examples), kinds), patterns, values)
+
+
+def _examples(edges: DataFrame, cues: Mapping[str, str], given: DataFrame | None) -> DataFrame:
+    """The seeds beside those of the detectors, with their kind and confidence."""
+    kind_of = F.create_map(*map(F.lit, chain(*cues.items()))).cast("map<string, string>")
+    cued = edges.select("value", kind_of[F.col("pattern")].alias("kind"))
+    examples = cued if given is None else cued.union(given.select("value", "kind"))
+    return examples.dropna().groupBy("value").agg(F.max("kind").alias("kind"), _certain())
 
 
 def _certain() -> Column:

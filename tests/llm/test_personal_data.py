@@ -106,6 +106,16 @@ def test_example_values_start_a_kind_that_has_no_detector(spark):
     assert rows(spans, "kind", "start", "end") == [("patient", 45, 53)] * 12
 
 
+def test_cued_values_are_seeds_for_other_contexts(spark):
+    numbers = [f"C0{n:07}" for n in range(11)]
+    texts = [*(f"Passport: {one}" for one in numbers[1:]), *(f"Reisepass {one}" for one in numbers)]
+    documents = table(spark, enumerate(texts))
+    findings = find_personal_data(documents)
+    assert rows(findings.values, "kind", "value") == [("id_number", numbers[0])]
+    assert rows(findings.documents.selectExpr("spans.start", "spans.end")) == [([10], [19])] * 21
+    assert find_personal_data(documents, cues={}).documents.where("size(spans) > 0").isEmpty()
+
+
 def test_the_job_reports_the_spans_found_by_form(spark, sample_dir):
     sample = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     report = personal_data_report(spark, sample_dir).orderBy("doc_id").collect()
