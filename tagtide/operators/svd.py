@@ -62,7 +62,8 @@ def truncated_svd(
                 spectra.append(decisions.where(is_done))
             if not behind:
                 break
-            basis, spent = _mixed(shards, decisions.where(~is_done)), (shards,)
+            basis = _mixed(shards, decisions.where(~is_done))
+            spent = (shards,) if done else (shards, decisions)
         else:
             logger.warning("Axes of %d corpora have not converged in %d passes", behind, passes)
     release(start, shards)

@@ -31,7 +31,8 @@ def table_path(spark: SparkSession, folder: str, spec: TableSpec) -> str:
     name = catalog_name(folder, spec)
     if name and spark.catalog.tableExists(name):
         details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
+        if path := {row.col_name: row.data_type for row in details}.get("Location"):
+            return path
     return spec.path(folder_path(spark, folder))
 
 

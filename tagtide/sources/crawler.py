@@ -88,7 +88,7 @@ def crawl(
         return fetches.groupBy(*CRAWL, "page_no").agg(latest).select(*CRAWL, "page_no", "latest.*")
 
     while legs.may_go_on():
-        leg = _cursors(crawls, landed_pages(), retry_failed)
+        leg = due = _cursors(crawls, landed_pages(), retry_failed)
         if not (count := leg.count()):
             break
         allowance = pages_per_leg * (1 + THROTTLE_RETRIES)
@@ -99,6 +99,7 @@ def crawl(
         limits = {"pages": F.lit(pages_per_leg), "allowance": F.lit(allowance)}
         cursors = service.distribute(leg.withColumns({"request": request, **limits}))
         legs.land(cursors, lambda cursor: _turn_pages(cursor, connect(cursor)))
+        release(due)
         retry_failed = False
     return landed_pages()
 

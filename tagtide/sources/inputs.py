@@ -1,5 +1,6 @@
 """Readers of the input tables. A table is ``<folder>/<name>.parquet``, a file or a folder."""
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ def latest_stored_day(spark: SparkSession, folder: str, spec: TableSpec) -> date
 def day_versions(spark: SparkSession, folder: str, spec: TableSpec) -> dict[date | None, int]:
     """Per day, a hash of the names, sizes and times of its files, none of which is opened.
 
-    The files of a table that is not partitioned by day come under None.
+    The files of a table that is not partitioned by day come under None. A table without files,
+    such as a view, has a new version every time.
     """
     path = table_path(spark, folder, spec)
     if not Location(spark, path).exists():
-        return {}
+        return {None: secrets.randbits(63)}
     files = spark.read.format("binaryFile").load(path)
     day = F.col(spec.partition_by) if spec.partition_by in files.columns else F.lit(None)
     stamp = F.xxhash64("path", "length", "modificationTime")

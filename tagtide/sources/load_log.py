@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.schemas import TableSpec
 from tagtide.sources.inputs import day_versions
 from tagtide.sources.keyed import KeyedTable
+from tagtide.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class LoadLog:
             return KeyedTable(spark, folder, TableSpec(f"{history.name}_{suffix}", ddl), resolve)
 
         self._spark = spark
+        self._is_kept = Table(spark, folder, history).exists()
         self._loads = keyed("loads", "version bigint", lambda rows: rows.distinct())
         self._snapshots = keyed(
             "snapshots",
@@ -57,7 +59,10 @@ class LoadLog:
         return self._snapshots.read()
 
     def changes(self, data_dir: str, spec: TableSpec) -> Changes:
+        """What an input table has gained; all of it if the history is new or has been deleted."""
         current = day_versions(self._spark, data_dir, spec)
+        if not self._is_kept:
+            return Changes(current)
         known = self._loads.read().where(F.col("version").isin(list(current.values())))
         loaded = {version for (version,) in known.collect()}
         return Changes({day: version for day, version in current.items() if version not in loaded})
