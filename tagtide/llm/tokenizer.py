@@ -126,9 +126,17 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _split(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The texts cut before each word, without copying them, and the bounds of each in the words."""
+    """The texts cut into words, without copying them, and the bounds of each text in the words.
+
+    Punctuation after a word and a lone line break before one are cut off as well. The library parts
+    its input there too, and far fewer of the words are then distinct.
+    """
     data, bounds = _buffers(texts)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     is_cut = _opens_word(data, bounds)
+    is_cut[1:-1] |= is_letter[:-1] & is_visible[1:] & ~is_letter[1:]
+    is_cut[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return _strings(data, cuts), np.searchsorted(cuts, bounds)
