@@ -5,34 +5,15 @@ falling shares. A container's points are discounted by the share of its text tha
 The best container is kept, with those siblings that read like more of the same article.
 """
 
-import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.llm.furniture import attributes_of, find_furniture, is_named_content
 from tagtide.llm.html_tree import CONTAINERS, PARAGRAPHS, TEXT_GROUPS, Element, Page
 
-# Elements, ARIA roles and words in a class or id that mark page furniture.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg "
-    "template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies discussion foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# Words in a class or id that mark the article.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
 # The share of a paragraph's points that goes to its parent, its grandparent and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A paragraph shorter than this earns only part of its points.
@@ -45,12 +26,6 @@ SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 # A list or box with more of its text in links than this is a menu.
 MENU_LINK_DENSITY = 0.5
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Class names that describe an element's layout or subject, not its role, such as "has-sidebar".
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for each row of ``pages`` (page_id, url, html).
@@ -72,7 +47,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = Page(html)
-    scores = _Scores(page, _furniture(page))
+    scores = _Scores(page, find_furniture(page))
     if not scores.paragraphs:
         return ""
     kept = scores.article_parts()
@@ -91,7 +66,7 @@ class _Scores:
         self._children = defaultdict(list)
         links = set()
         for element in page.elements:
-            if element.parent in links or (element.tag == "a" and "href" in _attributes(element)):
+            if element.parent in links or (element.tag == "a" and "href" in attributes_of(element)):
                 links.add(element)
         for block in page.blocks:
             pieces = [piece for piece in block.pieces if piece[0] not in furniture]
@@ -139,19 +114,19 @@ class _Scores:
     def _score(self, element: Element) -> float:
         weight = ARTICLE_WEIGHT if element.tag == "article" else 1
         weight *= HEADLINE_WEIGHT if self._has_headline(element) else 1
-        weight *= NAME_WEIGHT if _is_named_content(element) else 1
+        weight *= NAME_WEIGHT if is_named_content(element) else 1
         return weight * self._discounted(element)
 
     def _has_headline(self, element: Element) -> bool:
         return any(child.tag == "h1" for child in self._children[element])
 
     def _whole(self, best: Element) -> Element:
-        """Widen a part of an article element to all of it, and step out of mere wrappers."""
+        """Widen a part of an article element to all of it; step out of lists and mere wrappers."""
         around = best
         while around is not None and around.tag != "article":
             around = around.parent
         best = around or best
-        while best.parent is not None and len(self._children[best.parent]) == 1:
+        while best.parent and (best.tag in TEXT_GROUPS or len(self._children[best.parent]) == 1):
             best = best.parent
         return best
 
@@ -166,7 +141,7 @@ class _Scores:
         if _build(other) == _build(core):
             return is_strong or core.tag == "section" or (core.tag == "div" and all(_build(core)))
         is_part = other.tag == "section" or self._discounted(other) >= SIBLING_POINTS
-        is_wanted = _is_named_content(other) or (is_part and not is_complete)
+        is_wanted = is_named_content(other) or (is_part and not is_complete)
         return is_strong and is_wanted and core.tag != "article"
 
     def _core(self, element: Element) -> Element:
@@ -179,70 +154,5 @@ class _Scores:
         return element
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are marked as furniture or lie within such an element.
-
-    A header inside the article is its headline. A marked element that wraps the article, such as
-    a form around the whole page, is a frame and does not count.
-    """
-    chars, holds_main, holds_headline = Counter(), set(), set()
-    for block in page.blocks:
-        chars[block.owner] += sum(len(text) for _, text in block.pieces)
-    for element in reversed(page.elements[1:]):
-        chars[element.parent] += chars.get(element, 0)
-        if element.tag == "main" or element in holds_main:
-            holds_main.update((element, element.parent))
-        if element.tag == "h1" or element in holds_headline:
-            holds_headline.add(element.parent)
-
-    def is_frame(element: Element) -> bool:
-        is_large = 2 * chars[element] > chars[page.elements[0]]
-        is_generic = element.tag == "form" or element.tag not in FURNITURE_TAGS
-        return element in holds_main or (is_generic and is_large and element in holds_headline)
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        if element.parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
-        if element.parent in furniture or (
-            _is_marked(element, element in in_article) and not is_frame(element)
-        ):
-            furniture.add(element)
-    return furniture
-
-
-def _is_marked(element: Element, in_article: bool) -> bool:
-    marks = FURNITURE_TAGS & {element.tag}
-    if element.attributes:
-        attributes = _attributes(element)
-        # The names of headings and of highlighted code describe their text, not their role.
-        if element.tag not in _HEADINGS and element.parent.tag not in ("code", "pre"):
-            marks |= _names(attributes) & FURNITURE_WORDS
-        if (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or attributes.get("role") in FURNITURE_ROLES
-            or _INVISIBLE.search(attributes.get("style", ""))
-        ):
-            return True
-    return bool(marks - {"header"} if in_article else marks)
-
-
-def _is_named_content(element: Element) -> bool:
-    attributes = _attributes(element)
-    is_main = "main" in (element.tag, attributes.get("role"))
-    return is_main or bool(_names(attributes) & CONTENT_WORDS)
-
-
 def _build(element: Element) -> tuple[str, str | None]:
-    return element.tag, _attributes(element).get("class")
-
-
-def _attributes(element: Element) -> dict[str, str]:
-    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
-
-
-def _names(attributes: dict[str, str]) -> set[str]:
-    """The words in an element's class and id."""
-    names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
+    return element.tag, attributes_of(element).get("class")

@@ -45,6 +45,12 @@ CASES = {
         f"{f'<div><b>Someone</b>{NOISE}</div>' * 4}</div>{NOISE}",
         ["Head", A, B, "End."],
     ),
+    "mixed and compound names": (
+        f'<div class="main-header"><h1>Site</h1></div><div class="post comments-open"><h1>Head</h1>'
+        f'<p>{A}<div class="cookiebar">{NOISE}</div></div><div id="usercomments">{NOISE * 9}</div>',
+        ["Head", A],
+    ),
+    "mostly a list": (f"<div>Intro<ol><li>{A}<li>{B}<li>{C}</ol></div>", ["Intro", A, B, C]),
     "a layout table": (
         f"<table><tr><td colspan=2>Site<tr><td><ul>{LINKS}</ul><td><h1>Head</h1>{A}<br>{B}"
         "<td>Buy this<tr><td>All ours</table>",
