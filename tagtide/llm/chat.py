@@ -5,6 +5,8 @@ holds one of these four marks, with or without backslashes after its ``<``, it g
 more. So no text can forge a turn, other texts stay as they are, and the escape can be undone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ _REST_OF_MARK = r"(?=\\*+/?(?:turn|role)>)"
 
 
 def expand_replies(
-    turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    trainable_role: str = "assistant",
+    keep_unanswered: bool = False,
+    finish: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """Make an example of every reply in ``turns`` (conv_id, turn, role, text).
 
@@ -30,6 +35,9 @@ def expand_replies(
     turns. A null role or text is empty, and rows without a conv_id form one conversation. Nothing
     is truncated, so a conversation must fit in one row, as its last example does. An empty table
     gives no rows.
+
+    ``finish`` is a further step on the examples of whole conversations. Applied here, it finds
+    those of all but the long conversations still together, and need not shuffle them again.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
@@ -48,22 +56,8 @@ def expand_replies(
         return F.when(rendered.startswith(header) | is_rest, at + 1)
 
     ends = F.array_compact(F.transform("turns", end_of_example))
-    examples = _runs(conversations.withColumn("ends", ends)).select(
-        "*", F.posexplode_outer("ends").alias("place", "n_turns")
-    )
-    last = F.element_at("turns", F.col("n_turns"))
-    reply_chars = F.length(last) - F.length(header) - len(TURN_CLOSE)
-    formatted = examples.where(F.col("place").isNotNull()).select(
-        "conv_id",
-        (F.col("skipped") + F.col("place")).alias("example_no"),
-        "n_turns",
-        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
-        F.concat_ws("", F.slice("turns", 1, F.col("n_turns"))).alias("text"),
-        F.when(last.startswith(header), reply_chars).otherwise(0).alias("loss_chars"),
-    )
-    loss_end = F.length("text") - len(TURN_CLOSE)
-    mask = {"loss_start": loss_end - F.col("loss_chars"), "loss_end": loss_end}
-    return formatted.withColumns(mask).drop("loss_chars")
+    short, spread = _runs(conversations.withColumn("ends", ends))
+    return finish(_examples(short, header)).unionByName(finish(_examples(spread, header)))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -135,11 +129,11 @@ def _header(role: Column) -> Column:
     return F.concat(F.lit(TURN_OPEN), escape(role), F.lit(ROLE_CLOSE))
 
 
-def _runs(conversations: DataFrame) -> DataFrame:
-    """Cut the ``ends`` of long conversations into runs, and spread these over the cluster.
+def _runs(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The short conversations where they lie, and the long ones spread over the cluster in runs.
 
-    The examples of a conversation grow with the square of its length. Each run takes along only
-    the turns it needs; short conversations stay where they are.
+    The examples of a conversation grow with the square of its length. A run has some of their
+    ``ends``, and takes along only the turns it needs.
     """
     is_long = F.col("all_turns") > EXAMPLES_PER_RUN
     firsts = F.sequence(F.lit(0), F.greatest(F.size("ends") - 1, F.lit(0)), F.lit(EXAMPLES_PER_RUN))
@@ -151,4 +145,22 @@ def _runs(conversations: DataFrame) -> DataFrame:
         .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
         .repartition(tasks, "conv_id", "skipped")
     )
-    return conversations.where(~is_long).withColumn("skipped", F.lit(0)).unionByName(spread)
+    return conversations.where(~is_long).withColumn("skipped", F.lit(0)), spread
+
+
+def _examples(runs: DataFrame, reply_header: Column) -> DataFrame:
+    # From a plain explode Spark infers a filter, and formats each conversation again for it.
+    examples = runs.select("*", F.posexplode_outer("ends").alias("place", "n_turns"))
+    last = F.element_at("turns", F.col("n_turns"))
+    reply_chars = F.length(last) - F.length(reply_header) - len(TURN_CLOSE)
+    formatted = examples.where(F.col("place").isNotNull()).select(
+        "conv_id",
+        (F.col("skipped") + F.col("place")).alias("example_no"),
+        "n_turns",
+        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
+        F.concat_ws("", F.slice("turns", 1, F.col("n_turns"))).alias("text"),
+        F.when(last.startswith(reply_header), reply_chars).otherwise(0).alias("loss_chars"),
+    )
+    loss_end = F.length("text") - len(TURN_CLOSE)
+    mask = {"loss_start": loss_end - F.col("loss_chars"), "loss_end": loss_end}
+    return formatted.withColumns(mask).drop("loss_chars")

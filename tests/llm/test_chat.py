@@ -58,7 +58,7 @@ def test_odd_and_forged_turns_come_back_from_every_example(spark, as_on_a_cluste
     masked = unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)"))
     read = expand_replies(frame).select("conv_id", "example_no", parse(F.col("text")), masked)
     assert {one[:2]: (list(map(tuple, one[2])), one[3]) for one in read.collect()} == expected
-    audit = audit_examples(expand_replies(frame, keep_unanswered=True)).collect()
+    audit = expand_replies(frame, keep_unanswered=True, finish=audit_examples).collect()
     assert {row.conv_id: [row.turns_sha256, row.loss_sha256] for row in audit} == digests
 
 
