@@ -16,6 +16,8 @@ only then are its whole vectors fetched. ``direction`` is a hash of the proporti
 held weights, and ``tails`` is its squared weight from each place on.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def _filed(
             scopes = unfiled.join(broadcast_if_small(roamers), "scope", "left_semi")
             large.append(scopes.join(roamers, ["scope", "id"], "left").fillna(False, "seeks"))
         small.append(entries.join(broadcast_if_small(crowds), "bucket", "left_anti"))
-        staying, moving = _parted(entries, crowds, limit)
+        staying, moving = _parted(entries, crowds, limit, is_first=not moved)
         large.append(staying)
         moved.append(moving)
         entries = materialize(_by_next_term(moving, floor))
@@ -162,18 +164,21 @@ def _last_skipped() -> Column:
     return F.try_element_at("skipped", F.lit(-1))
 
 
-def _parted(entries: DataFrame, crowds: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+def _parted(
+    entries: DataFrame, crowds: DataFrame, limit: int, is_first: bool
+) -> tuple[DataFrame, DataFrame]:
     """Of the entries in crowds: those needed where they are, and those that move on.
 
     Two entries that skipped the same term meet under that term. So a crowd in which nearly all
     did, as with near copies, need not be split: its few outsiders seek their partners in it.
     Elsewhere an entry moves on, unless it is so long that being filed under every subset of its
-    terms ahead would be more work than meeting the whole crowd.
+    terms ahead would be more work than meeting the whole crowd. The first split takes those along
+    too, because a second term thins most crowds out.
     """
-    crowd, settled = F.col("crowd"), F.col("outsiders") <= limit
+    most, settled = math.inf if is_first else F.col("crowd"), F.col("outsiders") <= limit
     is_outsider = ~_last_skipped().eqNullSafe(F.col("mostly_skipped"))
-    seeks = F.when(settled, is_outsider).otherwise(_subsets_ahead() > crowd)
-    is_sought = F.when(settled, F.col("outsiders") > 0).otherwise(F.col("most_subsets") > crowd)
+    seeks = F.when(settled, is_outsider).otherwise(_subsets_ahead() > most)
+    is_sought = F.when(settled, F.col("outsiders") > 0).otherwise(F.col("most_subsets") > most)
     crowded = entries.join(broadcast_if_small(crowds), "bucket")
     return (
         crowded.where(is_sought).select(*entries.columns, seeks.alias("seeks")),

@@ -85,7 +85,7 @@ def nearest_documents(vectors: DataFrame, max_distance: float, k: int) -> DataFr
     joined for a document do not grow with the number of documents that share its terms.
     """
     copies = Copies.of(vectors)
-    pairs = close_pairs(copies.groups, max_distance, leaders=k + 1, crowd=4 * (k + 1))
+    pairs = close_pairs(copies.groups, max_distance, leaders=k + 1, crowd=6 * (k + 1))
     both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("a", "b")
     neighbours = pairs.select(both_ways, "distance").unionByName(copies.inner_pairs())
     graded = neighbours.withColumn("grade", F.round("distance", 9))
