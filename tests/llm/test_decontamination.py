@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from tagtide.llm import jobs_sql
+from tagtide import execution
+from tagtide.llm import decontamination, jobs_sql
 from tagtide.llm.decontamination import find_contamination
 from tagtide.llm.jobs import benchmark_leaks
 from tagtide.llm.tables import BENCHMARK
@@ -58,6 +59,15 @@ def test_odd_rows_and_a_short_item_at_the_end_of_a_long_text(spark):
     assert find_contamination(documents, table(spark, [], BENCHMARK.ddl)).isEmpty()
 
 
+def test_an_overfull_filter_and_shuffled_joins_give_the_same_pairs(
+    spark, sample_dir, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 4)
+    monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", 0)
+    result = benchmark_leaks(spark, sample_dir)
+    assert_matches_sql(result, jobs_sql.BENCHMARK_CONTAINMENT, sample_dir)
+
+
 def test_the_job_agrees_with_sql(spark, sample_dir):
     result = benchmark_leaks(spark, sample_dir)
     assert not result.isEmpty()

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tagtide import execution
 from tagtide.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tagtide.llm.token_planes import read_chunk_index
 from tests.compare import rows
@@ -73,7 +74,11 @@ def test_an_empty_table_stays_empty(staged, name):
     assert staged((name, True)).isEmpty()
 
 
-def test_only_clean_documents_reach_the_files_in_their_target_shares(spark, folder, out):
+@pytest.mark.parametrize("broadcast_bytes", [0, execution.BROADCAST_FILE_BYTES])
+def test_only_clean_documents_reach_the_files_in_their_target_shares(
+    spark, folder, out, as_on_a_cluster, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", broadcast_bytes)
     packed = corpus_pipeline.run(spark, folder, out).orderBy("start").collect()
     assert {n for n in range(300) if n % 3} <= {row.doc_id for row in packed} <= set(range(300))
     assert Counter(row.doc_id % 3 for row in packed) == {0: 50, 1: 100, 2: 150}
