@@ -5,7 +5,9 @@ has. Their Jaccard similarity falls towards zero as the document grows, so signa
 length miss short items in long texts. Here the sketches are fitted to the sizes instead:
 
 * Items are partitioned by their number of shingles, in powers of two. A partition's upper size
-  fixes how many of their least hashes its items keep: more than a match can lack.
+  fixes how many of their least hashes its items keep: more than a match can lack. Shingles that
+  several items share come last, so a stock phrase does not pair each of them with every document
+  that has it.
 * A document's sketch is all its hashes up to the greatest that is kept in any partition whose
   items it is large enough to hold, so it grows with the document.
 
@@ -60,7 +62,7 @@ def find_contamination(
 
 
 def _item_shingles(benchmark: DataFrame, width: int, min_containment: float) -> DataFrame:
-    """A row per item and distinct shingle, with its ``rank`` by hash.
+    """A row per item and distinct shingle, with its ``rank`` by rarity and hash.
 
     Beside them stand the item's partition, the length of its sketch, and the shingles of it that
     a match has: ``needed`` in all, and ``needed_hashes`` within the sketch.
@@ -71,12 +73,13 @@ def _item_shingles(benchmark: DataFrame, width: int, min_containment: float) ->
 
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct()
     numbered = materialize(items.withColumn("item_no", F.monotonically_increasing_id()))
+    distinct = _shingled(numbered, width).distinct()
+    frequencies = distinct.groupBy("hash").agg(F.count("*").alias("n_items"))
     of_item = Window.partitionBy("item_no")
     size, largest = F.col("n_shingles"), F.pow(2, "partition").cast("long")
     return (
-        _shingled(numbered, width)
-        .distinct()
-        .withColumn("rank", F.row_number().over(of_item.orderBy("hash", "shingle")))
+        distinct.join(frequencies, "hash")
+        .withColumn("rank", F.row_number().over(of_item.orderBy("n_items", "hash", "shingle")))
         .withColumn("n_shingles", F.count("*").over(of_item))
         .withColumn("needed", needed(size))
         .withColumn("partition", F.length(F.bin(size - 1)))

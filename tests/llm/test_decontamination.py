@@ -59,6 +59,14 @@ def test_odd_rows_and_a_short_item_at_the_end_of_a_long_text(spark):
     assert find_contamination(documents, table(spark, [], BENCHMARK.ddl)).isEmpty()
 
 
+def test_a_phrase_that_all_items_and_documents_share_makes_no_candidates(spark):
+    items = [(n, f"{prose(0, 24)} {prose(n, 20)}") for n in range(1, 100)]
+    documents = [*((n, f"{prose(0, 24)} {prose(n, 20)}") for n in range(100, 200)), items[6]]
+    shingled = decontamination._item_shingles(table(spark, items, BENCHMARK.ddl), 5, 0.8)
+    candidates = decontamination._candidates(table(spark, documents), shingled, 5)
+    assert rows(candidates, "doc_id") == [(7,)]
+
+
 def test_an_overfull_filter_and_shuffled_joins_give_the_same_pairs(
     spark, sample_dir, as_on_a_cluster, monkeypatch
 ):
