@@ -91,9 +91,10 @@ def _scored_passages(documents: DataFrame, templates: DataFrame) -> DataFrame:
         return F.exists(word_bigrams(F.col(text)), lambda bigram: bigram.isin(telltales))
 
     cuts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
+    cut_up = F.posexplode(F.when(may_match("text"), F.array_distinct(cuts)))
     passages = (
-        identified(documents.where(may_match("text")), "text")
-        .select(*IDENTITY, F.posexplode(F.array_distinct(cuts)).alias("passage_no", "passage"))
+        identified(documents, "text")
+        .select(*IDENTITY, cut_up.alias("passage_no", "passage"))
         .where(may_match("passage"))
         .withColumn("bigrams", F.array_distinct(word_bigrams(F.col("passage"))))
         .withColumn("size", F.size("bigrams"))

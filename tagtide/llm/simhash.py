@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.llm.bit_slices import close_pairs
 from tagtide.llm.tables import IDENTITY, identified
 from tagtide.operators.batches import union_batches
@@ -49,6 +49,7 @@ def near_duplicates(
     buckets = _buckets(distinct.select("fingerprint"), radius, max(bucket_size, 4 << radius))
     linked = connected_components(_links(buckets, radius)).toDF("fingerprint", "family")
     shared = materialize(_shared_fingerprints(distinct, linked))
+    release(distinct)
     is_shared = F.col("family").isNotNull()
     return prints.join(broadcast_if_small(shared), "fingerprint", "left").select(
         *IDENTITY,
