@@ -4,8 +4,9 @@ The jobs over one tag study its snapshot of ``day``, by default two days before
 cluster the ``text_column``: the snapshot's titles, or any column of ``question_texts``. All fits
 take the number of ``clusters``, the number of latent ``dims`` and a ``seed``. Jobs with a
 ``model_dir`` use the model that an earlier job stored there instead of fitting one.
-``settings_dir`` names stored text settings. ``max_passes`` limits the iterations of the axes and of
-k-means; a fit that reaches the limit is logged, and marked in its ``topic_summary``.
+``settings_dir`` names stored text settings; a stored model needs those it was fitted with.
+``max_passes`` limits the iterations of the axes and of k-means. A fit that reaches the limit is
+logged, and marked in its ``topic_summary``.
 
 A corpus without vocabulary cannot be clustered. That is reported, and gives no clusters.
 """
