@@ -34,7 +34,7 @@ def expand_replies(
     Turns are ordered by number, nulls last, then by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without a conv_id form one conversation. Nothing
     is truncated, so a conversation must fit in one row, as its last example does. An empty table
-    gives no rows.
+    gives no rows. Other columns are ignored, whatever their names.
 
     ``finish`` is a further step on the examples of whole conversations. Applied here, it finds
     those of all but the long conversations still together, and need not shuffle them again.

@@ -40,7 +40,8 @@ def find_contamination(
     pair that reaches ``min_containment``; reaching it exactly counts. Case and punctuation are
     ignored, and texts are read whole. A text that is null or shorter than one shingle matches
     nothing. Repeated rows on either side give their pair once, and null ids are reported as they
-    are. If either table is empty, so is the result.
+    are. If either table is empty, so is the result. Other columns are ignored, whatever their
+    names.
     """
     if not 0 < min_containment <= 1 or shingle_words < 1:
         raise ValueError("The containment must lie in (0, 1], and a shingle needs a word.")

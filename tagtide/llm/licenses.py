@@ -33,10 +33,11 @@ def scan_licenses(
     """Find the licences stated in ``documents`` (doc_id, text).
 
     Gives a row per input row, repeats and null ids included: doc_id, text_hash, ``licenses`` (all
-    that were found, sorted), and the ``license``, ``dice`` and ``passage`` of the best match,
-    which are null without one. A passage states only its closest licence; ties go to the least
-    id. Texts are read whole, and null or empty ones state nothing. An empty table gives no rows.
-    ``templates`` pairs ids with texts of two words or more.
+    that were found, sorted), and the ``license``, ``dice`` and ``passage`` of the best match, which
+    are null without one. A passage states only its closest licence; ties go to the least id. Texts
+    are read whole, and null or empty ones state nothing. An empty table gives no rows.
+    ``templates`` pairs ids with texts of two words or more. Other columns are ignored, whatever
+    their names.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The least Dice coefficient must lie in (0, 1].")

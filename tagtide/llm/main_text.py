@@ -30,11 +30,11 @@ MENU_LINK_DENSITY = 0.5
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for each row of ``pages`` (page_id, url, html).
 
-    The text is the article's blocks in page order, one per line, with character references
-    decoded and white space collapsed. It is empty for null or empty HTML and for a page of
-    furniture alone. Pages are read whole, however long or malformed. Of containers with equal
-    scores the one that comes first wins. Each row stands alone, so nothing is shuffled, repeated
-    rows and null ids pass through, and an empty table gives no rows.
+    The text is the article's blocks in page order, one per line, with character references decoded
+    and white space collapsed. It is empty for null or empty HTML and for a page of furniture alone.
+    Pages are read whole, however long or malformed. Of containers with equal scores the one that
+    comes first wins. Each row stands alone, so nothing is shuffled, repeated rows and null ids pass
+    through, and an empty table gives no rows. Other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf("string")

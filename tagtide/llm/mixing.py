@@ -61,9 +61,10 @@ def mix_sources(
 
     A null source is a source like any other; one without a positive weight gives nothing, and of
     several weights the greatest counts. Null and empty texts have no tokens and are never taken. A
-    long text spans several blocks. Repeated rows and rows with null ids are documents of their
-    own, and ties in the shuffle go by id. An empty table gives an empty schedule. The same rows
-    and seed give the same schedule, however they are partitioned.
+    long text spans several blocks. Repeated rows and rows with null ids are documents of their own,
+    and ties in the shuffle go by id. An empty table gives an empty schedule. The same rows and seed
+    give the same schedule, however they are partitioned. Other columns are ignored, whatever their
+    names.
     """
     if share < 0 or max_epochs < 1 or block_tokens < 1:
         raise ValueError("The share must not be negative; epochs and block size must be positive.")

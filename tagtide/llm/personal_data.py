@@ -72,9 +72,9 @@ def find_personal_data(
     name. ``seed_values`` (kind, value) adds examples, also of a few kinds that have no detector.
 
     Spans of detectors always stay, and may overlap each other; learned spans overlap none. Values
-    count once per pattern, so copied texts and repeated rows add no support. Every input row has
-    a result row, null ids included. Texts are read whole, and null or empty ones have no spans. An
-    empty table gives no rows.
+    count once per pattern, so copied texts and repeated rows add no support. Every input row has a
+    result row, null ids included. Texts are read whole, and null or empty ones have no spans. An
+    empty table gives no rows. Other columns are ignored, whatever their names.
     """
     if hops < 1:
         raise ValueError("At least one hop is needed.")

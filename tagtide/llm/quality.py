@@ -74,7 +74,8 @@ def filter_quality(
     Gives a row per input row, repeats and null ids included: the columns of ``measure_documents``,
     ``failed_rules`` and ``kept``. Texts are read whole; null and empty ones fail the base rules. A
     null stratum is a stratum like any other. A value equal to its cutoff passes. An empty table
-    gives no rows, and without labels only the base rules apply.
+    gives no rows, and without labels only the base rules apply. Other columns are ignored, whatever
+    their names.
     """
     measures = materialize(measure_documents(documents, stratum))
     cutoffs = calibrate(measures, labels, max_false_rejection, error_rate, rules)

@@ -34,10 +34,11 @@ def near_duplicates(
 ) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose fingerprints are chained within ``radius`` bits.
 
-    Gives a row per input row, repeats included: doc_id, text_hash, fingerprint, family (the
-    group's least fingerprint) and component_id (its least doc_id; null if it has only null ids).
-    Texts are read whole. Null and blank texts have the fingerprint zero and are linked like any
-    others. An empty table gives no rows. ``bucket_size`` changes only the plan.
+    Gives a row per input row, repeats included: doc_id, text_hash, fingerprint, family (the group's
+    least fingerprint) and component_id (its least doc_id; null if it has only null ids). Texts are
+    read whole. Null and blank texts have the fingerprint zero and are linked like any others. An
+    empty table gives no rows. ``bucket_size`` changes only the plan. A tied vote clears its bit,
+    and a distance of exactly ``radius`` links. Other columns are ignored, whatever their names.
     """
     if not 0 <= radius <= 10 or shingle_words < 1:
         raise ValueError("The radius must be 0 to 10 bits, and a shingle at least one word.")

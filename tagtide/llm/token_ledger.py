@@ -30,9 +30,11 @@ class TokenLedger:
     ``counters`` maps the name of each tokenizer version to a function from a text column to its
     number of tokens. Only the texts of a batch are ever tokenized, and always whole.
 
-    A null or empty text is a document without tokens. A null source, language or id is a value
-    like any other. Rows that share an id are all counted, repeats included, and are later revised
-    or deleted together. An empty batch changes nothing, and an empty ledger has no totals.
+    A null or empty text is a document without tokens. A null source, language or id is a value like
+    any other. Rows that share an id are all counted, repeats included, and are later revised or
+    deleted together. An empty batch changes nothing, and an empty ledger has no totals. If a batch
+    both deletes and writes an id, the written rows count. Other columns are ignored, whatever their
+    names.
     """
 
     def __init__(

@@ -56,7 +56,8 @@ def write_token_planes(
     Each text is encoded whole and followed by ``end_id``; a long one spans several chunks. A null
     or empty text is stored as ``end_id`` alone. Repeated rows are stored as often as they come.
     Rows with the same id are ordered by a hash of their text, and null ids come last. An empty
-    table gives an empty index. ``level`` is the zstandard compression level.
+    table gives an empty index. ``level`` is the zstandard compression level. Other columns are
+    ignored, whatever their names.
     """
     if plane_bits not in (BIT_PLANES, BYTE_PLANES) or block_ids < 1:
         raise ValueError("Planes hold 1 or 8 bits of each id, and a block at least one id.")
