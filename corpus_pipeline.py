@@ -21,24 +21,36 @@ from tagtide.sources.inputs import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, such as null or empty texts. Repeats share a verdict."""
+    """Drop what the quality rules reject, with cutoffs certified on the labels of these documents.
+
+    Null and empty texts go. Repeated rows share their verdict, and a value at its cutoff passes.
+    """
     verdicts = filter_quality(spread(docs, "doc_id"), read_table(spark, sf_dir, LABELS))
     return without(docs, verdicts.where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each SimHash group, once. Null and blank texts form one group."""
+    """Keep one row of each SimHash group: that of the least id, with null ids last.
+
+    Ties go by content, so repeated rows leave one. Null and blank texts form a single group.
+    """
     return one_per_group(docs, near_duplicates(spread(docs, "doc_id"), shingle_words=3, radius=2))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains a benchmark item. Null and empty texts stay."""
+    """Drop every row that has 80% or more of the five-word shingles of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, BENCHMARK)
     return without(docs, find_contamination(spread(docs, "doc_id"), benchmark))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero to three times, as the mix takes it. Texts without words go."""
+    """Give each document zero to three times, whole and under its own id, as the mix takes it.
+
+    Null and empty texts go. Repeated rows each count, and share what is taken of them evenly.
+    """
     return as_mixed(docs, mix_sources(spread(docs, "doc_id"), cyclic_weights(docs)).usage())
 
 
