@@ -32,7 +32,7 @@ from tagtide.sources.catalog import (
     scan_table,
 )
 from tagtide.sources.inputs import read_spread, read_table
-from tagtide.sources.load_log import LoadLog
+from tagtide.sources.load_log import Changes, LoadLog
 from tagtide.sources.tables import Table
 
 _ITEMS_TO_ROWS: dict[Feed, Callable[[DataFrame], DataFrame]] = {
@@ -123,24 +123,33 @@ def replace_question_snapshots(
 
 
 def load_history(
-    spark: SparkSession, data_dir: str, folder: str, feed: Feed, since: date | None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    feed: Feed,
+    since: date | None = None,
+    *,
+    stored_as: TableSpec | None = None,
+    with_crawls: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Bring a feed's stored history up to date; return it and its ``LoadLog.snapshots``.
 
     Only the days whose input files have changed since the last load are read and rewritten, so a
     late crawl for an old day is found as well. Each ingested tag and day replaces its stored rows.
-    So does each one of the input history, unless it has been crawled.
+    So does each one of the input history, unless it has been crawled, now or earlier.
     """
-    table, log = Table(spark, folder, feed.history), LoadLog(spark, folder, feed.history)
-    is_in_place = is_same_table(spark, data_dir, folder, feed.history)
-    landed = read_spread(spark, data_dir, feed.pages)
+    spec = stored_as or feed.history
+    table, log = Table(spark, folder, spec), LoadLog(spark, folder, spec)
+    is_in_place = spec == feed.history and is_same_table(spark, data_dir, folder, spec)
+    table.prepare()
 
     def crawl_results():
-        changes = log.changes(data_dir, feed.pages)
+        changes = log.changes(data_dir, feed.pages) if with_crawls else Changes({})
         if not changes:
             return changes, table.read([])
-        rows = _snapshot_rows(from_day(changes.select(landed), since), folder, feed)
-        return changes, materialize(conform_schema(rows, feed.history.schema))
+        landed = changes.select(read_spread(spark, data_dir, feed.pages))
+        rows = _snapshot_rows(from_day(landed, since), folder, feed)
+        return changes, materialize(conform_schema(rows, spec.schema))
 
     def history_rows():
         changes = log.changes(data_dir, feed.history)

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.defaults import STAFF_MARKERS
 from tagtide.execution import output_folder, run_together
+from tagtide.feeds import SEARCH_FEEDS, Feed
 from tagtide.operators import community, trends
 from tagtide.operators.reports import monday_report
 from tagtide.operators.snapshots import watchlist_join
 from tagtide.plans.community import COMMUNITY_SHARE, read_staff
+from tagtide.plans.ingestion import load_history
 from tagtide.plans.trends import QUESTION_DELTA, VIEW_DELTA, question_delta_series
-from tagtide.schemas import ANSWERS, QUESTIONS, WATCHLIST, TableSpec
-from tagtide.sources.catalog import folder_path, is_same_table, open_database
+from tagtide.schemas import WATCHLIST, TableSpec
+from tagtide.sources.catalog import announce, catalog_name, folder_path, open_database, table_path
 from tagtide.sources.inputs import read_table
 from tagtide.sources.tables import Table
 
@@ -33,9 +35,10 @@ def weekly_tag_report(
     """Keep the histories and metric series in the catalog, and report each watched tag's weeks.
 
     The tables are ``questions``, ``answers``, ``view_delta``, ``question_delta`` and
-    ``community_share``, unless ``table_names`` maps them to other names. Each is created if absent
-    and otherwise replaced. A ``database`` that does not exist is created in the output folder;
-    without a name, it is named after that folder. Returns a row per watched tag and Monday.
+    ``community_share``, unless ``table_names`` maps them to other names. Each is created if absent.
+    The histories take over what has changed in the input, and keep what ``daily_run`` has crawled
+    into them; the series are rebuilt. A ``database`` that does not exist is created in the output
+    folder; without a name, it is named after that folder. Returns a row per watched tag and Monday.
     """
     folder = folder_path(spark, output_folder(spark, output_dir))
     database = database or f"tagtide_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
@@ -48,14 +51,13 @@ def weekly_tag_report(
         Table(spark, catalog, named(spec)).overwrite(rows)
         return read_table(spark, catalog, named(spec))
 
-    def take_over(spec: TableSpec) -> DataFrame:
-        history = read_table(spark, data_dir, spec)
-        is_there = named(spec) == spec and is_same_table(spark, data_dir, catalog, spec)
-        return history if is_there else keep(history, spec)
+    def take_over(feed: Feed) -> DataFrame:
+        spec = named(feed.history)
+        load_history(spark, data_dir, catalog, feed, stored_as=spec, with_crawls=False)
+        announce(spark, catalog_name(catalog, spec), spec, table_path(spark, catalog, spec))
+        return read_table(spark, catalog, spec)
 
-    questions, answers = run_together(
-        spark, partial(take_over, QUESTIONS), partial(take_over, ANSWERS)
-    )
+    questions, answers = run_together(spark, *(partial(take_over, feed) for feed in SEARCH_FEEDS))
     watchlist = read_table(spark, data_dir, WATCHLIST)
     views = trends.view_deltas(trends.views_by_tag(watchlist_join(questions, watchlist)))
     staff = read_staff(spark, data_dir, roster, markers)

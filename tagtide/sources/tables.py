@@ -58,7 +58,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without a shuffle, so that what one task made is committed together."""
-        self._prepare()
+        self.prepare()
         self._writer(rows, rebalance=False).parquet(str(self._location), "append")
         self._announce()
 
@@ -67,7 +67,7 @@ class Table:
 
         Rows that come straight from a table with the same partitions need no ``rebalance``.
         """
-        self._prepare()
+        self.prepare()
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
         writer.parquet(str(self._location), "overwrite")
         self._announce()
@@ -76,7 +76,7 @@ class Table:
         self, rows: DataFrame, partitions: Iterable, rebalance: bool = True
     ) -> None:
         """Make ``rows`` the content of their partitions, and empty the given ones that get none."""
-        self._prepare()
+        self.prepare()
         pending = self._location / _PENDING / uuid.uuid4().hex
         self._writer(rows, rebalance).parquet(str(pending))
         for name in self._stored_among(partitions):
@@ -92,9 +92,9 @@ class Table:
         rebalance: bool = True,
     ) -> None:
         """Rewrite the partitions in which ``changes`` fall as ``combine(stored, changes)``."""
-        self._prepare()
+        self.prepare()
         touched = []
-        if self.has_partitions():
+        if self._has_partitions():
             changes = materialize(changes)
             touched = self.partitions_of(changes)
             if not touched:
@@ -113,8 +113,15 @@ class Table:
         new = conform_schema(rows, self._schema)
         self.merge(scope, lambda stored, keys: replace_rows(stored, new, keys), rebalance)
 
-    def has_partitions(self) -> bool:
-        return bool(self._location.find(f"{self._levels[0]}=*"))
+    def prepare(self) -> None:
+        """Refuse a table that is laid out otherwise, and finish an update that was stopped."""
+        if self._location.is_file() or (self._levels and self._location.find("*.parquet")):
+            raise ValueError(
+                f"{self._location} is not a folder partitioned by {self._levels}. "
+                "Choose an output folder other than the one that holds it."
+            )
+        for marker in self._location.find(f"{_PENDING}/*/{_READY}"):
+            self._publish(self._location / marker.removesuffix(f"/{_READY}"))
 
     def _scan(self, *folders: Location, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema).options(**options)
@@ -148,21 +155,14 @@ class Table:
                 return int(name.removeprefix(_SHARD_PREFIX).partition("=")[0])
         return int(self.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
 
+    def _has_partitions(self) -> bool:
+        return bool(self._location.find(f"{self._levels[0]}=*"))
+
     def _stored_among(self, partitions: Iterable) -> list[str]:
         values = (value if isinstance(value, tuple) else (value,) for value in partitions)
         names = ("/".join(map("{}={}".format, self._levels, value)) for value in values)
         return [name for name in names if (self._location / name).exists()]
 
-    def _prepare(self) -> None:
-        """Refuse a table that is laid out otherwise, and finish an update that was stopped."""
-        if self._location.is_file() or (self._levels and self._location.find("*.parquet")):
-            raise ValueError(
-                f"{self._location} is not a folder partitioned by {self._levels}. "
-                "Choose an output folder other than the one that holds it."
-            )
-        for marker in self._location.find(f"{_PENDING}/*/{_READY}"):
-            self._publish(self._location / marker.removesuffix(f"/{_READY}"))
-
     def _publish(self, pending: Location) -> list[str]:
         """Move the partitions that are still pending into place, and name those that have rows."""
         filled = []

@@ -23,6 +23,10 @@ def test_the_daily_jobs_write_and_read_a_database(spark, odd_dir, out):
     assert rows(earlier) == rows(daily_view_delta(spark, odd_dir, day=day(2)))
     assert set(rows(spark.table("DAILY_JOBS.View_Delta"), "date")) == {(day(1),), (day(9),)}
 
+    crawled = rows(spark.table("daily_jobs.questions"))
+    weekly_tag_report(spark, odd_dir, database="daily_jobs")
+    assert rows(spark.table("daily_jobs.questions")) == crawled
+
 
 def test_the_weekly_report_keeps_its_tables_under_the_given_names(spark, tmp_path, out):
     def snapshots(name: str, values: dict[int, list]) -> list[dict]:
@@ -36,7 +40,9 @@ def test_the_weekly_report_keeps_its_tables_under_the_given_names(spark, tmp_pat
         watchlist=column("tag", ["tag", "tag"]),
     )
     names = {"database": "Weekly", "table_names": {"questions": "Asked", "view_delta": "Views"}}
-    for _ in range(2):
+    for is_forgotten in (False, False, True):
+        if is_forgotten:
+            spark.sql("DROP TABLE weekly.asked")
         assert rows(weekly_tag_report(spark, folder, out, **names)) == [
             ("tag", day(8), day(1), 1, 2, 5, 2, 25.0, 50.0, 1, 100.0)
         ]
