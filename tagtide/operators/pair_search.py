@@ -91,7 +91,7 @@ def _filed(
     unfiled, small, large, moved = _unfiled(vectors), [], [], []
     entries = materialize(_by_next_term(unfiled, floor))
     while not (crowds := materialize(_crowds(entries, limit))).isEmpty():
-        if not moved and not (roamers := materialize(_roamers(vectors, entries, crowds))).isEmpty():
+        if not moved and not (roamers := _roamers(vectors, entries, crowds, limit)).isEmpty():
             entries = entries.join(broadcast_if_small(roamers), "id", "left_anti")
             scopes = unfiled.join(broadcast_if_small(roamers), "scope", "left_semi")
             large.append(scopes.join(roamers, ["scope", "id"], "left").fillna(False, "seeks"))
@@ -106,15 +106,16 @@ def _filed(
     return union_batches(*small, entries), materialize(union_batches(*large, closing))
 
 
-def _roamers(vectors: DataFrame, entries: DataFrame, crowds: DataFrame) -> DataFrame:
+def _roamers(vectors: DataFrame, entries: DataFrame, crowds: DataFrame, limit: int) -> DataFrame:
     """The vectors whose crowds would be more work than seeking through their whole scope once.
 
-    These are long vectors of common terms, which no bucket sets apart.
+    These are long vectors of common terms, which no bucket sets apart. Crowds with few outsiders
+    are no work, so near copies are not among them.
     """
     work = F.least("crowd", _subsets_ahead())
     sizes = materialize(vectors.groupBy("scope").agg(F.count("*").alias("size")))
-    return (
-        entries.join(broadcast_if_small(crowds), "bucket")
+    return materialize(
+        entries.join(broadcast_if_small(crowds.where(F.col("outsiders") > limit)), "bucket")
         .groupBy("scope", "id")
         .agg(F.sum(work).alias("work"))
         .join(broadcast_if_small(sizes), "scope")
