@@ -106,10 +106,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Otherwise the join is left to Spark, which shuffles it and splits its hot keys.
     """
-    is_small = _files_fit(stored, BROADCAST_FILE_BYTES // 8) or (
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files that ``stored`` reads are within the limits for a broadcast."""
+    return _files_fit(stored, BROADCAST_FILE_BYTES // 8) or (
         _files_fit(stored, BROADCAST_FILE_BYTES) and stored.count() <= BROADCAST_ROWS
     )
-    return F.broadcast(stored) if is_small else stored
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

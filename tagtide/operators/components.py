@@ -1,13 +1,15 @@
 """Connected components by alternating stars (Kiveris et al., 2014).
 
 The number of iterations grows with the logarithm of the longest chain, not with its length, and
-the number of edges never grows. A node's neighbours are only ever aggregated, never gathered.
+the number of edges never grows. A node's neighbours are only ever aggregated, never gathered,
+and the edges of a star's centre are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize, release
+from tagtide.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,11 +41,11 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    moved = edges.join(nodes.withColumnRenamed("node", "low"), "low")
+    moved = salted_join(edges, nodes.withColumnRenamed("node", "low"), "low")
     return moved.select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them, its anchor."""
-    moved = edges.join(anchors, "high").where(F.col("low") != F.col("least")).select("low", "least")
-    return moved.union(anchors).toDF("high", "low").distinct()
+    moved = salted_join(edges, anchors, "high").where(F.col("low") != F.col("least"))
+    return moved.select("low", "least").union(anchors).toDF("high", "low").distinct()

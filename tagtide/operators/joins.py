@@ -1,15 +1,40 @@
-"""Many-to-many joins with evenly spread work.
+"""Joins with evenly spread work.
 
-Adaptive execution balances a join by the size of its input, but here the output is the burden.
+Adaptive execution balances a join by the size of its input, and only in some plans and settings.
+In a many-to-many join the output is the burden, and a hot key must be split in any session.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import broadcast_if_small, fits_broadcast, materialize
 
 # The rows of one key that a tile takes from each side, on average.
 TILE = 1024
+# A key is hot if it has more rows than this, and more than its part of all rows among so many keys.
+ROWS_PER_SALT, MAX_HOT_KEYS = 100_000, 20_000
+
+
+def salted_join(rows: DataFrame, stored: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a stored table with few rows per key, for ``rows`` of any skew.
+
+    A small table is broadcast. Otherwise ``rows``, which must be cheap to read again, are counted
+    by key. Those of a hot key are dealt out by a hash of their content, so that a repeated task
+    deals alike, and the table's rows are copied to each part. Only the hot keys are broadcast, of
+    which there cannot be more than ``MAX_HOT_KEYS``.
+    """
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    most = max(ROWS_PER_SALT, rows.count() / MAX_HOT_KEYS)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("n_salts"))
+    hot, n_salts = F.broadcast(sizes.where(F.col("n_salts") > 1)), F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("salt", salt).drop("n_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = salted(stored, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def bounded_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:

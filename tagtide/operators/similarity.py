@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import materialize
 from tagtide.operators.components import connected_components
-from tagtide.operators.joins import tiled_join
+from tagtide.operators.joins import salted_join, tiled_join
 from tagtide.operators.pair_search import close_pairs
 from tagtide.operators.ranking import top_per_group
 
@@ -32,8 +32,8 @@ class Copies:
             filled.groupBy(*content).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
         )
         # Most vectors are alone in their group and need no partner in this join.
-        repeated = broadcast_if_small(groups.where(F.col("copies") > 1))
-        members = filled.join(repeated, content, "left").select(
+        repeated = groups.where(F.col("copies") > 1)
+        members = salted_join(filled, repeated, *content, how="left").select(
             "scope", "doc_id", F.coalesce("id", "doc_id").alias("id")
         )
         return cls(groups, materialize(members))
@@ -63,16 +63,16 @@ def chained_groups(vectors: DataFrame, max_distance: float) -> DataFrame:
     copies = Copies.of(vectors)
     components = connected_components(close_pairs(copies.groups, max_distance, leaders=1))
     grouped = materialize(
-        copies.members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        salted_join(copies.members, components.toDF("id", "component"), "id", how="left").select(
             "doc_id", "scope", F.coalesce("component", "id").alias("group_id")
         )
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sizes = broadcast_if_small(materialize(sizes.where(F.col("group_size") > 1)))
+    sizes = materialize(sizes.where(F.col("group_size") > 1))
     empty = vectors.where(F.size("terms") == 0).withColumn("group_id", F.col("doc_id"))
     return (
-        grouped.unionByName(empty.select(*grouped.columns))
-        .join(sizes, "group_id", "left")
+        salted_join(grouped, sizes, "group_id", how="left")
+        .unionByName(empty.select(*grouped.columns), allowMissingColumns=True)
         .select(*grouped.columns, F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
@@ -99,7 +99,7 @@ def nearest_documents(vectors: DataFrame, max_distance: float, k: int) -> DataFr
     )
     others = F.filter("offers", lambda offer: offer["related_id"] != F.col("doc_id"))
     return (
-        copies.members.join(offers, "id")
+        salted_join(copies.members, offers, "id")
         .select("doc_id", F.posexplode(F.slice(others, 1, k)).alias("place", "offer"))
         .select("doc_id", "offer.related_id", (F.col("place") + 1).alias("rank"), "offer.distance")
     )

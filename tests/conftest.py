@@ -48,6 +48,13 @@ def as_on_a_cluster(settings):
     settings(CLUSTER_LIKE)
 
 
+@pytest.fixture
+def nothing_is_small(as_on_a_cluster, monkeypatch):
+    """Take the plans of very large tables: no stored side is broadcast, and a few rows are hot."""
+    monkeypatch.setattr("tagtide.execution.BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr("tagtide.operators.joins.ROWS_PER_SALT", 2)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
