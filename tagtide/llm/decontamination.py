@@ -12,21 +12,20 @@ length miss short items in long texts. Here the sketches are fitted to the sizes
   items it is large enough to hold, so it grows with the document.
 
 A pair is a candidate if the sketches share as many hashes as a match must. No match can be missed,
-and every candidate is then verified on the shingles themselves. A Bloom filter stands before both
-joins, so that even a benchmark too large to broadcast makes only a sliver of the corpus move.
+and every candidate is then verified on the shingles themselves. A Bloom filter stands before each
+join, so that even a benchmark too large to broadcast makes only a sliver of the corpus move.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize
+from tagtide.llm.subsets import BloomFilter, listed_rows
 from tagtide.llm.tables import IDENTITY, identified, look_up
 from tagtide.llm.words import plain_words, window_fields, word_windows
 
 # The hashes that even the weakest match shares with the sketch of a partition's largest item.
 SPARE_HASHES = 3
-# The most 64-bit words in a Bloom filter, which bounds its broadcast whatever the benchmark's size.
-MAX_FILTER_WORDS = 1 << 20
 
 _PAIR = (*IDENTITY, "item_no")
 
@@ -47,9 +46,9 @@ def find_contamination(
         raise ValueError("The containment must lie in (0, 1], and a shingle needs a word.")
     items = materialize(_item_shingles(benchmark, shingle_words, min_containment))
     candidates = materialize(_candidates(documents, items, shingle_words))
-    suspects = look_up(identified(documents, "text"), candidates, *IDENTITY, how="left_semi")
+    suspects = listed_rows(identified(documents, "text"), candidates, *IDENTITY)
     texts = suspects.select(*IDENTITY, plain_words(F.col("text")).alias("words"))
-    likely = _sifted(_shingled(texts, shingle_words), items)
+    likely = BloomFilter(items, F.col("hash")).passed(_shingled(texts, shingle_words))
     found = likely.join(broadcast_if_small(items), ["hash", "shingle"])
     shared = (
         look_up(found, candidates, *_PAIR, how="left_semi")
@@ -101,7 +100,8 @@ def _candidates(documents: DataFrame, items: DataFrame, width: int) -> DataFrame
     hashes = _shingled(texts.withColumn("ceiling", ceiling), width)
     index = materialize(sketches.select("hash", "item_no", "rank", "needed_hashes"))
     return (
-        _sifted(hashes.where(F.col("hash") <= F.col("ceiling")), index)
+        BloomFilter(index, F.col("hash"))
+        .passed(hashes.where(F.col("hash") <= F.col("ceiling")))
         .join(broadcast_if_small(index), "hash")
         .groupBy(*_PAIR, "needed_hashes")
         .agg(F.count_distinct("rank").alias("shared_hashes"))
@@ -110,16 +110,6 @@ def _candidates(documents: DataFrame, items: DataFrame, width: int) -> DataFrame
     )
 
 
-def _sifted(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` may be a known one: it picks a word and three bits within it."""
-    size = min(known.count() // 2 + 1, MAX_FILTER_WORDS)
-    bits = (f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in (0, 6, 12))
-    word, mask = F.pmod(F.shiftright("hash", 18), size), F.expr(" | ".join(bits))
-    sieve = known.groupBy(word.alias("word_no")).agg(F.bit_or(mask).alias("bits"))
-    is_set = (word == F.col("word_no")) & (F.col("bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
-
-
 def _shingled(texts: DataFrame, width: int) -> DataFrame:
     """Replace ``words`` by a row for each ``shingle``, with its ``hash``."""
     others, fields = [name for name in texts.columns if name != "words"], window_fields(width)

@@ -2,20 +2,23 @@
 
 Each function returns the five columns of the documents table and drops any others. A decision
 reaches its rows by id and text, so null and reused ids do no harm. Decisions are stored first, and
-the texts are not shuffled at all where they are few enough to broadcast.
+the texts are not shuffled at all where they are few enough to broadcast. Beyond that, dropping rows
+shuffles only the texts that pass a Bloom filter of the decisions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.execution import broadcast_if_small, materialize
+from tagtide.execution import materialize
+from tagtide.llm.subsets import listed_rows, unlisted_rows
 from tagtide.llm.tables import DOCUMENTS, IDENTITY, identified, look_up
+from tagtide.operators.joins import salted_join
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents that no row of ``unwanted`` names."""
     listed = materialize(unwanted.select(*IDENTITY))
-    return _plain(look_up(_keyed(documents), listed, *IDENTITY, how="left_anti"))
+    return _plain(unlisted_rows(_keyed(documents), listed, *IDENTITY))
 
 
 def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -23,18 +26,17 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("doc_id"), *IDENTITY)
     members = materialize(groups.groupBy("family", *IDENTITY).agg(F.count("*").alias("rows")))
     crowds = members.groupBy("family").agg(F.min(rank).alias("best"), F.sum("rows").alias("size"))
-    crowds = broadcast_if_small(materialize(crowds.where(F.col("size") > 1)))
     contested = materialize(
-        members.join(crowds, "family")
+        salted_join(members, materialize(crowds.where(F.col("size") > 1)), "family")
         .where((rank != F.col("best")) | (F.col("rows") > 1))
         .select(*IDENTITY, (rank == F.col("best")).alias("stays"))
     )
     keyed = _keyed(documents)
-    settled = _plain(look_up(keyed, contested, *IDENTITY, how="left_anti"))
+    settled = _plain(unlisted_rows(keyed, contested, *IDENTITY))
     repeated = contested.where("stays")
     if repeated.isEmpty():
         return settled
-    copies = look_up(keyed, materialize(repeated), *IDENTITY, how="left_semi")
+    copies = listed_rows(keyed, materialize(repeated), *IDENTITY)
     first = copies.groupBy(*IDENTITY).agg(F.min(F.struct(*settled.columns)).alias("first"))
     return settled.unionByName(first.select("first.*"))
 

@@ -30,5 +30,6 @@ def identified(documents: DataFrame, *columns: Column | str) -> DataFrame:
 def look_up(rows: DataFrame, stored: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join to a stored table on keys that may be null, broadcasting it if it is small enough."""
     other = broadcast_if_small(stored).withColumnsRenamed({key: f"other_{key}" for key in keys})
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys))
-    return rows.join(other, same, how).drop(*(f"other_{key}" for key in keys))
+    partners = {key: other[f"other_{key}"] for key in keys}
+    same = reduce(and_, (F.col(key).eqNullSafe(partner) for key, partner in partners.items()))
+    return rows.join(other, same, how).drop(*partners.values())

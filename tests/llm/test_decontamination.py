@@ -2,8 +2,7 @@ import random
 
 import pytest
 
-from tagtide import execution
-from tagtide.llm import decontamination, jobs_sql
+from tagtide.llm import decontamination, jobs_sql, subsets
 from tagtide.llm.decontamination import find_contamination
 from tagtide.llm.jobs import benchmark_leaks
 from tagtide.llm.tables import BENCHMARK
@@ -68,10 +67,9 @@ def test_a_phrase_that_all_items_and_documents_share_makes_no_candidates(spark):
 
 
 def test_an_overfull_filter_and_shuffled_joins_give_the_same_pairs(
-    spark, sample_dir, as_on_a_cluster, monkeypatch
+    spark, sample_dir, nothing_is_small, monkeypatch
 ):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 4)
-    monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(subsets, "MAX_FILTER_WORDS", 4)
     result = benchmark_leaks(spark, sample_dir)
     assert_matches_sql(result, jobs_sql.BENCHMARK_CONTAINMENT, sample_dir)
 

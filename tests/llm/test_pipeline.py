@@ -76,7 +76,7 @@ def test_an_empty_table_stays_empty(staged, name):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, execution.BROADCAST_FILE_BYTES])
 def test_only_clean_documents_reach_the_files_in_their_target_shares(
-    spark, folder, out, as_on_a_cluster, monkeypatch, broadcast_bytes
+    spark, folder, out, nothing_is_small, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(execution, "BROADCAST_FILE_BYTES", broadcast_bytes)
     packed = corpus_pipeline.run(spark, folder, out).orderBy("start").collect()
