@@ -5,7 +5,7 @@ that the caller knows. The words around any mention give patterns such as "reach
 the distinct values they were seen with form a graph, over which confidence flows back and forth: a
 pattern is as good as the values it leads to, and a value as good as its best pattern. Values that
 trusted patterns lead to become personal data too, wherever they stand, and vouch for further
-patterns in the next pass.
+patterns in the next pass. A pattern or value that is everywhere is salted in the joins.
 """
 
 import logging
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.llm.mentions import DETECTORS, IDENTIFIER, Detector, clear_of, mentions
 from tagtide.llm.tables import IDENTITY, identified
+from tagtide.operators.joins import salted_join
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ def find_personal_data(
     examples = materialize(_examples(edges, cues, seed_values))
     further = examples.agg(F.sort_array(F.collect_set("kind"))).first()[0]
     kinds = list(dict.fromkeys([*(detector.kind for detector in detectors), *further]))
-    seeded = edges.join(broadcast_if_small(examples), "value", "left").select(
+    seeded = salted_join(edges, examples, "value", how="left").select(
         "pattern", "value", F.coalesce("seed_kind", "kind").alias("seed_kind")
     )
     patterns, values = _bootstrap(materialize(seeded), kinds, min_confidence, min_support, hops)
@@ -141,7 +142,7 @@ def _bootstrap(
     scored, known, superseded = seeded, 0, ()
     for hop in range(1, hops + 1):
         patterns = materialize(_score_patterns(scored, kinds).where(is_trusted))
-        reached = unknown.join(broadcast_if_small(patterns), "pattern")
+        reached = salted_join(unknown, patterns, "pattern")
         best = reached.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         values = materialize(best.select("value", "best.kind", "best.confidence"))
         release(*superseded)
@@ -149,7 +150,7 @@ def _bootstrap(
         logger.info("After hop %d, %d identifiers are known from their contexts", hop, known)
         if known == before:
             break
-        learned = unknown.join(broadcast_if_small(values), "value", "left")
+        learned = salted_join(unknown, values, "value", how="left")
         scored = seeded.where(F.col("kind").isNotNull()).unionByName(learned)
     release(edges)
     return patterns, values
@@ -183,10 +184,9 @@ def _spans(located: DataFrame, values: DataFrame, kinds: Sequence[str]) -> DataF
         )
 
     learned = span(F.struct("start", "end", "kind"), F.col("confidence"), True)
+    mentioned = located.select("row", F.inline("candidates")).select("row", "start", "end", "value")
     added = (
-        located.select("row", F.inline("candidates"))
-        .select("row", "start", "end", "value")
-        .join(broadcast_if_small(values), "value")
+        salted_join(mentioned, values, "value")
         .groupBy("row")
         .agg(F.collect_list(learned).alias("added"))
     )

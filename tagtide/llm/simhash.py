@@ -4,6 +4,7 @@ Copies collapse to one fingerprint first. Fingerprints within the radius agree i
 ``radius + 2`` parts of their bits, so they meet in a bucket keyed by such a pair of parts. A
 crowded bucket is split again in the same way on its remaining bits, which loses no link. Inside the
 buckets, ``bit_slices`` compares; each task passes on a spanning forest rather than its pairs.
+The rows of a very large group are salted when they are joined back to it.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from tagtide.llm.bit_slices import close_pairs
 from tagtide.llm.tables import IDENTITY, identified
 from tagtide.operators.batches import union_batches
 from tagtide.operators.components import connected_components
+from tagtide.operators.joins import salted_join
 
 HASH_SEED = 42
 # The most distinct fingerprints that are compared as one bucket; a larger one is split.
@@ -52,7 +54,7 @@ def near_duplicates(
     shared = materialize(_shared_fingerprints(distinct, linked))
     release(distinct)
     is_shared = F.col("family").isNotNull()
-    return prints.join(broadcast_if_small(shared), "fingerprint", "left").select(
+    return salted_join(prints, shared, "fingerprint", how="left").select(
         *IDENTITY,
         "fingerprint",
         F.coalesce("family", "fingerprint").alias("family"),
@@ -95,8 +97,8 @@ def _shared_fingerprints(distinct: DataFrame, linked: DataFrame) -> DataFrame:
     placed = distinct.join(broadcast_if_small(linked), "fingerprint", "left")
     placed = placed.withColumn("family", F.coalesce("family", "fingerprint"))
     families = placed.groupBy("family").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
-    crowds = broadcast_if_small(materialize(families.where(F.col("n") > 1).drop("n")))
-    return placed.select("fingerprint", "family").join(crowds, "family")
+    crowds = materialize(families.where(F.col("n") > 1).drop("n"))
+    return salted_join(placed.select("fingerprint", "family"), crowds, "family")
 
 
 def _buckets(distinct: DataFrame, radius: int, size: int) -> DataFrame:

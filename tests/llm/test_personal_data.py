@@ -67,7 +67,7 @@ def test_long_runs_and_many_mentions(spark):
     assert find_personal_data(table(spark, [])).documents.isEmpty()
 
 
-def test_contexts_lead_to_unseen_identifiers_hop_by_hop(spark, as_on_a_cluster):
+def test_contexts_lead_to_unseen_identifiers_hop_by_hop(spark, nothing_is_small):
     seeds = [f"+1 555 010 {n:04}" for n in range(60)]
     first_hop = [f"0555 {n}100" for n in range(12)]
     sentences = [

@@ -75,6 +75,12 @@ def test_crowds_and_chains_lose_no_link(spark, as_on_a_cluster, radius, bucket_s
     assert grouped(spark, documents, radius=radius, bucket_size=bucket_size) == Counter(expected)
 
 
+def test_salted_groups_of_copies_and_near_copies_stay_whole(spark, nothing_is_small):
+    crowd = [f"{prose(1, 400)} {prose(100 + n, 1)}" for n in range(40)]
+    documents = [*enumerate([*crowd, *[prose(3, 30)] * 40, None, ""]), (None, prose(3, 30))]
+    assert grouped(spark, documents) == Counter(brute_force(documents, 2))
+
+
 def test_the_job_agrees_with_all_pairs(spark, sample_dir):
     sample = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     expected = brute_force([(row["doc_id"], row["text"]) for row in sample], 2)
