@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tagtide.execution import materialize
 from tagtide.functions.arrays import bind
 from tagtide.llm.binomial import lower_tail_p_value
-from tagtide.llm.tables import IDENTITY, identified, look_up
+from tagtide.llm.subsets import listed_rows
+from tagtide.llm.tables import identified, look_up
 from tagtide.llm.words import WORD, shingles, words
 
 # The base rules: the fewest words, and the greatest percentage of words in repeated windows.
@@ -82,16 +83,42 @@ def filter_quality(
     return judge(measures, cutoffs, rules)
 
 
-def measure_documents(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+def passing_documents(
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    error_rate: float = 0.05,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """The rows that ``filter_quality`` keeps, unchanged and with all their columns.
+
+    The cutoffs are calibrated first, from the labelled rows alone. Every row is then measured and
+    judged where it is read, so no verdict has to be joined back to its text.
+    """
+    texts = documents.select("doc_id", "text", F.col(stratum).alias("stratum"))
+    labelled = listed_rows(texts, materialize(labels.select("doc_id")), "doc_id")
+    holdout = materialize(measure_documents(labelled, "stratum"))
+    cutoffs = calibrate(holdout, labels, max_false_rejection, error_rate, rules)
+    measures = measure_documents(documents, stratum, F.struct("*").alias("row"))
+    judged = judge(measures, cutoffs, rules)
+    # A plain filter would be pushed below the measures, and split the text anew for each word.
+    verdicts = judged.select("row", F.explode_outer(F.array("kept")).alias("passes"))
+    return verdicts.where("passes").select("row.*")
+
+
+def measure_documents(documents: DataFrame, stratum: str = "lang", *carried: Column) -> DataFrame:
     """Count, within each row, what the rules look at, and apply the base rules.
 
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts the words in five-word windows that the text has more than once.
+    The ``carried`` columns are passed on.
     """
     text = F.coalesce("text", F.lit(""))
     parts = identified(
         documents,
         F.col(stratum).alias("stratum"),
+        *carried,
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     ).withColumn("joined", F.concat_ws("", "words"))
@@ -109,9 +136,8 @@ def measure_documents(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_non_letters": chars_outside(r"[\p{L}\p{M}]+"),
         "n_capitals": chars_outside(r"\P{Lu}+"),
     }
-    measures = parts.select(
-        *IDENTITY, "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
-    )
+    counted = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
+    measures = counted.drop("words", "lines", "joined")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 

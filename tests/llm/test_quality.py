@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.execution import materialize
 from tagtide.llm import jobs_sql
 from tagtide.llm.binomial import lower_tail_p_value
 from tagtide.llm.jobs import quality_verdicts
-from tagtide.llm.quality import Rule, calibrate, filter_quality, judge
+from tagtide.llm.quality import Rule, calibrate, filter_quality, judge, passing_documents
 from tagtide.llm.tables import LABELS
 from tests.compare import assert_matches_sql, rows
 from tests.llm.corpus import odd_documents, prose, table
@@ -75,6 +76,19 @@ def test_strata_get_their_own_cutoffs_and_too_few_labels_certify_none(spark):
     assert rows(result.where("not kept"), "doc_id", "failed_rules") == [
         (n, ["symbols"]) for n in range(0, 400, 5)
     ]
+    passing = passing_documents(table(spark, documents), table(spark, labels * 2, LABELS.ddl))
+    assert rows(passing, "doc_id") == rows(result.where("kept"), "doc_id")
+
+
+def test_passing_rows_keep_their_columns_and_are_split_once_and_never_shuffled(spark):
+    documents = materialize(table(spark, odd_documents()))
+    passing = passing_documents(documents, materialize(table(spark, [(8, 1)], LABELS.ddl)))
+    assert passing.schema == documents.schema
+    assert Counter(rows(passing, "doc_id", "text", "lang", "source")) == Counter(
+        row for row in odd_documents() if not counts(row[1])[-1]
+    )
+    plan = passing._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_remove(") == 1 and "hashpartitioning" not in plan
 
 
 def test_the_guarantee_holds_in_all_strata_at_once(spark):
