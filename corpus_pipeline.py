@@ -7,13 +7,12 @@ source is a value like any other, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.execution import materialize, release, spread
 from tagtide.llm.decontamination import find_contamination
 from tagtide.llm.jobs import pack_and_verify
 from tagtide.llm.mixing import cyclic_weights, mix_sources
-from tagtide.llm.quality import filter_quality
+from tagtide.llm.quality import passing_documents
 from tagtide.llm.selection import as_mixed, one_per_group, without
 from tagtide.llm.simhash import near_duplicates
 from tagtide.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -25,8 +24,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go. Repeated rows share their verdict, and a value at its cutoff passes.
     """
-    verdicts = filter_quality(spread(docs, "doc_id"), read_table(spark, sf_dir, LABELS))
-    return without(docs, verdicts.where(~F.col("kept")))
+    documents = spread(docs.select(*DOCUMENTS.schema.names), "doc_id")
+    return passing_documents(documents, read_table(spark, sf_dir, LABELS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
