@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.execution import output_folder
 from tagtide.llm.chat import expand_replies
 from tagtide.llm.decontamination import find_contamination
-from tagtide.llm.licenses import scan_licenses
+from tagtide.llm.licenses import built_in_templates, read_templates, scan_licenses
 from tagtide.llm.main_text import extract_main_text
 from tagtide.llm.mixing import cyclic_weights, mix_sources
 from tagtide.llm.personal_data import find_personal_data
@@ -67,10 +67,17 @@ def quality_verdicts(
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
-def license_findings(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> DataFrame:
-    """Name the licences that each document states, with the passage that matches best."""
-    documents = read_spread(spark, data_dir, DOCUMENTS)
-    return scan_licenses(documents, min_dice=min_dice).drop("text_hash")
+def license_findings(
+    spark: SparkSession, data_dir: str, min_dice: float = 0.8, templates_dir: str | None = None
+) -> DataFrame:
+    """Name the licences that each document states, with the passage that matches best.
+
+    ``templates_dir`` adds whole licence texts to the built-in wordings, one ``<license>.txt`` each.
+    """
+    documents, templates = read_spread(spark, data_dir, DOCUMENTS), built_in_templates(spark)
+    if templates_dir:
+        templates = templates.unionByName(read_templates(spark, templates_dir))
+    return scan_licenses(documents, templates, min_dice).drop("text_hash")
 
 
 def token_totals(

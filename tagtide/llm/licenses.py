@@ -4,16 +4,15 @@ A statement may be a sentence, a line, a paragraph or the whole text. Each such
 to its set of word bigrams, without case, punctuation or spelling variants, and compared with the
 templates by the Dice coefficient 2|A ∩ B| / (|A| + |B|). A coefficient of ``t`` needs the sizes
 of the sets to lie within a factor of (2 - t) / t, so a passage meets only templates of a fitting
-size: the join is on the size itself.
+size. The join is on the size's power of two, so a template of any length has only a few rows in it.
 """
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.execution import materialize
+from tagtide.execution import broadcast_if_small, materialize
 from tagtide.functions.arrays import bind
 from tagtide.llm.license_templates import default_templates
 from tagtide.llm.tables import IDENTITY, identified, look_up
@@ -28,7 +27,7 @@ _SLACK = 1e-9
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
+    documents: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8
 ) -> DataFrame:
     """Find the licences stated in ``documents`` (doc_id, text).
 
@@ -36,13 +35,13 @@ def scan_licenses(
     that were found, sorted), and the ``license``, ``dice`` and ``passage`` of the best match, which
     are null without one. A passage states only its closest licence; ties go to the least id. Texts
     are read whole, and null or empty ones state nothing. An empty table gives no rows.
-    ``templates`` pairs ids with texts of two words or more. Other columns are ignored, whatever
-    their names.
+    ``templates`` (license, text) replaces the built-in ones; those without an id or with fewer than
+    two words match nothing. Other columns are ignored, whatever their names.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The least Dice coefficient must lie in (0, 1].")
-    wordings = default_templates() if templates is None else templates
-    known = _template_table(documents.sparkSession, wordings, min_dice)
+    wordings = built_in_templates(documents.sparkSession) if templates is None else templates
+    known = materialize(_template_table(wordings, min_dice))
     scored = _scored_passages(documents, known).where(F.col("dice") >= min_dice - _SLACK)
     closest = F.min(F.struct((-F.col("dice")).alias("order"), "license", "dice", "passage"))
     findings = (
@@ -60,6 +59,20 @@ def scan_licenses(
     )
 
 
+def built_in_templates(spark: SparkSession) -> DataFrame:
+    """The ``license`` and ``text`` of the common notices, headers and granting paragraphs."""
+    listed = F.from_json(F.lit(json.dumps(default_templates())), "array<array<string>>")
+    pairs = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
+    return pairs.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """A template for each file ``<license>.txt`` in a folder, as the SPDX list publishes them."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
 def word_bigrams(text: Column) -> Column:
     """The bigrams of the normalised words, in order and with repeats."""
 
@@ -69,19 +82,22 @@ def word_bigrams(text: Column) -> Column:
     return bind(F.transform(plain_words(text), standard), lambda tokens: shingles(tokens, 2))
 
 
-def _template_table(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float
-) -> DataFrame:
-    """Each template's bigrams, and the least and greatest size of a set that can match it."""
-    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    pairs = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    table = pairs.select(
-        F.col("pair")[0].alias("license"),
-        F.array_distinct(word_bigrams(F.col("pair")[1])).alias("wording"),
+def _template_table(templates: DataFrame, min_dice: float) -> DataFrame:
+    """Each template's bigrams, and the least and greatest size of a set that can match it.
+
+    A template has a row for each ``size_class`` that these bounds reach.
+    """
+    table = templates.where(F.isnotnull("license")).select(
+        "license", F.array_distinct(word_bigrams(F.col("text"))).alias("wording")
     )
     ratio, size = min_dice / (2 - min_dice), F.size("wording")
     bounds = {"least": F.ceil(size * ratio - _SLACK), "most": F.floor(size / ratio + _SLACK)}
-    return table.where(size > 0).withColumns({k: v.cast("int") for k, v in bounds.items()})
+    classes = F.sequence(_size_class("least"), _size_class("most"))
+    return table.where(size > 0).withColumns(bounds).withColumn("size_class", F.explode(classes))
+
+
+def _size_class(size: str) -> Column:
+    return F.length(F.bin(size))
 
 
 def _scored_passages(documents: DataFrame, templates: DataFrame) -> DataFrame:
@@ -99,12 +115,12 @@ def _scored_passages(documents: DataFrame, templates: DataFrame) -> DataFrame:
         .where(may_match("passage"))
         .withColumn("bigrams", F.array_distinct(word_bigrams(F.col("passage"))))
         .withColumn("size", F.size("bigrams"))
+        .withColumn("size_class", _size_class("size"))
     )
-    by_size = templates.withColumn("size", F.explode(F.sequence("least", "most")))
+    fits = F.col("size").between(F.col("least"), F.col("most"))
+    pairs = passages.join(broadcast_if_small(templates), "size_class").where(fits)
     shared = F.size(F.array_intersect("bigrams", "wording"))
-    return passages.join(F.broadcast(by_size), "size").withColumn(
-        "dice", 2 * shared / (F.col("size") + F.size("wording"))
-    )
+    return pairs.withColumn("dice", 2 * shared / (F.col("size") + F.size("wording")))
 
 
 def _telltale_bigrams(templates: DataFrame) -> list[str]:
@@ -114,5 +130,6 @@ def _telltale_bigrams(templates: DataFrame) -> list[str]:
     ``size - least + 1`` of them. The longest are taken, as they are the rarest in ordinary prose.
     """
     by_length = F.transform("wording", lambda one: F.struct(-F.length(one), one.alias("bigram")))
-    longest = F.slice(F.sort_array(by_length)["bigram"], 1, F.size("wording") - F.col("least") + 1)
+    count = (F.size("wording") - F.col("least") + 1).cast("int")
+    longest = F.slice(F.sort_array(by_length)["bigram"], 1, count)
     return sorted({bigram for (bigram,) in templates.select(F.explode(longest)).collect()})

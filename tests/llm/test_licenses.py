@@ -8,12 +8,15 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 
+from tagtide.llm import licenses
 from tagtide.llm.jobs import license_findings
 from tagtide.llm.license_templates import PASSAGES, default_templates
-from tagtide.llm.licenses import scan_licenses
+from tagtide.llm.licenses import read_templates, scan_licenses
 from tests.compare import rows
 from tests.llm.corpus import odd_documents, prose, table
 
+TEMPLATES = "license string, text string"
+
 
 def bigrams(text: str) -> set:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
@@ -66,7 +69,7 @@ def test_pruning_loses_no_match(spark):
     sets = [(key, bigrams(text)) for key, text in templates]
     expected = [brute_force(text, sets, 0.7) for text in texts]
     assert 100 < sum(map(bool, expected)) < 400 and ["A tie"] in expected
-    result = scan_licenses(table(spark, enumerate(texts)), templates, 0.7)
+    result = scan_licenses(table(spark, enumerate(texts)), table(spark, templates, TEMPLATES), 0.7)
     assert rows(result, "doc_id", "licenses") == list(enumerate(expected))
 
 
@@ -77,7 +80,20 @@ def test_odd_documents(spark):
         [*((row[0], None) for row in odd_documents()), *((row[0], "MIT") for row in notices)]
     )
     assert scan_licenses(table(spark, [])).isEmpty()
-    assert rows(scan_licenses(table(spark, notices[:1]), []), "licenses") == [([],)]
+    for useless in ([], [(None, notices[0][1]), ("A", None), ("B", ""), ("C", "MIT")]):
+        result = scan_licenses(table(spark, notices[:1]), table(spark, useless, TEMPLATES))
+        assert rows(result, "licenses") == [([],)]
+
+
+def test_whole_licence_texts_from_a_folder_match_and_take_few_rows(spark, tmp_path, out):
+    whole = "\n\n".join(prose(n, 100) for n in range(60))
+    (tmp_path / "Long-1.0+.txt").write_text(whole)
+    (tmp_path / "README.md").write_text(prose(99, 50))
+    texts = [f"(c) Nobody\n{whole[900:]}", whole[:9000], prose(99, 50), "Licensed under CC0 1.0"]
+    table(spark, enumerate(texts)).write.parquet(f"{out}/documents.parquet")
+    found = license_findings(spark, out, templates_dir=str(tmp_path))
+    assert rows(found, "doc_id", "license") == list(enumerate(["Long-1.0+", None, None, "CC0-1.0"]))
+    assert licenses._template_table(read_templates(spark, str(tmp_path)), 0.8).count() <= 3
 
 
 def test_the_job_agrees_with_comparing_everything(spark, sample_dir):
