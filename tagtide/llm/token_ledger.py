@@ -2,10 +2,13 @@
 
     <folder>/batches/<name>/deltas   signed counts per document: what the batch added and took back
     <folder>/batches/<name>/totals   the previous totals plus those deltas
+    <folder>/batches/<name>/held     now and then: all deltas so far, added up and sorted by id
     <folder>/commits/<number>.<name>.<hash of the batch id>
 
 The empty file under ``commits`` is written last and is the whole commit. A batch without it is
-never read, and a batch id that has it is never applied again. Nothing stored is rewritten.
+never read, and a batch id that has it is never applied again. Nothing stored is rewritten. To find
+what it must take back, a batch reads the latest ``held`` and the few deltas since, however old the
+ledger is.
 """
 
 import hashlib
@@ -16,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.execution import materialize, scratch_scope
-from tagtide.llm.tables import IDENTITY, identified, look_up
+from tagtide.llm.subsets import listed_rows
+from tagtide.llm.tables import IDENTITY, identified
 from tagtide.sources.files import Location
 
 _GROUP = ("source", "lang", "tokenizer")
@@ -28,7 +32,8 @@ class TokenLedger:
     """The ledger in ``folder``, which takes one writer at a time.
 
     ``counters`` maps the name of each tokenizer version to a function from a text column to its
-    number of tokens. Only the texts of a batch are ever tokenized, and always whole.
+    number of tokens. Only the texts of a batch are ever tokenized, and always whole. After every
+    ``compact_every`` batches the deltas are added up, which changes no result.
 
     A null or empty text is a document without tokens. A null source, language or id is a value like
     any other. Rows that share an id are all counted, repeats included, and are later revised or
@@ -38,11 +43,16 @@ class TokenLedger:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, counters: Mapping[str, Callable[[Column], Column]]
+        self,
+        spark: SparkSession,
+        folder: str,
+        counters: Mapping[str, Callable[[Column], Column]],
+        compact_every: int = 32,
     ):
         self._spark = spark
         self._root = Location(spark, folder)
         self._counters = counters
+        self._compact_every = compact_every
 
     def totals(self) -> DataFrame:
         """n_docs and n_tokens of each source, lang and tokenizer that has documents."""
@@ -79,19 +89,21 @@ class TokenLedger:
             return False
         versions = F.explode(F.lit(list(self._counters))).alias("tokenizer")
         wanted = identified(documents, "source", "lang").select("*", versions, F.lit(-1))
-        balance = self.deltas().drop("n_tokens").union(wanted).groupBy(*IDENTITY, *_GROUP)
+        log = self._short_log(self._committed())
+        balance = log.drop("n_tokens").union(wanted).groupBy(*IDENTITY, *_GROUP)
         differing = balance.agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") != 0)
         with scratch_scope(self._spark):
             touched = materialize(differing.select("doc_id").distinct())
             offered = documents.select("doc_id", "text", "lang", "source")
-            self._apply(batch_id, touched, look_up(offered, touched, "doc_id", how="left_semi"))
+            self._apply(batch_id, touched, listed_rows(offered, touched, "doc_id"))
         return True
 
     def _apply(self, batch_id: str, touched: DataFrame, documents: DataFrame) -> None:
+        earlier = self._committed()
         # The range lets the scan skip the parts of the log that hold none of the batch's ids.
         span = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
-        nearby = self.deltas().where(F.col("doc_id").between(*span) | F.isnull("doc_id"))
-        held = look_up(nearby, touched, "doc_id", how="left_semi")
+        nearby = self._short_log(earlier).where(F.col("doc_id").between(*span) | F.isnull("doc_id"))
+        held = listed_rows(nearby, touched, "doc_id")
         taken_back = held.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
         name = uuid.uuid4().hex
         batch = self._root / "batches" / name
@@ -100,8 +112,24 @@ class TokenLedger:
         by_id.write.parquet(str(batch / "deltas"))
         deltas = self._read("deltas", _DELTAS_DDL, [name]).drop(*IDENTITY)
         _net(self.totals().unionByName(deltas), *_GROUP).write.parquet(str(batch / "totals"))
-        number = len(self._committed())
-        (self._root / "commits" / f"{number:010}.{name}.{_digest(batch_id)}").touch()
+        if len(earlier) + 1 - self._compacted(earlier) >= self._compact_every:
+            current = _net(self._short_log([*earlier, name]), *IDENTITY, *_GROUP)
+            in_ranges = current.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+            in_ranges.write.parquet(str(batch / "held"))
+        (self._root / "commits" / f"{len(earlier):010}.{name}.{_digest(batch_id)}").touch()
+
+    def _short_log(self, names: list[str]) -> DataFrame:
+        """Signed counts with the same sums as the deltas of all these batches."""
+        done = self._compacted(names)
+        held = self._read("held", _DELTAS_DDL, names[:done][-1:])
+        return held.unionByName(self._read("deltas", _DELTAS_DDL, names[done:]))
+
+    def _compacted(self, names: list[str]) -> int:
+        """How many of these batches the latest ``held`` among them covers."""
+        for count in range(len(names), 0, -1):
+            if (self._root / "batches" / names[count - 1] / "held").exists():
+                return count
+        return 0
 
     def _counted(self, documents: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +80,24 @@ def test_a_sync_counts_only_what_changed(spark, out):
     assert ledger.totals().isEmpty()
 
 
+def test_after_compaction_the_older_deltas_are_not_read_again(spark, out):
+    ledger, first = TokenLedger(spark, out, COUNTERS, compact_every=2), odd_documents()
+    ledger.commit("1", table(spark, first, CHANGES))
+    ledger.commit("2", table(spark, [(7, "now shorter", "en", "a")], CHANGES))
+    # Deliberately corrupted for the test, so that reading them would fail.
+    for file in ledger.deltas().inputFiles():
+        Path.from_uri(file).write_text("unreadable")
+    deleted = [(doc_id, None, None, None, True) for doc_id in (7, 8, None)]
+    ledger.commit("3", table(spark, deleted, CHANGES))
+    left = [row for row in first if row[0] not in (7, 8, None)]
+    assert set(rows(ledger.totals())) == recount(left)
+    for batch_id, documents in (("4", first[2:]), ("5", left)):
+        ledger.sync(batch_id, table(spark, documents))
+        assert set(rows(ledger.totals())) == recount(documents)
+    assert not ledger.commit("1", table(spark, first, CHANGES))
+    assert len(list(Path(out).glob("batches/*/held"))) == 2
+
+
 def test_the_job_agrees_with_encoding_each_text(spark, sample_dir):
     library = Tokenizer.from_file(default_vocabulary())
     counters = {"words": IN_PYTHON["words"], "byte_bpe_50k": lambda text: len(library.encode(text))}
