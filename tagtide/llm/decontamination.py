@@ -95,7 +95,9 @@ def _candidates(documents: DataFrame, items: DataFrame, width: int) -> DataFrame
     partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
     n_shingles = F.size("words") - (width - 1)
     ceilings = (F.when(n_shingles >= smallest, top) for _, smallest, top in partitions)
-    ceiling = F.array_max(F.array(F.lit(None).cast("long"), *ceilings))
+    # From a ceiling that may be null Spark infers a filter, and splits each text again for it.
+    lowest = F.lit(-(2**63))
+    ceiling = F.coalesce(F.array_max(F.array(lowest, *ceilings)), lowest)
     texts = identified(documents, plain_words(F.col("text")).alias("words"))
     hashes = _shingled(texts.withColumn("ceiling", ceiling), width)
     index = materialize(sketches.select("hash", "item_no", "rank", "needed_hashes"))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tagtide.execution import materialize
 from tagtide.llm import decontamination, jobs_sql, subsets
 from tagtide.llm.decontamination import find_contamination
 from tagtide.llm.jobs import benchmark_leaks
@@ -66,6 +67,15 @@ def test_a_phrase_that_all_items_and_documents_share_makes_no_candidates(spark):
     assert rows(candidates, "doc_id") == [(7,)]
 
 
+def test_the_candidate_search_splits_each_text_once(spark):
+    items = [(n, prose(n, length)) for n, length in enumerate([8, 20, 70])]
+    shingled = decontamination._item_shingles(table(spark, items, BENCHMARK.ddl), 5, 0.8)
+    documents = materialize(table(spark, items))
+    candidates = decontamination._candidates(documents, materialize(shingled), 5)
+    plan = candidates._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_an_overfull_filter_and_shuffled_joins_give_the_same_pairs(
     spark, sample_dir, nothing_is_small, monkeypatch
 ):
