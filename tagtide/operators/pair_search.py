@@ -32,6 +32,13 @@ from tagtide.operators.ranking import top_per_group
 CROWD = 256
 
 
+def least_cosine(max_distance: float) -> float:
+    """The cosine that a pair within ``max_distance`` reaches, with room for rounding."""
+    if not 0 <= max_distance < 1:
+        raise ValueError(f"max_distance must be at least 0 and below 1, not {max_distance}.")
+    return 1 - max_distance - NOISE / 2
+
+
 def close_pairs(
     vectors: DataFrame, max_distance: float, leaders: int | None = None, crowd: int | None = None
 ) -> DataFrame:
@@ -43,7 +50,7 @@ def close_pairs(
     leader keeps every chain connected. A ``crowd`` below ``CROWD`` splits buckets sooner, which
     takes more steps but joins fewer rows.
     """
-    threshold = 1 - max_distance - NOISE / 2
+    threshold = least_cosine(max_distance)
     x, y = (
         broadcast_if_small(vectors.select("id", "scope", "terms", "weights")).toDF(
             key, f"{side}_scope", f"{side}_terms", f"{side}_weights"
@@ -65,9 +72,7 @@ def candidate_pairs(
     vectors: DataFrame, max_distance: float, leaders: int | None = None, crowd: int | None = None
 ) -> DataFrame:
     """The ids ``a < b`` that ``close_pairs`` has to score, each pair once."""
-    if not 0 <= max_distance < 1:
-        raise ValueError(f"max_distance must be at least 0 and below 1, not {max_distance}.")
-    threshold = 1 - max_distance - NOISE / 2
+    threshold = least_cosine(max_distance)
     small, large = _filed(vectors, threshold**2, leaders, min(crowd or CROWD, CROWD))
     # Of two close vectors, one has at least the threshold of its squared weight on shared terms.
     small = small.withColumn("seeks", F.col("held") + F.col("tails")[F.col("passed")] >= threshold)

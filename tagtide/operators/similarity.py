@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagtide.execution import materialize
 from tagtide.operators.components import connected_components
 from tagtide.operators.joins import salted_join, tiled_join
+from tagtide.operators.neighbours import nearest_pairs
 from tagtide.operators.pair_search import close_pairs
 from tagtide.operators.ranking import top_per_group
 
@@ -81,13 +82,10 @@ def nearest_documents(vectors: DataFrame, max_distance: float, k: int) -> DataFr
     """Each document's ``k`` nearest within ``max_distance``, by distance and then ``related_id``.
 
     Neighbours are found once per group of copies. A group keeps one more than ``k``, because each
-    member strikes itself from the list. Buckets are split down to a few times ``k``, so the rows
-    joined for a document do not grow with the number of documents that share its terms.
+    member strikes itself from the list.
     """
     copies = Copies.of(vectors)
-    pairs = close_pairs(copies.groups, max_distance, leaders=k + 1, crowd=6 * (k + 1))
-    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("a", "b")
-    neighbours = pairs.select(both_ways, "distance").unionByName(copies.inner_pairs())
+    neighbours = nearest_pairs(copies.groups, max_distance, k).unionByName(copies.inner_pairs())
     graded = neighbours.withColumn("grade", F.round("distance", 9))
     first_members = top_per_group(copies.members, ["id"], ["doc_id"], k + 1).select("id", "doc_id")
     offer = F.struct("grade", "related_id", "distance")
