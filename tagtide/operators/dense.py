@@ -1,7 +1,8 @@
 """Dense matrices as DataFrames: one ``vector`` per ``corpus`` and ``row``.
 
 Tasks see them as NumPy arrays. Partial sums also carry the number of their ``part`` and are added
-in that order, so a result has the same bits whichever task finishes first.
+in that order, so a result has the same bits whichever task finishes first. A partial sum may cover
+only some columns, from its ``offset`` on.
 """
 
 import io
@@ -9,13 +10,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import quotient
 
 DENSE_DDL = "corpus string, row bigint, vector array<double>"
-PARTIAL_DDL = f"{DENSE_DDL}, part bigint"
+PARTIAL_DDL = f"{DENSE_DDL}, part bigint, offset bigint"
 
 # A task adds at most this many parts, of at most this many rows.
 FAN_IN = 16
@@ -24,9 +26,9 @@ ROWS_PER_SHARD = 4096
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a two-dimensional array."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    values = [chunk.flatten().to_numpy() for chunk in chunks]
+    return (values[0] if len(values) == 1 else np.concatenate(values)).reshape(len(vectors), -1)
 
 
 def to_table(corpus: pa.Scalar | str, matrix: np.ndarray, rows=None, **constants) -> pa.Table:
@@ -64,11 +66,14 @@ def in_row_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def add_parts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """As ``in_row_order``, for partial sums, which are added up."""
     rows, places = np.unique(table["row"].to_numpy(), return_inverse=True)
-    parts, values = table["part"].to_numpy(), to_matrix(table["vector"])
-    total = np.zeros((len(rows), values.shape[1]))
+    parts, offsets = table["part"].to_numpy(), table["offset"].to_numpy()
+    ends = offsets + pc.list_value_length(table["vector"]).to_numpy()
+    total = np.zeros((len(rows), ends.max()))
     for part in np.unique(parts):
-        chosen = parts == part
-        total[places[chosen]] += values[chosen]
+        for offset in np.unique(offsets[parts == part]):
+            chosen = (parts == part) & (offsets == offset)
+            values = to_matrix(table["vector"].filter(chosen))
+            total[places[chosen], offset : offset + values.shape[1]] += values
     return rows, total
 
 
@@ -100,7 +105,7 @@ def narrow_parts(partials: DataFrame, parts: int) -> DataFrame:
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
         rows, total = add_parts(table)
-        return to_table(key[0], total, rows, part=key[-1])
+        return to_table(key[0], total, rows, part=key[-1], offset=0)
 
     shard = quotient("row", ROWS_PER_SHARD).alias("shard")
     return reduce_parts(partials, parts, ["corpus", shard], add)

@@ -3,21 +3,26 @@
 Nothing of the size of the vocabulary is broadcast or collected. To multiply by a dense matrix with
 a row per term, a join sends each group just the rows of the terms that it uses. A product with a
 row per document works on blocks. Repeated products that only add up per term work on bands, which
-are many blocks large and stay where they are from one pass to the next.
+are many blocks large and stay where they are from one pass to the next. A band with many terms
+takes the dense matrix in panels of a few columns, so its memory does not grow with the vocabulary.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize, release
-from tagtide.operators.dense import PARTIAL_DDL, as_dealt, dealt_out, in_row_order, to_table
+from tagtide.operators.batches import union_batches
+from tagtide.operators.dense import PARTIAL_DDL, as_dealt, dealt_out, to_matrix, to_table
 
 # The load of a block is its cells, plus a few per document for the dense row that each becomes.
 # Every further block is sent the common terms again, so blocks start small, to use the cores, and
@@ -26,6 +31,8 @@ LOAD_PER_DOCUMENT = 4
 SMALL_BLOCK_LOAD = 30_000
 MAX_BLOCK_LOAD = 500_000
 MAX_TASK_LOAD = 16 * MAX_BLOCK_LOAD
+# About the most values of a dense matrix that a band takes at once.
+MAX_PANEL_VALUES = 6_000_000
 
 _CELLS_PER_STEP = 1024
 
@@ -42,30 +49,45 @@ class Block:
     @classmethod
     def of(cls, documents: pa.Table) -> tuple[np.ndarray, "Block"]:
         """The ascending ids of some documents, and their vectors in that order."""
-        documents = documents.sort_by("doc_id")
+        documents = _by_id(documents)
         terms, weights = (documents[name].combine_chunks() for name in ("terms", "weights"))
         rows = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
         block = cls(len(terms), rows, terms.flatten().to_numpy(), weights.flatten().to_numpy())
         return documents["doc_id"].to_numpy(), block
 
-    def slices(self) -> Iterator["Block"]:
-        """Runs of whole rows, each of about the load of one block."""
-        firsts = np.unique(self.rows[:: MAX_BLOCK_LOAD // (1 + LOAD_PER_DOCUMENT)])
-        for start, end in pairwise([*np.searchsorted(self.rows, firsts), len(self.rows)]):
-            used, rows = np.unique(self.rows[start:end], return_inverse=True)
-            yield Block(len(used), rows, self.columns[start:end], self.values[start:end])
+    @classmethod
+    def slices(cls, documents: pa.Table) -> Iterator["Block"]:
+        """The vectors that have cells, by id, in runs of at most about the load of one block."""
+        documents = _by_id(documents)
+        ends = np.cumsum(pc.list_value_length(documents["terms"]).to_numpy())
+        cuts = np.arange(0, ends[-1], MAX_BLOCK_LOAD // (1 + LOAD_PER_DOCUMENT))
+        for start, end in pairwise([*np.unique(np.searchsorted(ends, cuts, "right")), len(ends)]):
+            _, block = cls.of(documents.slice(start, end - start))
+            used, rows = np.unique(block.rows, return_inverse=True)
+            yield cls(len(used), rows, block.columns, block.values)
+
+    @classmethod
+    def steps(cls, documents: pa.Table) -> Iterator["Block"]:
+        """All vectors, by id, in runs that are short enough for ``gram``."""
+        documents = _by_id(documents)
+        for start in range(0, len(documents), _CELLS_PER_STEP):
+            yield cls.of(documents.slice(start, _CELLS_PER_STEP))[1]
 
-    def over(self, terms: np.ndarray) -> "Block":
-        """The same cells, with columns that are places in the ascending ``terms``."""
-        return Block(self.height, self.rows, np.searchsorted(terms, self.columns), self.values)
+    def over(self, terms: pd.Index) -> "Block":
+        """The same cells, with columns that are places in ``terms``."""
+        return Block(self.height, self.rows, terms.get_indexer(self.columns), self.values)
 
     def transposed(self, width: int) -> "Block":
         order = np.argsort(self.columns, kind="stable")
         return Block(width, self.columns[order], self.rows[order], self.values[order])
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """Rows with equally many cells are multiplied together, in steps that fit the cache."""
         product = np.zeros((self.height, dense.shape[1]))
+        self.add_product(dense, product)
+        return product
+
+    def add_product(self, dense: np.ndarray, total: np.ndarray) -> None:
+        """Rows with equally many cells are multiplied together, in steps that fit the cache."""
         lengths = np.bincount(self.rows, minlength=self.height)
         starts = np.cumsum(lengths) - lengths
         for length in np.unique(lengths[lengths > 0]):
@@ -73,18 +95,13 @@ class Block:
             for rows in np.split(alike, range(step, len(alike), step)):
                 cells = starts[rows, None] + np.arange(length)
                 gathered = dense[self.columns[cells]]
-                product[rows] = np.einsum("rc,rcw->rw", self.values[cells], gathered)
-        return product
+                total[rows] += np.einsum("rc,rcw->rw", self.values[cells], gathered)
 
     def gram(self, width: int) -> np.ndarray:
-        """The transpose times the matrix, for few columns. Cells in one place add up."""
-        gram = np.zeros((width, width))
-        for first in range(0, self.height, _CELLS_PER_STEP):
-            cells = slice(*np.searchsorted(self.rows, [first, first + _CELLS_PER_STEP]))
-            dense = np.zeros((min(_CELLS_PER_STEP, self.height - first), width))
-            np.add.at(dense, (self.rows[cells] - first, self.columns[cells]), self.values[cells])
-            gram += dense.T @ dense
-        return gram
+        """The transpose times the matrix, for few rows and columns. Cells in one place add up."""
+        dense = np.zeros((self.height, width))
+        np.add.at(dense, (self.rows, self.columns), self.values)
+        return dense.T @ dense
 
 
 @dataclass(frozen=True)
@@ -104,21 +121,34 @@ class Bands:
     documents: GroupedData
     routes: DataFrame
     tasks: int
+    most_terms: int
+
+    def gram_times(self, dense: DataFrame, width: int = 1) -> DataFrame:
+        """XᵀX times ``dense``, as one partial sum per band and panel. Only ``dense`` is shuffled.
 
-    def gram_times(self, dense: DataFrame) -> DataFrame:
-        """XᵀX times ``dense``, as one partial sum per band. Only ``dense`` is shuffled."""
+        ``width`` is the length of its longest vector, and decides only the number of panels.
+        """
 
         def multiply(key: tuple, documents: pa.Table, term_rows: pa.Table) -> pa.Table:
-            if not len(term_rows):
+            if not len(term_rows) or not len(term_rows["vector"][0]):
                 return pa.table({})
-            terms, factor = in_row_order(term_rows)
+            terms, factor = pd.Index(term_rows["row"].to_numpy()), to_matrix(term_rows["vector"])
             image = np.zeros_like(factor)
-            for block in Block.of(documents)[1].over(terms).slices():
-                image += block.transposed(len(terms)).times(block.times(factor))
-            return to_table(key[0], image, terms, part=key[1])
+            for block in (block.over(terms) for block in Block.slices(documents)):
+                block.transposed(len(terms)).add_product(block.times(factor), image)
+            return to_table(key[0], image, terms, part=key[1], offset=term_rows["offset"][0])
+
+        panels = min(ceil(self.most_terms * width / MAX_PANEL_VALUES), width)
+        columns = F.ceil(F.size("vector") / panels)
+        routed = self.routes.join(dense, ["corpus", "row"])
 
-        routed = dealt_out(self.routes.join(dense, ["corpus", "row"]), F.col("group"), self.tasks)
-        return self.documents.cogroup(as_dealt(routed)).applyInArrow(multiply, PARTIAL_DDL)
+        def times_panel(number: int) -> DataFrame:
+            offset = columns * number
+            cut = {"offset": offset, "vector": F.slice("vector", offset + 1, columns)}
+            factors = as_dealt(dealt_out(routed.withColumns(cut), F.col("group"), self.tasks))
+            return self.documents.cogroup(factors).applyInArrow(multiply, PARTIAL_DDL)
+
+        return union_batches(*map(times_panel, range(panels)))
 
 
 @dataclass(frozen=True)
@@ -178,10 +208,11 @@ class TermMatrix:
     def in_bands(self) -> Iterator[Bands]:
         """Shuffle the matrix once and keep it cached. A band that is lost is shuffled again."""
         dealt = dealt_out(self.rows.drop("block"), F.col("band"), self.tasks)
-        laid_out = dealt.sortWithinPartitions("corpus", "number", "task").persist()
+        laid_out = dealt.sortWithinPartitions("corpus", "number", "task", "doc_id").persist()
         try:
             routes = materialize(_routes(laid_out, "band"))
-            yield Bands(as_dealt(laid_out), routes, self.tasks)
+            most_terms = routes.groupBy("corpus", "group").count().agg(F.max("count")).first()[0]
+            yield Bands(as_dealt(laid_out), routes, self.tasks, most_terms or 1)
             release(routes)
         finally:
             laid_out.unpersist()
@@ -193,8 +224,9 @@ class TermMatrix:
             if not len(term_rows):
                 return pa.table({})
             doc_ids, block = Block.of(documents)
-            terms, factor = in_row_order(term_rows)
-            return finish(Product(key[0], key[1], doc_ids, block.over(terms).times(factor)))
+            terms = pd.Index(term_rows["row"].to_numpy())
+            values = block.over(terms).times(to_matrix(term_rows["vector"]))
+            return finish(Product(key[0], key[1], doc_ids, values))
 
         routed = _routes(self.rows, "block").join(dense, ["corpus", "row"])
         blocks = as_dealt(dealt_out(self.rows, F.col("block"), self.tasks))
@@ -202,6 +234,12 @@ class TermMatrix:
         return blocks.cogroup(factors).applyInArrow(multiply, ddl)
 
 
+def _by_id(documents: pa.Table) -> pa.Table:
+    """Sorting copies a table, so one that is in order is left as it is."""
+    ids = documents["doc_id"].to_numpy()
+    return documents if (ids[:-1] <= ids[1:]).all() else documents.sort_by("doc_id")
+
+
 def _routes(rows: DataFrame, group: str) -> DataFrame:
     """The terms of each group. All get term 0, so even empty documents learn a product's width."""
     used = F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("row")

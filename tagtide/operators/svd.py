@@ -51,7 +51,7 @@ def truncated_svd(
         start = materialize(_folded_start(matrix, bands, slots, dims + OVERSAMPLING, seed))
         basis = _unfolded(start, vocabulary, slots, seed)
         for passes in range(1, max_passes + 1):
-            shards = materialize(_with_image(matrix, bands, basis))
+            shards = materialize(_with_image(matrix, bands, basis, dims + OVERSAMPLING))
             decisions = materialize(_decide(matrix, shards, dims, last=passes == max_passes))
             release(*spent)
             is_done = F.col("strengths").isNotNull()
@@ -80,12 +80,16 @@ def _sign(term, seed: int):
 def _folded_start(matrix: TermMatrix, bands: Bands, slots: int, width: int, seed: int) -> DataFrame:
     """The leading eigenvectors of the sketch, with a row per slot."""
 
-    def gram(key: tuple, documents: pa.Table) -> pa.Table:
-        _, block = Block.of(documents)
+    def folded(block: Block) -> Block:
         values = block.values * _sign(block.columns, seed)
-        folded = Block(block.height, block.rows, block.columns % slots, values)
+        return Block(block.height, block.rows, block.columns % slots, values)
+
+    def gram(key: tuple, documents: pa.Table) -> pa.Table:
         used = min(slots, documents["n_features"][0].as_py())
-        return to_table(key[0], folded.gram(used), part=key[1])
+        total = np.zeros((used, used))
+        for block in Block.steps(documents):
+            total += folded(block).gram(used)
+        return to_table(key[0], total, part=key[1], offset=0)
 
     def solve(key: tuple, parts: pa.Table) -> pa.Table:
         return to_table(key[0], dense.leading_eigenpairs(add_parts(parts)[1], width)[1])
@@ -108,7 +112,7 @@ def _unfolded(start: DataFrame, vocabulary: DataFrame, slots: int, seed: int) ->
     )
 
 
-def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame) -> DataFrame:
+def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame, width: int) -> DataFrame:
     """One pass over X. Per shard: its terms, their rows of [Q, XᵀXQ], and their cross products."""
 
     def by_shard(rows: DataFrame) -> GroupedData:
@@ -122,7 +126,7 @@ def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame) -> DataFrame
         named = {"corpus": [key[0]], "part": [key[1]]}
         return pa.table(named | {name: [packed(array)] for name, array in arrays.items()})
 
-    images = dense.narrow_parts(bands.gram_times(basis), matrix.max_bands)
+    images = dense.narrow_parts(bands.gram_times(basis, width), matrix.max_bands)
     ddl = "corpus string, part bigint, terms binary, pair binary, cross binary"
     return by_shard(basis).cogroup(by_shard(images)).applyInArrow(paired, ddl)
 
