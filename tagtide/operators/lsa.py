@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 DIMS = 200
 
+# A block's vectors are scaled in place, this many at a time, so that it is never held twice.
+_ROWS_PER_STEP = 1024
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -60,10 +63,11 @@ def unit_vectors(matrix: TermMatrix, axes: DataFrame) -> DataFrame:
     """Each document's ``vector`` along the axes, scaled to length 1, or zero if it has none."""
 
     def scaled(product: Product) -> pa.Table:
-        lengths = np.linalg.norm(product.values, axis=1, keepdims=True)
-        unit = np.zeros_like(product.values)
-        np.divide(product.values, lengths, out=unit, where=lengths >= NOISE)
-        return to_table(product.corpus, unit, product.doc_ids)
+        for start in range(0, len(product.values), _ROWS_PER_STEP):
+            rows = product.values[start : start + _ROWS_PER_STEP]
+            lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+            rows[:] = np.divide(rows, lengths, out=np.zeros_like(rows), where=lengths >= NOISE)
+        return to_table(product.corpus, product.values, product.doc_ids)
 
     return matrix.times(axes, scaled, DENSE_DDL).withColumnRenamed("row", "doc_id")
 

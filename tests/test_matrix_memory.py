@@ -51,3 +51,26 @@ def test_a_band_takes_a_wide_basis_in_panels_with_the_same_result(spark, tmp_pat
     assert held[-1] <= 200 < held[0]
     for corpus in ("wide", "narrow"):
         np.testing.assert_allclose(gram_of(in_panels, corpus), gram_of(whole, corpus), atol=1e-9)
+
+
+def test_a_band_of_long_documents_is_unpacked_a_slice_at_a_time():
+    offsets, cells = np.arange(0, 4_000_001, 100, dtype=np.int32), np.arange(4_000_000)
+    terms, weights = (pa.ListArray.from_arrays(offsets, one) for one in (cells % 100, cells / 2))
+    band = pa.table({"doc_id": range(40_000), "terms": terms, "weights": weights})
+    sums = []
+    peak = peak_bytes(lambda: sums.extend(one.values.sum() for one in sparse.Block.slices(band)))
+    assert sum(sums) == cells.sum() / 2
+    assert peak < band.nbytes / 4
+
+
+def test_vectors_are_scaled_without_a_copy_of_their_block():
+    values = np.random.default_rng(0).normal(size=(20_000, 50))
+    expected, tables = brute_force.unit_rows(values.copy()), []
+    product = sparse.Product(pa.scalar("all"), pa.scalar(0), np.arange(len(values)), values)
+
+    def times(axes, finish, ddl):
+        assert peak_bytes(lambda: tables.append(finish(product))) < values.nbytes / 2
+        return SimpleNamespace(withColumnRenamed=lambda *names: tables[0])
+
+    scaled = lsa.unit_vectors(SimpleNamespace(times=times), None)
+    np.testing.assert_allclose(dense.to_matrix(scaled["vector"]), expected)
