@@ -163,7 +163,9 @@ class _Legs:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
+                # A row may carry a whole leg of recorded pages, so only one is unpacked at a time.
+                for place in range(len(batch)):
+                    (row,) = batch.slice(place, 1).to_pylist()
                     yield pa.RecordBatch.from_pylist(list(request(row)), schema=arrow_schema)
 
         self.landing.append(work.mapInArrow(run, schema).withColumns(added))

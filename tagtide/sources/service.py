@@ -27,6 +27,8 @@ Fetcher = Callable[[str], str | None]
 CONNECTIONS = 8
 # The wait after a throttled request. It doubles with each further one, up to the limit.
 BACKOFF_SECONDS, MAX_BACKOFF_SECONDS = 1.0, 60.0
+# About the most recorded payload that one task replays.
+REPLAY_TASK_BYTES = 16 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -155,7 +157,7 @@ class RecordedService:
     """Replays recorded fetches: a page is answered with its latest good one, or not at all.
 
     A recording knows how far each crawl goes, so the legs of a long one are replayed side by side.
-    Each is joined with just the pages that it may ask for.
+    Each is joined with just the pages that it may ask for, and a larger recording gets more tasks.
     """
 
     fetches: DataFrame
@@ -175,12 +177,16 @@ class RecordedService:
         first, length, page = F.col("first_page"), F.col("pages"), F.col("page_no")
         starts = F.explode(F.sequence(first, F.greatest(first, "end_page"), length))
         legs = cursors.join(walk_crawls(pages), CRAWL, "left").withColumn("first_page", starts)
+        size = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+        cores = cursors.sparkSession.sparkContext.defaultParallelism
+        leg, tasks = [*CRAWL, "first_page"], max(cores, size // REPLAY_TASK_BYTES + 1)
         recorded = (
             pages.withColumn("first_page", page - F.pmod(page - first, length))
-            .groupBy(*CRAWL, "first_page")
+            .repartition(tasks, *leg)
+            .groupBy(*leg)
             .agg(F.collect_list(F.struct("page_no", "payload")).alias("recorded"))
         )
-        return legs.join(recorded.hint("merge"), [*CRAWL, "first_page"], "left")
+        return legs.repartition(tasks, *leg).join(recorded.hint("merge"), leg, "left")
 
     def connector(self) -> Callable[[dict], Fetcher]:
         return _replay
