@@ -74,3 +74,11 @@ def test_vectors_are_scaled_without_a_copy_of_their_block():
 
     scaled = lsa.unit_vectors(SimpleNamespace(times=times), None)
     np.testing.assert_allclose(dense.to_matrix(scaled["vector"]), expected)
+
+
+def test_k_means_takes_a_large_batch_in_steps():
+    points, models = np.arange(30_000.0).reshape(-1, 3), {("all", 1): np.zeros((1, 3))}
+    batches = dense.to_table("all", points).to_batches()
+    steps = [step for _, step, _ in vector_passes.by_corpus(batches, models)]
+    assert max(map(len, steps)) < len(points) / 4
+    assert np.array_equal(np.vstack(steps), points)
