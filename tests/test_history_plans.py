@@ -26,3 +26,30 @@ def test_a_repair_shuffles_and_sorts_the_history_once(spark, odd_dir, out):
         spark, lambda: history.repair_doubled_snapshots(spark, odd_dir, out), "repaired_questions"
     )
     assert [step for step in steps if step in ("Sort", "Exchange")] == ["Sort", "Exchange"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (history.union_post_snapshots, "posts"),
+        (reports.weekly_tag_report, "answers"),
+        (daily.daily_run, "questions"),
+        (ingestion.replace_question_snapshots, "questions"),
+    ],
+)
+def test_a_large_history_is_stored_without_a_sort(spark, odd_dir, out, monkeypatch, job, table):
+    monkeypatch.setattr(execution, "ROW_GROUP_BYTES", 0)
+    steps = steps_of_write(spark, lambda: job(spark, odd_dir, out), table)
+    assert "WriteFiles" in steps and "Sort" not in steps
+    assert spark.conf.get(execution.OPEN_FILES_SETTING, None) is None
+
+
+def test_unsorted_writes_may_overlap_and_respect_the_session(spark, settings):
+    with execution.unsorted_writes(spark):
+        with execution.unsorted_writes(spark):
+            pass
+        assert spark.conf.get(execution.OPEN_FILES_SETTING) == str(execution.OPEN_FILES)
+    settings({execution.OPEN_FILES_SETTING: "0"})
+    with execution.unsorted_writes(spark):
+        assert spark.conf.get(execution.OPEN_FILES_SETTING) == "0"
+    assert spark.conf.get(execution.OPEN_FILES_SETTING, None) == "0"
