@@ -126,8 +126,9 @@ def principal_plane(space: LatentSpace) -> DataFrame:
     """
 
     def moments(product: Product) -> pa.Table:
-        padded = np.column_stack([product.values, np.ones(len(product.values))])
-        return to_table(product.corpus, padded.T @ padded, part=product.part, offset=0)
+        values, sums = product.values, product.values.sum(axis=0, keepdims=True)
+        bordered = np.block([[values.T @ values, sums.T], [sums, len(values)]])
+        return to_table(product.corpus, bordered, part=product.part, offset=0)
 
     def directions(key: tuple, table: pa.Table) -> pa.Table:
         _, total = add_parts(table)
