@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize, release
@@ -31,6 +31,8 @@ LOAD_PER_DOCUMENT = 4
 SMALL_BLOCK_LOAD = 30_000
 MAX_BLOCK_LOAD = 500_000
 MAX_TASK_LOAD = 16 * MAX_BLOCK_LOAD
+# Every pass sends each band its terms and back, so a corpus gets more bands only if these are full.
+MAX_SMALL_BANDS = 8
 # About the most values of a dense matrix that a band takes at once.
 MAX_PANEL_VALUES = 6_000_000
 
@@ -170,13 +172,9 @@ class TermMatrix:
     def of(cls, vectors: DataFrame, vocabulary: DataFrame) -> "TermMatrix":
         """Groups depend on the data alone, so results do not depend on the size of the cluster."""
         load, features = F.col("load"), F.col("n_features")
-
-        def groups(limit: Column | int) -> Column:
-            few = F.pow(2, F.rint(F.log2(load / SMALL_BLOCK_LOAD) / 2))
-            return F.ceil(F.greatest(few, load / limit))
-
-        # A band must not need the dense rows of more terms than a block can.
-        band_load = F.when(features <= MAX_BLOCK_LOAD, MAX_TASK_LOAD).otherwise(MAX_BLOCK_LOAD)
+        few = F.pow(2, F.rint(F.log2(load / SMALL_BLOCK_LOAD) / 2))
+        blocks = F.ceil(F.greatest(few, load / MAX_BLOCK_LOAD))
+        bands = F.ceil(F.greatest(F.least(few, F.lit(MAX_SMALL_BANDS)), load / MAX_TASK_LOAD))
         shapes = materialize(
             vectors.select("corpus", (F.size("terms") + LOAD_PER_DOCUMENT).alias("load"))
             .unionByName(vocabulary.select("corpus"), allowMissingColumns=True)
@@ -187,7 +185,7 @@ class TermMatrix:
                 F.sum(load).alias("load"),
             )
             .where(F.col("n_samples") > 0)
-            .withColumns({"blocks": groups(MAX_BLOCK_LOAD), "bands": groups(band_load)})
+            .withColumns({"blocks": blocks, "bands": bands})
         )
         figures = *map(F.max, ("blocks", "bands", features)), F.sum("blocks"), F.sum(load)
         *largest, all_blocks, all_load = shapes.agg(*figures).fillna(0).first()

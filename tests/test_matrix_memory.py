@@ -82,3 +82,10 @@ def test_k_means_takes_a_large_batch_in_steps():
     steps = [step for _, step, _ in vector_passes.by_corpus(batches, models)]
     assert max(map(len, steps)) < len(points) / 4
     assert np.array_equal(np.vstack(steps), points)
+
+
+def test_a_larger_corpus_gets_more_bands_only_once_they_are_full(spark):
+    vocabulary = spark.range(1).selectExpr("'all' AS corpus")
+    columns = "'all' AS corpus", "id AS doc_id", "array(0L) AS terms", "array(1D) AS weights"
+    corpora = (spark.range(size).selectExpr(*columns) for size in (400_000, 6_000_000, 16_000_000))
+    assert [sparse.TermMatrix.of(one, vocabulary).max_bands for one in corpora] == [8, 8, 10]
