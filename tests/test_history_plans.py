@@ -53,3 +53,18 @@ def test_unsorted_writes_may_overlap_and_respect_the_session(spark, settings):
     with execution.unsorted_writes(spark):
         assert spark.conf.get(execution.OPEN_FILES_SETTING) == "0"
     assert spark.conf.get(execution.OPEN_FILES_SETTING, None) == "0"
+
+
+def test_days_collapse_before_any_sort_and_keep_extreme_views(spark):
+    least, most = -(2**63), 2**63 - 1
+    seen = [(1, 1, most), (1, 2, None), (2, 2, None), (2, 2, least), (3, 1, most), (3, 1, most - 1)]
+    columns = zip(*((key, "a", "title", day(number), views) for key, number, views in seen))
+    names = ["question_id", "queried_tag", "title", "snapshot_date", "view_count"]
+    current = current_rows(spark.createDataFrame(pa.table(list(columns), names)))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
+    assert rows(current, "question_id", "first_seen", "last_seen", "view_count") == [
+        (1, day(1), day(2), None),
+        (2, day(2), day(2), least),
+        (3, day(1), day(1), most),
+    ]
