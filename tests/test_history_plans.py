@@ -41,17 +41,16 @@ def test_a_large_history_is_stored_without_a_sort(spark, odd_dir, out, monkeypat
     monkeypatch.setattr(execution, "ROW_GROUP_BYTES", 0)
     steps = steps_of_write(spark, lambda: job(spark, odd_dir, out), table)
     assert "WriteFiles" in steps and "Sort" not in steps
-    assert spark.conf.get(execution.OPEN_FILES_SETTING, None) is None
+    assert spark.conf.get(execution.OPEN_FILES_SETTING, None) == str(execution.OPEN_FILES)
 
 
 def test_unsorted_writes_may_overlap_and_respect_the_session(spark, settings):
-    with execution.unsorted_writes(spark):
-        with execution.unsorted_writes(spark):
-            pass
+    for _ in range(2):
+        execution.allow_unsorted_writes(spark)
         assert spark.conf.get(execution.OPEN_FILES_SETTING) == str(execution.OPEN_FILES)
     settings({execution.OPEN_FILES_SETTING: "0"})
-    with execution.unsorted_writes(spark):
-        assert spark.conf.get(execution.OPEN_FILES_SETTING) == "0"
+    execution.allow_unsorted_writes(spark)
+    assert spark.conf.get(execution.OPEN_FILES_SETTING) == "0"
     assert spark.conf.get(execution.OPEN_FILES_SETTING, None) == "0"
 
 
