@@ -3,8 +3,9 @@
 Nothing of the size of the vocabulary is broadcast or collected. To multiply by a dense matrix with
 a row per term, a join sends each group just the rows of the terms that it uses. A product with a
 row per document works on blocks. Repeated products that only add up per term work on bands, which
-are many blocks large and stay where they are from one pass to the next. A band with many terms
-takes the dense matrix in panels of a few columns, so its memory does not grow with the vocabulary.
+are many blocks large and stay where they are, tightly packed, from one pass to the next. A band
+with many terms takes the dense matrix in panels of a few columns, so its memory does not grow with
+the vocabulary.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize, release
 from tagtide.operators.batches import union_batches
-from tagtide.operators.dense import PARTIAL_DDL, as_dealt, dealt_out, to_matrix, to_table
+from tagtide.operators.dense import (
+    PARTIAL_DDL,
+    as_dealt,
+    dealt_out,
+    ordered_by,
+    packed,
+    take_rows,
+    to_matrix,
+    to_table,
+    unpacked,
+)
 
 # The load of a block is its cells, plus a few per document for the dense row that each becomes.
 # Every further block is sent the common terms again, so blocks start small, to use the cores, and
@@ -37,6 +48,10 @@ MAX_SMALL_BANDS = 8
 MAX_PANEL_VALUES = 6_000_000
 
 _CELLS_PER_STEP = 1024
+_SLICE_DDL = (
+    "corpus string, band bigint, n_features bigint, piece bigint, place bigint, "
+    "terms array<bigint>, lengths binary, columns binary, weights binary"
+)
 
 
 @dataclass(frozen=True)
@@ -59,21 +74,31 @@ class Block:
 
     @classmethod
     def slices(cls, documents: pa.Table) -> Iterator["Block"]:
-        """The vectors that have cells, by id, in runs of at most about the load of one block."""
+        """All vectors, by id, in runs whose filled rows have at most about the load of a block."""
         documents = _by_id(documents)
         ends = np.cumsum(pc.list_value_length(documents["terms"]).to_numpy())
-        cuts = np.arange(0, ends[-1], MAX_BLOCK_LOAD // (1 + LOAD_PER_DOCUMENT))
-        for start, end in pairwise([*np.unique(np.searchsorted(ends, cuts, "right")), len(ends)]):
-            _, block = cls.of(documents.slice(start, end - start))
-            used, rows = np.unique(block.rows, return_inverse=True)
-            yield cls(len(used), rows, block.columns, block.values)
+        cuts = np.arange(0, ends[-1], MAX_BLOCK_LOAD // (1 + LOAD_PER_DOCUMENT))[1:]
+        for start, end in pairwise(sorted({0, *np.searchsorted(ends, cuts, "right"), len(ends)})):
+            yield cls.of(documents.slice(start, end - start))[1]
 
     @classmethod
-    def steps(cls, documents: pa.Table) -> Iterator["Block"]:
-        """All vectors, by id, in runs that are short enough for ``gram``."""
-        documents = _by_id(documents)
-        for start in range(0, len(documents), _CELLS_PER_STEP):
-            yield cls.of(documents.slice(start, _CELLS_PER_STEP))[1]
+    def of_band(cls, band: pa.Table) -> Iterator[tuple[np.ndarray, "Block"]]:
+        """Each packed slice in turn: its terms, and its cells, whose columns are places in them."""
+        for row in np.lexsort((band["place"].to_numpy(), band["piece"].to_numpy())):
+            lengths = unpacked(band["lengths"][row])
+            cells = unpacked(band["columns"][row]), unpacked(band["weights"][row])
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            yield band["terms"][row].values.to_numpy(), cls(len(lengths), rows, *cells)
+
+    def steps(self) -> Iterator["Block"]:
+        """All rows, in runs that are short enough for ``gram``."""
+        for start, end in pairwise([*range(0, self.height, _CELLS_PER_STEP), self.height]):
+            own = slice(*np.searchsorted(self.rows, [start, end]))
+            yield Block(end - start, self.rows[own] - start, self.columns[own], self.values[own])
+
+    def without_empty_rows(self) -> "Block":
+        used, rows = np.unique(self.rows, return_inverse=True)
+        return Block(len(used), rows, self.columns, self.values)
 
     def over(self, terms: pd.Index) -> "Block":
         """The same cells, with columns that are places in ``terms``."""
@@ -88,8 +113,12 @@ class Block:
         self.add_product(dense, product)
         return product
 
-    def add_product(self, dense: np.ndarray, total: np.ndarray) -> None:
-        """Rows with equally many cells are multiplied together, in steps that fit the cache."""
+    def add_product(self, dense: np.ndarray, total: np.ndarray, places=None) -> None:
+        """Add the product to ``total``, or to its rows at the distinct ``places``.
+
+        Rows with equally many cells are multiplied together, in steps that fit the cache.
+        """
+        places = np.arange(self.height) if places is None else places
         lengths = np.bincount(self.rows, minlength=self.height)
         starts = np.cumsum(lengths) - lengths
         for length in np.unique(lengths[lengths > 0]):
@@ -97,7 +126,7 @@ class Block:
             for rows in np.split(alike, range(step, len(alike), step)):
                 cells = starts[rows, None] + np.arange(length)
                 gathered = dense[self.columns[cells]]
-                total[rows] += np.einsum("rc,rcw->rw", self.values[cells], gathered)
+                total[places[rows]] += np.einsum("rc,rcw->rw", self.values[cells], gathered)
 
     def gram(self, width: int) -> np.ndarray:
         """The transpose times the matrix, for few rows and columns. Cells in one place add up."""
@@ -120,7 +149,7 @@ class Product:
 class Bands:
     """A matrix X that is laid out over tasks, and the terms that each of its bands uses."""
 
-    documents: GroupedData
+    slices: GroupedData
     routes: DataFrame
     tasks: int
     most_terms: int
@@ -131,13 +160,15 @@ class Bands:
         ``width`` is the length of its longest vector, and decides only the number of panels.
         """
 
-        def multiply(key: tuple, documents: pa.Table, term_rows: pa.Table) -> pa.Table:
+        def multiply(key: tuple, band: pa.Table, term_rows: pa.Table) -> pa.Table:
             if not len(term_rows) or not len(term_rows["vector"][0]):
                 return pa.table({})
-            terms, factor = pd.Index(term_rows["row"].to_numpy()), to_matrix(term_rows["vector"])
-            image = np.zeros_like(factor)
-            for block in (block.over(terms) for block in Block.slices(documents)):
-                block.transposed(len(terms)).add_product(block.times(factor), image)
+            terms, factor = pd.Index(term_rows["row"].to_numpy()), term_rows["vector"]
+            image = np.zeros((len(terms), len(factor[0])))
+            for used, block in Block.of_band(band):
+                places, filled = terms.get_indexer(used), block.without_empty_rows()
+                transposed = filled.transposed(len(used))
+                transposed.add_product(filled.times(take_rows(factor, places)), image, places)
             return to_table(key[0], image, terms, part=key[1], offset=term_rows["offset"][0])
 
         panels = min(ceil(self.most_terms * width / MAX_PANEL_VALUES), width)
@@ -148,7 +179,7 @@ class Bands:
             offset = columns * number
             cut = {"offset": offset, "vector": F.slice("vector", offset + 1, columns)}
             factors = as_dealt(dealt_out(routed.withColumns(cut), F.col("group"), self.tasks))
-            return self.documents.cogroup(factors).applyInArrow(multiply, PARTIAL_DDL)
+            return self.slices.cogroup(factors).applyInArrow(multiply, PARTIAL_DDL)
 
         return union_batches(*map(times_panel, range(panels)))
 
@@ -157,8 +188,9 @@ class Bands:
 class TermMatrix:
     """The TF-IDF vectors of all corpora that have a vocabulary.
 
-    ``rows`` holds the vectors with their ``block`` and ``band``, and ``shapes`` the ``n_samples``
-    and ``n_features`` of every corpus, with or without a vocabulary.
+    ``rows`` holds the vectors with their ``block``, their ``band`` and their ``piece`` of it, which
+    is no larger than a block. ``shapes`` holds the ``n_samples`` and ``n_features`` of every
+    corpus, with or without a vocabulary.
     """
 
     rows: DataFrame
@@ -191,10 +223,12 @@ class TermMatrix:
         *largest, all_blocks, all_load = shapes.agg(*figures).fillna(0).first()
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(all_blocks, cores), all_load // MAX_TASK_LOAD)
+        pieces = F.col("bands") * F.ceil(F.col("blocks") / F.col("bands"))
         rows = vectors.join(broadcast_if_small(shapes.where(features > 0)), "corpus").select(
             "corpus",
             F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"),
             F.pmod(F.xxhash64("doc_id"), F.col("bands")).alias("band"),
+            F.pmod(F.xxhash64("doc_id"), pieces).alias("piece"),
             features,
             "doc_id",
             "terms",
@@ -204,9 +238,10 @@ class TermMatrix:
 
     @contextmanager
     def in_bands(self) -> Iterator[Bands]:
-        """Shuffle the matrix once and keep it cached. A band that is lost is shuffled again."""
-        dealt = dealt_out(self.rows.drop("block"), F.col("band"), self.tasks)
-        laid_out = dealt.sortWithinPartitions("corpus", "number", "task", "doc_id").persist()
+        """Pack the matrix once and keep it cached. A band that is lost is shuffled again."""
+        pieces = as_dealt(dealt_out(self.rows.drop("block"), F.col("piece"), self.tasks))
+        dealt = dealt_out(pieces.applyInArrow(_packed_piece, _SLICE_DDL), F.col("band"), self.tasks)
+        laid_out = ordered_by(dealt, "piece").persist()
         try:
             routes = materialize(_routes(laid_out, "band"))
             most_terms = routes.groupBy("corpus", "group").count().agg(F.max("count")).first()[0]
@@ -232,6 +267,26 @@ class TermMatrix:
         return blocks.cogroup(factors).applyInArrow(multiply, ddl)
 
 
+def _packed_piece(key: tuple, documents: pa.Table) -> pa.Table:
+    """A row per slice, as ``Block.of_band`` reads it."""
+
+    def narrow(counts: np.ndarray) -> bytes:
+        return packed(counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
+    def row(place: int, block: Block) -> dict:
+        terms, columns = np.unique(block.columns, return_inverse=True)
+        return shared | {
+            "place": place,
+            "terms": terms.astype(np.int64),
+            "lengths": narrow(np.bincount(block.rows, minlength=block.height)),
+            "columns": narrow(columns),
+            "weights": packed(block.values),
+        }
+
+    (shared,) = documents.select(["corpus", "band", "n_features", "piece"]).slice(0, 1).to_pylist()
+    return pa.Table.from_pylist([row(*numbered) for numbered in enumerate(Block.slices(documents))])
+
+
 def _by_id(documents: pa.Table) -> pa.Table:
     """Sorting copies a table, so one that is in order is left as it is."""
     ids = documents["doc_id"].to_numpy()

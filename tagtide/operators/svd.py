@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize, release
@@ -80,21 +80,22 @@ def _sign(term, seed: int):
 def _folded_start(matrix: TermMatrix, bands: Bands, slots: int, width: int, seed: int) -> DataFrame:
     """The leading eigenvectors of the sketch, with a row per slot."""
 
-    def folded(block: Block) -> Block:
-        values = block.values * _sign(block.columns, seed)
-        return Block(block.height, block.rows, block.columns % slots, values)
+    def folded(terms: np.ndarray, block: Block) -> Block:
+        values = block.values * _sign(terms, seed)[block.columns]
+        return Block(block.height, block.rows, (terms % slots)[block.columns], values)
 
-    def gram(key: tuple, documents: pa.Table) -> pa.Table:
-        used = min(slots, documents["n_features"][0].as_py())
+    def gram(key: tuple, band: pa.Table) -> pa.Table:
+        used = min(slots, band["n_features"][0].as_py())
         total = np.zeros((used, used))
-        for block in Block.steps(documents):
-            total += folded(block).gram(used)
+        for terms, block in Block.of_band(band):
+            for step in folded(terms, block).steps():
+                total += step.gram(used)
         return to_table(key[0], total, part=key[1], offset=0)
 
     def solve(key: tuple, parts: pa.Table) -> pa.Table:
         return to_table(key[0], dense.leading_eigenpairs(add_parts(parts)[1], width)[1])
 
-    partials = dense.narrow_parts(bands.documents.applyInArrow(gram, PARTIAL_DDL), matrix.max_bands)
+    partials = dense.narrow_parts(bands.slices.applyInArrow(gram, PARTIAL_DDL), matrix.max_bands)
     return partials.groupBy("corpus").applyInArrow(solve, DENSE_DDL)
 
 
@@ -115,20 +116,22 @@ def _unfolded(start: DataFrame, vocabulary: DataFrame, slots: int, seed: int) ->
 def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame, width: int) -> DataFrame:
     """One pass over X. Per shard: its terms, their rows of [Q, XᵀXQ], and their cross products."""
 
-    def by_shard(rows: DataFrame) -> GroupedData:
-        shard = quotient("row", dense.ROWS_PER_SHARD)
-        return dense.as_dealt(dense.dealt_out(rows, shard, matrix.tasks))
-
-    def paired(key: tuple, basis_rows: pa.Table, image_parts: pa.Table) -> pa.Table:
-        terms, own = dense.in_row_order(basis_rows)
-        pair = np.hstack([own, add_parts(image_parts)[1]])
+    def paired(key: dense.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = dense.runs(batches, "part")
+        terms, own = dense.in_row_order(next(parts))
+        pair = np.hstack([own, np.zeros_like(own)])
+        for rows, values in map(add_parts, parts):
+            pair[np.searchsorted(terms, rows), own.shape[1] :] += values
         arrays = {"terms": terms, "pair": pair, "cross": pair.T @ pair}
-        named = {"corpus": [key[0]], "part": [key[1]]}
-        return pa.table(named | {name: [packed(array)] for name, array in arrays.items()})
+        columns = {name: [packed(array)] for name, array in arrays.items()}
+        yield pa.record_batch({"corpus": [key[0]], "part": [key[1]]} | columns)
 
     images = dense.narrow_parts(bands.gram_times(basis, width), matrix.max_bands)
+    # The basis comes before the parts of its image, which are then added as they arrive.
+    both = images.unionByName(basis.withColumns({"part": F.lit(-1), "offset": F.lit(0)}))
+    shards = dense.dealt_out(both, quotient("row", dense.ROWS_PER_SHARD), matrix.tasks)
     ddl = "corpus string, part bigint, terms binary, pair binary, cross binary"
-    return by_shard(basis).cogroup(by_shard(images)).applyInArrow(paired, ddl)
+    return dense.as_dealt(dense.ordered_by(shards, "part")).applyInArrow(paired, ddl)
 
 
 def _decide(matrix: TermMatrix, shards: DataFrame, dims: int, last: bool) -> DataFrame:

@@ -1,10 +1,12 @@
 """What a task holds during a topic fit does not grow with the corpus or its vocabulary."""
 
 import tracemalloc
+from operator import length_hint
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import dense, lsa, sparse, vector_passes
@@ -89,3 +91,42 @@ def test_a_larger_corpus_gets_more_bands_only_once_they_are_full(spark):
     columns = "'all' AS corpus", "id AS doc_id", "array(0L) AS terms", "array(1D) AS weights"
     corpora = (spark.range(size).selectExpr(*columns) for size in (400_000, 6_000_000, 16_000_000))
     assert [sparse.TermMatrix.of(one, vocabulary).max_bands for one in corpora] == [8, 8, 10]
+
+
+def striped_matrix(spark, documents: int, length: int, terms: int) -> sparse.TermMatrix:
+    """Each document has weight 1 for the ``length`` terms that follow those of the one before."""
+    vectors = spark.range(documents).selectExpr(
+        "'all' AS corpus",
+        "id AS doc_id",
+        f"transform(sequence(0, {length - 1}), n -> (id * {length} + n) % {terms}) AS terms",
+        f"array_repeat(1D, {length}) AS weights",
+    )
+    return sparse.TermMatrix.of(vectors, spark.range(terms).selectExpr("'all' AS corpus"))
+
+
+def test_a_band_reaches_its_task_in_little_more_than_the_bytes_of_its_weights(spark):
+    def size(band: pa.Table) -> pa.Table:
+        return pa.table({"bytes": [band.nbytes]})
+
+    ones = spark.range(100).selectExpr("'all' AS corpus", "id AS row", "array(1D) AS vector")
+    with striped_matrix(spark, 20_000, 5, 100).in_bands() as bands:
+        sizes = rows(bands.slices.applyInArrow(size, "bytes bigint"))
+        _, image = dense.add_parts(bands.gram_times(ones).toArrow())
+    assert np.sum(sizes) < 1.5 * 8 * 100_000
+    assert image.tolist() == [[5000.0]] * 100
+
+
+def test_rows_are_taken_from_a_panel_without_a_copy_of_it():
+    panel, places, taken = np.arange(1e6).reshape(-1, 50), np.array([19_999, 0, 3000, 2999]), []
+    vectors = pa.Table.from_batches(dense.to_table("all", panel).to_batches(3000))["vector"]
+    assert peak_bytes(lambda: taken.append(dense.take_rows(vectors, places))) < panel.nbytes / 10
+    assert np.array_equal(taken[0], panel[places])
+
+
+def test_parts_are_read_one_at_a_time_and_must_be_in_order():
+    batches = iter(pa.table({"part": [-1, 0, 0, 0, 2, 5, 5]}).to_batches(2))
+    parts = (run["part"].to_pylist() for run in dense.runs(batches, "part"))
+    assert next(parts) == [-1] and length_hint(batches) == 3
+    assert list(parts) == [[0, 0, 0], [2], [5, 5]]
+    with pytest.raises(ValueError, match="ordered by part"):
+        list(dense.runs(pa.table({"part": [1, 0]}).to_batches(), "part"))
