@@ -8,7 +8,7 @@ with many terms takes the dense matrix in panels of a few columns, so its memory
 the vocabulary.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,15 +22,19 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.execution import broadcast_if_small, materialize, release
+from tagtide.functions.numbers import quotient
 from tagtide.operators.batches import union_batches
 from tagtide.operators.dense import (
     PARTIAL_DDL,
+    ROWS_PER_SHARD,
+    Key,
     as_dealt,
     dealt_out,
+    in_row_order,
     ordered_by,
     packed,
+    runs,
     take_rows,
-    to_matrix,
     to_table,
     unpacked,
 )
@@ -100,10 +104,6 @@ class Block:
         used, rows = np.unique(self.rows, return_inverse=True)
         return Block(len(used), rows, self.columns, self.values)
 
-    def over(self, terms: pd.Index) -> "Block":
-        """The same cells, with columns that are places in ``terms``."""
-        return Block(self.height, self.rows, terms.get_indexer(self.columns), self.values)
-
     def transposed(self, width: int) -> "Block":
         order = np.argsort(self.columns, kind="stable")
         return Block(width, self.columns[order], self.rows[order], self.values[order])
@@ -113,6 +113,18 @@ class Block:
         self.add_product(dense, product)
         return product
 
+    def times_shards(self, shards: Iterable[pa.Table]) -> np.ndarray | None:
+        """The product with a dense matrix that comes in ranges of rows; None if none comes."""
+        product = None
+        for terms, factor in map(in_row_order, shards):
+            if product is None:
+                product = np.zeros((self.height, factor.shape[1]))
+            own = np.flatnonzero((terms[0] <= self.columns) & (self.columns <= terms[-1]))
+            columns = np.searchsorted(terms, self.columns[own])
+            part = Block(self.height, self.rows[own], columns, self.values[own])
+            part.add_product(factor, product)
+        return product
+
     def add_product(self, dense: np.ndarray, total: np.ndarray, places=None) -> None:
         """Add the product to ``total``, or to its rows at the distinct ``places``.
 
@@ -251,20 +263,27 @@ class TermMatrix:
             laid_out.unpersist()
 
     def times(self, dense: DataFrame, finish: Callable[[Product], pa.Table], ddl: str) -> DataFrame:
-        """Multiply each block by ``dense`` and emit what ``finish`` makes of the product."""
+        """Multiply each block by ``dense`` and emit what ``finish`` makes of the product.
 
-        def multiply(key: tuple, documents: pa.Table, term_rows: pa.Table) -> pa.Table:
-            if not len(term_rows):
-                return pa.table({})
-            doc_ids, block = Block.of(documents)
-            terms = pd.Index(term_rows["row"].to_numpy())
-            values = block.over(terms).times(to_matrix(term_rows["vector"]))
-            return finish(Product(key[0], key[1], doc_ids, values))
+        A task gets a block's documents, and then the rows of their terms one shard at a time.
+        """
+
+        def multiply(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = runs(batches, "shard")
+            doc_ids, block = Block.of(next(shards))
+            if (values := block.times_shards(shards)) is not None:
+                product = Product(key[0], key[1], doc_ids, values)
+                yield from finish(product).to_batches(ROWS_PER_SHARD)
 
+        documents = self.rows.select("corpus", "block", "doc_id", "terms", "weights")
         routed = _routes(self.rows, "block").join(dense, ["corpus", "row"])
-        blocks = as_dealt(dealt_out(self.rows, F.col("block"), self.tasks))
-        factors = as_dealt(dealt_out(routed, F.col("group"), self.tasks))
-        return blocks.cogroup(factors).applyInArrow(multiply, ddl)
+        shard = quotient("row", ROWS_PER_SHARD).alias("shard")
+        factors = routed.select("corpus", F.col("group").alias("block"), shard, "row", "vector")
+        both = documents.withColumn("shard", F.lit(-1)).unionByName(
+            factors, allowMissingColumns=True
+        )
+        blocks = ordered_by(dealt_out(both, F.col("block"), self.tasks), "shard")
+        return as_dealt(blocks).applyInArrow(multiply, ddl)
 
 
 def _packed_piece(key: tuple, documents: pa.Table) -> pa.Table:

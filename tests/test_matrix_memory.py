@@ -130,3 +130,27 @@ def test_parts_are_read_one_at_a_time_and_must_be_in_order():
     assert list(parts) == [[0, 0, 0], [2], [5, 5]]
     with pytest.raises(ValueError, match="ordered by part"):
         list(dense.runs(pa.table({"part": [1, 0]}).to_batches(), "part"))
+
+
+def test_a_block_takes_the_rows_of_its_terms_a_shard_at_a_time():
+    terms, width, products = np.arange(100_000), 50, []
+    block = sparse.Block(100, terms // 1000, terms * 7 % len(terms), np.ones(len(terms)))
+    shards = (
+        dense.to_table("all", np.outer(some, np.ones(width)), some) for some in np.split(terms, 50)
+    )
+    peak = peak_bytes(lambda: products.append(block.times_shards(shards)))
+    assert peak < len(terms) * width * 8 / 4
+    sums = block.columns.reshape(100, -1).sum(axis=1)
+    assert np.array_equal(products[0], np.outer(sums, np.ones(width)))
+
+
+def test_a_vocabulary_of_several_shards_gives_whole_products(spark, settings):
+    def finish(product: sparse.Product) -> pa.Table:
+        return dense.to_table(product.corpus, product.values, product.doc_ids)
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    factor = spark.range(10_000).selectExpr("'all' corpus", "id row", "array(1D, id) vector")
+    product = striped_matrix(spark, 1000, 10, 10_000).times(factor, finish, dense.DENSE_DDL)
+    ids, vectors = dense.in_row_order(product.toArrow())
+    assert ids.tolist() == list(range(1000))
+    assert vectors.tolist() == [[10, 100 * number + 45] for number in range(1000)]
