@@ -59,6 +59,12 @@ def to_table(corpus: pa.Scalar | str, matrix: np.ndarray, rows=None, **constants
     )
 
 
+def detached_batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A table in small copies. Spark holds on to the last batch, and a view would keep it all."""
+    for batch in table.to_batches(ROWS_PER_SHARD):
+        yield batch.take(np.arange(len(batch)))
+
+
 def packed(array: np.ndarray) -> bytes:
     """A whole array as one binary value, for arrays that Spark only carries from task to task."""
     buffer = io.BytesIO()

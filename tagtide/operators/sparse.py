@@ -30,6 +30,7 @@ from tagtide.operators.dense import (
     Key,
     as_dealt,
     dealt_out,
+    detached_batches,
     in_row_order,
     ordered_by,
     packed,
@@ -273,7 +274,7 @@ class TermMatrix:
             doc_ids, block = Block.of(next(shards))
             if (values := block.times_shards(shards)) is not None:
                 product = Product(key[0], key[1], doc_ids, values)
-                yield from finish(product).to_batches(ROWS_PER_SHARD)
+                yield from detached_batches(finish(product))
 
         documents = self.rows.select("corpus", "block", "doc_id", "terms", "weights")
         routed = _routes(self.rows, "block").join(dense, ["corpus", "row"])

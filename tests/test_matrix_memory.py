@@ -1,6 +1,7 @@
 """What a task holds during a topic fit does not grow with the corpus or its vocabulary."""
 
 import tracemalloc
+import weakref
 from operator import length_hint
 from types import SimpleNamespace
 
@@ -154,3 +155,11 @@ def test_a_vocabulary_of_several_shards_gives_whole_products(spark, settings):
     ids, vectors = dense.in_row_order(product.toArrow())
     assert ids.tolist() == list(range(1000))
     assert vectors.tolist() == [[10, 100 * number + 45] for number in range(1000)]
+
+
+def test_the_batches_of_a_product_do_not_keep_it_in_memory():
+    values = np.ones((10_000, 3))
+    held, batches = weakref.ref(values), list(dense.detached_batches(dense.to_table("all", values)))
+    del values
+    assert held() is None
+    assert pa.Table.from_batches(batches).equals(dense.to_table("all", np.ones((10_000, 3))))
