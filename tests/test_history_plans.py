@@ -67,3 +67,9 @@ def test_days_collapse_before_any_sort_and_keep_extreme_views(spark):
         (2, day(2), day(2), least),
         (3, day(1), day(1), most),
     ]
+
+
+def test_a_rebalanced_history_is_stored_without_a_sort(spark, odd_dir, out):
+    fresh = spark.newSession()
+    steps = steps_of_write(fresh, lambda: reports.weekly_tag_report(fresh, odd_dir, out), "answers")
+    assert "Exchange" in steps and "Sort" not in steps
