@@ -1,6 +1,7 @@
 """Jobs over a whole history neither sort what a task scans nor shuffle it twice."""
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -73,3 +74,15 @@ def test_a_rebalanced_history_is_stored_without_a_sort(spark, odd_dir, out):
     fresh = spark.newSession()
     steps = steps_of_write(fresh, lambda: reports.weekly_tag_report(fresh, odd_dir, out), "answers")
     assert "Exchange" in steps and "Sort" not in steps
+
+
+@pytest.fixture
+def one_large_file(odd_dir, monkeypatch):
+    """Make the one file of the question history count as a little more than a row group."""
+    size = Path(odd_dir, "questions.parquet").stat().st_size
+    monkeypatch.setattr(execution, "ROW_GROUP_BYTES", size - 1)
+
+
+def test_a_history_in_one_large_file_is_not_shuffled(spark, odd_dir, out, one_large_file):
+    steps = steps_of_write(spark, lambda: daily.daily_run(spark, odd_dir, out), "questions")
+    assert "WriteFiles" in steps and not {"Exchange", "Sort"} & set(steps)
