@@ -86,3 +86,15 @@ def one_large_file(odd_dir, monkeypatch):
 def test_a_history_in_one_large_file_is_not_shuffled(spark, odd_dir, out, one_large_file):
     steps = steps_of_write(spark, lambda: daily.daily_run(spark, odd_dir, out), "questions")
     assert "WriteFiles" in steps and not {"Exchange", "Sort"} & set(steps)
+
+
+def test_snapshots_are_replaced_alike_without_a_shuffle(spark, odd_dir, out, request):
+    def replace(folder: str) -> None:
+        results.append(rows(ingestion.replace_question_snapshots(spark, odd_dir, folder)))
+
+    results = []
+    replace(f"{out}/shuffled")
+    request.getfixturevalue("one_large_file")
+    steps = steps_of_write(spark, lambda: replace(f"{out}/as_scanned"), "questions")
+    assert not {"Exchange", "Sort"} & set(steps)
+    assert results[0] and results[0] == results[1]
