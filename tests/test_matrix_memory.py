@@ -163,3 +163,13 @@ def test_the_batches_of_a_product_do_not_keep_it_in_memory():
     del values
     assert held() is None
     assert pa.Table.from_batches(batches).equals(dense.to_table("all", np.ones((10_000, 3))))
+
+
+def test_a_band_of_many_blocks_is_packed_in_pieces_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "MAX_BLOCK_LOAD", 10_000)
+    matrix = striped_matrix(spark, 21_000, 5, 100)
+    assert (matrix.max_bands, matrix.max_blocks) == (2, 19)
+    pieces = matrix.rows.groupBy("piece").agg(F.count("*"), F.count_distinct("band"))
+    _, sizes, bands = zip(*pieces.collect())
+    assert sum(sizes) == 21_000 and set(bands) == {1}
+    assert max(sizes) * (5 + sparse.LOAD_PER_DOCUMENT) < 1.1 * sparse.MAX_BLOCK_LOAD
