@@ -142,7 +142,7 @@ def principal_plane(space: LatentSpace) -> DataFrame:
         return to_table(product.corpus, product.values, product.doc_ids)
 
     matrix, axes = space.matrix, space.axes.where(F.size("vector") >= 2)
-    partials = dense.narrow_parts(matrix.times(axes, moments, PARTIAL_DDL), matrix.max_blocks)
+    partials = dense.narrow_parts(matrix.times(axes, moments, PARTIAL_DDL), matrix.max_parts)
     plane_ddl = "corpus string, across array<double>, up array<double>, centre array<double>"
     planes = partials.groupBy("corpus").applyInArrow(directions, plane_ddl)
     planes = broadcast_if_small(materialize(planes))

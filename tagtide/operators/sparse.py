@@ -53,6 +53,10 @@ MAX_SMALL_BANDS = 8
 MAX_PANEL_VALUES = 6_000_000
 
 _CELLS_PER_STEP = 1024
+# A slice of a band is multiplied by this many columns of a panel at a time.
+_COLUMNS_PER_STRIPE = 48
+# A block's product leaves its task in at most this many parts, which are cut no shorter than this.
+_PARTS_PER_BLOCK, _ROWS_PER_PART = 16, 2048
 _SLICE_DDL = (
     "corpus string, band bigint, n_features bigint, piece bigint, place bigint, "
     "terms array<bigint>, lengths binary, columns binary, weights binary"
@@ -95,9 +99,9 @@ class Block:
             rows = np.repeat(np.arange(len(lengths)), lengths)
             yield band["terms"][row].values.to_numpy(), cls(len(lengths), rows, *cells)
 
-    def steps(self) -> Iterator["Block"]:
-        """All rows, in runs that are short enough for ``gram``."""
-        for start, end in pairwise([*range(0, self.height, _CELLS_PER_STEP), self.height]):
+    def steps(self, length: int = _CELLS_PER_STEP) -> Iterator["Block"]:
+        """All rows, in runs that by default are short enough for ``gram``."""
+        for start, end in pairwise([*range(0, self.height, length), self.height]):
             own = slice(*np.searchsorted(self.rows, [start, end]))
             yield Block(end - start, self.rows[own] - start, self.columns[own], self.values[own])
 
@@ -116,8 +120,23 @@ class Block:
 
     def times_shards(self, shards: Iterable[pa.Table]) -> np.ndarray | None:
         """The product with a dense matrix that comes in ranges of rows; None if none comes."""
+        return self._times_ranges(map(in_row_order, shards))
+
+    def times_in_parts(self, shards: Iterable[pa.Table]) -> Iterator[np.ndarray]:
+        """The rows of ``times_shards`` in order, in at most ``_PARTS_PER_BLOCK`` runs.
+
+        Only the smaller of the dense matrix and the product is ever held whole.
+        """
+        if len(np.unique(self.columns)) >= self.height:
+            if (product := self.times_shards(shards)) is not None:
+                yield product
+        elif ranges := list(map(in_row_order, shards)):
+            for step in self.steps(max(_ROWS_PER_PART, ceil(self.height / _PARTS_PER_BLOCK))):
+                yield step._times_ranges(ranges)
+
+    def _times_ranges(self, ranges: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray | None:
         product = None
-        for terms, factor in map(in_row_order, shards):
+        for terms, factor in ranges:
             if product is None:
                 product = np.zeros((self.height, factor.shape[1]))
             own = np.flatnonzero((terms[0] <= self.columns) & (self.columns <= terms[-1]))
@@ -141,6 +160,20 @@ class Block:
                 gathered = dense[self.columns[cells]]
                 total[places[rows]] += np.einsum("rc,rcw->rw", self.values[cells], gathered)
 
+    def add_gram_product(
+        self, dense: pa.ChunkedArray, total: np.ndarray, places: np.ndarray
+    ) -> None:
+        """Add XᵀX times the rows of ``dense`` at ``places`` to those rows of ``total``.
+
+        It goes stripe by stripe, so neither terms nor documents get rows of the full width.
+        """
+        filled = self.without_empty_rows()
+        transposed = filled.transposed(len(places))
+        for start in range(0, total.shape[1], _COLUMNS_PER_STRIPE):
+            stripe = slice(start, start + _COLUMNS_PER_STRIPE)
+            sums = total[:, stripe]
+            transposed.add_product(filled.times(take_rows(dense, places, stripe)), sums, places)
+
     def gram(self, width: int) -> np.ndarray:
         """The transpose times the matrix, for few rows and columns. Cells in one place add up."""
         dense = np.zeros((self.height, width))
@@ -150,7 +183,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Product:
-    """One block times a dense matrix: a row of ``values`` per document."""
+    """One ``part`` of a block times a dense matrix: a row of ``values`` per document."""
 
     corpus: pa.Scalar
     part: pa.Scalar
@@ -179,9 +212,7 @@ class Bands:
             terms, factor = pd.Index(term_rows["row"].to_numpy()), term_rows["vector"]
             image = np.zeros((len(terms), len(factor[0])))
             for used, block in Block.of_band(band):
-                places, filled = terms.get_indexer(used), block.without_empty_rows()
-                transposed = filled.transposed(len(used))
-                transposed.add_product(filled.times(take_rows(factor, places)), image, places)
+                block.add_gram_product(factor, image, terms.get_indexer(used))
             return to_table(key[0], image, terms, part=key[1], offset=term_rows["offset"][0])
 
         panels = min(ceil(self.most_terms * width / MAX_PANEL_VALUES), width)
@@ -249,6 +280,11 @@ class TermMatrix:
         )
         return cls(rows, shapes.select("corpus", "n_samples", features), *largest, tasks)
 
+    @property
+    def max_parts(self) -> int:
+        """The products of ``times`` have distinct numbers below this within a corpus."""
+        return self.max_blocks * _PARTS_PER_BLOCK
+
     @contextmanager
     def in_bands(self) -> Iterator[Bands]:
         """Pack the matrix once and keep it cached. A band that is lost is shuffled again."""
@@ -264,7 +300,7 @@ class TermMatrix:
             laid_out.unpersist()
 
     def times(self, dense: DataFrame, finish: Callable[[Product], pa.Table], ddl: str) -> DataFrame:
-        """Multiply each block by ``dense`` and emit what ``finish`` makes of the product.
+        """Multiply each block by ``dense`` and emit what ``finish`` makes of each part.
 
         A task gets a block's documents, and then the rows of their terms one shard at a time.
         """
@@ -272,9 +308,10 @@ class TermMatrix:
         def multiply(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shards = runs(batches, "shard")
             doc_ids, block = Block.of(next(shards))
-            if (values := block.times_shards(shards)) is not None:
-                product = Product(key[0], key[1], doc_ids, values)
-                yield from detached_batches(finish(product))
+            first = key[1].as_py() * _PARTS_PER_BLOCK
+            for part, values in enumerate(block.times_in_parts(shards), first):
+                own, doc_ids = np.split(doc_ids, [len(values)])
+                yield from detached_batches(finish(Product(key[0], pa.scalar(part), own, values)))
 
         documents = self.rows.select("corpus", "block", "doc_id", "terms", "weights")
         routed = _routes(self.rows, "block").join(dense, ["corpus", "row"])

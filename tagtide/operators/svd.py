@@ -117,13 +117,9 @@ def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame, width: int)
     """One pass over X. Per shard: its terms, their rows of [Q, XᵀXQ], and their cross products."""
 
     def paired(key: dense.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = dense.runs(batches, "part")
-        terms, own = dense.in_row_order(next(parts))
-        pair = np.hstack([own, np.zeros_like(own)])
-        for rows, values in map(add_parts, parts):
-            pair[np.searchsorted(terms, rows), own.shape[1] :] += values
+        terms, pair = _side_by_side(dense.runs(batches, "part"))
         arrays = {"terms": terms, "pair": pair, "cross": pair.T @ pair}
-        columns = {name: [packed(array)] for name, array in arrays.items()}
+        columns = {name: dense.packed_column(array) for name, array in arrays.items()}
         yield pa.record_batch({"corpus": [key[0]], "part": [key[1]]} | columns)
 
     images = dense.narrow_parts(bands.gram_times(basis, width), matrix.max_bands)
@@ -134,6 +130,16 @@ def _with_image(matrix: TermMatrix, bands: Bands, basis: DataFrame, width: int)
     return dense.as_dealt(dense.ordered_by(shards, "part")).applyInArrow(paired, ddl)
 
 
+def _side_by_side(parts: Iterator[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the first part, and its rows beside the sum of all further parts."""
+    terms, pair = dense.in_row_order(next(parts))
+    width = pair.shape[1]
+    pair = np.pad(pair, [(0, 0), (0, width)])
+    for part in parts:
+        dense.add_part_to(pair[:, width:], terms, part)
+    return terms, pair
+
+
 def _decide(matrix: TermMatrix, shards: DataFrame, dims: int, last: bool) -> DataFrame:
     """Per corpus, how to ``mix`` the columns of its shards; with ``strengths`` if that is final."""
 

@@ -173,3 +173,50 @@ def test_a_band_of_many_blocks_is_packed_in_pieces_of_a_block(spark, monkeypatch
     _, sizes, bands = zip(*pieces.collect())
     assert sum(sizes) == 21_000 and set(bands) == {1}
     assert max(sizes) * (5 + sparse.LOAD_PER_DOCUMENT) < 1.1 * sparse.MAX_BLOCK_LOAD
+
+
+@pytest.mark.parametrize(("height", "terms"), [(40_000, 500), (500, 40_000)])
+def test_a_projection_holds_only_the_smaller_of_its_documents_and_terms(height, terms):
+    cells, width, sums = np.arange(40_000), 200, []
+    block = sparse.Block(height, cells * height // len(cells), cells * 7 % terms, cells + 1.0)
+    ranges = np.split(np.arange(terms), 50)
+    shards = (dense.to_table("all", np.outer(some, np.ones(width)), some) for some in ranges)
+    peak = peak_bytes(lambda: sums.extend(one.sum(axis=1) for one in block.times_in_parts(shards)))
+    assert peak < 40_000 * width * 8 / 4
+    expected = np.bincount(block.rows, block.columns * block.values) * width
+    assert np.array_equal(np.concatenate(sums), expected)
+
+
+def test_short_documents_leave_their_task_in_parts_that_can_be_added_up(spark):
+    def finish(product: sparse.Product) -> pa.Table:
+        values, ids = product.values, product.doc_ids
+        return dense.to_table(product.corpus, values, ids, part=product.part, offset=0)
+
+    matrix = striped_matrix(spark, 20_000, 1, 100)
+    factor = spark.range(100).selectExpr("'all' corpus", "id row", "array(1D, id) vector")
+    product = matrix.times(factor, finish, dense.PARTIAL_DDL).toArrow()
+    parts, sizes = np.unique(product["part"].to_numpy(), return_counts=True)
+    assert sizes.max() < 20_000 / matrix.max_blocks / 4
+    assert parts.max() < matrix.max_parts
+    ids, vectors = dense.in_row_order(product)
+    assert ids.tolist() == list(range(20_000))
+    assert vectors.tolist() == [[1, number % 100] for number in range(20_000)]
+
+
+def test_a_pass_makes_no_rows_of_the_full_width_for_a_slice():
+    cells, panel = np.arange(10_000), np.arange(2e6).reshape(-1, 200)
+    block, image = sparse.Block(len(cells), cells, cells, cells * 0 + 3.0), np.zeros_like(panel)
+    vectors = pa.Table.from_batches(dense.to_table("all", panel).to_batches(3000))["vector"]
+    assert peak_bytes(lambda: block.add_gram_product(vectors, image, cells[::-1])) < panel.nbytes
+    assert np.array_equal(image, 9 * panel)
+
+
+def test_a_partial_sum_in_panels_is_added_without_a_copy_of_it():
+    terms, values = np.arange(10_000) * 2, np.arange(1e6).reshape(-1, 100)
+    part = pa.concat_tables(
+        dense.to_table("all", values[::-1, start:end], terms[::-1], part=0, offset=start)
+        for start, end in ((0, 60), (60, 100))
+    )
+    total = np.ones_like(values)
+    assert peak_bytes(lambda: dense.add_part_to(total, terms, part)) < values.nbytes / 4
+    assert np.array_equal(total, values + 1)
